@@ -5,14 +5,13 @@ spool folder. The rows are delivered unchanged and oldest first, in instalments.
 after each instalment and resumes from what it stored, as it does from one day to the next.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.session import shuffle_partitions
 from rosterlake.sources.csv_files import DIALECT, first_line
@@ -37,12 +36,12 @@ def export_feed(rows: DataFrame, feed: Feed) -> list[ExportedFile]:
     """Write archived feed rows as one header CSV file per `file_date`, a large one in pieces."""
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, 'export')}/files"
-    fields = map(Column.alias, map(F.col, feed.columns), feed.header.split(","))
     # Ranges keep small deliveries whole and share a large one among several tasks.
     ranges = ("file_date", F.xxhash64(*feed.columns))
     (
         rows.repartitionByRange(shuffle_partitions(spark), *ranges)
-        .select(*fields, F.concat("file_date", F.lit(".csv")).alias("file_name"))
+        .select(*feed.columns, F.concat("file_date", F.lit(".csv")))
+        .toDF(*feed.header.split(","), "file_name")
         .write.options(**DIALECT, header=True, maxRecordsPerFile=LINES_PER_PIECE)
         .partitionBy("file_name")
         .csv(folder)
@@ -132,22 +131,32 @@ def replay_feed(
     return replay_files(export_feed(rows, drop.feed), drop, run_job, instalments)
 
 
-def replay_stream(
-    rows: DataFrame,
-    arrival: Column,
-    start_job: Callable[[DataFrame], StreamingQuery],
-    instalments: int = INSTALMENTS,
-) -> None:
-    """Stream rows to a job in the order of the number `arrival`; equal ones arrive together.
+def spool_in_instalments(
+    rows: DataFrame, arrival: Column, spool: str, cuts: Sequence[int] | None = None
+) -> Iterator[DataFrame]:
+    """Add rows to the folder `spool` in instalments, and after each yield it as a stream.
 
-    `start_job` must start a query that ends once it has read all that is available.
+    An instalment ends before each of the ascending `cuts` of the integer `arrival`, by default
+    at its median, so rows that arrived together stay together.
     """
-    spark = rows.sparkSession
-    spool = scratch_folder(spark, "spool")
-    shares = [n / instalments for n in range(1, instalments + 1)]
-    ends = rows.select(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    for after, through in pairwise([None, *sorted(set(ends[:-1])), None]):
-        due = rows if after is None else rows.where(arrival > after)
-        due = due if through is None else due.where(arrival <= through)
+    if cuts is None:
+        shares = [n / INSTALMENTS for n in range(1, INSTALMENTS)]
+        cuts = rows.select(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+    for first, stop in pairwise([None, *cuts, None]):
+        due = rows if first is None else rows.where(arrival >= first)
+        due = due if stop is None else due.where(arrival < stop)
         due.write.mode("append").parquet(spool)
-        start_job(spark.readStream.schema(rows.schema).parquet(spool)).awaitTermination()
+        yield rows.sparkSession.readStream.schema(rows.schema).parquet(spool)
+
+
+def replay_topic(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """An extract's topic records as a stream that grows by instalments, in broker time order."""
+    records = read_dataset(spark, data_dir, "message_topic")
+    arrival = F.unix_seconds("broker_time")
+    return spool_in_instalments(records, arrival, scratch_folder(spark, "spool"))
+
+
+def replay_deliveries(spark: SparkSession, data_dir: str, feed: Feed) -> Iterator[DataFrame]:
+    """An extract's feed as a stream that grows by instalments of whole deliveries."""
+    rows = read_dataset(spark, data_dir, feed.dataset)
+    return spool_in_instalments(rows, F.unix_date("file_date"), scratch_folder(spark, "spool"))

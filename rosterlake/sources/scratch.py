@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake.session import is_local
 from rosterlake.sources.files import Files
 
 
@@ -16,10 +17,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     Only a local session may leave the setting out, as only there do all tasks share a disk.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.gettempdir()
     return Files(spark, root).make_temporary_folder(root, label)

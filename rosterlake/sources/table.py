@@ -53,7 +53,7 @@ class ConcurrentChange(RuntimeError):
 class Table:
     """The table at `path`, which reads as empty until something is written to it.
 
-    With `partition_by`, an expression giving a year or a date, rows are filed by its value,
+    With `partition_by`, a year, a date or a like coarse value, rows are filed by that value,
     and reads and replacements can be limited to some of the values, which they see as text.
     """
 
@@ -93,6 +93,11 @@ class Table:
         """
         return self._read(_select(self.commit(version).parts, partitions))
 
+    def partitions_of(self, rows: DataFrame) -> PartitionFilter:
+        """Selects the partitions that `rows` would be filed under."""
+        values = rows.select(self._partition_by.cast("string")).distinct().collect()
+        return {value for (value,) in values}.__contains__
+
     def adopt(self, parquet_path: str) -> None:
         """Start a new table from existing Parquet data, which is neither copied nor changed."""
         if self.commit().version:

@@ -8,10 +8,15 @@ from rosterlake.policy import STRIKE_LIMIT
 from rosterlake.sources.drop_folder import DropFolder
 from rosterlake.sources.extract import SCHEMAS, dataset_path
 from rosterlake.sources.feeds import Feed
+from rosterlake.sources.files import Files
 from rosterlake.sources.scratch import scratch_folder
 from rosterlake.sources.table import Table
 
 _LEAVE_SCHEMA = "emp_id bigint, leave_date date, status string, ingest_date date"
+_STAGED_SCHEMA = (
+    "topic_partition bigint, topic_offset bigint, sender string, receiver string, "
+    "message string, sent_seconds bigint, flag boolean"
+)
 
 
 class Warehouse:
@@ -23,22 +28,31 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, multiline_csv: bool = False):
         self.spark = spark
         self.root = root
+        self.mails = f"{root}/mails"
         self._multiline_csv = multiline_csv
 
     @classmethod
-    def temporary(cls, spark: SparkSession, multiline_csv: bool = True) -> "Warehouse":
+    def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared folder, for rebuilding tables from an extract."""
-        return cls(spark, scratch_folder(spark, "warehouse"), multiline_csv)
+        return cls(spark, scratch_folder(spark, "warehouse"), multiline_csv=True)
 
-    def adopt(self, data_dir: str, *names: str) -> "Warehouse":
+    def adopt(self, data_dir: str, *names: str, missing_ok: bool = False) -> "Warehouse":
         """Start the named tables from their datasets in an extract, without copying them."""
         for name in names:
-            getattr(self, name).adopt(dataset_path(data_dir, name))
+            path = dataset_path(data_dir, name)
+            if Files(self.spark, path).exists(path):
+                getattr(self, name).adopt(path)
+            elif not missing_ok:
+                raise FileNotFoundError(path)
         return self
 
+    def table_path(self, name: str) -> str:
+        """The folder of the table of that name."""
+        return f"{self.root}/tables/{name}"
+
     def table(self, name: str, schema: str, partition_by: Column | None = None) -> Table:
         """The table of that name."""
-        return Table(self.spark, f"{self.root}/tables/{name}", schema, partition_by)
+        return Table(self.spark, self.table_path(name), schema, partition_by)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table of that name with `rows`, even if there are none, and read it."""
@@ -85,26 +99,38 @@ class Warehouse:
         """What the log comes to for each employee and day, by year of the leave."""
         return self.table("leave_status", _LEAVE_SCHEMA, F.year("leave_date"))
 
+    @property
+    def quota_overuse_report(self) -> Table:
+        """The employees who had used most of their quota at the last monthly run."""
+        schema = "emp_id bigint, leave_count bigint, leave_quota int, used_percent double"
+        return self.table("quota_overuse_report", schema)
+
     @property
     def alert_ledger(self) -> Table:
         """The quota alerts raised so far. Adopted ones have no `alert_date` and no `mailing`."""
         schema = f"{SCHEMAS['alert_ledger']}, alert_date date, mailing bigint"
         return self.table("alert_ledger", schema)
 
+    @property
+    def start_offsets(self) -> Table:
+        """The offsets at which a job that tails a mirrored topic first started."""
+        return self.table("start_offsets", "topic_partition bigint, start_offset bigint")
+
     @property
     def staged_messages(self) -> Table:
         """Messages from the topic that have a flag but are not yet in the history."""
-        schema = (
-            "topic_partition bigint, topic_offset bigint, sender string, receiver string, "
-            "message string, sent_seconds bigint, flag boolean"
-        )
-        return self.table("staged_messages", schema)
+        return self.table("staged_messages", _STAGED_SCHEMA)
+
+    @property
+    def message_quarantine(self) -> Table:
+        """Messages that were kept out of the history, with their `fault`."""
+        return self.table("message_quarantine", f"{_STAGED_SCHEMA}, fault string")
 
     @property
     def message_history(self) -> Table:
-        """All messages, by month of sending."""
-        month = month_start(utc_day("sent_at"))
-        return self.table("message_history", SCHEMAS["message_history"], month)
+        """All messages, by month of sending. Those flagged anew also have a `former_flag`."""
+        schema = f"{SCHEMAS['message_history']}, former_flag boolean"
+        return self.table("message_history", schema, month_start(utc_day("sent_at")))
 
     @property
     def strike_state(self) -> Table:
