@@ -1,11 +1,14 @@
 """Comparing Spark results with DuckDB's, and building small inputs."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +36,26 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataF
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def write_extract(folder: Path, **datasets: Iterable[tuple]) -> str:
+    """An extract of the given datasets, in which all others are empty."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(datasets.get(name, ()), schema), dataset_path(str(folder), name))
+    return str(folder)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    former = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in former.items():
+            spark.conf.set(name, value)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each dataset of an extract."""
     connection = duckdb.connect()
