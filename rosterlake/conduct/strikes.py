@@ -3,13 +3,18 @@
 import logging
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlake.catalog import query
-from rosterlake.conduct.messages import move_staged_messages, recent_messages, window_start
+from rosterlake.conduct.messages import (
+    in_strike_window,
+    move_staged_messages,
+    recent_flags,
+    window_start,
+)
 from rosterlake.functions.columns import ColumnOrName, as_column
-from rosterlake.functions.dates import as_utc
+from rosterlake.functions.dates import as_utc, utc_day
 from rosterlake.operators.joins import Lookup
 from rosterlake.policy import (
     ACTIVE,
@@ -18,12 +23,13 @@ from rosterlake.policy import (
     INACTIVE,
     STRIKE_LIMIT,
     STRIKE_SALARY_FACTOR,
+    STRIKE_WINDOW_DAYS,
 )
 from rosterlake.sources.extract import read_dataset
 from rosterlake.sources.scratch import materialize_measured
 from rosterlake.sources.topic import parse_messages
 from rosterlake.sources.word_list import reserved_words
-from rosterlake.staff.history import is_open
+from rosterlake.staff.history import is_open, open_salaries
 from rosterlake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,6 +47,23 @@ def salary_factor(strikes: ColumnOrName) -> Column:
     return F.pow(F.lit(STRIKE_SALARY_FACTOR), strikes)
 
 
+def salary_ladder(salary: Column, strikes: Column) -> list[Column]:
+    """The columns `actual_salary`, `strike1` to `strike10`, `current_salary`, `num_of_strikes`.
+
+    A strike's column holds the salary that it leaves, and is null until it has been incurred.
+    """
+    steps = [
+        F.when(strikes >= n, salary * salary_factor(F.lit(n))).alias(f"strike{n}")
+        for n in range(1, STRIKE_LIMIT + 1)
+    ]
+    return [
+        salary.cast("bigint").alias("actual_salary"),
+        *steps,
+        (salary * salary_factor(strikes)).alias("current_salary"),
+        strikes.alias("num_of_strikes"),
+    ]
+
+
 def status_by_strikes(strikes: ColumnOrName) -> Column:
     """The employment status that a number of strikes leaves."""
     return F.when(as_column(strikes) >= STRIKE_LIMIT, INACTIVE).otherwise(ACTIVE)
@@ -52,12 +75,17 @@ def count_flags(messages: DataFrame) -> DataFrame:
 
 
 def strike_table(
-    state: DataFrame, history: DataFrame, recent: DataFrame, run_time: datetime
+    state: DataFrame,
+    history: DataFrame,
+    recent: DataFrame,
+    run_time: datetime,
+    follow_raises: bool = False,
 ) -> DataFrame:
     """The strike table after recounting the `recent` messages.
 
-    Employees with an open period join at their current salary. Strikes expire with their
-    messages and only count during employment, except that ten are final.
+    Employees with an open period join at their current salary, and stay at it unless the table
+    is to `follow_raises`. Strikes expire with their messages and only count during employment,
+    except that ten are final.
     """
     tracked = (
         state.where(F.col("sender").isNotNull())
@@ -68,26 +96,17 @@ def strike_table(
             F.min("load_time").alias("tracked_since"),
         )
     )
-    employed = (
-        history.where(is_open() & F.col("emp_id").isNotNull())
-        .groupBy(F.col("emp_id").alias("sender"))
-        .agg(F.max("salary").alias("open_salary"))
-        .join(count_flags(recent), "sender", "left")
-    )
+    salaries = open_salaries(history).withColumnRenamed("emp_id", "sender")
+    employed = salaries.join(count_flags(recent), "sender", "left")
     is_new = F.col("tracked_since").isNull()
     salary = F.when(is_new, F.col("open_salary")).otherwise(F.col("tracked_salary"))
+    if follow_raises:
+        salary = F.coalesce("open_salary", "tracked_salary")
     is_final = F.col("stored_strikes") >= STRIKE_LIMIT
     strikes = F.when(is_final, STRIKE_LIMIT).otherwise(as_strikes("flags"))
-    ladder = [
-        F.when(strikes >= n, salary * salary_factor(F.lit(n))).alias(f"strike{n}")
-        for n in range(1, STRIKE_LIMIT + 1)
-    ]
     return tracked.join(employed, "sender", "full").select(
         "sender",
-        salary.alias("actual_salary"),
-        *ladder,
-        (salary * salary_factor(strikes)).alias("current_salary"),
-        strikes.alias("num_of_strikes"),
+        *salary_ladder(salary, strikes),
         F.coalesce("tracked_since", F.lit(as_utc(run_time))).alias("load_time"),
     )
 
@@ -111,10 +130,12 @@ def close_employment(history: DataFrame, leavers: DataFrame, run_date: date) ->
     return marked.withColumns(closed).select(history.columns)
 
 
-def recount_strikes(warehouse: Warehouse, recent: DataFrame, run_time: datetime) -> int:
+def recount_strikes(
+    warehouse: Warehouse, recent: DataFrame, run_time: datetime, follow_raises: bool = False
+) -> int:
     """Replace the stored strike table, and return the number of senders with a strike."""
-    state = warehouse.strike_state
-    recounted = strike_table(state.read(), warehouse.employment_history.read(), recent, run_time)
+    state, history = warehouse.strike_state, warehouse.employment_history
+    recounted = strike_table(state.read(), history.read(), recent, run_time, follow_raises)
     state.replace(recounted, keep_if_empty=True)
     struck = state.read().where("num_of_strikes > 0").count()
     log.info("%d senders have a strike at %s", struck, run_time)
@@ -136,15 +157,33 @@ def deactivate(warehouse: Warehouse, leavers: DataFrame, run_date: date) -> Data
     return history.read()
 
 
-def run_strike_job(warehouse: Warehouse, run_time: datetime) -> int:
+def run_strike_job(warehouse: Warehouse, run_time: datetime, follow_raises: bool = False) -> int:
     """The periodic job: take in staged messages, recount, deactivate; returns senders struck."""
     run_date = as_utc(run_time).date()
     move_staged_messages(warehouse)
-    struck = recount_strikes(warehouse, recent_messages(warehouse, run_date), run_time)
+    struck = recount_strikes(warehouse, recent_flags(warehouse, run_date), run_time, follow_raises)
     deactivate(warehouse, struck_out(warehouse.strike_state.read()), run_date)
     return struck
 
 
+def messages_behind_strikes(messages: DataFrame, history: DataFrame, run_date: date) -> DataFrame:
+    """The messages that are a current employee's strikes, and the day on which each expires.
+
+    They are numbered from the newest, so strike n's expiry is when fewer than n remain. Older
+    messages than the tenth cost nothing, and Spark leaves them out before the shuffle.
+    """
+    newest_first = Window.partitionBy("sender").orderBy(F.desc("sent_at"), "receiver", "message")
+    expires_on = F.date_add(utc_day("sent_at"), STRIKE_WINDOW_DAYS + 1).alias("expires_on")
+    return (
+        messages.where(F.col("flag") & in_strike_window(run_date))
+        .withColumn("strike_no", F.row_number().over(newest_first))
+        .where(F.col("strike_no") <= STRIKE_LIMIT)
+        .withColumnRenamed("sender", "emp_id")
+        .join(open_salaries(history), "emp_id", "left_semi")
+        .select("emp_id", "strike_no", "receiver", "sent_at", "message", expires_on)
+    )
+
+
 def strikes_by_clock(flagged: DataFrame, run_date: date) -> DataFrame:
     """Each sender's flagged topic messages in the strike window, by either clock."""
     since = window_start(run_date)
@@ -164,7 +203,7 @@ def strike_salary_run(
 ) -> DataFrame:
     """The strike table after a run: strikes of the last 31 days, and 10% less salary for each."""
     warehouse = Warehouse.temporary(spark).adopt(data_dir, *_STORED_INPUTS)
-    recount_strikes(warehouse, recent_messages(warehouse, as_utc(run_time).date()), run_time)
+    recount_strikes(warehouse, recent_flags(warehouse, as_utc(run_time).date()), run_time)
     return warehouse.strike_state.read()
 
 
@@ -174,7 +213,7 @@ def strike_deactivation(
 ) -> DataFrame:
     """The employment history after ending the employment of everyone with ten strikes."""
     warehouse = Warehouse.temporary(spark).adopt(data_dir, *_STORED_INPUTS)
-    leavers = struck_out(warehouse.strike_state.read(), recent_messages(warehouse, run_date))
+    leavers = struck_out(warehouse.strike_state.read(), recent_flags(warehouse, run_date))
     return deactivate(warehouse, leavers, run_date)
 
 
@@ -185,3 +224,13 @@ def broker_time_strike_counts(
     """Strikes by the broker's clock beside those by the sender's own, which may be wrong."""
     messages = parse_messages(read_dataset(spark, data_dir, "message_topic"))
     return strikes_by_clock(reserved_words(spark, data_dir).matching(messages, "message"), run_date)
+
+
+@query
+def strike_evidence(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The message behind each strike and the day it expires, for an employee who appeals."""
+    messages = read_dataset(spark, data_dir, "message_history")
+    history = read_dataset(spark, data_dir, "employment_history")
+    return messages_behind_strikes(messages, history, run_date)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from rosterlake.catalog import query
 from rosterlake.conduct.messages import in_strike_window
-from rosterlake.conduct.strikes import as_strikes, salary_factor, status_by_strikes
+from rosterlake.conduct.strikes import as_strikes, salary_factor, salary_ladder, status_by_strikes
 from rosterlake.functions.dates import midnight, month_start, utc_day
 from rosterlake.operators.intervals import mask_holds
-from rosterlake.policy import STRIKE_LIMIT, STRIKE_WINDOW_DAYS
+from rosterlake.policy import DEFAULT_RUN_DATE, STRIKE_LIMIT, STRIKE_WINDOW_DAYS
 from rosterlake.sources.extract import read_dataset
+from rosterlake.staff.history import open_salaries
 from rosterlake.staff.payroll import days_in_year, positions_held
 
 
@@ -32,10 +33,11 @@ def with_cooldown(monthly: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("sender").orderBy("month_start")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     months = F.year("month_start") * 12 + F.month("month_start")
+    balance = F.zeroifnull(F.sum("new_flags").over(earlier)) - months
     is_final = F.max(F.col("carried") + F.col("new_flags")).over(earlier) >= STRIKE_LIMIT
     opening = F.when(is_final, STRIKE_LIMIT).otherwise(F.col("carried")).cast("int")
     return (
-        monthly.withColumn("balance", F.coalesce(F.sum("new_flags").over(earlier), F.lit(0)) - months)
+        monthly.withColumn("balance", balance)
         .withColumn("carried", F.col("balance") - F.min("balance").over(in_order))
         .withColumn("opening_strikes", opening)
         .withColumn("closing_strikes", as_strikes(F.col("opening_strikes") + F.col("new_flags")))
@@ -46,7 +48,8 @@ def with_cooldown(monthly: DataFrame) -> DataFrame:
 def cooldown_by_month(messages: DataFrame) -> DataFrame:
     """Each sender's strikes in every month from their first flag to the history's last month."""
     last_month = messages.select(month_start(utc_day(F.max("sent_at")))).scalar()
-    next_flagged = F.lead("flagged_month").over(Window.partitionBy("sender").orderBy("flagged_month"))
+    in_order = Window.partitionBy("sender").orderBy("flagged_month")
+    next_flagged = F.lead("flagged_month").over(in_order)
     months = F.sequence("flagged_month", "quiet_until", F.expr("INTERVAL 1 MONTH"))
     new_flags = F.when(F.col("month_start") == F.col("flagged_month"), F.col("count")).otherwise(0)
     monthly = (
@@ -68,6 +71,31 @@ def cooldown_by_month(messages: DataFrame) -> DataFrame:
     )
 
 
+def salaries_after_cooldown(messages: DataFrame, history: DataFrame, run_date: date) -> DataFrame:
+    """Each current employee's salary ladder and status at the end of `run_date`."""
+    this_month = F.lit(run_date.replace(day=1))
+    so_far = messages.where(F.col("flag") & (F.col("sent_at") < midnight(run_date + timedelta(1))))
+    flags = so_far.select("sender", month_start(utc_day("sent_at")).alias("month_start"), "flag")
+    # Employees come in as rows of this month, which also carries silent senders forward to it.
+    employed = open_salaries(history).withColumnRenamed("emp_id", "sender")
+    employed = employed.withColumns({"month_start": this_month, "employed": F.lit(True)})
+    monthly = (
+        flags.unionByName(employed, allowMissingColumns=True)
+        .groupBy("sender", "month_start")
+        .agg(
+            F.count("flag").alias("new_flags"),
+            F.max("open_salary").alias("open_salary"),
+            F.bool_or("employed").alias("employed"),
+        )
+    )
+    current = with_cooldown(monthly).where("employed")
+    return current.select(
+        F.col("sender").alias("emp_id"),
+        *salary_ladder(F.col("open_salary"), F.col("closing_strikes")),
+        status_by_strikes("closing_strikes").alias("status"),
+    )
+
+
 def worst_days(messages: DataFrame) -> DataFrame:
     """Each sender's highest count in the strike window, and when it first reached the limit.
 
@@ -129,6 +157,16 @@ def monthly_cooldown_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cooldown_by_month(read_dataset(spark, data_dir, "message_history"))
 
 
+@query
+def cooldown_salary_table(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The strike table, with a salary column per strike, as the monthly cooldown would have it."""
+    messages = read_dataset(spark, data_dir, "message_history")
+    history = read_dataset(spark, data_dir, "employment_history")
+    return salaries_after_cooldown(messages, history, run_date)
+
+
 @query
 def strike_limit_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 31-day count over all history: each sender's worst day, and their first with ten."""

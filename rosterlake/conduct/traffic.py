@@ -100,18 +100,14 @@ def flags_between_designations(messages: DataFrame, history: DataFrame) -> DataF
     """Messages and flags per pair of the designations that the two people held on the day."""
     dated = messages.select("sender", "receiver", "flag", utc_day("sent_at").alias("day"))
     dated = dated.withColumn("month_start", month_start("day"))
+    # The calendar bounds the number of months, and a person's 31 days the rows of each.
     months = [month for (month,) in dated.select("month_start").distinct().collect()]
-    # A month's masks do not overlap, so a list has 31 entries at most.
-    positions = Lookup(
-        positions_held(history, months)
-        .groupBy("emp_id", "month_start")
-        .agg(F.collect_list(F.struct("day_mask", "designation")).alias("held")),
-        ["emp_id", "month_start"],
-    )
-    on_the_day = F.get(F.filter("held", lambda held: mask_holds(held.day_mask, "day")), 0)
+    held = positions_held(history, months).drop("start_date", "salary")
+    positions = Lookup(held, ["emp_id", "month_start"])
+    on_the_day = mask_holds("day_mask", "day")
     for party in ("sender", "receiver"):
-        dated = positions.join(dated, on=[party, "month_start"])
-        dated = dated.withColumn(f"{party}_designation", on_the_day.designation).drop("held")
+        dated = positions.join(dated, on=[party, "month_start"], where=on_the_day)
+        dated = dated.withColumnRenamed("designation", f"{party}_designation").drop("day_mask")
     pairs = dated.groupBy("sender_designation", "receiver_designation").agg(*message_counts())
     return with_flag_rate(pairs)
 

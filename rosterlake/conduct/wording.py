@@ -20,7 +20,7 @@ def reflag_history(warehouse: Warehouse, words: WordMatcher) -> DataFrame:
     before = history.read().withColumn("former_flag", F.col("flag"))
     history.replace(words.flag(before, "message"), keep_if_empty=True)
     turned = history.read().where("flag != former_flag")
-    return turned.select("sender", "receiver", "sent_at", "message", F.col("flag").alias("new_flag"))
+    return turned.selectExpr("sender", "receiver", "sent_at", "message", "flag AS new_flag")
 
 
 def doubtful_matches(messages: DataFrame, words: WordMatcher) -> DataFrame:
@@ -81,6 +81,20 @@ def token_flag_counts(messages: DataFrame) -> DataFrame:
     )
 
 
+def vocabulary(messages: DataFrame, words: WordMatcher) -> DataFrame:
+    """Every token with its uses, the first and last of them, and whether it `is_reserved`."""
+    used = (
+        messages.select("sent_at", F.explode(tokens("message")).alias("token"))
+        .groupBy("token")
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.min("sent_at").alias("first_used"),
+            F.max("sent_at").alias("last_used"),
+        )
+    )
+    return words.flag(used, "token", "is_reserved")
+
+
 def frequent_tokens(messages: DataFrame, share: float = 0.0015) -> DataFrame:
     """Per flag, the tokens that make up about `share` or more of all token occurrences.
 
@@ -132,6 +146,13 @@ def suspect_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return suspect_tokens(messages, reserved_words(spark, data_dir))
 
 
+@query
+def message_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All words that employees use, from which the reserved list is chosen, and since when."""
+    messages = read_dataset(spark, data_dir, "message_history")
+    return vocabulary(messages, reserved_words(spark, data_dir))
+
+
 @query
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent words of flagged and of unflagged messages, with estimated counts."""

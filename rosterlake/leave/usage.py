@@ -164,7 +164,12 @@ def report_upcoming_leave(warehouse: Warehouse, first_day: date, last_day: date)
         first_day,
         last_day,
     )
-    return warehouse.publish("upcoming_leave_report", report)
+    return _publish_upcoming(warehouse, report)
+
+
+def _publish_upcoming(warehouse: Warehouse, report: DataFrame) -> DataFrame:
+    warehouse.upcoming_leave_report.replace(report)
+    return warehouse.upcoming_leave_report.read()
 
 
 def report_quota_overuse(warehouse: Warehouse, year: int, run_date: date) -> DataFrame:
@@ -200,7 +205,7 @@ def upcoming_leave_report(
         first_day,
         last_day or date(first_day.year, 12, 31),
     )
-    return Warehouse.temporary(spark).publish("upcoming_leave_report", report)
+    return _publish_upcoming(Warehouse.temporary(spark), report)
 
 
 @query

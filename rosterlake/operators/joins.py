@@ -18,8 +18,8 @@ class Salting:
     """Spreads the hot keys of `facts` over lanes, and leaves all other keys in lane 0.
 
     A key is hot if it has more than half of a task's fair share of the rows, so there are
-    fewer than twice as many hot keys as tasks. A row's lane depends on its content alone,
-    which keeps retried tasks consistent; exact copies must be aggregated or numbered first.
+    fewer than twice as many hot keys as tasks. A row's lane follows from its content and its
+    partition. That spreads exact copies too, and unlike a random lane is the same on a retry.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
@@ -33,7 +33,8 @@ class Salting:
 
     def spread(self, facts: DataFrame) -> DataFrame:
         """Put each row of the many side into one lane of its key."""
-        return facts.withColumn("_lane", F.pmod(F.hash(*facts.columns), self._lanes))
+        salt = F.hash(F.spark_partition_id(), *facts.columns)
+        return facts.withColumn("_lane", F.pmod(salt, self._lanes))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy each row of the one side into every lane of its key."""
@@ -41,11 +42,18 @@ class Salting:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
 ) -> DataFrame:
-    """A shuffle join of any left or inner kind in which no task gets a whole hot key."""
+    """A shuffle join of any left or inner kind in which no task gets a whole hot key.
+
+    Rows match if their `keys` are equal and `where`, if given, holds for the two.
+    """
     salting = Salting(facts, keys)
-    joined = salting.spread(facts).join(salting.replicate(lookup), salting.join_keys, how)
+    joined = _join(salting.spread(facts), salting.replicate(lookup), salting.join_keys, how, where)
     return joined.drop("_lane")
 
 
@@ -62,14 +70,27 @@ class Lookup:
         self._fits = (size or 0) <= broadcast_limit(rows.sparkSession)
 
     def join(
-        self, facts: DataFrame, how: str = "left", on: Sequence[str] | None = None
+        self,
+        facts: DataFrame,
+        how: str = "left",
+        on: Sequence[str] | None = None,
+        where: Column | None = None,
     ) -> DataFrame:
         """Join `facts` to the lookup. `on` names their key columns if these differ."""
         keys = list(on or self._keys)
         rows = self._rows.withColumnsRenamed(dict(zip(self._keys, keys, strict=True)))
         if self._fits:
-            return facts.join(F.broadcast(rows), keys, how)
-        return salted_join(facts, rows, keys, how)
+            return _join(facts, F.broadcast(rows), keys, how, where)
+        return salted_join(facts, rows, keys, how, where)
+
+
+def _join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: Column | None
+) -> DataFrame:
+    twins = {key: f"_lookup_{key}" for key in keys}
+    tests = [F.col(key) == F.col(twin) for key, twin in twins.items()]
+    tests += [] if where is None else [where]
+    return facts.join(lookup.withColumnsRenamed(twins), tests, how).drop(*twins.values())
 
 
 def _row_bytes(rows: DataFrame) -> Column:

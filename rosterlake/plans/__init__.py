@@ -1 +1 @@
-"""Entry points that run several jobs in the order their data needs."""
+"""What runs when: the morning run in the order its data needs, and the streams."""

@@ -8,7 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -21,7 +21,7 @@ from rosterlake.leave.quotas import load_quotas
 from rosterlake.leave.status import load_leave
 from rosterlake.leave.usage import report_quota_overuse, report_upcoming_leave
 from rosterlake.leave.workdays import load_holidays
-from rosterlake.policy import DEFAULT_RUN_TIME
+from rosterlake.policy import DAILY_RUN_AT, DEFAULT_RUN_TIME
 from rosterlake.sources.extract import read_dataset
 from rosterlake.sources.feeds import FEEDS
 from rosterlake.sources.files import Files
@@ -44,6 +44,7 @@ UPCOMING = "upcoming_leave_report"
 OVERUSE = "quota_overuse_report"
 MAILS = "quota_alert_mails"
 LOADS = (EMPLOYEES, HISTORY, HOLIDAYS, QUOTAS, LEAVE)
+REPORTS = (HEADCOUNT, UPCOMING, OVERUSE, MAILS)
 
 
 class Job(NamedTuple):
@@ -55,6 +56,12 @@ class Job(NamedTuple):
     due: bool = True
 
 
+def latest_run_time(now: datetime) -> datetime:
+    """The time of the last morning run that has come due, so that a late start resumes it."""
+    today = datetime.combine(as_utc(now).date(), DAILY_RUN_AT, UTC)
+    return today if today <= as_utc(now) else today - timedelta(days=1)
+
+
 def jobs_at(warehouse: Warehouse, run_time: datetime) -> list[Job]:
     """All jobs, each after those it needs, with their arguments derived from the run time."""
     today = as_utc(run_time).date()

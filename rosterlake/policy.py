@@ -1,6 +1,9 @@
 """The company rules that the jobs apply, in one place."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, time
+
+# The loads and reports are due every morning at this time, UTC.
+DAILY_RUN_AT = time(7)
 
 # Jobs never read the clock, so that a rerun repeats its result. Queries over an extract
 # describe this moment unless they are given another.

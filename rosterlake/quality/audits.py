@@ -1,4 +1,4 @@
-"""What is wrong with the feeds, the topic and the stored history."""
+"""What is wrong with the feeds, the topic and the stored tables."""
 
 from functools import reduce
 
@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlake.catalog import query
+from rosterlake.functions.columns import first_failure
 from rosterlake.functions.dates import month_start
 from rosterlake.functions.text import parse_id
 from rosterlake.operators.intervals import end_rank
 from rosterlake.operators.sequences import find_gaps
+from rosterlake.policy import STRIKE_LIMIT
 from rosterlake.sources.extract import read_dataset
 from rosterlake.sources.feeds import FEEDS, LEAVE, QUOTA, Feed
-from rosterlake.staff.history import active_ids, dated_periods, status_by_end
+from rosterlake.staff.history import active_ids, dated_periods, open_salaries, status_by_end
 
 # The columns that should only hold ids known to the employment history.
 ID_COLUMNS = (
@@ -111,6 +113,34 @@ def unknown_ids(uses: dict[str, DataFrame], history: DataFrame) -> DataFrame:
     )
 
 
+def strike_state_faults(state: DataFrame, history: DataFrame) -> DataFrame:
+    """The people on whom the strike table and the history disagree, with the first `finding`."""
+    tracked = (
+        state.where(F.col("sender").isNotNull())
+        .groupBy(F.col("sender").alias("emp_id"))
+        .agg(
+            F.count("*").alias("stored_rows"),
+            F.max("actual_salary").alias("tracked_salary"),
+            F.max("num_of_strikes").alias("num_of_strikes"),
+        )
+    )
+    employed = open_salaries(history).withColumn("employed", F.lit(True))
+    is_out, has_left = F.col("num_of_strikes") >= STRIKE_LIMIT, F.col("employed").isNull()
+    rules = {
+        "untracked": F.col("stored_rows").isNotNull(),
+        "not_deactivated": has_left | ~is_out,
+        "has_left": is_out | ~has_left,
+        "stale_salary": has_left | F.col("tracked_salary").eqNullSafe(F.col("open_salary")),
+        "tracked_twice": F.col("stored_rows") == 1,
+    }
+    return (
+        tracked.join(employed, "emp_id", "full")
+        .withColumn("finding", first_failure(rules))
+        .where(F.col("finding").isNotNull())
+        .select("emp_id", "finding", "num_of_strikes", "tracked_salary", "open_salary")
+    )
+
+
 def lost_offsets(records: DataFrame) -> DataFrame:
     """The ranges of offsets missing between two records of a partition, and when that was."""
     return find_gaps(records, ["topic_partition"], "topic_offset", "broker_time").selectExpr(
@@ -146,6 +176,13 @@ def cross_feed_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown_ids(uses, read_dataset(spark, data_dir, "employment_history"))
 
 
+@query
+def strike_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the strike table has fallen behind the history, so that cuts would be wrong."""
+    history = read_dataset(spark, data_dir, "employment_history")
+    return strike_state_faults(read_dataset(spark, data_dir, "strike_state"), history)
+
+
 @query
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lost offsets that a consumer which tolerates data loss passes over in silence."""

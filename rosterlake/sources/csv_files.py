@@ -26,16 +26,6 @@ def _from_uri(name: str) -> Column:
     return F.url_decode(F.replace(F.col(name), F.lit("+"), F.lit("%2B")))
 
 
-def _position() -> Column:
-    """Orders the lines of a file, also if the file is read in several splits."""
-    return F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-
-
-def first_line() -> Column:
-    """An aggregate of a file's lines: `line_no` and `line_text` of the first non-blank one."""
-    return F.min(F.when(~is_blank("line_text"), F.struct("line_no", "line_text")))
-
-
 def is_header(line: Column, feed: Feed) -> Column:
     """Whether a line is the feed's header, in any case."""
     return F.lower(line) == feed.header
@@ -50,11 +40,31 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The raw lines of a folder's files: `file_name`, a sortable `line_no` and `line_text`."""
     return spark.read.text(folder).select(
         _from_uri("_metadata.file_name").alias("file_name"),
-        _position().alias("line_no"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_no"),
         F.col("value").alias("line_text"),
     )
 
 
+def _without_header(lines: DataFrame, feed: Feed) -> list[str]:
+    """The names of the files that begin with another line than the feed's header.
+
+    There is at most one name per file, so no more than Spark's own listing of the folder holds.
+    """
+    marked = lines.select(
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("position"),
+        is_header(F.col("value"), feed).alias("is_header"),
+    )
+    files = (
+        marked.groupBy("file_name", "file_block_start")
+        .agg(F.min_by("is_header", "position").alias("is_header"))
+        .groupBy("file_name")
+        .agg(F.min_by("is_header", "file_block_start").alias("is_header"))
+    )
+    return [row.file_name for row in files.where("NOT is_header").collect()]
+
+
 def read_deliveries(
     spark: SparkSession, folder: str, feed: Feed, multiline: bool = False
 ) -> DataFrame:
@@ -66,17 +76,8 @@ def read_deliveries(
 
     `multiline` allows line breaks inside quotes, at the price that files cannot be split.
     """
-    stored_name = F.col("_metadata.file_name")
     lines = spark.read.text(folder).where(~is_blank("value"))
-    headers = (
-        lines.select(stored_name, _position().alias("line_no"), "value")
-        .groupBy("file_name")
-        .agg(F.min_by("value", "line_no").alias("header"))
-    )
-    # At most one name per file, so no more than Spark's own listing of the folder holds.
-    wrong = headers.where(~is_header(F.col("header"), feed)).select("file_name")
-    refused = stored_name.isin([row.file_name for row in wrong.collect()])
-
+    refused = F.col("_metadata.file_name").isin(_without_header(lines, feed))
     reader = spark.read.schema(f"{feed.schema}, raw_text string").options(**_PARSING)
     file_name = _from_uri("_metadata.file_name").alias("file_name")
     fault = F.when(F.col("raw_text").isNotNull(), "malformed").otherwise(feed.fault())

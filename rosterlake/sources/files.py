@@ -2,8 +2,10 @@
 
 import posixpath
 import threading
+from collections.abc import Iterable
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # A local rename replaces its target, so threads must not interleave the test and the rename.
@@ -14,7 +16,7 @@ class Files:
     """The file system that holds `root`. Nothing here overwrites or deletes existing files."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -27,11 +29,14 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that a leading `.` or `_` hides."""
-        path = self._path(folder)
-        if not self._fs.exists(path):
+        if not self.exists(folder):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        entries = self._fs.listStatus(self._path(folder))
+        return [posixpath.basename(path) for path in _visible_paths(entries)]
+
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted paths that match a pattern with wildcards, without hidden ones."""
+        return _visible_paths(self._fs.globStatus(self._path(pattern)))
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless it is there."""
@@ -82,3 +87,8 @@ class Files:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+def _visible_paths(listing: Iterable[JavaObject]) -> list[str]:
+    paths = (status.getPath().toString() for status in listing)
+    return sorted(path for path in paths if not posixpath.basename(path).startswith((".", "_")))

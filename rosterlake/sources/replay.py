@@ -5,16 +5,18 @@ spool folder. The rows are delivered unchanged and oldest first, in instalments.
 after each instalment and resumes from what it stored, as it does from one day to the next.
 """
 
+import posixpath
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterlake.functions.text import is_blank
 from rosterlake.session import shuffle_partitions
-from rosterlake.sources.csv_files import DIALECT, first_line
+from rosterlake.sources.csv_files import DIALECT
 from rosterlake.sources.drop_folder import PIECE_MARK, DropFolder
 from rosterlake.sources.extract import read_dataset
 from rosterlake.sources.feeds import Feed
@@ -66,9 +68,10 @@ def export_lines(
     lines = lines.where(F.col("file_path").startswith(prefix)).withColumn(
         "piece", F.floor(F.greatest("line_no", F.lit(0)) / lines_per_piece)
     )
+    first_line = F.min(F.when(~is_blank("line_text"), F.struct("line_no", "line_text")))
     piece_headers = (
         lines.groupBy("file_path", "piece")
-        .agg(first_line().alias("first"))
+        .agg(first_line.alias("first"))
         .withColumn("header", F.min("first").over(Window.partitionBy("file_path")))
         .where("first != header")
         .select("file_path", "piece", "header.*")
@@ -91,11 +94,10 @@ def export_lines(
 
 def _list_export(files: Files, folder: str) -> list[ExportedFile]:
     exported = []
-    for subfolder in files.names(folder):
-        name = unquote(subfolder.removeprefix("file_name="))
-        for piece, part in enumerate(files.names(f"{folder}/{subfolder}")):
-            suffix = f"{PIECE_MARK}{piece}" if piece else ""
-            exported.append(ExportedFile(f"{folder}/{subfolder}/{part}", name + suffix))
+    for subfolder, paths in groupby(files.glob(f"{folder}/file_name=*/*"), key=posixpath.dirname):
+        name = unquote(posixpath.basename(subfolder).removeprefix("file_name="))
+        for piece, path in enumerate(paths):
+            exported.append(ExportedFile(path, f"{name}{PIECE_MARK}{piece}" if piece else name))
     return exported
 
 

@@ -8,6 +8,7 @@ earlier version remains as a backup.
 
 import json
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -143,10 +144,24 @@ class Table:
                 self._commit(earlier, current.parts)
                 return
 
-    def compact(self, partitions: PartitionFilter | None = None) -> None:
-        """Rewrite the small files that frequent appends leave. Adopted data stays as it is."""
-        old = [part for part in _select(self.commit().parts, partitions) if _is_own(part)]
-        self._commit(self._write(self._read(old).hint("rebalance")), old)
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have left in several folders, and no others."""
+        own = [part for part in self.commit().parts if _is_own(part)]
+        folders = Counter(part.partition for part in own)
+        if scattered := [part for part in own if folders[part.partition] > 1]:
+            self._commit(self._write(self._read(scattered).hint("rebalance")), scattered)
+
+    def expired_folders(self, keep_versions: int = 2) -> list[str]:
+        """The data folders that none of the newest versions needs, for the operator to remove.
+
+        A write in progress is among them, so ask while no job is writing to the table.
+        """
+        newest = self.commit().version
+        kept = range(max(newest - keep_versions, 0) + 1, newest + 1)
+        parts = [part for version in kept for part in self.commit(version).parts]
+        needed = {part.path.split("/")[1] for part in parts if _is_own(part)}
+        data = f"{self.path}/data"
+        return [f"{data}/{name}" for name in self._files.names(data) if name not in needed]
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"
@@ -203,4 +218,6 @@ def _is_own(part: Part) -> bool:
 
 
 def _select(parts: Sequence[Part], partitions: PartitionFilter | None) -> list[Part]:
-    return [p for p in parts if partitions is None or p.partition is None or partitions(p.partition)]
+    if partitions is None:
+        return list(parts)
+    return [part for part in parts if part.partition is None or partitions(part.partition)]

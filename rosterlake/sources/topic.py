@@ -7,13 +7,14 @@ take records work on batches and on streams alike.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import first_failure
+from rosterlake.functions.columns import evaluated_once, first_failure
 from rosterlake.sources.extract import SCHEMAS
 from rosterlake.sources.table import Batch, Table
 
 RECORD_SCHEMA = SCHEMAS["message_topic"]
 
-_MEMBERS = ("sender", "receiver", "message", "timestamp")
+_ENVELOPE = ("topic_partition", "topic_offset", "broker_time")
+_TEXT_MEMBERS = ("sender", "receiver", "message")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -72,46 +73,50 @@ def tail_folder(folder: str, start_offsets: Table) -> DataFrame:
     )
 
 
-def _payload_object(timestamp_type: str) -> Column:
-    """The payload's members; null unless the payload is exactly one complete JSON object.
+def _with_body(records: DataFrame, timestamp_type: str) -> DataFrame:
+    """Add `body`, the payload's members; null unless it is exactly one complete JSON object.
 
     `from_json` stops after the first value and would accept trailing junk. As the first item
     of a two-item array, the payload has to end where it should for the parse to succeed.
     """
     members = f"sender: string, receiver: string, message: string, timestamp: {timestamp_type}"
     wrapped = F.concat(F.lit("["), "payload", F.lit(",null]"))
-    parsed = F.array(F.from_json(wrapped, f"array<struct<{members}>>", _STRICT_JSON))
-    return F.explode(F.transform(parsed, lambda items: F.when(F.size(items) == 2, F.get(items, 0))))
+    items = F.from_json(wrapped, f"array<struct<{members}>>", _STRICT_JSON)
+    body = F.when(F.size("items") == 2, F.get("items", 0))
+    return records.withColumn("items", evaluated_once(items)).withColumn("body", body).drop("items")
 
 
-def _is_complete(body: str) -> Column:
-    return F.expr(" AND ".join(f"{body}.{member} IS NOT NULL" for member in _MEMBERS))
+def _has_members(*members: str) -> Column:
+    return F.expr(" AND ".join(f"body.{member} IS NOT NULL" for member in members))
 
 
-def parse_messages(records: DataFrame) -> DataFrame:
+def parse_messages(records: DataFrame, broker_clock: bool = False) -> DataFrame:
     """The records that hold a message, with `sender`, `receiver`, `message`, `sent_seconds`.
 
     All four members must be there, and the timestamp must be a 64-bit integer. Ids stay text.
+    With `broker_clock` a message is timed by its arrival, and needs no timestamp of its own.
     """
+    sent_seconds = F.unix_seconds("broker_time") if broker_clock else F.col("body.timestamp")
     return (
-        records.withColumn("body", _payload_object("bigint"))
-        .where(_is_complete("body"))
-        .select("topic_partition", "topic_offset", "broker_time", "body.*")
-        .withColumnRenamed("timestamp", "sent_seconds")
+        _with_body(records, "string" if broker_clock else "bigint")
+        .where(_has_members(*_TEXT_MEMBERS) & sent_seconds.isNotNull())
+        .select(
+            *_ENVELOPE,
+            *[f"body.{member}" for member in _TEXT_MEMBERS],
+            sent_seconds.alias("sent_seconds"),
+        )
     )
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records that `parse_messages` drops, with their payload and the `reason`."""
+    is_complete = _has_members(*_TEXT_MEMBERS, "timestamp")
     rules = {
         "no_payload": F.col("payload").isNotNull(),
-        "not_object": F.col("untyped").isNotNull(),
-        "missing_field": _is_complete("untyped"),
+        "not_object": F.col("body").isNotNull(),
+        "missing_field": is_complete,
     }
     reason = F.coalesce(first_failure(rules), F.lit("bad_timestamp"))
-    return (
-        records.withColumn("body", _payload_object("bigint"))
-        .where(~_is_complete("body"))
-        .withColumn("untyped", _payload_object("string"))
-        .select("topic_partition", "topic_offset", reason.alias("reason"), "payload")
-    )
+    # Only the few rejected records are parsed again, taking any timestamp, to tell why.
+    rejected = _with_body(_with_body(records, "bigint").where(~is_complete), "string")
+    return rejected.select("topic_partition", "topic_offset", reason.alias("reason"), "payload")

@@ -34,7 +34,8 @@ def active_headcount(history: DataFrame, report_time: datetime) -> DataFrame:
 def report_headcount(warehouse: Warehouse, report_time: datetime) -> DataFrame:
     """Daily job: replace the stored headcount report, and return it."""
     report = active_headcount(warehouse.employment_history.read(), report_time)
-    return warehouse.publish("active_headcount_report", report)
+    warehouse.active_headcount_report.replace(report)
+    return warehouse.active_headcount_report.read()
 
 
 def roster(history: DataFrame, employee_feed: DataFrame, day: date) -> DataFrame:

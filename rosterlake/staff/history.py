@@ -47,6 +47,12 @@ def of_active_employees(per_employee: DataFrame, history: DataFrame) -> DataFram
     return per_employee.join(active_ids(history), "emp_id", "left_semi")
 
 
+def open_salaries(history: DataFrame) -> DataFrame:
+    """Each employee who has an open period, with the highest `open_salary` of such periods."""
+    running = history.where(is_open() & F.col("emp_id").isNotNull())
+    return running.groupBy("emp_id").agg(F.max("salary").alias("open_salary"))
+
+
 def top_positions(periods: DataFrame) -> DataFrame:
     """Of the given periods, the highest ranking one of each employee."""
     positions = periods.where(F.col("emp_id").isNotNull()).select("emp_id", *POSITION_RANKING)

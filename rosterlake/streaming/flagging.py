@@ -29,16 +29,19 @@ def start_flagging(
     words: WordMatcher,
     warehouse: Warehouse,
     interval: str | None = DEFAULT_INTERVAL,
+    broker_clock: bool = False,
 ) -> StreamingQuery:
     """Stage every valid message, flagged if it contains a reserved word.
 
-    A batch without valid messages adds no data to the staging table.
+    A batch without valid messages adds no data to the staging table. With `broker_clock`,
+    messages are timed by their arrival, so that nobody can backdate a strike.
     """
 
     def stage(messages: DataFrame, batch: Batch) -> None:
         warehouse.staged_messages.append(words.flag(messages, "message"), batch)
 
-    return start_batches(parse_messages(records), stage, warehouse.checkpoint("flagging"), interval)
+    parsed = parse_messages(records, broker_clock)
+    return start_batches(parsed, stage, warehouse.checkpoint("flagging"), interval)
 
 
 def start_dead_letters(
@@ -93,6 +96,16 @@ def message_flag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.staged_messages.read()
 
 
+@query
+def broker_clock_flag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging table if the broker times all messages, those without a timestamp included."""
+    warehouse = Warehouse.temporary(spark)
+    words = reserved_words(spark, data_dir)
+    for records in replay_topic(spark, data_dir):
+        start_flagging(records, words, warehouse, None, broker_clock=True).awaitTermination()
+    return warehouse.staged_messages.read()
+
+
 @query
 def broker_tail_consumer(
     spark: SparkSession, data_dir: str, joined_at: datetime | None = None
@@ -108,7 +121,7 @@ def broker_tail_consumer(
     cut = int(as_utc(joined_at or window_start(DEFAULT_RUN_DATE)).timestamp())
     topic = read_dataset(spark, data_dir, "message_topic")
     for _ in spool_in_instalments(topic, F.unix_seconds("broker_time"), mirror, [cut]):
-        records = tail_folder(mirror, warehouse.start_offsets)
+        records = tail_folder(mirror, warehouse.start_offsets("flagging"))
         start_flagging(records, words, warehouse, interval=None).awaitTermination()
     return warehouse.staged_messages.read()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.catalog import query
-from rosterlake.conduct.messages import append_messages, recent_messages
+from rosterlake.conduct.messages import append_messages, recent_flags
 from rosterlake.conduct.strikes import (
     deactivate,
     recount_strikes,
@@ -50,7 +50,7 @@ def start_strike_cycle(
         run_time = as_utc(clock())
         today = run_time.date()
         has_happened = F.col("sent_at") < midnight(today + timedelta(days=1))
-        recount_strikes(warehouse, recent_messages(warehouse, today).where(has_happened), run_time)
+        recount_strikes(warehouse, recent_flags(warehouse, today).where(has_happened), run_time)
         deactivate(warehouse, struck_out(warehouse.strike_state.read()), today)
 
     checkpoint = warehouse.checkpoint("strike_cycle")

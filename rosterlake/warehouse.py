@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import month_start, utc_day
 from rosterlake.policy import STRIKE_LIMIT
-from rosterlake.sources.drop_folder import DropFolder
+from rosterlake.sources.drop_folder import QUARANTINE_SCHEMA, DropFolder
 from rosterlake.sources.extract import SCHEMAS, dataset_path
 from rosterlake.sources.feeds import Feed
 from rosterlake.sources.files import Files
 from rosterlake.sources.scratch import scratch_folder
 from rosterlake.sources.table import Table
 
+FLAGGED_MARK = "-flagged"
+
 _LEAVE_SCHEMA = "emp_id bigint, leave_date date, status string, ingest_date date"
 _STAGED_SCHEMA = (
     "topic_partition bigint, topic_offset bigint, sender string, receiver string, "
@@ -32,9 +34,14 @@ class Warehouse:
         self._multiline_csv = multiline_csv
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, multiline_csv: bool = True) -> "Warehouse":
         """An empty warehouse in the shared folder, for rebuilding tables from an extract."""
-        return cls(spark, scratch_folder(spark, "warehouse"), multiline_csv=True)
+        return cls(spark, scratch_folder(spark, "warehouse"), multiline_csv)
+
+    @classmethod
+    def table_names(cls) -> list[str]:
+        """The names of the tables that are declared below."""
+        return [name for name, member in vars(cls).items() if isinstance(member, property)]
 
     def adopt(self, data_dir: str, *names: str, missing_ok: bool = False) -> "Warehouse":
         """Start the named tables from their datasets in an extract, without copying them."""
@@ -68,6 +75,10 @@ class Warehouse:
         """Where a streaming job keeps its offsets and state."""
         return f"{self.root}/checkpoints/{job}"
 
+    def start_offsets(self, job: str) -> Table:
+        """The offsets at which a job that tails a mirrored topic first started."""
+        return self.table(f"{job}_start_offsets", "topic_partition bigint, start_offset bigint")
+
     @property
     def employee_master(self) -> Table:
         """The current name and age of each employee."""
@@ -99,6 +110,16 @@ class Warehouse:
         """What the log comes to for each employee and day, by year of the leave."""
         return self.table("leave_status", _LEAVE_SCHEMA, F.year("leave_date"))
 
+    @property
+    def active_headcount_report(self) -> Table:
+        """The active employees per designation at the last daily run."""
+        return self.table("active_headcount_report", "designation string, no_of_active_emp bigint")
+
+    @property
+    def upcoming_leave_report(self) -> Table:
+        """The employees who had much leave ahead of them at the last daily run."""
+        return self.table("upcoming_leave_report", "emp_id bigint, upcoming_leaves bigint")
+
     @property
     def quota_overuse_report(self) -> Table:
         """The employees who had used most of their quota at the last monthly run."""
@@ -112,9 +133,9 @@ class Warehouse:
         return self.table("alert_ledger", schema)
 
     @property
-    def start_offsets(self) -> Table:
-        """The offsets at which a job that tails a mirrored topic first started."""
-        return self.table("start_offsets", "topic_partition bigint, start_offset bigint")
+    def audit_quarantine(self) -> Table:
+        """The bad lines that the last audit of CSV files found."""
+        return self.table("audit_quarantine", QUARANTINE_SCHEMA)
 
     @property
     def staged_messages(self) -> Table:
@@ -128,9 +149,14 @@ class Warehouse:
 
     @property
     def message_history(self) -> Table:
-        """All messages, by month of sending. Those flagged anew also have a `former_flag`."""
+        """All messages, by month of sending. Those flagged anew also have a `former_flag`.
+
+        A month's flagged messages are filed apart, as the strike job reads only them.
+        """
         schema = f"{SCHEMAS['message_history']}, former_flag boolean"
-        return self.table("message_history", schema, month_start(utc_day("sent_at")))
+        mark = F.when(F.col("flag"), FLAGGED_MARK).otherwise("")
+        partition = F.concat(month_start(utc_day("sent_at")), mark)
+        return self.table("message_history", schema, partition)
 
     @property
     def strike_state(self) -> Table:
