@@ -1,6 +1,7 @@
 -- uses: listed_words
 WITH held AS (
-    SELECT flag, unnest(list_distinct(regexp_extract_all(lower(message), '[\p{L}\p{Nd}]+'))) AS token
+    SELECT flag,
+           unnest(list_distinct(regexp_extract_all(lower(message), '[\p{L}\p{Nd}]+'))) AS token
     FROM message_history
 ), counted AS (
     SELECT token, count(*) AS messages, count(*) FILTER (flag) AS flagged,

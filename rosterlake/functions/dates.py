@@ -38,7 +38,7 @@ def parse_day(text: ColumnOrName) -> Column:
 
 
 def is_plausible_epoch(seconds: ColumnOrName) -> Column:
-    """Whether Unix seconds fall in the years 1900 to 9999, as milliseconds sent by mistake don't."""
+    """Whether Unix seconds fall in the years 1900 to 9999, as stray milliseconds don't."""
     return as_column(seconds).between(_FIRST_SECOND, _LAST_SECOND)
 
 

@@ -136,10 +136,9 @@ def label_communities(edges: DataFrame, max_iterations: int = 12) -> DataFrame:
                 .groupBy(F.col("dst").alias("id"), "community")
                 .agg((-F.sum("weight")).alias("lack"), F.every(F.expr("src != dst")).alias("new"))
             )
-            winners = votes.groupBy("id").agg(F.min(F.struct("lack", "community", "new")).alias("w"))
-            winners, changed = materialize_measured(
-                winners.select("id", "w.community", "w.new"), F.count_if("new")
-            )
+            strongest = F.min(F.struct("lack", "community", "new")).alias("vote")
+            winners = votes.groupBy("id").agg(strongest).select("id", "vote.community", "vote.new")
+            winners, changed = materialize_measured(winners, F.count_if("new"))
             labels = winners.drop("new")
             if not changed:
                 break

@@ -81,7 +81,8 @@ class Lookup:
         rows = self._rows.withColumnsRenamed(dict(zip(self._keys, keys, strict=True)))
         if self._fits:
             return _join(facts, F.broadcast(rows), keys, how, where)
-        return salted_join(facts, rows, keys, how, where)
+        # Left to itself, Spark would go by the compressed size and might broadcast after all.
+        return salted_join(facts, rows.hint("merge"), keys, how, where)
 
 
 def _join(

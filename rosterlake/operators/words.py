@@ -64,13 +64,13 @@ class WordMatcher:
             raise ValueError("this word list is too large for a pattern; match it per batch")
         numbered = with_row_ids(rows.drop(name))
         lengths = self.words.select(F.collect_set(F.length("word"))).scalar()
-        last_start = F.length("lowered") - F.col("length") + 1
+        # One sweep per length; `substring` would walk the text anew for every position.
+        window = F.format_string(r"(?s)(?!\p{Cs})(?=(.{%d}))", "length")
+        windows = F.array_distinct(F.regexp_extract_all("lowered", window, 1))
         substrings = (
             numbered.select("row_id", F.lower(text).alias("lowered"), lengths.alias("lengths"))
             .withColumn("length", F.explode("lengths"))
-            .where(last_start >= 1)
-            .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-            .select("row_id", F.substring("lowered", "start", "length").alias("word"))
+            .select("row_id", F.explode(windows).alias("word"))
         )
         found = (
             salted_join(substrings, self.words, ["word"], "inner")

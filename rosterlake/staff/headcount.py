@@ -15,8 +15,6 @@ from rosterlake.staff.employees import records_known_on
 from rosterlake.staff.history import dated_periods, top_positions
 from rosterlake.warehouse import Warehouse
 
-DAILY_HEADCOUNT_SCHEMA = "report_day date, designation string, no_of_active_emp bigint"
-
 
 def active_headcount(history: DataFrame, report_time: datetime) -> DataFrame:
     """The distinct employees per designation whose period includes `report_time`.
@@ -63,7 +61,7 @@ def backfill_headcount(warehouse: Warehouse, first_day: date, last_day: date) ->
 
     Only the years that the range touches are rewritten, and their other days are carried over.
     """
-    report = warehouse.table("daily_headcount", DAILY_HEADCOUNT_SCHEMA, F.year("report_day"))
+    report = warehouse.daily_headcount
     in_range = F.col("report_day").between(first_day, last_day)
 
     def touched(year: str) -> bool:

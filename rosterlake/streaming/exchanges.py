@@ -86,6 +86,11 @@ def conversations(warehouse: Warehouse) -> Table:
     return warehouse.table("conversations", schema, F.col("ended_before"))
 
 
+def flagged_conversations(warehouse: Warehouse) -> DataFrame:
+    """The conversations that hold a flagged message, those still going on included."""
+    return conversations(warehouse).read().where("flagged > 0").drop("ended_before")
+
+
 def start_conversations(
     records: DataFrame,
     words: WordMatcher,
@@ -147,4 +152,4 @@ def stream_flagged_conversations(spark: SparkSession, data_dir: str) -> DataFram
     words = reserved_words(spark, data_dir)
     for records in replay_topic(spark, data_dir):
         start_conversations(records, words, warehouse, interval=None).awaitTermination()
-    return conversations(warehouse).read().where("flagged > 0").drop("ended_before")
+    return flagged_conversations(warehouse)

@@ -57,6 +57,16 @@ def start_strike_cycle(
     return start_batches(parse_messages(records), cycle, checkpoint, interval)
 
 
+def cycle_standings(warehouse: Warehouse) -> DataFrame:
+    """Each tracked employee's strikes, salary and status after the last recount."""
+    return warehouse.strike_state.read().select(
+        F.col("sender").alias("emp_id"),
+        "num_of_strikes",
+        "current_salary",
+        status_by_strikes("num_of_strikes").alias("status"),
+    )
+
+
 def earliest_strikes(strikes: DataFrame) -> DataFrame:
     """Each sender's first ten strikes of each month; later ones can change nothing.
 
@@ -130,12 +140,7 @@ def strike_cycle_from_stream(
     words = reserved_words(spark, data_dir)
     for records in replay_topic(spark, data_dir):
         start_strike_cycle(records, words, warehouse, lambda: run_time, None).awaitTermination()
-    return warehouse.strike_state.read().select(
-        F.col("sender").alias("emp_id"),
-        "num_of_strikes",
-        "current_salary",
-        status_by_strikes("num_of_strikes").alias("status"),
-    )
+    return cycle_standings(warehouse)
 
 
 @query

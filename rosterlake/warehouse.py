@@ -115,6 +115,12 @@ class Warehouse:
         """The active employees per designation at the last daily run."""
         return self.table("active_headcount_report", "designation string, no_of_active_emp bigint")
 
+    @property
+    def daily_headcount(self) -> Table:
+        """The employees per designation on each day that was backfilled, by year."""
+        schema = "report_day date, designation string, no_of_active_emp bigint"
+        return self.table("daily_headcount", schema, F.year("report_day"))
+
     @property
     def upcoming_leave_report(self) -> Table:
         """The employees who had much leave ahead of them at the last daily run."""

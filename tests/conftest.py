@@ -9,10 +9,12 @@ from tests.support import settings, write_extract
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",

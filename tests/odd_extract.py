@@ -142,7 +142,7 @@ def odd_datasets(seed: int = 1) -> dict[str, list[tuple]]:
 
     statuses = ["ACTIVE", "ACTIVE", "ACTIVE", "CANCELLED"]
     holidays = ["2023-12-29", "2024-01-01", "2024-01-02", "2024-03-02", "2024-09-03", "2024-10-03"]
-    return {
+    datasets = {
         "employee_feed": many(
             200, lambda: (pick(TEXTS), pick([None, 0, 1, 30, 30, 99, 100]), id_text(), delivered())
         ),
@@ -193,3 +193,29 @@ def odd_datasets(seed: int = 1) -> dict[str, list[tuple]]:
         ),
         "alert_ledger": many(12, lambda: (person(), 9, 10, 90.0, pick([2023, 2024]))),
     }
+    for name, rows in _threshold_rows().items():
+        datasets[name] += rows
+    return datasets
+
+
+def _threshold_rows() -> dict[str, list[tuple]]:
+    """Cases on either side of a threshold, which chance would rarely produce."""
+    hired, noon = day("2024-01-01"), moment("2024-06-20 12:00")
+    # Employee 80 has used exactly 80% of their quota. Of the year's last 65 working days, they
+    # have booked five, which is just under 8%, and employee 81 six.
+    days = [(80, f"2024-4-{n}") for n in (1, 2, 3, 4)] + [(81, "2024-12-31")]
+    days += [(emp_id, f"2024-11-{n}") for emp_id in (80, 81) for n in (4, 5, 6, 7, 8)]
+    # They quarrel, with replies at once, a moment later, and at and just past ten minutes.
+    quarrel = [(80, 81, 0), (80, 81, 599), (80, 80, 1)]
+    quarrel += [(81, 80, delay) for delay in (0, 0.000001, 600, 600, 600.000001, 1199, 1200)]
+
+    def record(offset: int, sender: int, receiver: int, delay: float) -> tuple:
+        members = {"sender": sender, "receiver": receiver, "message": "grax", "timestamp": 0}
+        return 9, offset, noon + timedelta(seconds=delay), json.dumps(members)
+
+    return {
+        "employment_history": [(n, "Clerk", hired, None, 36_600, "ACTIVE") for n in (80, 81)],
+        "quota_feed": [(80, 5, 2024, hired)],
+        "leave_feed": [(emp_id, on, "ACTIVE", hired) for emp_id, on in days],
+        "message_topic": [record(offset, *message) for offset, message in enumerate(quarrel)],
+    }

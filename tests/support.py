@@ -1,19 +1,29 @@
-"""Comparing Spark results with DuckDB's, and building small inputs."""
+"""Comparing Spark results with DuckDB's, building small inputs, and crashing jobs."""
 
+import io
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+import posixpath
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from pathlib import Path
+from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rosterlake.sources.drop_folder import DropFolder
 from rosterlake.sources.extract import SCHEMAS, dataset_path
+from rosterlake.sources.files import Files
+from rosterlake.sources.table import Table
+
+_CRASH = "a crash made up for the test"
 
 
 def day(text: str | None) -> date | None:
@@ -36,6 +46,11 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataF
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def store(table: Table, rows: Iterable[tuple]) -> None:
+    """Make the rows the content of a table."""
+    table.replace(frame(table.spark, table.schema.simpleString(), rows))
+
+
 def write_extract(folder: Path, **datasets: Iterable[tuple]) -> str:
     """An extract of the given datasets, in which all others are empty."""
     for name, schema in SCHEMAS.items():
@@ -56,6 +71,40 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def drop_csv(drop: DropFolder, name: str, *lines: str, header: bool = True) -> None:
+    """Deliver a file of the given lines, below the feed's header unless told otherwise."""
+    Path(drop.incoming).mkdir(parents=True, exist_ok=True)
+    text = "\n".join([drop.feed.header, *lines] if header else lines)
+    Path(drop.incoming, name).write_text(f"{text}\n", encoding="utf-8", newline="")
+
+
+def despite_crashes(job: Callable[[], Any]) -> Any:
+    """Start a job again and again, killing it at each of its commit points, until it finishes.
+
+    Every lasting change ends in a rename. The job is killed just before its first, and just
+    after the first into each folder.
+    """
+    real_move, survived = Files.move, set()
+
+    def crash_once(point: str) -> None:
+        if point not in survived:
+            survived.add(point)
+            raise RuntimeError(_CRASH)
+
+    def move(files: Files, source: str, target: str) -> None:
+        crash_once("start")
+        real_move(files, source, target)
+        crash_once(posixpath.dirname(target))
+
+    with patch.object(Files, "move", move):
+        while True:
+            try:
+                return job()
+            except (RuntimeError, StreamingQueryException) as error:
+                if _CRASH not in str(error):
+                    raise
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each dataset of an extract."""
     connection = duckdb.connect()
@@ -77,6 +126,13 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=_exact_values_first)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text that `explain("formatted")` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same(result: DataFrame, expected: pa.Table) -> None:
     """Same columns, types and bag of rows; doubles may differ by their last few bits."""
     actual = result.toArrow()
