@@ -26,6 +26,7 @@ Command = Callable[[Namespace], None]
 # Database credentials come from the environment, as arguments show in process lists.
 _CREDENTIALS = {"user": "ROSTERLAKE_DB_USER", "password": "ROSTERLAKE_DB_PASSWORD"}
 _FEEDS = {feed.name: feed for feed in FEEDS}
+_EXTRACT = "a folder with one Parquet dataset per archived feed or stored table"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -77,6 +78,11 @@ def audit(options: Namespace) -> None:
     _show(audit_incoming(_warehouse(options), _FEEDS[options.feed]))
 
 
+def redeliver(options: Namespace) -> None:
+    """Put the archived feeds of an extract into the drop folders, to rebuild a warehouse."""
+    daily_run.redeliver(_warehouse(options), options.extract)
+
+
 def adopt(options: Namespace) -> None:
     """Start a table from existing Parquet data, which stays where it is."""
     getattr(_warehouse(options), options.table).adopt(options.parquet)
@@ -173,6 +179,7 @@ def _parser() -> ArgumentParser:
     _add_stream_arguments(on_warehouse(stream))
     on_warehouse(reflag).add_argument("--words", required=True, help="a JSON array of words")
     on_warehouse(audit).add_argument("feed", choices=_FEEDS)
+    on_warehouse(redeliver).add_argument("extract", help=_EXTRACT)
     on_table(adopt).add_argument("parquet", help="a Parquet file or folder")
     for command in (show, restore, compact):
         on_table(command)
@@ -183,7 +190,7 @@ def _parser() -> ArgumentParser:
     add(queries)
     querying = add(query)
     querying.add_argument("name", choices=all_queries(), metavar="name", help="see `queries`")
-    querying.add_argument("extract", help="a folder with one Parquet dataset per feed or table")
+    querying.add_argument("extract", help=_EXTRACT)
     querying.add_argument("--output", help="a new folder for the result, in place of printing it")
     return parser
 

@@ -134,9 +134,8 @@ def recount_strikes(
     warehouse: Warehouse, recent: DataFrame, run_time: datetime, follow_raises: bool = False
 ) -> int:
     """Replace the stored strike table, and return the number of senders with a strike."""
-    state, history = warehouse.strike_state, warehouse.employment_history
-    recounted = strike_table(state.read(), history.read(), recent, run_time, follow_raises)
-    state.replace(recounted, keep_if_empty=True)
+    state, history = warehouse.strike_state, warehouse.employment_history.read()
+    state.update(lambda stored: strike_table(stored, history, recent, run_time, follow_raises))
     struck = state.read().where("num_of_strikes > 0").count()
     log.info("%d senders have a strike at %s", struck, run_time)
     return struck
@@ -153,7 +152,7 @@ def deactivate(warehouse: Warehouse, leavers: DataFrame, run_date: date) -> Data
         leavers.join(open_ids, "emp_id", "left_semi"), F.count("*")
     )
     if count:
-        history.replace(close_employment(history.read(), still_open, run_date), keep_if_empty=True)
+        history.update(lambda stored: close_employment(stored, still_open, run_date))
     return history.read()
 
 

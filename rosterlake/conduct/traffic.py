@@ -14,6 +14,7 @@ from rosterlake.operators.intervals import locate, mask_holds
 from rosterlake.operators.joins import Lookup
 from rosterlake.policy import DEFAULT_RUN_DATE, STRIKE_WINDOW_DAYS
 from rosterlake.sources.extract import read_dataset
+from rosterlake.sources.scratch import materialize
 from rosterlake.staff.history import dated_periods
 from rosterlake.staff.payroll import positions_held
 
@@ -97,18 +98,30 @@ def sent_off_duty(messages: DataFrame, history: DataFrame, events: DataFrame) ->
 
 
 def flags_between_designations(messages: DataFrame, history: DataFrame) -> DataFrame:
-    """Messages and flags per pair of the designations that the two people held on the day."""
+    """Messages and flags per pair of the designations that the two people held on the day.
+
+    Only the join by sender sees single messages. They are then counted per receiver, day and
+    sender's designation, which leaves a busy receiver few rows for the second join.
+    """
     dated = messages.select("sender", "receiver", "flag", utc_day("sent_at").alias("day"))
     dated = dated.withColumn("month_start", month_start("day"))
-    # The calendar bounds the number of months, and a person's 31 days the rows of each.
+    # The calendar bounds the number of months, and its days the rows of a person and month.
     months = [month for (month,) in dated.select("month_start").distinct().collect()]
     held = positions_held(history, months).drop("start_date", "salary")
     positions = Lookup(held, ["emp_id", "month_start"])
     on_the_day = mask_holds("day_mask", "day")
-    for party in ("sender", "receiver"):
-        dated = positions.join(dated, on=[party, "month_start"], where=on_the_day)
-        dated = dated.withColumnRenamed("designation", f"{party}_designation").drop("day_mask")
-    pairs = dated.groupBy("sender_designation", "receiver_designation").agg(*message_counts())
+
+    def with_designation(rows: DataFrame, party: str) -> DataFrame:
+        placed = positions.join(rows, on=[party, "month_start"], where=on_the_day)
+        return placed.withColumnRenamed("designation", f"{party}_designation")
+
+    received = materialize(
+        with_designation(dated, "sender")
+        .groupBy("receiver", "month_start", "day", "sender_designation")
+        .agg(*message_counts())
+    )
+    both = with_designation(received, "receiver")
+    pairs = both.groupBy("sender_designation", "receiver_designation").agg(*summed_counts())
     return with_flag_rate(pairs)
 
 

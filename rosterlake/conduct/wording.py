@@ -17,8 +17,7 @@ def reflag_history(warehouse: Warehouse, words: WordMatcher) -> DataFrame:
     Each row keeps its `former_flag`, so the texts are searched once and not again to be listed.
     """
     history = warehouse.message_history
-    before = history.read().withColumn("former_flag", F.col("flag"))
-    history.replace(words.flag(before, "message"), keep_if_empty=True)
+    history.update(lambda old: words.flag(old.withColumn("former_flag", F.col("flag")), "message"))
     turned = history.read().where("flag != former_flag")
     return turned.selectExpr("sender", "receiver", "sent_at", "message", "flag AS new_flag")
 

@@ -83,8 +83,7 @@ def load_holidays(warehouse: Warehouse) -> DataFrame:
 
     def load(rows: DataFrame, batch: Batch) -> None:
         listed = rows.select("holiday_date", "reason", F.year("holiday_date").alias("leave_year"))
-        merged = upsert(calendar.read(), listed, ["holiday_date"], ["reason"])
-        calendar.replace(merged, batch, keep_if_empty=True)
+        calendar.update(lambda stored: upsert(stored, listed, ["holiday_date"], ["reason"]), batch)
 
     warehouse.drop_folder(HOLIDAY).drain(load)
     return calendar.read()

@@ -119,27 +119,31 @@ def _are_stars(downward: DataFrame) -> bool:
 def label_communities(edges: DataFrame, max_iterations: int = 12) -> DataFrame:
     """Communities (`id`, `community`) of an undirected graph, by weighted label propagation.
 
-    Each vertex takes the label with the most weight among its neighbours, the smallest on a
-    tie, until none changes. Its own label counts as much as its strongest edge, without which
-    two close neighbours would swap labels forever.
+    Each vertex takes the label with the most weight among its neighbours, until none wants to
+    change. On a tie it keeps its own, or else takes the smallest. Every other iteration allows
+    only moves to a smaller label, without which two close neighbours would swap forever.
     """
-    directed = both_directions(edges.where("src != dst").select("src", "dst", "weight"))
-    loops = directed.groupBy("src").agg(F.max("weight").alias("weight"))
-    graph = materialize(directed.unionByName(loops.withColumn("dst", F.col("src"))))
-    labels = graph.where("src = dst").select(
-        F.col("src").alias("id"), F.col("src").alias("community")
-    )
-    with _sender(graph) as send:
-        for _ in range(max_iterations):
-            votes = (
+    between_two = edges.where("src != dst").select("src", "dst", "weight")
+    directed = materialize(both_directions(between_two))
+    vertices = materialize(_vertices(directed))
+    labels = vertices.withColumn("community", F.col("id"))
+    strongest = F.min(F.struct((-F.col("support")).alias("lack"), "is_new", "community"))
+    own = F.max(F.when(~F.col("is_new"), F.col("community")))
+    with _sender(directed.unionByName(_self_loops(vertices))) as send:
+        for iteration in range(max_iterations):
+            wanted = strongest["community"]
+            chosen = (
                 send(labels)
                 .groupBy(F.col("dst").alias("id"), "community")
-                .agg((-F.sum("weight")).alias("lack"), F.every(F.expr("src != dst")).alias("new"))
+                .agg(F.sum("weight").alias("support"), F.expr("every(src != dst) AS is_new"))
+                .groupBy("id")
+                .agg(
+                    (wanted if iteration % 2 else F.least(wanted, own)).alias("community"),
+                    (wanted != own).alias("restless"),
+                )
             )
-            strongest = F.min(F.struct("lack", "community", "new")).alias("vote")
-            winners = votes.groupBy("id").agg(strongest).select("id", "vote.community", "vote.new")
-            winners, changed = materialize_measured(winners, F.count_if("new"))
-            labels = winners.drop("new")
-            if not changed:
+            chosen, restless = materialize_measured(chosen, F.count_if("restless"))
+            labels = chosen.drop("restless")
+            if not restless:
                 break
     return labels

@@ -17,9 +17,9 @@ from rosterlake.sources.scratch import materialize_measured
 class Salting:
     """Spreads the hot keys of `facts` over lanes, and leaves all other keys in lane 0.
 
-    A key is hot if it has more than half of a task's fair share of the rows, so there are
-    fewer than twice as many hot keys as tasks. A row's lane follows from its content and its
-    partition. That spreads exact copies too, and unlike a random lane is the same on a retry.
+    A key is hot if it has more than an eighth of a task's fair share of the rows, so there are
+    fewer than eight hot keys per task. A row's lane follows from its content and its partition.
+    That spreads exact copies too, and unlike a random lane is the same on a retry.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
@@ -27,7 +27,7 @@ class Salting:
         key_hash = F.xxhash64(*keys)
         sizes = facts.groupBy(key_hash.alias("key_hash")).count()
         total = sizes.select(F.sum("count")).scalar()
-        hot = [row.key_hash for row in sizes.where(F.col("count") * 2 * tasks > total).collect()]
+        hot = [row.key_hash for row in sizes.where(F.col("count") * 8 * tasks > total).collect()]
         self._lanes = F.when(key_hash.isin(hot), tasks).otherwise(1)
         self.join_keys = [*keys, "_lane"]
 

@@ -22,7 +22,6 @@ from rosterlake.leave.status import load_leave
 from rosterlake.leave.usage import report_quota_overuse, report_upcoming_leave
 from rosterlake.leave.workdays import load_holidays
 from rosterlake.policy import DAILY_RUN_AT, DEFAULT_RUN_TIME
-from rosterlake.sources.extract import read_dataset
 from rosterlake.sources.feeds import FEEDS
 from rosterlake.sources.files import Files
 from rosterlake.sources.literals import literal_rows
@@ -121,6 +120,12 @@ def run_due_jobs(warehouse: Warehouse, run_time: datetime) -> dict[str, int]:
     return {name: outcome.result() for name, outcome in started.items()}
 
 
+def redeliver(warehouse: Warehouse, data_dir: str) -> None:
+    """Put all deliveries that an extract archives into the drop folders, for the next run."""
+    for drop in map(warehouse.drop_folder, FEEDS):
+        deliver(export_feed(data_dir, drop), drop)
+
+
 @query
 def scheduled_warehouse_run(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
@@ -128,8 +133,6 @@ def scheduled_warehouse_run(
     """Each job's number of rows after a run that finds all archived deliveries waiting."""
     warehouse = Warehouse.temporary(spark)
     warehouse.adopt(data_dir, "employment_history", "alert_ledger", missing_ok=True)
-    for feed in FEEDS:
-        files = export_feed(read_dataset(spark, data_dir, feed.dataset), feed)
-        deliver(files, warehouse.drop_folder(feed))
+    redeliver(warehouse, data_dir)
     row_counts = run_due_jobs(warehouse, run_time)
     return literal_rows(spark, list(row_counts.items()), "job string, row_count bigint")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.text import is_blank
 from rosterlake.sources.feeds import Feed
+from rosterlake.sources.files import Files
 
 # The dialect of all feeds: inner quotes are doubled, spaces are data, dates may be unpadded.
 DIALECT = {
@@ -21,11 +22,6 @@ DIALECT = {
 _PARSING = DIALECT | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw_text"}
 
 
-def _from_uri(name: str) -> Column:
-    """A path from the file metadata, without its percent escapes."""
-    return F.url_decode(F.replace(F.col(name), F.lit("+"), F.lit("%2B")))
-
-
 def is_header(line: Column, feed: Feed) -> Column:
     """Whether a line is the feed's header, in any case."""
     return F.lower(line) == feed.header
@@ -37,58 +33,70 @@ def fits_schema(line: Column, feed: Feed) -> Column:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw lines of a folder's files: `file_name`, a sortable `line_no` and `line_text`."""
-    return spark.read.text(folder).select(
-        _from_uri("_metadata.file_name").alias("file_name"),
+    """The raw lines of all files below a folder: `file_path`, a sortable `line_no`, `line_text`."""
+    return spark.read.text(folder, recursiveFileLookup=True).select(
+        _unescaped(_path_below(spark, folder)).alias("file_path"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_no"),
         F.col("value").alias("line_text"),
     )
 
 
-def _without_header(lines: DataFrame, feed: Feed) -> list[str]:
-    """The names of the files that begin with another line than the feed's header.
-
-    There is at most one name per file, so no more than Spark's own listing of the folder holds.
-    """
-    marked = lines.select(
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("position"),
-        is_header(F.col("value"), feed).alias("is_header"),
-    )
-    files = (
-        marked.groupBy("file_name", "file_block_start")
-        .agg(F.min_by("is_header", "position").alias("is_header"))
-        .groupBy("file_name")
-        .agg(F.min_by("is_header", "file_block_start").alias("is_header"))
-    )
-    return [row.file_name for row in files.where("NOT is_header").collect()]
-
-
 def read_deliveries(
     spark: SparkSession, folder: str, feed: Feed, multiline: bool = False
 ) -> DataFrame:
-    """Every record of a folder's files: the feed's columns, `file_name`, `fault`, `raw_text`.
+    """Every record below a folder: the feed's columns, `delivery`, `fault` and `raw_text`.
 
-    `fault` is "bad_header" for all lines of a refused file, "malformed" for a line that does
-    not fit the schema, else the first rule broken, and null for a valid row. Cache the result
-    before selecting from it, as Spark checks only the fields that a query needs.
+    `delivery` is the entry of the folder, a file or a subfolder, that holds the record. `fault`
+    is "bad_header" for all lines of a refused file, "malformed" for a line that does not fit
+    the schema, else the first rule broken, and null for a valid row. Cache the result before
+    selecting from it, as Spark checks only the fields that a query needs.
 
     `multiline` allows line breaks inside quotes, at the price that files cannot be split.
     """
-    lines = spark.read.text(folder).where(~is_blank("value"))
-    refused = F.col("_metadata.file_name").isin(_without_header(lines, feed))
+    lines = spark.read.text(folder, recursiveFileLookup=True).where(~is_blank("value"))
+    refused = F.col("_metadata.file_path").isin(_without_header(lines, feed))
     reader = spark.read.schema(f"{feed.schema}, raw_text string").options(**_PARSING)
-    file_name = _from_uri("_metadata.file_name").alias("file_name")
+    delivery = _unescaped(F.substring_index(_path_below(spark, folder), "/", 1)).alias("delivery")
     fault = F.when(F.col("raw_text").isNotNull(), "malformed").otherwise(feed.fault())
     as_text = F.when(F.col("fault").isNotNull(), F.to_csv(F.struct(*feed.columns), DIALECT))
     records = (
-        reader.csv(folder, header=True, multiLine=multiline)
+        reader.csv(folder, header=True, multiLine=multiline, recursiveFileLookup=True)
         .where(~refused)
-        .select("*", file_name, fault.alias("fault"))
+        .select("*", delivery, fault.alias("fault"))
         .withColumn("raw_text", F.coalesce("raw_text", as_text))
     )
     refused_lines = lines.where(refused).select(
-        file_name, F.lit("bad_header").alias("fault"), F.col("value").alias("raw_text")
+        delivery, F.lit("bad_header").alias("fault"), F.col("value").alias("raw_text")
     )
     return records.unionByName(refused_lines, allowMissingColumns=True)
+
+
+def _without_header(lines: DataFrame, feed: Feed) -> list[str]:
+    """The paths of the files that begin with another line than the feed's header.
+
+    There is at most one per file, so no more than Spark's own listing of the folder holds.
+    """
+    marked = lines.select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("position"),
+        is_header(F.col("value"), feed).alias("is_header"),
+    )
+    files = (
+        marked.groupBy("file_path", "file_block_start")
+        .agg(F.min_by("is_header", "position").alias("is_header"))
+        .groupBy("file_path")
+        .agg(F.min_by("is_header", "file_block_start").alias("is_header"))
+    )
+    return [row.file_path for row in files.where("NOT is_header").collect()]
+
+
+def _path_below(spark: SparkSession, folder: str) -> Column:
+    """The part of the URI of a row's file that follows `folder`."""
+    depth = Files(spark, folder).qualified(folder).count("/") + 1
+    uri = F.col("_metadata.file_path")
+    return F.substr(uri, F.length(F.substring_index(uri, "/", depth)) + 2)
+
+
+def _unescaped(uri_part: Column) -> Column:
+    return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))

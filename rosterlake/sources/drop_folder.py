@@ -19,25 +19,25 @@ from rosterlake.sources.scratch import cached
 from rosterlake.sources.table import Batch, Table
 
 QUARANTINE_SCHEMA = "file_path string, fault string, raw_text string"
-PIECE_MARK = "~"
 
 
 class DropFolder:
     """The drop folder of one feed under `root`.
 
-    A file's delivery day is the yyyy-MM-dd in its name, or else the day it was picked up. A
-    large file may come in pieces (`x.csv`, `x.csv~1`, ...) that each begin with the header.
-    Names that start with `.` or `_` are left alone, so uploads can be renamed when complete.
+    A delivery is a file, or a folder of files that each begin with the header. Its day is the
+    yyyy-MM-dd in its name, or else the day it was picked up. Names that start with `.` or `_`
+    are left alone, so that uploads can be renamed when they are complete.
     """
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed, multiline: bool = False):
         self.spark = spark
         self.feed = feed
         self.files = Files(spark, root)
-        self.incoming = f"{root}/{feed.name}/incoming"
-        self.processing = f"{root}/{feed.name}/processing"
-        self.archive = f"{root}/{feed.name}/archive"
-        self.quarantine = Table(spark, f"{root}/{feed.name}/quarantine", QUARANTINE_SCHEMA)
+        self.path = f"{root}/{feed.name}"
+        self.incoming = f"{self.path}/incoming"
+        self.processing = f"{self.path}/processing"
+        self.archive = f"{self.path}/archive"
+        self.quarantine = Table(spark, f"{self.path}/quarantine", QUARANTINE_SCHEMA)
         self._multiline = multiline
 
     def drain(self, load: Callable[[DataFrame, Batch], None]) -> None:
@@ -61,11 +61,10 @@ class DropFolder:
     def _load(self, batch_name: str, load: Callable[[DataFrame, Batch], None]) -> None:
         folder = f"{self.processing}/{batch_name}"
         batch = Batch(f"{self.feed.name} drop folder", batch_name)
-        whole_name = F.regexp_replace("file_name", rf"{PIECE_MARK}[0-9]+\z", "")
-        named_day = F.regexp_extract("file_name", "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
+        named_day = F.regexp_extract("delivery", "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
         picked_up = date.fromisoformat(batch_name.partition("T")[0])
         origin = {
-            "file_path": F.concat(F.lit(f"{self.feed.name}/"), whole_name),
+            "file_path": F.concat(F.lit(f"{self.feed.name}/"), "delivery"),
             "file_date": F.coalesce(named_day.try_cast("date"), F.lit(picked_up)),
         }
         with cached(read_deliveries(self.spark, folder, self.feed, self._multiline)) as parsed:

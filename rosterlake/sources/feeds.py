@@ -16,13 +16,15 @@ from rosterlake.policy import ACTIVE, AGE_RANGE, CANCELLED, QUOTA_YEAR_RANGE
 class Feed:
     """A feed's header line, its fields under their warehouse names, and its row rules.
 
-    Rules are named after the fault that breaking them shows, and are tried in order.
+    Rules are named after the fault that breaking them shows, and are tried in order. The
+    rows of a `dated` feed mean something else if they are delivered on another day.
     """
 
     name: str
     header: str
     schema: str
     rules: Callable[[], dict[str, Column]] = dict
+    dated: bool = False
 
     @property
     def dataset(self) -> str:
@@ -54,6 +56,7 @@ EMPLOYEE = Feed(
         "no_name": F.col("emp_name") != "",
         "bad_age": F.col("age").between(*AGE_RANGE),
     },
+    dated=True,
 )
 
 TIMEFRAME = Feed(
@@ -86,6 +89,7 @@ LEAVE = Feed(
         "bad_date": parse_day("leave_date").isNotNull(),
         "bad_status": F.col("status").isin(ACTIVE, CANCELLED),
     },
+    dated=True,
 )
 
 QUOTA = Feed(

@@ -2,10 +2,8 @@
 
 import posixpath
 import threading
-from collections.abc import Iterable
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # A local rename replaces its target, so threads must not interleave the test and the rename.
@@ -31,12 +29,13 @@ class Files:
         """The sorted names in a folder, without those that a leading `.` or `_` hides."""
         if not self.exists(folder):
             return []
-        entries = self._fs.listStatus(self._path(folder))
-        return [posixpath.basename(path) for path in _visible_paths(entries)]
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The sorted paths that match a pattern with wildcards, without hidden ones."""
-        return _visible_paths(self._fs.globStatus(self._path(pattern)))
+    def only_entry(self, folder: str) -> str | None:
+        """The path of what a folder holds, if that is exactly one file or folder."""
+        entries = self._fs.listStatus(self._path(folder))
+        return entries[0].getPath().toString() if len(entries) == 1 else None
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless it is there."""
@@ -87,8 +86,3 @@ class Files:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
-
-
-def _visible_paths(listing: Iterable[JavaObject]) -> list[str]:
-    paths = (status.getPath().toString() for status in listing)
-    return sorted(path for path in paths if not posixpath.basename(path).startswith((".", "_")))

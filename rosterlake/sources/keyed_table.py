@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.operators.merge import keep_best, upsert
+from rosterlake.operators.merge import keep_best
 from rosterlake.sources.table import Batch, Table
 
 
@@ -25,16 +25,19 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
         """Add or replace rows, of which there must be one per key."""
         commit = self._revisions.commit()
-        revised = rows.withColumn("revision", F.lit(commit.version + 1))
+        columns = self._revisions.schema.names
+        revised = rows.withColumn("revision", F.lit(commit.version + 1)).select(columns)
         if self._revisions.has(batch):
             # A repeated batch must still be computed, or the stream's state would not advance.
             rows.write.format("noop").mode("append").save()
         elif len(commit.parts) < self._fold_every:
             self._revisions.append(revised, batch)
         else:
-            folded = upsert(self._revisions.read(), revised, self._keys, ["revision"])
-            self._revisions.replace(folded, batch)
+            self._revisions.update(lambda stored: self._latest(stored.union(revised)), batch)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return keep_best(self._revisions.read(), self._keys, ["revision"]).drop("revision")
+        return self._latest(self._revisions.read()).drop("revision")
+
+    def _latest(self, revisions: DataFrame) -> DataFrame:
+        return keep_best(revisions, self._keys, ["revision"])

@@ -5,69 +5,64 @@ spool folder. The rows are delivered unchanged and oldest first, in instalments.
 after each instalment and resumes from what it stored, as it does from one day to the next.
 """
 
-import posixpath
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterlake.functions.dates import month_start
 from rosterlake.functions.text import is_blank
 from rosterlake.session import shuffle_partitions
 from rosterlake.sources.csv_files import DIALECT
-from rosterlake.sources.drop_folder import PIECE_MARK, DropFolder
+from rosterlake.sources.drop_folder import DropFolder
 from rosterlake.sources.extract import read_dataset
 from rosterlake.sources.feeds import Feed
-from rosterlake.sources.files import Files
 from rosterlake.sources.scratch import scratch_folder
 
 INSTALMENTS = 2
-LINES_PER_PIECE = 250_000
 
+# A large delivery is a folder of pieces with about this many lines.
+MIN_PIECE_LINES, MAX_PIECE_LINES = 10_000, 5_000_000
 
-class ExportedFile(NamedTuple):
-    """Where a file lies, and the name under which it is to be delivered."""
+
+class Delivery(NamedTuple):
+    """Where an exported file or folder lies, and the name under which it is to be delivered."""
 
     path: str
     name: str
 
 
-def export_feed(rows: DataFrame, feed: Feed) -> list[ExportedFile]:
-    """Write archived feed rows as one header CSV file per `file_date`, a large one in pieces."""
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'export')}/files"
+def export_feed(data_dir: str, drop: DropFolder) -> list[Delivery]:
+    """Write an extract's rows of the drop folder's feed as header CSV, by `file_date`.
+
+    Where the day makes no difference, a month's rows travel together.
+    """
+    feed = drop.feed
+    day = F.col("file_date") if feed.dated else month_start("file_date")
     # Ranges keep small deliveries whole and share a large one among several tasks.
-    ranges = ("file_date", F.xxhash64(*feed.columns))
-    (
-        rows.repartitionByRange(shuffle_partitions(spark), *ranges)
-        .select(*feed.columns, F.concat("file_date", F.lit(".csv")))
-        .toDF(*feed.header.split(","), "file_name")
-        .write.options(**DIALECT, header=True, maxRecordsPerFile=LINES_PER_PIECE)
-        .partitionBy("file_name")
-        .csv(folder)
+    ranges = ("file_date", F.xxhash64(F.col("_metadata.row_index"), *feed.columns))
+    rows = (
+        read_dataset(drop.spark, data_dir, feed.dataset)
+        .repartitionByRange(shuffle_partitions(drop.spark), *ranges)
+        .select(*feed.columns, F.concat(day, F.lit(".csv")))
+        .toDF(*feed.header.split(","), "delivery")
     )
-    files = Files(spark, folder)
-    if exported := _list_export(files, folder):
-        return exported
-    files.publish_text(f"{feed.header}\n", f"{folder}/empty.csv")
-    return [ExportedFile(f"{folder}/empty.csv", "empty.csv")]
+    writer = rows.write.options(**DIALECT, header=True, maxRecordsPerFile=MAX_PIECE_LINES)
+    return _export(writer.format("csv").partitionBy("delivery"), drop)
 
 
-def export_lines(
-    lines: DataFrame, feed: Feed, lines_per_piece: int = LINES_PER_PIECE
-) -> list[ExportedFile]:
-    """Write a feed's archived raw lines back into their files, a large one in pieces.
+def export_lines(lines: DataFrame, drop: DropFolder) -> list[Delivery]:
+    """Write the archived raw lines of the drop folder's feed back into their files.
 
     Names come from the data, so they are URL-encoded and cannot hide or leave the folder.
     """
-    spark = lines.sparkSession
-    folder = f"{scratch_folder(spark, 'export')}/files"
-    prefix = f"{feed.name}/"
-    lines = lines.where(F.col("file_path").startswith(prefix)).withColumn(
-        "piece", F.floor(F.greatest("line_no", F.lit(0)) / lines_per_piece)
-    )
+    prefix, tasks = f"{drop.feed.name}/", shuffle_partitions(drop.spark)
+    lines = lines.where(F.col("file_path").startswith(prefix))
+    piece_lines = min(max(lines.count() // (8 * tasks), MIN_PIECE_LINES), MAX_PIECE_LINES)
+    lines = lines.withColumn("piece", F.floor(F.col("line_no") / piece_lines))
     first_line = F.min(F.when(~is_blank("line_text"), F.struct("line_no", "line_text")))
     piece_headers = (
         lines.groupBy("file_path", "piece")
@@ -79,42 +74,43 @@ def export_lines(
     name = F.url_encode(F.substr("file_path", F.lit(len(prefix) + 1)))
     for special, escape in ((r"\A\.", "%2E"), (r"\A_", "%5F"), (r"\*", "%2A")):
         name = F.regexp_replace(name, special, escape)
-    name = F.concat_ws(PIECE_MARK, name, F.nullif(F.col("piece"), F.lit(0)))
-    (
+    pieces = (
         lines.unionByName(piece_headers)
-        .select(name.alias("file_name"), "line_no", "line_text")
-        .repartition(shuffle_partitions(spark), "file_name")
-        .sortWithinPartitions("file_name", "line_no")
-        .drop("line_no")
-        .write.partitionBy("file_name")
-        .text(folder)
+        .repartition(tasks, "file_path", "piece")
+        .withColumn("delivery", name)
+        .sortWithinPartitions("delivery", "piece", "line_no")
+        .select("delivery", "piece", "line_text")
     )
-    return _list_export(Files(spark, folder), folder)
+    return _export(pieces.write.format("text").partitionBy("delivery", "piece"), drop)
 
 
-def _list_export(files: Files, folder: str) -> list[ExportedFile]:
-    exported = []
-    for subfolder, paths in groupby(files.glob(f"{folder}/file_name=*/*"), key=posixpath.dirname):
-        name = unquote(posixpath.basename(subfolder).removeprefix("file_name="))
-        for piece, path in enumerate(paths):
-            exported.append(ExportedFile(path, f"{name}{PIECE_MARK}{piece}" if piece else name))
-    return exported
+def _export(writer: DataFrameWriter, drop: DropFolder) -> list[Delivery]:
+    """Write beside the drop folder, so that delivering takes one rename however large it is."""
+    folder = f"{drop.files.make_temporary_folder(drop.path, 'export')}/deliveries"
+    writer.save(folder)
+    return [
+        Delivery(
+            drop.files.only_entry(f"{folder}/{entry}") or f"{folder}/{entry}",
+            unquote(entry.removeprefix("delivery=")),
+        )
+        for entry in drop.files.names(folder)
+    ]
 
 
-def deliver(exported: list[ExportedFile], drop: DropFolder) -> None:
-    """Move exported files into a drop folder."""
+def deliver(exported: list[Delivery], drop: DropFolder) -> None:
+    """Move exported deliveries into their drop folder."""
     drop.files.make_folder(drop.incoming)
-    for file in exported:
-        drop.files.move(file.path, f"{drop.incoming}/{file.name}")
+    for delivery in exported:
+        drop.files.move(delivery.path, f"{drop.incoming}/{delivery.name}")
 
 
 def replay_files(
-    exported: list[ExportedFile],
+    exported: list[Delivery],
     drop: DropFolder,
     run_job: Callable[[], DataFrame],
     instalments: int = INSTALMENTS,
 ) -> DataFrame:
-    """Deliver files in instalments, run the job after each, and return its last result."""
+    """Deliver in instalments, run the job after each, and return its last result."""
     cuts = [len(exported) * n // instalments for n in range(instalments + 1)]
     for first, stop in pairwise(cuts):
         deliver(exported[first:stop], drop)
@@ -129,8 +125,7 @@ def replay_feed(
     instalments: int = INSTALMENTS,
 ) -> DataFrame:
     """`replay_files` for all deliveries of the drop folder's feed that an extract holds."""
-    rows = read_dataset(drop.spark, data_dir, drop.feed.dataset)
-    return replay_files(export_feed(rows, drop.feed), drop, run_job, instalments)
+    return replay_files(export_feed(data_dir, drop), drop, run_job, instalments)
 
 
 def spool_in_instalments(

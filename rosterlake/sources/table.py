@@ -122,13 +122,24 @@ class Table:
 
         With `keep_if_empty`, an empty result counts as an accident and changes no row.
         """
-        if self.has(batch):
-            return
-        old = _select(self.commit().parts, partitions)
-        if partitions and any(part.partition is None for part in old):
-            raise ValueError(f"{self.path} holds unpartitioned data; replace all of it first")
-        new = self._write(rows)
-        self._commit(new, [] if keep_if_empty and not new else old, batch)
+        if not self.has(batch):
+            self._swap(self._replaceable(partitions), rows, batch, keep_if_empty)
+
+    def update(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        batch: Batch | None = None,
+        *,
+        keep_if_empty: bool = True,
+        partitions: PartitionFilter | None = None,
+    ) -> None:
+        """`replace` the current rows by what `change` makes of them, losing no other write.
+
+        Rows that are appended meanwhile stay. If others replace the rows first, this fails.
+        """
+        if not self.has(batch):
+            old = self._replaceable(partitions)
+            self._swap(old, change(self._read(old)), batch, keep_if_empty)
 
     def clear_through(self, version: int) -> None:
         """Take out the rows that `version` held and keep those appended since."""
@@ -145,11 +156,14 @@ class Table:
                 return
 
     def compact(self) -> None:
-        """Rewrite the partitions that appends have left in several folders, and no others."""
-        own = [part for part in self.commit().parts if _is_own(part)]
-        folders = Counter(part.partition for part in own)
-        if scattered := [part for part in own if folders[part.partition] > 1]:
-            self._commit(self._write(self._read(scattered).hint("rebalance")), scattered)
+        """Rewrite partitions that lie in several folders, and file adopted rows under theirs."""
+        parts = self.commit().parts
+        folders = Counter(part.partition for part in parts)
+        untidy = {partition for partition, count in folders.items() if count > 1}
+        if self._partition_by is not None:
+            untidy.add(None)
+        if old := [part for part in parts if part.partition in untidy]:
+            self._commit(self._write(self._read(old).hint("rebalance")), old)
 
     def expired_folders(self, keep_versions: int = 2) -> list[str]:
         """The data folders that none of the newest versions needs, for the operator to remove.
@@ -163,6 +177,17 @@ class Table:
         data = f"{self.path}/data"
         return [f"{data}/{name}" for name in self._files.names(data) if name not in needed]
 
+    def _replaceable(self, partitions: PartitionFilter | None) -> list[Part]:
+        if partitions and any(part.partition is None for part in self.commit().parts):
+            self.compact()
+        return _select(self.commit().parts, partitions)
+
+    def _swap(
+        self, old: Sequence[Part], rows: DataFrame, batch: Batch | None, keep_if_empty: bool
+    ) -> None:
+        new = self._write(rows)
+        self._commit(new, [] if keep_if_empty and not new else old, batch)
+
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"
 

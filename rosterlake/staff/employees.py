@@ -41,8 +41,8 @@ def load_employees(warehouse: Warehouse) -> DataFrame:
     master = warehouse.employee_master
 
     def load(rows: DataFrame, batch: Batch) -> None:
-        merged = upsert(master.read(), valid_records(rows), ["emp_id"], RECORD_RANKING)
-        master.replace(merged, batch, keep_if_empty=True)
+        records = valid_records(rows)
+        master.update(lambda stored: upsert(stored, records, ["emp_id"], RECORD_RANKING), batch)
 
     warehouse.drop_folder(EMPLOYEE).drain(load)
     return master.read()

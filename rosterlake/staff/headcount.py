@@ -68,7 +68,11 @@ def backfill_headcount(warehouse: Warehouse, first_day: date, last_day: date) ->
         return first_day.year <= int(year) <= last_day.year
 
     rebuilt = daily_headcount(warehouse.employment_history.read(), first_day, last_day)
-    report.replace(rebuilt.unionByName(report.read(touched).where(~in_range)), partitions=touched)
+    report.update(
+        lambda stored: stored.where(~in_range).unionByName(rebuilt),
+        keep_if_empty=False,
+        partitions=touched,
+    )
     return report.read(touched).where(in_range)
 
 

@@ -88,7 +88,7 @@ def load_timeframes(warehouse: Warehouse) -> DataFrame:
     history = warehouse.employment_history
 
     def load(rows: DataFrame, batch: Batch) -> None:
-        history.replace(merge_history(history.read(), rows), batch, keep_if_empty=True)
+        history.update(lambda stored: merge_history(stored, rows), batch)
 
     warehouse.drop_folder(TIMEFRAME).drain(load)
     return history.read()
@@ -99,12 +99,14 @@ def merge_by_changes(warehouse: Warehouse, timeframe_feed: DataFrame) -> DataFra
 
     Systems that keep their own copy of the history need only these rows to catch up.
     """
-    history = warehouse.employment_history
-    old = history.read()
-    difference = bag_difference(old, merge_history(old, timeframe_feed))
-    changes = warehouse.publish("employment_history_changes", difference)
-    history.replace(apply_difference(old, changes))
-    return changes
+    changes = warehouse.employment_history_changes
+
+    def catch_up(stored: DataFrame) -> DataFrame:
+        changes.replace(bag_difference(stored, merge_history(stored, timeframe_feed)))
+        return apply_difference(stored, changes.read())
+
+    warehouse.employment_history.update(catch_up, keep_if_empty=False)
+    return changes.read()
 
 
 @query

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.catalog import query
-from rosterlake.functions.dates import MICROS_PER_MINUTE, time_slot
+from rosterlake.functions.dates import time_slot
 from rosterlake.operators.sequences import merge_sessions
 from rosterlake.operators.words import WordMatcher
 from rosterlake.sources.replay import replay_topic
@@ -46,10 +46,10 @@ def answered_in_kind(flagged: DataFrame) -> DataFrame:
         F.col("broker_time").alias("replied_at"),
         slot.alias("slot"),
     )
-    delay = F.unix_micros("replied_at") - F.unix_micros("broker_time")
+    deadline = F.col("broker_time") + F.expr(f"INTERVAL {REPLY_MINUTES} MINUTES")
     return (
         openers.join(replies, ["sender", "receiver", "slot"])
-        .where(delay.between(1, REPLY_MINUTES * MICROS_PER_MINUTE))
+        .where((F.col("replied_at") > F.col("broker_time")) & (F.col("replied_at") <= deadline))
         .drop("slot", "broker_time")
     )
 
@@ -59,13 +59,17 @@ def start_escalations(
     words: WordMatcher,
     warehouse: Warehouse,
     interval: str | None = DEFAULT_INTERVAL,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Append each escalation as soon as both messages are in, in whichever order they come.
 
-    Without a watermark the join remembers every flagged message, though not its text.
+    The join remembers every flagged message, though not its text. `forget_after`, such as
+    "2 days", bounds that state, and ignores records that are read so long after newer ones.
     """
-    pairs = answered_in_kind(words.matching(parse_messages(records), "message"))
-    return start_appends(pairs, warehouse, "escalations", interval)
+    flagged = words.matching(parse_messages(records), "message")
+    if forget_after:
+        flagged = flagged.withWatermark("broker_time", forget_after)
+    return start_appends(answered_in_kind(flagged), warehouse, "escalations", interval)
 
 
 def escalations(warehouse: Warehouse) -> DataFrame:

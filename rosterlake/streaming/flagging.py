@@ -58,24 +58,28 @@ def dead_letters(warehouse: Warehouse) -> DataFrame:
 
 
 def start_deduplication(
-    records: DataFrame, warehouse: Warehouse, interval: str | None = DEFAULT_INTERVAL
+    records: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = DEFAULT_INTERVAL,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Pass each message on once, however much later and wherever its copies arrive.
 
-    The state holds a SHA-256 digest of each message and not its text. Streams drop duplicates
-    only after the shuffle, so a first pass by lane keeps a flood of copies from one task.
+    The state holds a SHA-256 digest of each message and not its text. `forget_after`, such as
+    "10 days", bounds it: a copy resent after longer may pass again, and a record that is read
+    so long after newer ones is ignored.
     """
     content = ["sender", "receiver", "sent_seconds", "message"]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*content)), 256))
     lane = F.pmod(F.hash("topic_partition", "topic_offset"), F.lit(COPY_LANES))
-    once = (
-        parse_messages(records)
-        .select(*content, digest.alias("digest"), lane.alias("lane"))
-        .dropDuplicates(["digest", "lane"])
-        .dropDuplicates(["digest"])
-        .select(content)
-    )
-    return start_appends(once, warehouse, "distinct_messages", interval)
+    messages = parse_messages(records).withColumns({"digest": digest, "lane": lane})
+    if forget_after:
+        messages = messages.withWatermark("broker_time", forget_after)
+    # Streams drop duplicates only after the shuffle; the pass by lane splits a flood of copies.
+    for keys in (["digest", "lane"], ["digest"]):
+        thin = messages.dropDuplicatesWithinWatermark if forget_after else messages.dropDuplicates
+        messages = thin(keys)
+    return start_appends(messages.select(content), warehouse, "distinct_messages", interval)
 
 
 def distinct_messages(warehouse: Warehouse) -> DataFrame:

@@ -62,8 +62,7 @@ def start_absence_counts(
         with cached(events.groupBy(*DAY_KEY).agg(F.sum(vote()).alias("votes"))) as votes:
             changes = absence_changes(votes, log.read(log.partitions_of(votes)))
             totals = [F.sum(name).alias(name) for name in ("on_leave", "cancelled")]
-            corrected = counts.read().unionByName(changes).groupBy("leave_date").agg(*totals)
-            counts.replace(corrected, batch)
+            counts.update(lambda old: old.union(changes).groupBy("leave_date").agg(*totals), batch)
             log.append(votes, batch)
 
     checkpoint = warehouse.checkpoint("absence_counts")

@@ -124,8 +124,8 @@ def start_cooldown(
     def advance(rows: DataFrame, batch: Batch) -> None:
         strikes = words.matching(parse_messages(rows), "message").select("sender", "broker_time")
         clock = rows.select(F.max("broker_time").alias("broker_time"))
-        known = state.read().unionByName(strikes).unionByName(clock, allowMissingColumns=True)
-        state.replace(earliest_strikes(known), batch)
+        news = strikes.unionByName(clock, allowMissingColumns=True)
+        state.update(lambda known: earliest_strikes(known.unionByName(news)), batch)
         cooldown_standings(warehouse).replace(cooled_down_standings(state.read()), batch)
 
     return start_batches(records, advance, warehouse.checkpoint("cooldown"), interval)

@@ -90,6 +90,12 @@ class Warehouse:
         """The periods that employees spent at one designation and salary."""
         return self.table("employment_history", SCHEMAS["employment_history"])
 
+    @property
+    def employment_history_changes(self) -> Table:
+        """The deletes and inserts that the last merge by changes came to."""
+        schema = f"{SCHEMAS['employment_history']}, change_kind string, copies bigint"
+        return self.table("employment_history_changes", schema)
+
     @property
     def holiday_calendar(self) -> Table:
         """The company holidays, one row per date."""

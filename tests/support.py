@@ -73,7 +73,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 def drop_csv(drop: DropFolder, name: str, *lines: str, header: bool = True) -> None:
     """Deliver a file of the given lines, below the feed's header unless told otherwise."""
-    Path(drop.incoming).mkdir(parents=True, exist_ok=True)
+    Path(drop.incoming, name).parent.mkdir(parents=True, exist_ok=True)
     text = "\n".join([drop.feed.header, *lines] if header else lines)
     Path(drop.incoming, name).write_text(f"{text}\n", encoding="utf-8", newline="")
 
@@ -120,7 +120,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as sorted tuples, nulls first, with all times in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _fetched(result)
     table = table.cast(_comparable(table.schema))
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
     return sorted(rows, key=_exact_values_first)
@@ -133,15 +133,19 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
-def assert_same(result: DataFrame, expected: pa.Table) -> None:
+def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same columns, types and bag of rows; doubles may differ by their last few bits."""
-    actual = result.toArrow()
+    actual = _fetched(result)
     assert _comparable(actual.schema) == _comparable(expected.schema)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual), rows_of(expected), strict=True):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def _fetched(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _comparable(schema: pa.Schema) -> pa.Schema:
     def plain(kind: pa.DataType) -> pa.DataType:
         return pa.timestamp("us", "UTC") if pa.types.is_timestamp(kind) else kind

@@ -15,6 +15,7 @@ from rosterlake.sources.feeds import EMPLOYEE, HOLIDAY, LEAVE, QUOTA, TIMEFRAME
 from rosterlake.sources.replay import export_lines, replay_files
 from rosterlake.staff.employees import load_employees, log_changes
 from rosterlake.staff.history import load_timeframes, merge_by_changes, merge_history
+from rosterlake.warehouse import Warehouse
 from tests.support import day, despite_crashes, drop_csv, frame, moment, rows_of, settings
 
 JANUARY, MARCH = day("2024-01-01"), day("2024-03-01")
@@ -159,10 +160,23 @@ def test_a_file_read_in_many_splits_is_judged_by_its_first_line(spark, warehouse
     assert rows_of(log) == [("leave/good.csv", emp_id, MARCH, "ACTIVE") for emp_id in range(300)]
 
 
+def test_a_folder_of_files_is_one_delivery(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "a name with spaces and 100%"))
+    drop = warehouse.drop_folder(EMPLOYEE)
+    drop_csv(drop, "site 2024-03-01/part 0.csv", "Al,30,1")
+    drop_csv(drop, "site 2024-03-01/more/part 0.csv", "Bo,30,2", header=False)
+    drop_csv(drop, "2024-01-01.csv", "Cy,30,3")
+    assert rows_of(load_employees(warehouse)) == [(1, "Al", 30, MARCH), (3, "Cy", 30, JANUARY)]
+    refused = ("employee/site 2024-03-01", "bad_header", "Bo,30,2")
+    assert rows_of(drop.quarantine.read()) == [refused]
+
+
 def test_a_large_archived_file_is_replayed_in_pieces_under_one_name(spark, warehouse):
-    texts = ["", LEAVE.header, *[f"{emp_id},2024-3-1,ACTIVE" for emp_id in range(30)]]
+    ids = range(25_000)
+    texts = ["", LEAVE.header, *[f"{emp_id},2024-3-1,ACTIVE" for emp_id in ids]]
     lines = [("leave/big.csv", number, text) for number, text in enumerate(texts, start=1)]
-    pieces = export_lines(frame(spark, "csv_lines", lines), LEAVE, lines_per_piece=10)
-    log = replay_files(pieces, warehouse.drop_folder(LEAVE), lambda: log_raw_leave(warehouse))
-    assert len(pieces) == 4
-    assert rows_of(log) == [("leave/big.csv", emp_id, MARCH, "ACTIVE") for emp_id in range(30)]
+    drop = warehouse.drop_folder(LEAVE)
+    exported = export_lines(frame(spark, "csv_lines", lines), drop)
+    log = replay_files(exported, drop, lambda: log_raw_leave(warehouse))
+    assert len(list(Path(drop.archive).rglob("*.txt"))) == 3
+    assert rows_of(log) == [("leave/big.csv", emp_id, MARCH, "ACTIVE") for emp_id in ids]

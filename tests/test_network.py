@@ -6,10 +6,16 @@ from random import Random
 import numpy as np
 import pytest
 
-from rosterlake.conduct.network import informal_teams, message_influence_rank
+from rosterlake.conduct.network import (
+    informal_team_detection,
+    informal_teams,
+    message_influence_rank,
+)
 from rosterlake.operators.graph import connected_components
 from tests.support import frame, moment, rows_of, run_sql
 
+BETWEEN_TWO_SQL = "SELECT sender, receiver, flag FROM message_history WHERE sender <> receiver"
+
 
 def test_components_follow_long_chains_and_hubs(spark):
     path = Random(2).sample(range(100, 400), 300)
@@ -22,8 +28,7 @@ def test_components_follow_long_chains_and_hubs(spark):
 @pytest.mark.parametrize("extract", ["odd_dir", "sample_dir"])
 def test_influence_is_page_rank_by_matrix_products(spark, request, extract):
     data_dir = request.getfixturevalue(extract)
-    sql = "SELECT sender, receiver, flag FROM message_history WHERE sender <> receiver"
-    messages = run_sql(data_dir, sql).to_pandas()
+    messages = run_sql(data_dir, BETWEEN_TWO_SQL).to_pandas()
     people, ends = np.unique(messages[["sender", "receiver"]], return_inverse=True)
     count = len(people)
     sent = np.zeros((count, count))
@@ -53,3 +58,11 @@ def test_teams_are_found_although_a_help_desk_talks_to_everybody(spark):
     assert found.team_flagged[[10, 15, 20]].tolist() == [20, 20, 0]
     assert (found.team_flag_rate == found.team_flagged / found.team_messages).all()
     assert found.drop_duplicates("team_id").team_size.sum() == len(found)
+
+
+def test_most_messages_of_the_sample_stay_within_small_teams(spark, sample_dir):
+    found = informal_team_detection(spark, sample_dir).toPandas().set_index("emp_id")
+    messages = run_sql(sample_dir, BETWEEN_TWO_SQL).to_pandas()
+    within = messages.sender.map(found.team_id) == messages.receiver.map(found.team_id)
+    assert within.mean() > 2 / 3
+    assert found.team_size.between(2, len(found) / 10).all()

@@ -1,5 +1,8 @@
 """Streams end with the same tables in whatever order records come and wherever they crash."""
 
+import json
+import os
+from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
 from random import Random
@@ -9,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rosterlake.catalog import sql_of
+from rosterlake.plans.topic_streams import STREAMS
 from rosterlake.policy import DEFAULT_RUN_TIME
 from rosterlake.sources.extract import SCHEMAS, dataset_path, read_dataset
 from rosterlake.sources.topic import folder_records, from_kafka, kafka_options, tail_folder
@@ -185,6 +189,26 @@ def test_a_tailing_job_skips_the_past_but_not_its_own_downtime(words, warehouse,
     assert catch_up() == [(0, 9), (1, 0)]
 
 
+@pytest.mark.parametrize("job", ["escalations", "distinct_messages"])
+def test_state_stays_bounded_if_old_messages_may_be_forgotten(spark, words, warehouse, spool, job):
+    days = range(4)
+    for n in days:
+        message = {"sender": 1, "receiver": 2, "message": "grax", "timestamp": n}
+        reply = json.dumps(message | {"sender": 2, "receiver": 1})
+        at = NOON + timedelta(days=n)
+        rows = [(0, 3 * n, at, json.dumps(message))]
+        rows += [(0, 3 * n + copy, at + timedelta(minutes=copy), reply) for copy in (1, 2)]
+        pq.write_table(arrow_table(rows, SCHEMAS["message_topic"]), spool / f"{n}.parquet")
+        os.utime(spool / f"{n}.parquet", (n, n))
+    reader = spark.readStream.schema(SCHEMAS["message_topic"]).option("maxFilesPerTrigger", 1)
+    records = reader.parquet(str(spool))
+    running = STREAMS[job](records, words, warehouse, interval=None, forget_after="1 hour")
+    running.awaitTermination()
+    assert spark.read.parquet(warehouse.table_path(job)).count() == 2 * len(days)
+    kept = [sum(state.numRowsTotal for state in p.stateOperators) for p in running.recentProgress]
+    assert 0 < kept[-1] <= kept[0]
+
+
 def test_kafka_rows_become_records(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     records = from_kafka(frame(spark, schema, [(None, "é".encode(), 3, 7, NOON)]))

@@ -1,13 +1,11 @@
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
-from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from rosterlake.sources.files import Files
 from rosterlake.sources.keyed_table import KeyedTable
 from rosterlake.sources.table import Batch, ConcurrentChange
 from tests.support import despite_crashes, frame, rows_of
@@ -80,18 +78,24 @@ def test_concurrent_appends_all_arrive(table, numbers):
     assert content(table.read()) == list(range(12))
 
 
-def test_of_two_concurrent_replacements_the_later_fails(table, numbers):
+def test_an_update_keeps_rows_appended_meanwhile(table, numbers):
+    def double(stored):
+        table.append(numbers(5))
+        return stored.selectExpr("2 * n AS n")
+
     table.replace(numbers(1))
+    table.update(double)
+    assert content(table.read()) == [2, 5]
+
 
-    def let_a_rival_go_first(files, text, target):
-        overtaken.stop()
+def test_an_update_fails_if_its_rows_were_replaced_meanwhile(table, numbers):
+    def be_overtaken(stored):
         table.replace(numbers(2))
-        return files.publish_text(text, target)
+        return stored
 
-    overtaken = patch.object(Files, "publish_text", let_a_rival_go_first)
-    overtaken.start()
+    table.replace(numbers(1))
     with pytest.raises(ConcurrentChange):
-        table.replace(numbers(3))
+        table.update(be_overtaken)
     assert content(table.read()) == [2]
 
 
@@ -126,6 +130,13 @@ def test_adopted_data_is_read_in_place_and_never_changed(table, numbers, tmp_pat
         table.adopt(str(source))
 
 
+def test_adopted_rows_are_filed_before_single_partitions_are_replaced(by_parity, numbers, tmp_path):
+    numbers(1, 2).write.parquet(str(tmp_path / "source"))
+    by_parity.adopt(str(tmp_path / "source"))
+    by_parity.replace(numbers(3), partitions=by_parity.partitions_of(numbers(3)))
+    assert content(by_parity.read()) == [2, 3]
+
+
 def test_compaction_keeps_the_rows_and_frees_the_old_folders(by_parity, numbers):
     for n in (2, 1, 3, 5):
         by_parity.append(numbers(n))
@@ -142,6 +153,7 @@ def test_a_keyed_table_shows_the_latest_revisions_before_and_after_folding(spark
     keyed = KeyedTable(spark, str(tmp_path / "keyed"), schema, ["key"], fold_every=2)
     expected = {}
     for number, changes in enumerate([{1: 9, 2: 9}, {1: 5}, {3: 1}, {2: 0}]):
-        keyed.upsert(frame(spark, schema, changes.items()), Batch("stream", number))
+        rows = frame(spark, schema, changes.items()).withColumn("not_stored", F.lit(0))
+        keyed.upsert(rows, Batch("stream", number))
         expected |= changes
         assert rows_of(keyed.read()) == sorted(expected.items())
