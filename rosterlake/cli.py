@@ -12,11 +12,12 @@ from rosterlake.catalog import all_queries
 from rosterlake.conduct.strikes import run_strike_job
 from rosterlake.conduct.wording import reflag_history
 from rosterlake.operators.words import WordMatcher
-from rosterlake.plans import daily_run, topic_streams
+from rosterlake.plans import daily_run, feed_streams, topic_streams
 from rosterlake.quality.csv_intake import audit_incoming
 from rosterlake.session import build_session
 from rosterlake.sources.database import Database
 from rosterlake.sources.feeds import FEEDS
+from rosterlake.sources.table import Table
 from rosterlake.sources.topic import folder_records, kafka_records, tail_folder
 from rosterlake.sources.word_list import read_word_list
 from rosterlake.warehouse import Warehouse
@@ -63,8 +64,14 @@ def stream(options: Namespace) -> None:
     else:
         records = folder_records(warehouse.spark, options.folder)
     words = WordMatcher(read_word_list(warehouse.spark, options.words))
-    trigger = {"interval": options.interval} if options.once or options.interval else {}
-    topic_streams.STREAMS[options.name](records, words, warehouse, **trigger).awaitTermination()
+    start = topic_streams.STREAMS[options.name]
+    start(records, words, warehouse, **_trigger(options)).awaitTermination()
+
+
+def follow(options: Namespace) -> None:
+    """Run a streaming job on the leave or the timeframe feed."""
+    arguments = (options.name, options.folder, _warehouse(options), options.at.year)
+    feed_streams.start(*arguments, **_trigger(options)).awaitTermination()
 
 
 def reflag(options: Namespace) -> None:
@@ -85,35 +92,38 @@ def redeliver(options: Namespace) -> None:
 
 def adopt(options: Namespace) -> None:
     """Start a table from existing Parquet data, which stays where it is."""
-    getattr(_warehouse(options), options.table).adopt(options.parquet)
+    _table(options).adopt(options.parquet)
 
 
 def show(options: Namespace) -> None:
     """Print the first rows of a table."""
-    _show(getattr(_warehouse(options), options.table).read())
+    _show(_table(options).read())
 
 
 def export(options: Namespace) -> None:
     """Replace the table of the same name in a relational database with a table's rows."""
-    warehouse = _warehouse(options)
-    login = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-    database = Database(warehouse.spark, options.jdbc_url, login, options.connections)
-    database.replace(getattr(warehouse, options.table).read(), options.table)
+    _database(options).replace(_table(options).read(), options.table)
+
+
+def fetch(options: Namespace) -> None:
+    """Replace a table with a database table or view that has the same column names."""
+    rows = _database(options).read(options.source or options.table, options.split_by)
+    _table(options).replace(rows, keep_if_empty=True)
 
 
 def restore(options: Namespace) -> None:
     """Undo the last change of a table."""
-    getattr(_warehouse(options), options.table).restore()
+    _table(options).restore()
 
 
 def compact(options: Namespace) -> None:
     """Rewrite the small files that frequent appends have left in a table."""
-    getattr(_warehouse(options), options.table).compact()
+    _table(options).compact()
 
 
 def expired(options: Namespace) -> None:
     """List the folders of a table that only old versions need."""
-    for folder in getattr(_warehouse(options), options.table).expired_folders(options.keep):
+    for folder in _table(options).expired_folders(options.keep):
         print(folder)
 
 
@@ -140,6 +150,20 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(_session(options), options.warehouse, options.multiline_csv)
 
 
+def _table(options: Namespace) -> Table:
+    return getattr(_warehouse(options), options.table)
+
+
+def _database(options: Namespace) -> Database:
+    login = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+    return Database(_session(options), options.jdbc_url, login, options.connections)
+
+
+def _trigger(options: Namespace) -> dict[str, str | None]:
+    """The `interval` argument for a stream, unless the stream is to use its own default."""
+    return {"interval": options.interval} if options.once or options.interval else {}
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(50, truncate=100)
 
@@ -176,7 +200,10 @@ def _parser() -> ArgumentParser:
     on_warehouse(strikes, now).add_argument(
         "--follow-raises", action="store_true", help="cut today's salary, not the first tracked"
     )
-    _add_stream_arguments(on_warehouse(stream))
+    _with_topic(_with_trigger(on_warehouse(stream)))
+    following = _with_trigger(on_warehouse(follow, now))
+    following.add_argument("name", choices=feed_streams.FEED_OF)
+    following.add_argument("folder", help="where the feed's deliveries arrive as Parquet files")
     on_warehouse(reflag).add_argument("--words", required=True, help="a JSON array of words")
     on_warehouse(audit).add_argument("feed", choices=_FEEDS)
     on_warehouse(redeliver).add_argument("extract", help=_EXTRACT)
@@ -184,9 +211,10 @@ def _parser() -> ArgumentParser:
     for command in (show, restore, compact):
         on_table(command)
     on_table(expired).add_argument("--keep", type=int, default=2, help="versions to keep (2)")
-    exporting = on_table(export)
-    exporting.add_argument("jdbc_url", help=f"log in with {' and '.join(_CREDENTIALS.values())}")
-    exporting.add_argument("--connections", type=int, default=4, help="parallel writers (4)")
+    _with_database(on_table(export))
+    fetching = _with_database(on_table(fetch))
+    fetching.add_argument("--source", help="its name in the database, if that is another")
+    fetching.add_argument("--split-by", default="emp_id", help="an integer column (emp_id)")
     add(queries)
     querying = add(query)
     querying.add_argument("name", choices=all_queries(), metavar="name", help="see `queries`")
@@ -195,13 +223,23 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _add_stream_arguments(parser: ArgumentParser) -> None:
+def _with_database(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("jdbc_url", help=f"log in with {' and '.join(_CREDENTIALS.values())}")
+    parser.add_argument("--connections", type=int, default=4, help="how many to use at once (4)")
+    return parser
+
+
+def _with_topic(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=topic_streams.STREAMS)
     parser.add_argument("--words", required=True, help="a JSON array of reserved words")
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="a live topic")
     source.add_argument("--folder", help="a folder into which the topic is mirrored as Parquet")
     parser.add_argument("--tail", action="store_true", help="start at the end, skip lost offsets")
+
+
+def _with_trigger(parser: ArgumentParser) -> ArgumentParser:
     trigger = parser.add_mutually_exclusive_group()
     trigger.add_argument("--interval", help='the time between batches, such as "10 seconds"')
     trigger.add_argument("--once", action="store_true", help="process what is there, then stop")
+    return parser

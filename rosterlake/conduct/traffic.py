@@ -9,7 +9,7 @@ from rosterlake.catalog import query
 from rosterlake.conduct.messages import in_strike_window
 from rosterlake.functions.dates import month_start, utc_day
 from rosterlake.functions.sketches import distinct_sketch, merged_estimate
-from rosterlake.leave.status import leave_days, read_leave_events
+from rosterlake.leave.status import read_leave_days
 from rosterlake.operators.intervals import locate, mask_holds
 from rosterlake.operators.joins import Lookup
 from rosterlake.policy import DEFAULT_RUN_DATE, STRIKE_WINDOW_DAYS
@@ -77,12 +77,12 @@ def repeat_targets(messages: DataFrame, min_days: int = 3) -> DataFrame:
     )
 
 
-def sent_off_duty(messages: DataFrame, history: DataFrame, events: DataFrame) -> DataFrame:
+def sent_off_duty(messages: DataFrame, history: DataFrame, leave: DataFrame) -> DataFrame:
     """Per sender, the messages sent while not employed and those sent while on leave."""
     sender_days = messages.groupBy(
         F.col("sender").alias("emp_id"), utc_day("sent_at").alias("day")
     ).agg(*message_counts(), F.max("sent_at").alias("last_sent"))
-    on_leave = leave_days(events).select(
+    on_leave = leave.select(
         "emp_id", F.col("leave_date").alias("day"), F.lit(True).alias("on_leave")
     )
     days = sender_days.join(on_leave, ["emp_id", "day"], "left")
@@ -176,7 +176,7 @@ def off_duty_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return sent_off_duty(
         read_dataset(spark, data_dir, "message_history"),
         read_dataset(spark, data_dir, "employment_history"),
-        read_leave_events(spark, data_dir),
+        read_leave_days(spark, data_dir),
     )
 
 

@@ -125,7 +125,7 @@ def monthly_quota_alert_backfill(
 ) -> DataFrame:
     """The alerts that this year's monthly runs would have raised on what was known at each."""
     return first_monthly_alerts(
-        read_leave_events(spark, data_dir),
+        read_leave_events(spark, data_dir, last_run.year, last_run.year),
         read_dataset(spark, data_dir, "holiday_feed"),
         read_dataset(spark, data_dir, "quota_feed"),
         last_run,

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from rosterlake.catalog import query
 from rosterlake.functions.dates import month_start, weekdays_before
-from rosterlake.leave.status import DAY_KEY, leave_days, leave_requests, read_leave_events, stands
+from rosterlake.leave.status import (
+    DAY_KEY,
+    leave_requests,
+    read_leave_days,
+    read_leave_events,
+    stands,
+)
 from rosterlake.leave.workdays import on_working_days, weekday_holidays
 from rosterlake.sources.extract import read_dataset
 
@@ -25,12 +31,12 @@ def _holiday_runs(holidays: DataFrame) -> DataFrame:
     )
 
 
-def continuous_absences(events: DataFrame, holidays: DataFrame) -> DataFrame:
+def continuous_absences(leave: DataFrame, holidays: DataFrame) -> DataFrame:
     """Runs of an employee's charged leave days that have no other working day between them."""
     in_order = Window.partitionBy("emp_id").orderBy("number")
     skipped_weekdays = F.col("number") - F.lag("number").over(in_order) - 1
     return (
-        leave_days(on_working_days(events, "leave_date", holidays))
+        on_working_days(leave, "leave_date", holidays)
         .withColumn("number", weekdays_before("leave_date"))
         .join(F.broadcast(_holiday_runs(holidays)), "number", "left")
         .withColumn("after_work", skipped_weekdays > F.coalesce("free_days", F.lit(0)))
@@ -85,7 +91,7 @@ def cancellations_by_notice(events: DataFrame) -> DataFrame:
 def leave_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single leave days joined into continuous absences, bridging weekends and holidays."""
     holidays = read_dataset(spark, data_dir, "holiday_feed")
-    return continuous_absences(read_leave_events(spark, data_dir), holidays)
+    return continuous_absences(read_leave_days(spark, data_dir), holidays)
 
 
 @query

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.catalog import query
 from rosterlake.functions.dates import year_bounds
-from rosterlake.leave.status import leave_days, read_leave_events
+from rosterlake.leave.status import read_leave_days
 from rosterlake.leave.usage import charged_days
 from rosterlake.leave.workdays import on_working_days
 from rosterlake.operators.intervals import covers, daily_counts, locate
@@ -25,10 +25,10 @@ _FINDINGS = {
 }
 
 
-def uncovered_leave(events: DataFrame, history: DataFrame) -> DataFrame:
+def uncovered_leave(leave: DataFrame, history: DataFrame) -> DataFrame:
     """The leave days that none of the employee's periods covers, each with a `finding`."""
     return (
-        locate(leave_days(events), dated_periods(history), ["emp_id"], "leave_date")
+        locate(leave, dated_periods(history), ["emp_id"], "leave_date")
         .where("placement != 'inside'")
         .withColumnRenamed("placement", "finding")
         .replace(_FINDINGS, subset="finding")
@@ -36,13 +36,13 @@ def uncovered_leave(events: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def daily_staffing(
-    history: DataFrame, events: DataFrame, holidays: DataFrame, first_day: date, last_day: date
+    history: DataFrame, leave: DataFrame, holidays: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
     """The employees employed, on leave and present per working day and designation."""
     runs = designation_stints(history, first_day, last_day)
     employed = on_working_days(daily_counts(runs, ["designation"], "employed"), "day", holidays)
     absent = (
-        charged_days(events, holidays, first_day, last_day)
+        charged_days(leave, holidays, first_day, last_day)
         .join(runs, "emp_id")
         .where(covers(F.col("leave_date")))
         .select(F.col("leave_date").alias("day"), "designation", F.lit(1).alias("absent"))
@@ -59,7 +59,7 @@ def daily_staffing(
 def leave_outside_employment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leave that falls on days when the person was not employed."""
     history = read_dataset(spark, data_dir, "employment_history")
-    return uncovered_leave(read_leave_events(spark, data_dir), history)
+    return uncovered_leave(read_leave_days(spark, data_dir), history)
 
 
 @query
@@ -69,7 +69,7 @@ def daily_staffing_report(
     """For each working day and designation, how many are employed, on leave and present."""
     return daily_staffing(
         read_dataset(spark, data_dir, "employment_history"),
-        read_leave_events(spark, data_dir),
+        read_leave_days(spark, data_dir, year, year),
         read_dataset(spark, data_dir, "holiday_feed"),
         *year_bounds(year),
     )

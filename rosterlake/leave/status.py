@@ -4,6 +4,8 @@ Every row of the leave feed is a vote on one employee and date. The day is a lea
 was applied for more often than it was cancelled; the order of the rows does not matter.
 """
 
+from datetime import MAXYEAR, MINYEAR
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from rosterlake.policy import ACTIVE, CANCELLED
 from rosterlake.sources.extract import read_dataset
 from rosterlake.sources.feeds import LEAVE
 from rosterlake.sources.replay import replay_feed
-from rosterlake.sources.table import Batch
+from rosterlake.sources.table import Batch, years
 from rosterlake.staff.history import active_ids
 from rosterlake.warehouse import Warehouse
 
@@ -57,9 +59,29 @@ def leave_requests(events: DataFrame) -> DataFrame:
     )
 
 
-def read_leave_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid events of an extract's leave feed."""
-    return leave_events(read_dataset(spark, data_dir, "leave_feed"))
+def read_leave_events(
+    spark: SparkSession, data_dir: str, first_year: int = MINYEAR, last_year: int = MAXYEAR
+) -> DataFrame:
+    """The valid events of an extract's leave feed, for leave in a range of years.
+
+    A valid date begins with its year, so the scan leaves out other years before any is parsed.
+    """
+    in_years = F.col("leave_date").between(f"{first_year:04}", f"{last_year:04}-99")
+    return leave_events(read_dataset(spark, data_dir, "leave_feed").where(in_years))
+
+
+def read_leave_days(
+    spark: SparkSession, data_dir: str, first_year: int = MINYEAR, last_year: int = MAXYEAR
+) -> DataFrame:
+    """The leave days of a range of years, by an extract's leave feed."""
+    return leave_days(read_leave_events(spark, data_dir, first_year, last_year))
+
+
+def stored_leave_days(warehouse: Warehouse, first_year: int, last_year: int) -> DataFrame:
+    """The leave days of a range of years, by the stored statuses."""
+    statuses = warehouse.leave_status.read(years(first_year, last_year))
+    in_years = F.year("leave_date").between(first_year, last_year)
+    return statuses.where(in_years & (F.col("status") == ACTIVE)).select(*DAY_KEY)
 
 
 def reconcile(log: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """How much leave people take, against the working days and against their quota.
 
-`events` are valid leave events or, equally, the stored statuses, which hold one deciding vote
-per day. Thresholds are compared in integers, so a case exactly on one is never misjudged.
+`leave` holds the `emp_id` and `leave_date` of every leave day, once each. Thresholds are
+compared in integers, so a case exactly on one is never misjudged.
 """
 
 from datetime import date
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rosterlake.catalog import query
 from rosterlake.functions.dates import year_bounds
 from rosterlake.leave.quotas import quotas_of_year
-from rosterlake.leave.status import leave_days, read_leave_events
+from rosterlake.leave.status import read_leave_days, stored_leave_days
 from rosterlake.leave.workdays import (
     count_weekdays,
     count_working_days,
@@ -27,17 +27,17 @@ from rosterlake.warehouse import Warehouse
 
 
 def charged_days(
-    events: DataFrame, holidays: DataFrame, first_day: date, last_day: date
+    leave: DataFrame, holidays: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
     """The leave days of a range that fall on working days, and so count against the quota."""
-    in_range = events.where(F.col("leave_date").between(first_day, last_day))
-    return leave_days(on_working_days(in_range, "leave_date", holidays))
+    in_range = leave.where(F.col("leave_date").between(first_day, last_day))
+    return on_working_days(in_range, "leave_date", holidays)
 
 
-def days_taken(events: DataFrame, holidays: DataFrame, year: int, run_date: date) -> DataFrame:
+def days_taken(leave: DataFrame, holidays: DataFrame, year: int, run_date: date) -> DataFrame:
     """Each employee's `leave_count`: their charged days of `year` up to and on `run_date`."""
     new_year, year_end = year_bounds(year)
-    taken = charged_days(events, holidays, new_year, min(run_date, year_end))
+    taken = charged_days(leave, holidays, new_year, min(run_date, year_end))
     return taken.groupBy("emp_id").agg(F.count("*").alias("leave_count"))
 
 
@@ -49,12 +49,12 @@ def nears_quota(inclusive: bool = True) -> Column:
 
 
 def heavy_upcoming_leave(
-    events: DataFrame, holidays: DataFrame, history: DataFrame, first_day: date, last_day: date
+    leave: DataFrame, holidays: DataFrame, history: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
     """Active employees who are on leave for more than 8% of a period's working days."""
     threshold = count_working_days(holidays, first_day, last_day) * HEAVY_LEAVE_PERCENT
     heavy = (
-        charged_days(events, holidays, first_day, last_day)
+        charged_days(leave, holidays, first_day, last_day)
         .groupBy("emp_id")
         .agg(F.count("*").alias("upcoming_leaves"))
         .where(F.col("upcoming_leaves") * 100 > threshold)
@@ -62,7 +62,7 @@ def heavy_upcoming_leave(
     return of_active_employees(heavy, history)
 
 
-def heavy_yearly_leave(events: DataFrame, holidays: DataFrame, history: DataFrame) -> DataFrame:
+def heavy_yearly_leave(leave: DataFrame, holidays: DataFrame, history: DataFrame) -> DataFrame:
     """Active employees and years whose leave is more than 8% of the year's working days."""
     free_per_year = (
         weekday_holidays(holidays)
@@ -74,7 +74,7 @@ def heavy_yearly_leave(events: DataFrame, holidays: DataFrame, history: DataFram
         F.make_date("leave_year", F.lit(12), F.lit(31)),
     )
     heavy = (
-        leave_days(on_working_days(events, "leave_date", holidays))
+        on_working_days(leave, "leave_date", holidays)
         .groupBy("emp_id", F.year("leave_date").alias("leave_year"))
         .agg(F.count("*").alias("potential_leaves"))
         .join(F.broadcast(free_per_year), "leave_year", "left")
@@ -86,7 +86,7 @@ def heavy_yearly_leave(events: DataFrame, holidays: DataFrame, history: DataFram
 
 
 def quota_overuse(
-    events: DataFrame,
+    leave: DataFrame,
     holidays: DataFrame,
     quotas: DataFrame,
     history: DataFrame,
@@ -95,7 +95,7 @@ def quota_overuse(
 ) -> DataFrame:
     """Active employees who by `run_date` have taken at least 80% of their quota for `year`."""
     overused = (
-        days_taken(events, holidays, year, run_date)
+        days_taken(leave, holidays, year, run_date)
         .join(quotas_of_year(quotas, year), "emp_id")
         .where(nears_quota())
         .withColumn("used_percent", F.try_divide("leave_count", "leave_quota") * 100)
@@ -106,7 +106,7 @@ def quota_overuse(
 def read_quota_overuse(spark: SparkSession, data_dir: str, year: int, run_date: date) -> DataFrame:
     """`quota_overuse` over the feeds of an extract."""
     return quota_overuse(
-        read_leave_events(spark, data_dir),
+        read_leave_days(spark, data_dir, year, year),
         read_dataset(spark, data_dir, "holiday_feed"),
         read_dataset(spark, data_dir, "quota_feed"),
         read_dataset(spark, data_dir, "employment_history"),
@@ -116,13 +116,13 @@ def read_quota_overuse(spark: SparkSession, data_dir: str, year: int, run_date:
 
 
 def leave_balances(
-    events: DataFrame, holidays: DataFrame, quotas: DataFrame, run_date: date
+    leave: DataFrame, holidays: DataFrame, quotas: DataFrame, run_date: date
 ) -> DataFrame:
     """The days taken, booked and left in the year of `run_date`, and the first day too many."""
     is_taken = F.col("leave_date") <= run_date
     # The list holds distinct days of one year, so 366 at the most.
     per_employee = (
-        charged_days(events, holidays, *year_bounds(run_date.year))
+        charged_days(leave, holidays, *year_bounds(run_date.year))
         .groupBy("emp_id")
         .agg(
             F.count_if(is_taken).alias("taken_days"),
@@ -145,11 +145,11 @@ def leave_balances(
     )
 
 
-def days_by_kind(events: DataFrame, holidays: DataFrame) -> DataFrame:
+def days_by_kind(leave: DataFrame, holidays: DataFrame) -> DataFrame:
     """Each employee's leave days per year, split into charged, weekend and holiday ones."""
     names = {"working": "charged_days", "weekend": "weekend_days", "holiday": "holiday_days"}
     return (
-        with_day_kind(leave_days(events), "leave_date", holidays)
+        with_day_kind(leave, "leave_date", holidays)
         .groupBy("emp_id", F.year("leave_date").alias("leave_year"))
         .agg(*[F.count_if(F.col("day_kind") == kind).alias(name) for kind, name in names.items()])
     )
@@ -158,7 +158,7 @@ def days_by_kind(events: DataFrame, holidays: DataFrame) -> DataFrame:
 def report_upcoming_leave(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
     """Daily job: replace the stored report of heavy upcoming leave, and return it."""
     report = heavy_upcoming_leave(
-        warehouse.leave_status.read(),
+        stored_leave_days(warehouse, first_day.year, last_day.year),
         warehouse.holiday_calendar.read(),
         warehouse.employment_history.read(),
         first_day,
@@ -175,7 +175,7 @@ def _publish_upcoming(warehouse: Warehouse, report: DataFrame) -> DataFrame:
 def report_quota_overuse(warehouse: Warehouse, year: int, run_date: date) -> DataFrame:
     """Monthly job: replace the stored report of high quota use, and list it."""
     report = quota_overuse(
-        warehouse.leave_status.read(),
+        stored_leave_days(warehouse, year, year),
         warehouse.holiday_calendar.read(),
         warehouse.leave_quota.read(),
         warehouse.employment_history.read(),
@@ -198,12 +198,13 @@ def upcoming_leave_report(
     last_day: date | None = None,
 ) -> DataFrame:
     """Employees whose upcoming leave exceeds 8% of the working days left, by default this year."""
+    last_day = last_day or date(first_day.year, 12, 31)
     report = heavy_upcoming_leave(
-        read_leave_events(spark, data_dir),
+        read_leave_days(spark, data_dir, first_day.year, last_day.year),
         read_dataset(spark, data_dir, "holiday_feed"),
         read_dataset(spark, data_dir, "employment_history"),
         first_day,
-        last_day or date(first_day.year, 12, 31),
+        last_day,
     )
     return _publish_upcoming(Warehouse.temporary(spark), report)
 
@@ -224,7 +225,7 @@ def quota_overuse_report(
 def year_leave_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every year, employees whose taken and planned leave exceeds 8% of its working days."""
     return heavy_yearly_leave(
-        read_leave_events(spark, data_dir),
+        read_leave_days(spark, data_dir),
         read_dataset(spark, data_dir, "holiday_feed"),
         read_dataset(spark, data_dir, "employment_history"),
     )
@@ -236,7 +237,7 @@ def quota_balance(
 ) -> DataFrame:
     """Every employee's leave balance for the year, and the day on which it is overdrawn."""
     return leave_balances(
-        read_leave_events(spark, data_dir),
+        read_leave_days(spark, data_dir, run_date.year, run_date.year),
         read_dataset(spark, data_dir, "holiday_feed"),
         read_dataset(spark, data_dir, "quota_feed"),
         run_date,
@@ -247,4 +248,4 @@ def quota_balance(
 def leave_day_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employee and year, the leave days charged and those ignored as weekends or holidays."""
     holidays = read_dataset(spark, data_dir, "holiday_feed")
-    return days_by_kind(read_leave_events(spark, data_dir), holidays)
+    return days_by_kind(read_leave_days(spark, data_dir), holidays)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.catalog import query
-from rosterlake.leave.status import leave_days, read_leave_events
+from rosterlake.leave.status import read_leave_days
 from rosterlake.policy import DEFAULT_RUN_DATE
 from rosterlake.sources.literals import literal_rows
 from rosterlake.sources.scratch import materialize
@@ -21,14 +21,13 @@ _MONTHS = range(12)
 _CENTRE_SCHEMA = "cluster_id int, centre array<double>"
 
 
-def leave_profiles(events: DataFrame, year: int) -> DataFrame:
-    """Per employee: `leave_days` in the year, their monthly `shares` and their main `quarter`."""
+def leave_profiles(leave: DataFrame) -> DataFrame:
+    """Per employee: the `leave_days`, their monthly `shares` and their main `quarter`."""
     per_month = F.array([F.count_if(F.month("leave_date") == month + 1) for month in _MONTHS])
     per_quarter = F.array([F.count_if(F.quarter("leave_date") == q + 1) for q in range(4)])
     main_quarter = F.array_position(per_quarter, F.array_max(per_quarter)) - 1
     return (
-        leave_days(events.where(F.year("leave_date") == year))
-        .groupBy("emp_id")
+        leave.groupBy("emp_id")
         .agg(
             F.count("*").alias("leave_days"),
             per_month.alias("shares"),
@@ -70,9 +69,9 @@ def season_centres(warehouse: Warehouse) -> Table:
     return warehouse.table("leave_season_centres", _CENTRE_SCHEMA)
 
 
-def cluster_by_season(warehouse: Warehouse, events: DataFrame, year: int) -> DataFrame:
+def cluster_by_season(warehouse: Warehouse, leave: DataFrame) -> DataFrame:
     """Fit and store the centres for a year's leave, and give every employee their cluster."""
-    profiles = materialize(leave_profiles(events, year))
+    profiles = materialize(leave_profiles(leave))
     centres = fit_centres(profiles)
     rows = literal_rows(warehouse.spark, list(centres.items()), _CENTRE_SCHEMA)
     season_centres(warehouse).replace(rows)
@@ -85,4 +84,5 @@ def leave_season_clusters(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_RUN_DATE.year - 1
 ) -> DataFrame:
     """Employees grouped by the season in which they take leave, for planning cover."""
-    return cluster_by_season(Warehouse.temporary(spark), read_leave_events(spark, data_dir), year)
+    leave = read_leave_days(spark, data_dir, year, year)
+    return cluster_by_season(Warehouse.temporary(spark), leave)

@@ -83,7 +83,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     downward = materialize(downward.distinct())
     while not _are_stars(downward):
-        downward = materialize(_small_star(materialize(_large_star(downward))))
+        # The first step gives no vertex more lower neighbours, so one list of hubs serves both.
+        hubs = Salting(both_directions(downward), ["src"])
+        downward = materialize(_small_star(_large_star(downward, hubs), hubs))
     members = F.explode(F.array("src", "dst")).alias("id")
     return downward.select(members, F.col("dst").alias("component")).distinct()
 
@@ -92,16 +94,16 @@ def _lowest_neighbours(downward: DataFrame) -> DataFrame:
     return downward.groupBy("src").agg(F.min("dst").alias("lowest"))
 
 
-def _large_star(downward: DataFrame) -> DataFrame:
+def _large_star(downward: DataFrame, hubs: Salting) -> DataFrame:
     """Attach the higher neighbours of each vertex to its lowest neighbour."""
-    lowest = _lowest_neighbours(downward).withColumnRenamed("src", "dst")
-    moved = salted_join(downward, lowest, ["dst"])
-    return moved.select("src", F.coalesce("lowest", "dst").alias("dst")).distinct()
+    upward = downward.selectExpr("dst AS src", "src AS higher")
+    moved = hubs.join(upward, _lowest_neighbours(downward))
+    return moved.selectExpr("higher AS src", "coalesce(lowest, src) AS dst").distinct()
 
 
-def _small_star(downward: DataFrame) -> DataFrame:
+def _small_star(downward: DataFrame, hubs: Salting) -> DataFrame:
     """Attach each vertex, and its lower neighbours, to the lowest of them."""
-    joined = salted_join(downward, _lowest_neighbours(downward), ["src"], "inner")
+    joined = hubs.join(downward, _lowest_neighbours(downward), "inner")
     moved = F.when(F.col("dst") == F.col("lowest"), F.col("src")).otherwise(F.col("dst"))
     return joined.select(moved.alias("src"), F.col("lowest").alias("dst")).distinct()
 

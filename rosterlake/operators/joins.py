@@ -40,21 +40,22 @@ class Salting:
         """Copy each row of the one side into every lane of its key."""
         return lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._lanes - 1)))
 
+    def join(
+        self, facts: DataFrame, lookup: DataFrame, how: str = "left", where: Column | None = None
+    ) -> DataFrame:
+        """A shuffle join of any left or inner kind in which no task gets a whole hot key.
+
+        Rows match if their keys are equal and `where`, if given, holds for the two.
+        """
+        joined = _join(self.spread(facts), self.replicate(lookup), self.join_keys, how, where)
+        return joined.drop("_lane")
+
 
 def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    where: Column | None = None,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """A shuffle join of any left or inner kind in which no task gets a whole hot key.
-
-    Rows match if their `keys` are equal and `where`, if given, holds for the two.
-    """
-    salting = Salting(facts, keys)
-    joined = _join(salting.spread(facts), salting.replicate(lookup), salting.join_keys, how, where)
-    return joined.drop("_lane")
+    """Find the hot keys of `facts`, and join with them salted."""
+    return Salting(facts, keys).join(facts, lookup, how)
 
 
 class Lookup:
@@ -82,7 +83,7 @@ class Lookup:
         if self._fits:
             return _join(facts, F.broadcast(rows), keys, how, where)
         # Left to itself, Spark would go by the compressed size and might broadcast after all.
-        return salted_join(facts, rows.hint("merge"), keys, how, where)
+        return Salting(facts, keys).join(facts, rows.hint("merge"), how, where)
 
 
 def _join(

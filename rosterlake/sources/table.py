@@ -238,6 +238,11 @@ class Table:
             published = self._files.publish_text(text, self._commit_path(current.version + 1))
 
 
+def years(first: int, last: int) -> PartitionFilter:
+    """Selects a range of the partitions of a table that is filed by year."""
+    return lambda partition: partition.isdigit() and first <= int(partition) <= last
+
+
 def _is_own(part: Part) -> bool:
     return part.path.startswith("data/")
 

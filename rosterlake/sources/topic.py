@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import evaluated_once, first_failure
+from rosterlake.session import shuffle_partitions
 from rosterlake.sources.extract import SCHEMAS
 from rosterlake.sources.table import Batch, Table
 
@@ -44,7 +45,8 @@ def from_kafka(rows: DataFrame) -> DataFrame:
 def kafka_records(spark: SparkSession, servers: str, topic: str, tail: bool = False) -> DataFrame:
     """A Kafka topic as a stream of records. Needs the spark-sql-kafka package."""
     reader = spark.readStream.format("kafka").options(**kafka_options(servers, topic, tail))
-    return from_kafka(reader.load())
+    # Otherwise each partition is read by one task, however much of the traffic it holds.
+    return from_kafka(reader.option("minPartitions", shuffle_partitions(spark)).load())
 
 
 def folder_records(spark: SparkSession, folder: str) -> DataFrame:

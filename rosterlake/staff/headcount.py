@@ -11,6 +11,7 @@ from rosterlake.functions.sketches import distinct_sketch, merged_estimate
 from rosterlake.operators.intervals import clip, covers, daily_counts, ends_after, non_empty, stints
 from rosterlake.policy import DEFAULT_RUN_DATE, DEFAULT_RUN_TIME
 from rosterlake.sources.extract import read_dataset
+from rosterlake.sources.table import years
 from rosterlake.staff.employees import records_known_on
 from rosterlake.staff.history import dated_periods, top_positions
 from rosterlake.warehouse import Warehouse
@@ -63,10 +64,7 @@ def backfill_headcount(warehouse: Warehouse, first_day: date, last_day: date) ->
     """
     report = warehouse.daily_headcount
     in_range = F.col("report_day").between(first_day, last_day)
-
-    def touched(year: str) -> bool:
-        return first_day.year <= int(year) <= last_day.year
-
+    touched = years(first_day.year, last_day.year)
     rebuilt = daily_headcount(warehouse.employment_history.read(), first_day, last_day)
     report.update(
         lambda stored: stored.where(~in_range).unionByName(rebuilt),
@@ -80,9 +78,9 @@ def yearly_sketches(history: DataFrame, last_day: date) -> DataFrame:
     """A mergeable sketch of the employees of each year and designation, through `last_day`."""
     begun = non_empty(dated_periods(history)).where(F.col("start_date") <= last_day)
     last_covered = F.least(F.date_sub("end_date", 1), F.lit(last_day))
-    years = F.explode(F.sequence(F.year("start_date"), F.year(last_covered)))
+    each_year = F.explode(F.sequence(F.year("start_date"), F.year(last_covered)))
     return (
-        begun.withColumn("report_year", years)
+        begun.withColumn("report_year", each_year)
         .groupBy("report_year", "designation")
         .agg(distinct_sketch("emp_id").alias("employee_sketch"))
     )

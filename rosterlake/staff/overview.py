@@ -11,7 +11,7 @@ from rosterlake.conduct.messages import in_strike_window
 from rosterlake.conduct.strikes import as_strikes, salary_factor
 from rosterlake.conduct.traffic import flags_by_person
 from rosterlake.leave.quotas import quotas_of_year
-from rosterlake.leave.status import read_leave_events
+from rosterlake.leave.status import read_leave_days
 from rosterlake.leave.usage import days_taken
 from rosterlake.policy import DEFAULT_RUN_DATE
 from rosterlake.sources.extract import read_dataset
@@ -21,7 +21,7 @@ from rosterlake.warehouse import Warehouse
 
 def overview(
     history: DataFrame,
-    events: DataFrame,
+    leave: DataFrame,
     holidays: DataFrame,
     quotas: DataFrame,
     ledger: DataFrame,
@@ -33,7 +33,7 @@ def overview(
     alerted = ledger.where(F.col("alert_year") == year).select("emp_id").distinct()
     flags = flags_by_person(messages.where(in_strike_window(run_date)), run_date)
     details = [
-        days_taken(events, holidays, year, run_date),
+        days_taken(leave, holidays, year, run_date),
         quotas_of_year(quotas, year),
         alerted.withColumn("alerted", F.lit(True)),
         flags.selectExpr("emp_id", "sent_recent flags_sent", "received_recent flags_received"),
@@ -53,7 +53,7 @@ def employee_overview(
     """The stored overview of current employees: position, leave use, alerts and conduct."""
     rows = overview(
         read_dataset(spark, data_dir, "employment_history"),
-        read_leave_events(spark, data_dir),
+        read_leave_days(spark, data_dir, run_date.year, run_date.year),
         read_dataset(spark, data_dir, "holiday_feed"),
         read_dataset(spark, data_dir, "quota_feed"),
         read_dataset(spark, data_dir, "alert_ledger"),

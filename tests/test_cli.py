@@ -10,7 +10,9 @@ from rosterlake.cli import main
 from rosterlake.sources.database import Database
 from rosterlake.sources.feeds import TIMEFRAME
 from rosterlake.streaming.flagging import dead_letters
-from tests.support import drop_csv, frame, moment, rows_of
+from rosterlake.streaming.headcount import open_positions
+from rosterlake.streaming.leave import absence_counts, early_alerts
+from tests.support import day, drop_csv, frame, moment, rows_of, store
 
 AT = ("--at", "2024-10-02T07:00")
 
@@ -62,6 +64,26 @@ def test_a_table_is_adopted_changed_restored_and_exported(spark, run, warehouse,
     run("export", "employment_history", database.url)
     assert rows_of(database.read("employment_history", split_by="emp_id")) == adopted
 
+    database.transact('CREATE VIEW paid AS SELECT * FROM employment_history WHERE "salary" > 0')
+    run("fetch", "employment_history", database.url, "--source", "paid")
+    paid = [period for period in adopted if (period[4] or 0) > 0]
+    assert rows_of(warehouse.employment_history.read()) == paid
+
+
+def test_feeds_are_followed_as_streams(spark, run, warehouse, tmp_path):
+    filed = day("2024-02-01")
+    store(warehouse.leave_quota, [(1, 2024, 1)])
+    for name, dataset, row in [
+        ("open_positions", "timeframe_feed", ("1", "Dev", 0, None, 1000, filed)),
+        ("absence_counts", "leave_feed", (1, "2024-2-1", "ACTIVE", filed)),
+        ("early_alerts", "leave_feed", (1, "2024-2-1", "ACTIVE", filed)),
+    ]:
+        frame(spark, dataset, [row]).write.parquet(str(tmp_path / name))
+        run("follow", name, tmp_path / name, "--once", *AT)
+    assert rows_of(open_positions(warehouse).read()) == [("Dev", 1, 1000)]
+    assert rows_of(absence_counts(warehouse).read()) == [(filed, 1, 0)]
+    assert rows_of(early_alerts(warehouse, 2024).read()) == [(1, filed, 1, 1)]
+
 
 def test_queries_are_listed_and_run_by_name(spark, sample_dir, tmp_path, capsys):
     main(["queries"])

@@ -7,6 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from rosterlake.leave.alerts import mail_alerts
+from rosterlake.leave.status import stored_leave_days
 from rosterlake.leave.usage import heavy_yearly_leave, report_quota_overuse, report_upcoming_leave
 from rosterlake.staff.headcount import backfill_headcount, report_headcount
 from tests.support import day, despite_crashes, frame, moment, rows_of, store
@@ -55,8 +56,9 @@ def test_a_backfill_replaces_only_its_own_days(warehouse):
 
 def test_of_254_working_days_21_are_too_many_and_20_are_not(warehouse):
     employ_with_leave(warehouse, {1: 20, 2: 21})
-    tables = (warehouse.leave_status, warehouse.holiday_calendar, warehouse.employment_history)
-    assert rows_of(heavy_yearly_leave(*[table.read() for table in tables])) == [(2, 2024, 21, 254)]
+    leave = stored_leave_days(warehouse, 2024, 2024)
+    holidays, history = warehouse.holiday_calendar.read(), warehouse.employment_history.read()
+    assert rows_of(heavy_yearly_leave(leave, holidays, history)) == [(2, 2024, 21, 254)]
     assert rows_of(report_upcoming_leave(warehouse, NEW_YEAR, YEAR_END)) == [(2, 21)]
 
 
