@@ -189,9 +189,10 @@ def _parser() -> ArgumentParser:
             added.add_argument("--at", type=datetime.fromisoformat, default=run_time, help=about)
         return added
 
-    def on_table(command: Command) -> ArgumentParser:
+    def on_table(command: Command, but: str | None = None) -> ArgumentParser:
         added = on_warehouse(command)
-        added.add_argument("table", choices=Warehouse.table_names())
+        names = [name for name in Warehouse.table_names() if name != but]
+        added.add_argument("table", choices=names, metavar="table", help="%(choices)s")
         return added
 
     morning = daily_run.latest_run_time(now)
@@ -208,8 +209,10 @@ def _parser() -> ArgumentParser:
     on_warehouse(audit).add_argument("feed", choices=_FEEDS)
     on_warehouse(redeliver).add_argument("extract", help=_EXTRACT)
     on_table(adopt).add_argument("parquet", help="a Parquet file or folder")
-    for command in (show, restore, compact):
-        on_table(command)
+    on_table(show)
+    for command in (restore, compact):
+        # Either could stage messages anew that are already in the history.
+        on_table(command, but="staged_messages")
     on_table(expired).add_argument("--keep", type=int, default=2, help="versions to keep (2)")
     _with_database(on_table(export))
     fetching = _with_database(on_table(fetch))

@@ -18,6 +18,8 @@ from rosterlake.sources.files import Files
 from rosterlake.sources.scratch import cached
 from rosterlake.sources.table import Batch, Table
 
+Load = Callable[[DataFrame, Batch], None]
+
 QUARANTINE_SCHEMA = "file_path string, fault string, raw_text string"
 
 
@@ -40,16 +42,16 @@ class DropFolder:
         self.quarantine = Table(spark, f"{self.path}/quarantine", QUARANTINE_SCHEMA)
         self._multiline = multiline
 
-    def drain(self, load: Callable[[DataFrame, Batch], None]) -> None:
+    def drain(self, load: Load) -> None:
         """Hand the valid rows of all waiting files to `load`, and quarantine the others.
 
         The rows have the feed's columns, `file_path` and `file_date`. `load` must pass the
         batch on to every table it writes. It is not called if no file is waiting.
         """
         for unfinished in self.files.names(self.processing):
-            self._load(unfinished, load)
+            self._finish(unfinished, load)
         if waiting := self.files.names(self.incoming):
-            self._load(self._claim(waiting), load)
+            self._finish(self._claim(waiting), load)
 
     def _claim(self, names: list[str]) -> str:
         batch_name = f"{datetime.now(UTC):%Y-%m-%dT%H%M%S}-{uuid4().hex[:12]}"
@@ -58,8 +60,15 @@ class DropFolder:
             self.files.move(f"{self.incoming}/{name}", f"{self.processing}/{batch_name}/{name}")
         return batch_name
 
-    def _load(self, batch_name: str, load: Callable[[DataFrame, Batch], None]) -> None:
+    def _finish(self, batch_name: str, load: Load) -> None:
         folder = f"{self.processing}/{batch_name}"
+        # A crash while claiming can leave a batch without files.
+        if not self.files.is_empty(folder):
+            self._load(folder, batch_name, load)
+        self.files.make_folder(self.archive)
+        self.files.move(folder, f"{self.archive}/{batch_name}")
+
+    def _load(self, folder: str, batch_name: str, load: Load) -> None:
         batch = Batch(f"{self.feed.name} drop folder", batch_name)
         named_day = F.regexp_extract("delivery", "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
         picked_up = date.fromisoformat(batch_name.partition("T")[0])
@@ -71,5 +80,3 @@ class DropFolder:
             records = parsed.withColumns(origin)
             self.quarantine.append(records.where("fault IS NOT NULL"), batch)
             load(records.where("fault IS NULL").select(*self.feed.columns, *origin), batch)
-        self.files.make_folder(self.archive)
-        self.files.move(folder, f"{self.archive}/{batch_name}")

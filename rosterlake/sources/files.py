@@ -32,6 +32,10 @@ class Files:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def is_empty(self, folder: str) -> bool:
+        """Whether an existing folder holds nothing."""
+        return len(self._fs.listStatus(self._path(folder))) == 0
+
     def only_entry(self, folder: str) -> str | None:
         """The path of what a folder holds, if that is exactly one file or folder."""
         entries = self._fs.listStatus(self._path(folder))

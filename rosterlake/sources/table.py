@@ -141,19 +141,23 @@ class Table:
             old = self._replaceable(partitions)
             self._swap(old, change(self._read(old)), batch, keep_if_empty)
 
+    def left_of(self, version: int) -> list[Part]:
+        """The parts of an earlier version that the table still holds."""
+        live = set(self.commit().parts)
+        return [part for part in self.commit(version).parts if part in live]
+
     def clear_through(self, version: int) -> None:
         """Take out the rows that `version` held and keep those appended since."""
-        live = set(self.commit().parts)
-        self._commit([], [part for part in self.commit(version).parts if part in live])
+        self._commit([], self.left_of(version))
 
     def restore(self) -> None:
         """Undo the last change of the rows, as a new version."""
         current = self.commit()
-        for version in reversed(range(current.version)):
-            earlier = self.commit(version).parts
-            if earlier != current.parts:
-                self._commit(earlier, current.parts)
-                return
+        versions = (self.commit(version).parts for version in reversed(range(current.version)))
+        earlier = next((parts for parts in versions if parts != current.parts), [])
+        if not all(self._files.exists(self._location(part)) for part in earlier if _is_own(part)):
+            raise FileNotFoundError(f"the former version of {self.path} has been removed")
+        self._commit(earlier, current.parts)
 
     def compact(self) -> None:
         """Rewrite partitions that lie in several folders, and file adopted rows under theirs."""
@@ -206,8 +210,10 @@ class Table:
         if not parts:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(nulls).limit(0)
-        paths = [f"{self.path}/{part.path}" if _is_own(part) else part.path for part in parts]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*map(self._location, parts))
+
+    def _location(self, part: Part) -> str:
+        return f"{self.path}/{part.path}" if _is_own(part) else part.path
 
     def _write(self, rows: DataFrame) -> list[Part]:
         """Write rows where no reader looks yet. No rows give no parts."""

@@ -3,6 +3,7 @@
 import io
 import math
 import posixpath
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
@@ -82,19 +83,19 @@ def despite_crashes(job: Callable[[], Any]) -> Any:
     """Start a job again and again, killing it at each of its commit points, until it finishes.
 
     Every lasting change ends in a rename. The job is killed just before its first, and just
-    after the first into each folder.
+    after each of the first two into any folder, which covers a load in two batches.
     """
-    real_move, survived = Files.move, set()
+    real_move, reached = Files.move, Counter()
 
-    def crash_once(point: str) -> None:
-        if point not in survived:
-            survived.add(point)
+    def crash(point: str, times: int) -> None:
+        reached[point] += 1
+        if reached[point] <= times:
             raise RuntimeError(_CRASH)
 
     def move(files: Files, source: str, target: str) -> None:
-        crash_once("start")
+        crash("start", times=1)
         real_move(files, source, target)
-        crash_once(posixpath.dirname(target))
+        crash(posixpath.dirname(target), times=2)
 
     with patch.object(Files, "move", move):
         while True:

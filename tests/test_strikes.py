@@ -1,5 +1,6 @@
 """The strike job from staging to deactivation. All messages are made up."""
 
+import shutil
 from unittest.mock import patch
 
 import pytest
@@ -87,6 +88,15 @@ def test_messages_staged_during_a_move_wait_for_the_next(warehouse):
     assert rows_of(warehouse.message_history.read().select("sender")) == [(1,), (2,)]
 
 
+def test_moving_goes_on_after_expired_staging_folders_were_removed(warehouse):
+    for sender in (1, 2):
+        stage(warehouse, [sender])
+        messages.move_staged_messages(warehouse)
+        [expired] = warehouse.staged_messages.expired_folders(keep_versions=1)
+        shutil.rmtree(expired)
+    assert rows_of(warehouse.message_history.read().select("sender")) == [(1,), (2,)]
+
+
 def test_a_recount_opens_only_the_files_of_recent_flagged_messages(warehouse):
     stage(warehouse, [1], "2024-07-31")
     stage(warehouse, [2], "2024-09-15", flag=False)

@@ -145,6 +145,8 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(by_parity, numbers)
     for folder in by_parity.expired_folders(keep_versions=1):
         shutil.rmtree(folder)
     assert len(list(Path(by_parity.path, "data").iterdir())) == 2
+    with pytest.raises(FileNotFoundError):
+        by_parity.restore()
     assert content(by_parity.read()) == [1, 2, 3, 5]
 
 
