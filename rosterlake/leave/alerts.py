@@ -40,7 +40,7 @@ def mail_alerts(warehouse: Warehouse, overuse: DataFrame, year: int, run_date: d
     stamp = {
         "alert_year": F.lit(year),
         "alert_date": F.lit(run_date),
-        "mailing": F.lit(ledger.commit().version + 1),
+        "mailing": F.lit(ledger.version().number + 1),
     }
     ledger.append(overuse.join(alerted, "emp_id", "left_anti").withColumns(stamp))
     write_pending_mails(warehouse)

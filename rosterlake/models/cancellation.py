@@ -9,7 +9,7 @@ from rosterlake.catalog import query
 from rosterlake.functions.dates import month_start
 from rosterlake.leave.status import leave_requests, read_leave_events
 from rosterlake.models import regression
-from rosterlake.sources.scratch import cached
+from rosterlake.sources.scratch import materialize
 from rosterlake.sources.table import Table
 from rosterlake.warehouse import Warehouse
 
@@ -44,11 +44,11 @@ def train_cancellation(warehouse: Warehouse, events: DataFrame, cutoff: date) ->
     ever = Window.partitionBy("emp_id")
     that_month = Window.partitionBy("emp_id", month_start("filed_on"))
     elsewhere = {name: count.over(ever) - count.over(that_month) for name, count in counts.items()}
-    with cached(leave_requests(settled)) as requests:
-        totals = [count.alias(name) for name, count in counts.items()]
-        _habits(warehouse).replace(requests.groupBy("emp_id").agg(*totals))
-        cases = requests.withColumns(elsewhere)
-        weights = regression.fit_logistic(cases, _features(warehouse), "cancelled")
+    requests = materialize(leave_requests(settled))
+    totals = [count.alias(name) for name, count in counts.items()]
+    _habits(warehouse).replace(requests.groupBy("emp_id").agg(*totals))
+    cases = requests.withColumns(elsewhere)
+    weights = regression.fit_logistic(cases, _features(warehouse), "cancelled")
     regression.store_weights(warehouse, "cancellation", weights)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.sources.literals import literal_rows
-from rosterlake.sources.scratch import cached
+from rosterlake.sources.scratch import materialize_measured
 from rosterlake.warehouse import Warehouse
 
 Features = Mapping[str, Column]
@@ -32,14 +32,16 @@ def overall_rate(groups: DataFrame, hits: str, cases: str) -> float:
 
 def fit_logistic(cases: DataFrame, features: Features, outcome: str) -> Weights:
     """A logistic regression of a boolean. Without both outcomes there is only an intercept."""
-    vector = array_to_vector(F.array(*features.values()).cast("array<double>"))
-    examples = cases.select(vector.alias("features"), F.col(outcome).cast("double").alias("label"))
-    with cached(examples):
-        hits, total = examples.select(F.count_if(F.col("label") == 1), F.count("*")).first()
-        if hits in (0, total):
-            intercept = float(np.log((hits + 1) / (total - hits + 1)))
-            return dict.fromkeys(features, 0.0) | {INTERCEPT: intercept}
-        model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(examples)
+    values = F.array(*features.values()).cast("array<double>").alias("features")
+    examples, (hits, total) = materialize_measured(
+        cases.select(values, F.col(outcome).cast("double").alias("label")),
+        F.struct(F.count_if(F.col("label") == 1), F.count("*")),
+    )
+    if hits in (0, total):
+        intercept = float(np.log((hits + 1) / (total - hits + 1)))
+        return dict.fromkeys(features, 0.0) | {INTERCEPT: intercept}
+    vectors = examples.withColumn("features", array_to_vector(F.col("features")))
+    model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(vectors)
     weights = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
     return weights | {INTERCEPT: model.intercept}
 

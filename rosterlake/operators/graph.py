@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import Salting, salted_join
+from rosterlake.session import shuffle_partitions
 from rosterlake.sources.scratch import cached, materialize, materialize_measured
 
 
@@ -29,7 +30,8 @@ def _sender(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """
     salting = Salting(edges, ["src"])
     keys = salting.join_keys
-    with cached(salting.spread(edges).repartition(*keys).sortWithinPartitions(*keys)) as placed:
+    spread = salting.spread(edges).repartition(shuffle_partitions(edges.sparkSession), *keys)
+    with cached(spread.sortWithinPartitions(*keys)) as placed:
 
         def send(values: DataFrame) -> DataFrame:
             return placed.join(salting.replicate(values.withColumnRenamed("id", "src")), keys)

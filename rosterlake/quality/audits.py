@@ -33,7 +33,7 @@ def verdicts_by_month(deliveries: dict[Feed, DataFrame], history: DataFrame) ->
     Leave and quota rows that are otherwise valid must also belong to an active employee.
     """
 
-    def judge(feed: Feed, rows: DataFrame) -> DataFrame:
+    def check(feed: Feed, rows: DataFrame) -> DataFrame:
         needs_active = F.col("emp_id") if feed in (LEAVE, QUOTA) else F.lit(None).cast("bigint")
         return rows.withColumn("fault", feed.fault()).select(
             F.lit(feed.dataset).alias("feed"),
@@ -42,7 +42,7 @@ def verdicts_by_month(deliveries: dict[Feed, DataFrame], history: DataFrame) ->
             F.when(F.col("fault").isNull(), needs_active).alias("emp_id"),
         )
 
-    judged = reduce(DataFrame.unionByName, [judge(*delivery) for delivery in deliveries.items()])
+    judged = reduce(DataFrame.unionByName, [check(*delivery) for delivery in deliveries.items()])
     inactive = F.col("emp_id").isNotNull() & F.col("active").isNull()
     verdict = F.coalesce("fault", F.when(inactive, "not_active").otherwise("ok"))
     return (

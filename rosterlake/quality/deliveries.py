@@ -14,7 +14,7 @@ from rosterlake.sources.feeds import EMPLOYEE, LEAVE, TIMEFRAME, Feed
 DAILY_FEEDS = (EMPLOYEE, TIMEFRAME, LEAVE)
 
 
-def judge_days(
+def verdicts_by_day(
     feeds: dict[Feed, DataFrame], last_day: date, look_back_days: int = 28, factor: int = 3
 ) -> DataFrame:
     """A `verdict` on each feed for every day from its first delivery through `last_day`.
@@ -56,4 +56,4 @@ def daily_delivery_check(
 ) -> DataFrame:
     """Each daily feed day by day, to find deliveries that are missing, cut short or inflated."""
     feeds = {feed: read_dataset(spark, data_dir, feed.dataset) for feed in DAILY_FEEDS}
-    return judge_days(feeds, last_day)
+    return verdicts_by_day(feeds, last_day)

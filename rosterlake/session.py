@@ -1,6 +1,9 @@
 """The Spark session for the command line, and the session settings that operators consult."""
 
 import re
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +18,8 @@ _SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTING_LOCK = threading.Lock()
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -29,8 +34,24 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks for a shuffle that adaptive execution cannot resize.
+
+    That is the session's setting, except that one machine gains nothing from more than its cores.
+    """
+    setting = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return min(setting, spark.sparkContext.defaultParallelism) if is_local(spark) else setting
+
+
+@contextmanager
+def sized_for_streams(spark: SparkSession) -> Iterator[None]:
+    """Streams that first start inside this block keep their state in `shuffle_partitions`."""
+    with _SETTING_LOCK:
+        setting = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, shuffle_partitions(spark))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, setting)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -24,13 +24,13 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
         """Add or replace rows, of which there must be one per key."""
-        commit = self._revisions.commit()
+        current = self._revisions.version()
         columns = self._revisions.schema.names
-        revised = rows.withColumn("revision", F.lit(commit.version + 1)).select(columns)
+        revised = rows.withColumn("revision", F.lit(current.number + 1)).select(columns)
         if self._revisions.has(batch):
             # A repeated batch must still be computed, or the stream's state would not advance.
             rows.write.format("noop").mode("append").save()
-        elif len(commit.parts) < self._fold_every:
+        elif len(current.parts) < self._fold_every:
             self._revisions.append(revised, batch)
         else:
             self._revisions.update(lambda stored: self._latest(stored.union(revised)), batch)

@@ -39,10 +39,10 @@ class Part(NamedTuple):
     partition: str | None = None
 
 
-class Commit(NamedTuple):
+class Version(NamedTuple):
     """One version of a table: its folders, and the last batch of each writer."""
 
-    version: int
+    number: int
     parts: list[Part]
     batches: dict[str, int | str]
 
@@ -67,23 +67,23 @@ class Table:
         self._partition_by = partition_by
         self._files = Files(spark, path)
 
-    def commit(self, version: int | None = None) -> Commit:
+    def version(self, number: int | None = None) -> Version:
         """The given or else the newest version. Version 0 is the table before any write."""
-        version = self._newest_version() if version is None else version
-        if version == 0:
+        number = self._newest_version() if number is None else number
+        if number == 0:
             if set(self._files.names(self.path)) - {"commits", "data"}:
                 raise OSError(f"{self.path} holds files that are not a table")
-            return Commit(0, [], {})
-        stored = json.loads(self._files.read_text(self._commit_path(version)))
-        return Commit(version, [Part(*part) for part in stored["parts"]], stored["batches"])
+            return Version(0, [], {})
+        stored = json.loads(self._files.read_text(self._commit_path(number)))
+        return Version(number, [Part(*part) for part in stored["parts"]], stored["batches"])
 
     def exists(self) -> bool:
         """Whether the table holds any data."""
-        return bool(self.commit().parts)
+        return bool(self.version().parts)
 
     def has(self, batch: Batch | None) -> bool:
         """Whether `batch` is the last one that its writer committed."""
-        return batch is not None and self.commit().batches.get(batch.writer) == batch.id
+        return batch is not None and self.version().batches.get(batch.writer) == batch.id
 
     def read(
         self, partitions: PartitionFilter | None = None, version: int | None = None
@@ -92,7 +92,7 @@ class Table:
 
         `partitions` only spares reading: adopted data is in no partition and is always read.
         """
-        return self._read(_select(self.commit(version).parts, partitions))
+        return self._read(_select(self.version(version).parts, partitions))
 
     def partitions_of(self, rows: DataFrame) -> PartitionFilter:
         """Selects the partitions that `rows` would be filed under."""
@@ -101,7 +101,7 @@ class Table:
 
     def adopt(self, parquet_path: str) -> None:
         """Start a new table from existing Parquet data, which is neither copied nor changed."""
-        if self.commit().version:
+        if self.version().number:
             raise FileExistsError(f"{self.path} has been written already")
         self._commit([Part(Files(self.spark, parquet_path).qualified(parquet_path))])
 
@@ -136,6 +136,7 @@ class Table:
         """`replace` the current rows by what `change` makes of them, losing no other write.
 
         Rows that are appended meanwhile stay. If others replace the rows first, this fails.
+        Unlike `replace`, it takes an empty result for an accident unless told otherwise.
         """
         if not self.has(batch):
             old = self._replaceable(partitions)
@@ -143,8 +144,8 @@ class Table:
 
     def left_of(self, version: int) -> list[Part]:
         """The parts of an earlier version that the table still holds."""
-        live = set(self.commit().parts)
-        return [part for part in self.commit(version).parts if part in live]
+        live = set(self.version().parts)
+        return [part for part in self.version(version).parts if part in live]
 
     def clear_through(self, version: int) -> None:
         """Take out the rows that `version` held and keep those appended since."""
@@ -152,8 +153,8 @@ class Table:
 
     def restore(self) -> None:
         """Undo the last change of the rows, as a new version."""
-        current = self.commit()
-        versions = (self.commit(version).parts for version in reversed(range(current.version)))
+        current = self.version()
+        versions = (self.version(number).parts for number in reversed(range(current.number)))
         earlier = next((parts for parts in versions if parts != current.parts), [])
         if not all(self._files.exists(self._location(part)) for part in earlier if _is_own(part)):
             raise FileNotFoundError(f"the former version of {self.path} has been removed")
@@ -161,7 +162,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite partitions that lie in several folders, and file adopted rows under theirs."""
-        parts = self.commit().parts
+        parts = self.version().parts
         folders = Counter(part.partition for part in parts)
         untidy = {partition for partition, count in folders.items() if count > 1}
         if self._partition_by is not None:
@@ -174,17 +175,17 @@ class Table:
 
         A write in progress is among them, so ask while no job is writing to the table.
         """
-        newest = self.commit().version
+        newest = self.version().number
         kept = range(max(newest - keep_versions, 0) + 1, newest + 1)
-        parts = [part for version in kept for part in self.commit(version).parts]
+        parts = [part for version in kept for part in self.version(version).parts]
         needed = {part.path.split("/")[1] for part in parts if _is_own(part)}
         data = f"{self.path}/data"
         return [f"{data}/{name}" for name in self._files.names(data) if name not in needed]
 
     def _replaceable(self, partitions: PartitionFilter | None) -> list[Part]:
-        if partitions and any(part.partition is None for part in self.commit().parts):
+        if partitions and any(part.partition is None for part in self.version().parts):
             self.compact()
-        return _select(self.commit().parts, partitions)
+        return _select(self.version().parts, partitions)
 
     def _swap(
         self, old: Sequence[Part], rows: DataFrame, batch: Batch | None, keep_if_empty: bool
@@ -235,13 +236,13 @@ class Table:
         gone = set(removed)
         published = not (added or removed or batch)
         while not published:
-            current = self.commit()
+            current = self.version()
             if not gone <= set(current.parts):
                 raise ConcurrentChange(self.path)
             parts = [part for part in current.parts if part not in gone] + list(added)
             batches = current.batches | ({batch.writer: batch.id} if batch else {})
             text = json.dumps({"parts": parts, "batches": batches})
-            published = self._files.publish_text(text, self._commit_path(current.version + 1))
+            published = self._files.publish_text(text, self._commit_path(current.number + 1))
 
 
 def years(first: int, last: int) -> PartitionFilter:

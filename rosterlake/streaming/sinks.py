@@ -7,9 +7,10 @@ available and ends, which suits backfills and runs from a timer.
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rosterlake.session import sized_for_streams
 from rosterlake.sources.files import Files
 from rosterlake.sources.keyed_table import KeyedTable
 from rosterlake.sources.table import Batch
@@ -37,7 +38,7 @@ def start_batches(
         handle(rows, Batch(f"stream {query_id}", number))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_named)
-    return _start(writer, checkpoint, interval)
+    return _start(stream.sparkSession, writer, checkpoint, interval)
 
 
 def start_upserts(
@@ -52,7 +53,7 @@ def start_appends(
 ) -> StreamingQuery:
     """Append a stream to the table `name` through Spark's file sink; see `read_appended`."""
     writer = stream.writeStream.format("parquet").option("path", warehouse.table_path(name))
-    return _start(writer, warehouse.checkpoint(name), interval)
+    return _start(stream.sparkSession, writer, warehouse.checkpoint(name), interval)
 
 
 def read_appended(warehouse: Warehouse, name: str, schema: str) -> DataFrame:
@@ -60,6 +61,9 @@ def read_appended(warehouse: Warehouse, name: str, schema: str) -> DataFrame:
     return warehouse.spark.read.schema(schema).parquet(warehouse.table_path(name))
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
+) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with sized_for_streams(spark):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

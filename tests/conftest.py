@@ -12,7 +12,7 @@ from tests.support import settings, write_extract
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[8]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
@@ -35,7 +35,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    """A sample extract that is large enough to judge models on."""
+    """A sample extract that is large enough to evaluate models on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

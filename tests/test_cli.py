@@ -1,6 +1,7 @@
 """The command line, used as an operator would. All people and messages are made up."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -91,3 +92,8 @@ def test_queries_are_listed_and_run_by_name(spark, sample_dir, tmp_path, capsys)
     assert listed == list(all_queries())
     main(["query", "working_day_calendar", sample_dir, "--output", str(tmp_path / "days")])
     assert spark.read.parquet(str(tmp_path / "days")).count() == 365 + 365 + 366
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == list(all_queries())

@@ -60,9 +60,9 @@ def test_a_run_without_new_files_changes_nothing_and_leaves_uploads_alone(wareho
     drop_csv(drop, "2024-01-01.csv", "Al,30,1")
     drop_csv(drop, "_uploading.csv", "Bo,30,2")
     load_employees(warehouse)
-    loaded = warehouse.employee_master.commit()
+    loaded = warehouse.employee_master.version()
     assert rows_of(load_employees(warehouse)) == [(1, "Al", 30, JANUARY)]
-    assert warehouse.employee_master.commit() == loaded
+    assert warehouse.employee_master.version() == loaded
     assert file_names(drop.archive) == ["2024-01-01.csv"]
     assert file_names(drop.incoming) == ["_uploading.csv"]
 

@@ -8,7 +8,9 @@ import pytest
 from rosterlake.catalog import all_queries
 from rosterlake.sources import scratch
 from rosterlake.sources.database import Database
-from tests.support import physical_plan, rows_of
+from rosterlake.sources.replay import replay_topic
+from rosterlake.streaming.flagging import start_deduplication
+from tests.support import physical_plan, rows_of, settings
 
 # Queries that are one lazy plan, and the shuffles that they need.
 SHUFFLES = {
@@ -62,6 +64,16 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_local_stream_has_no_more_state_partitions_than_cores(spark, sample_dir, warehouse):
+    records = next(replay_topic(spark, sample_dir))
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        running = start_deduplication(records, warehouse, interval=None)
+        running.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    state = running.lastProgress.stateOperators[0]
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+
+
 def test_a_cluster_gets_neither_a_local_scratch_folder_nor_an_embedded_database(spark):
     with patch.object(spark.sparkContext, "master", "yarn"):
         with pytest.raises(ValueError, match="local session"):

@@ -48,11 +48,11 @@ def test_each_strike_cuts_a_tenth_and_ten_are_final_wherever_the_job_crashes(war
     assert rows_of(warehouse.message_quarantine.read().select("fault")) == [("bad_id",)]
     assert not warehouse.staged_messages.exists()
 
-    history = warehouse.employment_history.commit()
+    history = warehouse.employment_history.version()
     assert run_strike_job(warehouse, MUCH_LATER) == 2
     table = standings(warehouse)
     assert [table[n].num_of_strikes for n in flags] == [0, 0, 0, 10, 10]
-    assert warehouse.employment_history.commit() == history
+    assert warehouse.employment_history.version() == history
 
 
 def test_the_window_opens_at_midnight_31_days_back_and_two_open_rows_count_once(warehouse):

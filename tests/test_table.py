@@ -101,7 +101,7 @@ def test_an_update_fails_if_its_rows_were_replaced_meanwhile(table, numbers):
 
 def test_clearing_a_version_keeps_what_came_after_it(table, numbers):
     table.append(numbers(1))
-    version = table.commit().version
+    version = table.version().number
     table.append(numbers(2))
     table.clear_through(version)
     table.clear_through(version)
