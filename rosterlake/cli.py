@@ -143,7 +143,7 @@ def query(options: Namespace) -> None:
 
 
 def _session(options: Namespace) -> SparkSession:
-    return build_session(dict(setting.split("=", 1) for setting in options.conf))
+    return build_session(dict(options.conf))
 
 
 def _warehouse(options: Namespace) -> Warehouse:
@@ -156,7 +156,8 @@ def _table(options: Namespace) -> Table:
 
 def _database(options: Namespace) -> Database:
     login = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-    return Database(_session(options), options.jdbc_url, login, options.connections)
+    properties = dict(options.property) | login
+    return Database(_session(options), options.jdbc_url, properties, options.connections)
 
 
 def _trigger(options: Namespace) -> dict[str, str | None]:
@@ -170,7 +171,7 @@ def _show(rows: DataFrame) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rosterlake", description=__doc__)
-    parser.add_argument("--conf", action="append", default=[], help="a Spark setting, KEY=VALUE")
+    _add_pairs(parser, "--conf", "a Spark setting")
     parser.add_argument("--multiline-csv", action="store_true", help="allow breaks inside quotes")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     now = datetime.now(UTC)
@@ -226,8 +227,19 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _add_pairs(parser: ArgumentParser, flag: str, about: str) -> None:
+    def pair(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
+
+    parser.add_argument(
+        flag, type=pair, action="append", default=[], metavar="KEY=VALUE", help=about
+    )
+
+
 def _with_database(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("jdbc_url", help=f"log in with {' and '.join(_CREDENTIALS.values())}")
+    _add_pairs(parser, "--property", "a JDBC connection property")
     parser.add_argument("--connections", type=int, default=4, help="how many to use at once (4)")
     return parser
 

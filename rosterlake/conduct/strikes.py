@@ -15,7 +15,7 @@ from rosterlake.conduct.messages import (
 )
 from rosterlake.functions.columns import ColumnOrName, as_column
 from rosterlake.functions.dates import as_utc, utc_day
-from rosterlake.operators.joins import Lookup
+from rosterlake.operators.joins import Lookup, told_apart
 from rosterlake.policy import (
     ACTIVE,
     DEFAULT_RUN_DATE,
@@ -152,7 +152,7 @@ def deactivate(warehouse: Warehouse, leavers: DataFrame, run_date: date) -> Data
         leavers.join(open_ids, "emp_id", "left_semi"), F.count("*")
     )
     if count:
-        history.update(lambda stored: close_employment(stored, still_open, run_date))
+        history.update(lambda stored: close_employment(told_apart(stored), still_open, run_date))
     return history.read()
 
 

@@ -11,7 +11,7 @@ from rosterlake.functions.dates import month_start, utc_day
 from rosterlake.functions.sketches import distinct_sketch, merged_estimate
 from rosterlake.leave.status import read_leave_days
 from rosterlake.operators.intervals import locate, mask_holds
-from rosterlake.operators.joins import Lookup
+from rosterlake.operators.joins import Lookup, told_apart
 from rosterlake.policy import DEFAULT_RUN_DATE, STRIKE_WINDOW_DAYS
 from rosterlake.sources.extract import read_dataset
 from rosterlake.sources.scratch import materialize
@@ -100,11 +100,11 @@ def sent_off_duty(messages: DataFrame, history: DataFrame, leave: DataFrame) ->
 def flags_between_designations(messages: DataFrame, history: DataFrame) -> DataFrame:
     """Messages and flags per pair of the designations that the two people held on the day.
 
-    Only the join by sender sees single messages. They are then counted per receiver, day and
-    sender's designation, which leaves a busy receiver few rows for the second join.
+    Only the join by sender sees single messages, which must come straight from storage. They
+    are then counted per receiver, day and sender's designation, so a busy receiver has few rows.
     """
     dated = messages.select("sender", "receiver", "flag", utc_day("sent_at").alias("day"))
-    dated = dated.withColumn("month_start", month_start("day"))
+    dated = told_apart(dated.withColumn("month_start", month_start("day")))
     # The calendar bounds the number of months, and its days the rows of a person and month.
     months = [month for (month,) in dated.select("month_start").distinct().collect()]
     held = positions_held(history, months).drop("start_date", "salary")

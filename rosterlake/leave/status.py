@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rosterlake.catalog import query
 from rosterlake.functions.columns import evaluated_once
 from rosterlake.functions.dates import parse_day
-from rosterlake.operators.joins import Lookup
+from rosterlake.operators.joins import Lookup, told_apart
 from rosterlake.policy import ACTIVE, CANCELLED
 from rosterlake.sources.extract import read_dataset
 from rosterlake.sources.feeds import LEAVE
@@ -108,7 +108,7 @@ def load_leave(warehouse: Warehouse) -> DataFrame:
     def load(rows: DataFrame, batch: Batch) -> None:
         events = leave_events(rows).withColumnRenamed("file_date", "ingest_date")
         active = Lookup(active_ids(warehouse.employment_history.read()), ["emp_id"])
-        log.append(active.join(events, "left_semi"), batch)
+        log.append(active.join(told_apart(events), "left_semi"), batch)
         touched = log.partitions_of(events)
         statuses.replace(reconcile(log.read(touched)), batch, partitions=touched)
 

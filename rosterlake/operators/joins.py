@@ -14,12 +14,20 @@ from rosterlake.session import broadcast_limit, shuffle_partitions
 from rosterlake.sources.scratch import materialize_measured
 
 
+def told_apart(scanned: DataFrame) -> DataFrame:
+    """Add each row's `_position`, so that salting can spread exact copies.
+
+    The rows must not have been shuffled: only a scan repeats its order when a task is retried.
+    """
+    return scanned.withColumn("_position", F.monotonically_increasing_id())
+
+
 class Salting:
     """Spreads the hot keys of `facts` over lanes, and leaves all other keys in lane 0.
 
     A key is hot if it has more than an eighth of a task's fair share of the rows, so there are
-    fewer than eight hot keys per task. A row's lane follows from its content and its partition.
-    That spreads exact copies too, and unlike a random lane is the same on a retry.
+    fewer than eight hot keys per task. A row's lane follows from its content, so unlike a random
+    one it is the same on a retry. Exact copies must be aggregated first, or `told_apart`.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
@@ -33,8 +41,7 @@ class Salting:
 
     def spread(self, facts: DataFrame) -> DataFrame:
         """Put each row of the many side into one lane of its key."""
-        salt = F.hash(F.spark_partition_id(), *facts.columns)
-        return facts.withColumn("_lane", F.pmod(salt, self._lanes))
+        return facts.withColumn("_lane", F.pmod(F.hash(*facts.columns), self._lanes))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy each row of the one side into every lane of its key."""

@@ -62,7 +62,7 @@ def test_a_table_is_adopted_changed_restored_and_exported(spark, run, warehouse,
     run("compact", "employment_history")
     assert len(run("expired", "employment_history", "--keep", 1).splitlines()) == 1
     database = Database.embedded(spark)
-    run("export", "employment_history", database.url)
+    run("export", "employment_history", database.url, "--property", "queryTimeout=600")
     assert rows_of(database.read("employment_history", split_by="emp_id")) == adopted
 
     database.transact('CREATE VIEW paid AS SELECT * FROM employment_history WHERE "salary" > 0')

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import Lookup, Salting, salted_join
+from rosterlake.operators.joins import Lookup, Salting, salted_join, told_apart
 from tests.support import physical_plan, rows_of, settings
 
 ROWS = 24_000
@@ -26,9 +26,9 @@ def test_salting_does_not_change_a_join(facts, names, how):
     assert rows_of(salted) == rows_of(facts.join(names, "key", how))
 
 
-@pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["distinct rows", "copies"])
-def test_no_lane_holds_much_of_a_hot_key(facts, columns):
-    rows = facts.select(columns)
+@pytest.mark.parametrize("copies", [False, True])
+def test_no_lane_holds_much_of_a_hot_key(facts, copies):
+    rows = told_apart(facts.select("key").coalesce(1)) if copies else facts
     salting = Salting(rows, ["key"])
     lanes = salting.spread(rows).groupBy(salting.join_keys).count()
     assert lanes.select(F.max("count")).first()[0] < ROWS / 8
