@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 Query = Callable[..., DataFrame]
 
 _PACKAGE_FOLDER = Path(__file__).parent
+_SUBJECTS = ("staff", "leave", "conduct", "streaming", "quality", "models", "plans")
 _queries: dict[str, Query] = {}
 
 
@@ -25,9 +26,10 @@ def query(function: Query) -> Query:
 
 
 def all_queries() -> dict[str, Query]:
-    """Every query of the library, by name."""
-    for module in pkgutil.walk_packages([str(_PACKAGE_FOLDER)], f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every query over an extract, by name."""
+    for subject in _SUBJECTS:
+        for module in pkgutil.iter_modules([str(_PACKAGE_FOLDER / subject)]):
+            importlib.import_module(f"{__package__}.{subject}.{module.name}")
     return dict(sorted(_queries.items()))
 
 

@@ -4,6 +4,8 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 a freshly aggregated side does not. These operators make the split explicit.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,8 @@ from pyspark.sql.types import AtomicType, StringType
 from rosterlake.session import broadcast_limit, shuffle_partitions
 from rosterlake.sources.scratch import materialize_measured
 
+_FEWEST_ROWS_PER_LANE = 16
+
 
 def told_apart(scanned: DataFrame) -> DataFrame:
     """Add each row's `_position`, so that salting can spread exact copies.
@@ -25,18 +29,25 @@ def told_apart(scanned: DataFrame) -> DataFrame:
 class Salting:
     """Spreads the hot keys of `facts` over lanes, and leaves all other keys in lane 0.
 
-    A key is hot if it has more than an eighth of a task's fair share of the rows, so there are
-    fewer than eight hot keys per task. A row's lane follows from its content, so unlike a random
-    one it is the same on a retry. Exact copies must be aggregated first, or `told_apart`.
+    A lane is meant for an eighth of a task's fair share of the rows, and a key is hot if it needs
+    several, so there are fewer than eight hot keys per task. A row's lane follows from its
+    content, so unlike a random one it is the same on a retry. Exact copies must be aggregated
+    first, or `told_apart`. If the facts are counted already, `weight` names the count.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str]):
+    def __init__(self, facts: DataFrame, keys: Sequence[str], weight: str | None = None):
         tasks = shuffle_partitions(facts.sparkSession)
         key_hash = F.xxhash64(*keys)
-        sizes = facts.groupBy(key_hash.alias("key_hash")).count()
-        total = sizes.select(F.sum("count")).scalar()
-        hot = [row.key_hash for row in sizes.where(F.col("count") * 8 * tasks > total).collect()]
-        self._lanes = F.when(key_hash.isin(hot), tasks).otherwise(1)
+        size = F.sum(weight or F.lit(1)).alias("size")
+        sizes = facts.groupBy(key_hash.alias("key_hash")).agg(size)
+        lane_rows = F.greatest(F.sum("size") / (8 * tasks), F.lit(_FEWEST_ROWS_PER_LANE))
+        needed = (F.col("size") / sizes.select(lane_rows).scalar()).alias("needed")
+        # Rounded to a few tiers, so that each row is tested against a few sets.
+        tiers = defaultdict(list)
+        for key in sizes.select("key_hash", needed).where("needed > 1").collect():
+            tiers[min(4 ** math.ceil(math.log(key.needed, 4)), tasks)].append(key.key_hash)
+        lanes = [F.when(key_hash.isin(hashes), count) for count, hashes in tiers.items()]
+        self._lanes = F.coalesce(*lanes, F.lit(1))
         self.join_keys = [*keys, "_lane"]
 
     def spread(self, facts: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import posixpath
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,7 +13,7 @@ _PUBLISH_LOCK = threading.Lock()
 
 
 class Files:
-    """The file system that holds `root`. Nothing here overwrites or deletes existing files."""
+    """The file system that holds `root`. Nothing here overwrites or deletes what others made."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -53,6 +55,15 @@ class Files:
         self._fs.deleteOnExit(self._path(folder))
         return self.qualified(folder)
 
+    @contextmanager
+    def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
+        """Create a folder with a new name, and remove it at the end of the block."""
+        folder = self.make_temporary_folder(parent, label)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a free name in an existing folder."""
         target_path = self._path(target)
@@ -75,10 +86,14 @@ class Files:
 
     def publish_text(self, text: str, target: str) -> bool:
         """Create a small text file at once; false if `target` is taken."""
+        return self.publish_bytes(text.encode(), target)
+
+    def publish_bytes(self, content: bytes, target: str) -> bool:
+        """Create a small file at once; false if `target` is taken."""
         draft = posixpath.join(posixpath.dirname(target), f"_draft-{uuid4().hex}")
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return self.publish(draft, target)
