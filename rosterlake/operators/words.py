@@ -1,46 +1,50 @@
 """Finding listed words in texts: literally, in any case, also inside longer words."""
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import accumulate, groupby
 from os.path import commonprefix
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import evaluated_once
 from rosterlake.operators.joins import salted_join
 from rosterlake.sources.scratch import with_row_ids
 
-MAX_PATTERN_WORDS = 20_000
-MAX_PATTERN_WORD_LENGTH = 200
+MAX_PATTERN_CHARACTERS = 1_000_000
+# Deeper nesting would overflow the stack of Java's pattern compiler.
+_DEEPEST_BRANCH = 50
 
 
 class WordMatcher:
     """Matches the non-empty entries of the column `word`. An empty list matches nothing.
 
-    A list within the two limits above is compiled into a regular expression, which needs no
-    shuffle and also works on streams. A larger one stays distributed and is joined with the
-    substrings of the texts, which needs a batch.
+    Words are compiled into a regular expression, which needs no shuffle. That goes to every
+    task, so it takes no more than `max_pattern_characters`, shortest words first. Any others stay
+    distributed and are joined with the substrings of the texts. Streams match batch by batch.
     """
 
-    def __init__(self, words: DataFrame, max_pattern_words: int = MAX_PATTERN_WORDS):
+    def __init__(self, words: DataFrame, max_pattern_characters: int = MAX_PATTERN_CHARACTERS):
         self.words = words.where("word != ''").select(F.lower("word").alias("word")).distinct()
-        if_short = F.when(F.length("word") <= MAX_PATTERN_WORD_LENGTH, F.col("word"))
-        head = [word for (word,) in self.words.select(if_short).take(max_pattern_words + 1)]
-        self._patterns = None
-        if len(head) <= max_pattern_words and None not in head:
-            self._patterns = [_pattern(layer) for layer in _prefix_free_layers(head)]
+        length = F.length("word")
+        counts = sorted(self.words.groupBy(length).count().collect())
+        sizes = list(accumulate(length * count for length, count in counts))
+        fitting = bisect_right(sizes, max_pattern_characters)
+        longest = counts[fitting - 1][0] if fitting else 0
+        compiled = [word for (word,) in self.words.where(length <= longest).collect()]
+        self._patterns = [_pattern(layer) for layer in _prefix_free_layers(compiled)]
+        self._joined_words = self.words.where(length > longest)
+        self._joined_lengths = [length for length, _ in counts[fitting:]]
 
     def flag(self, rows: DataFrame, text: str, name: str = "flag") -> DataFrame:
         """Add the boolean `name`: whether the column `text` contains a listed word."""
-        if self._patterns is None:
-            return self._join_hits(rows, text, name).withColumn(name, F.size(name) > 0)
-        if not self._patterns:
-            return rows.withColumn(name, F.lit(False))
         # Every word of a later layer contains one of the first.
-        found = F.lower(text).rlike(self._patterns[0]).eqNullSafe(True)
-        return rows.withColumn(name, evaluated_once(found))
+        found = F.lower(text).rlike(self._patterns[0]) if self._patterns else F.lit(False)
+        rows, joined = self._with_joined_hits(rows, text)
+        found = found.eqNullSafe(True) | (F.size(joined) > 0)
+        return rows.withColumn(name, evaluated_once(found)).drop("_joined")
 
     def matching(self, rows: DataFrame, text: str) -> DataFrame:
         """The rows whose column `text` contains a listed word."""
@@ -48,46 +52,47 @@ class WordMatcher:
 
     def hits(self, rows: DataFrame, text: str, name: str = "hits") -> DataFrame:
         """The matching rows, with the array `name` of the distinct words found in each."""
-        if self._patterns is None:
-            return self._join_hits(rows, text, name).where(F.size(name) > 0)
         # A lookahead consumes nothing, so words that overlap in the text are all found.
         per_layer = [
             F.regexp_extract_all(F.lower(text), F.lit(f"(?=({pattern}))"), 1)
             for pattern in self._patterns
         ]
-        found = F.concat(F.array().cast("array<string>"), *per_layer)
-        return self.matching(rows, text).withColumn(name, evaluated_once(F.array_distinct(found)))
-
-    def _join_hits(self, rows: DataFrame, text: str, name: str) -> DataFrame:
-        """Join every substring that is as long as some word with the list."""
-        if rows.isStreaming:
-            raise ValueError("this word list is too large for a pattern; match it per batch")
-        numbered = with_row_ids(rows.drop(name))
-        lengths = self.words.select(F.collect_set(F.length("word"))).scalar()
+        rows, joined = self._with_joined_hits(self.matching(rows, text), text)
+        found = F.array_distinct(F.concat(joined, *per_layer))
+        return rows.withColumn(name, evaluated_once(found)).drop("_joined")
+
+    def _with_joined_hits(self, rows: DataFrame, text: str) -> tuple[DataFrame, Column]:
+        """The rows, and the array of the words in each that are not in a pattern."""
+        none = F.array().cast("array<string>")
+        if not self._joined_lengths:
+            return rows, none
+        numbered = with_row_ids(rows)
         # One sweep per length; `substring` would walk the text anew for every position.
         window = F.format_string(r"(?s)(?!\p{Cs})(?=(.{%d}))", "length")
         windows = F.array_distinct(F.regexp_extract_all("lowered", window, 1))
         substrings = (
-            numbered.select("row_id", F.lower(text).alias("lowered"), lengths.alias("lengths"))
-            .withColumn("length", F.explode("lengths"))
+            numbered.select("row_id", F.lower(text).alias("lowered"))
+            .withColumn("length", F.explode(F.lit(self._joined_lengths)))
+            .where(F.col("length") <= F.length("lowered"))
             .select("row_id", F.explode(windows).alias("word"))
         )
         found = (
-            salted_join(substrings, self.words, ["word"], "inner")
+            salted_join(substrings, self._joined_words, ["word"], "inner")
             .groupBy("row_id")
-            .agg(F.collect_set("word").alias(name))
+            .agg(F.collect_set("word").alias("_joined"))
         )
-        joined = numbered.join(found, "row_id", "left").drop("row_id")
-        return joined.withColumn(name, F.coalesce(name, F.array()))
+        return numbered.join(found, "row_id", "left").drop("row_id"), F.coalesce("_joined", none)
 
 
 def _prefix_free_layers(words: Sequence[str]) -> list[list[str]]:
     """Group words by how many listed words begin them; a pattern finds one word per position."""
-    listed = set(words)
-    layers = defaultdict(list)
-    for word in sorted(listed):
-        layers[sum(word[:length] in listed for length in range(1, len(word)))].append(word)
-    return [layers[depth] for depth in sorted(layers)]
+    layers, prefixes = defaultdict(list), []
+    for word in sorted(words):
+        while prefixes and not word.startswith(prefixes[-1]):
+            prefixes.pop()
+        layers[len(prefixes)].append(word)
+        prefixes.append(word)
+    return list(layers.values())
 
 
 def _pattern(words: Sequence[str]) -> str:
@@ -100,12 +105,14 @@ def _pattern(words: Sequence[str]) -> str:
     return f"(?=[{alphabet}]{{{min(map(len, words))}}}){_branches(words)}"
 
 
-def _branches(words: Sequence[str]) -> str:
+def _branches(words: Sequence[str], depth: int = 0) -> str:
     shared = commonprefix(words)
     if len(words) == 1:
         return _literal(shared)
-    groups = groupby((word[len(shared) :] for word in words), key=lambda rest: rest[0])
-    return f"{_literal(shared)}(?:{'|'.join(_branches(list(rests)) for _, rests in groups)})"
+    rests = [word[len(shared) :] for word in words]
+    groups = groupby(rests, key=lambda rest: rest[0] if depth < _DEEPEST_BRANCH else rest)
+    options = "|".join(_branches(list(group), depth + 1) for _, group in groups)
+    return f"{_literal(shared)}(?:{options})"
 
 
 def _literal(text: str) -> str:

@@ -5,18 +5,18 @@ from random import Random
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from rosterlake.operators.words import WordMatcher
+from rosterlake.operators.words import MAX_PATTERN_CHARACTERS, WordMatcher
 from rosterlake.sources.word_list import read_word_list, write_word_list
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
-BY_PATTERN, BY_JOIN = 1000, 0
+BY_PATTERN, BY_BOTH, BY_JOIN = MAX_PATTERN_CHARACTERS, 100, 0
 
 
-def matcher(spark, words, max_pattern_words=BY_PATTERN):
-    return WordMatcher(frame(spark, "word string", [(word,) for word in words]), max_pattern_words)
+def matcher(spark, words, route=BY_PATTERN):
+    return WordMatcher(frame(spark, "word string", [(word,) for word in words]), route)
 
 
-@pytest.mark.parametrize("route", [BY_PATTERN, BY_JOIN])
+@pytest.mark.parametrize("route", [BY_PATTERN, BY_BOTH, BY_JOIN])
 def test_words_are_found_literally_in_any_case_and_overlapping(spark, route):
     random = Random(7)
 
@@ -40,10 +40,22 @@ def test_an_empty_list_flags_nothing(spark):
     assert rows_of(matcher(spark, ["", None]).matching(lines, "text")) == []
 
 
-def test_a_word_too_long_for_a_pattern_is_matched_whole(spark):
+@pytest.mark.parametrize("route", [BY_PATTERN, BY_JOIN])
+def test_a_very_long_word_is_matched_whole(spark, route):
     word = "ab" * 500
     lines = frame(spark, "text string", [(f"x{word}x",), (word[:-1],)])
-    assert rows_of(matcher(spark, [word]).matching(lines, "text")) == [(f"x{word}x",)]
+    assert rows_of(matcher(spark, [word], route).matching(lines, "text")) == [(f"x{word}x",)]
+
+
+def test_many_long_and_deeply_branching_words_need_no_join(spark):
+    random = Random(1)
+    words = [f"{random.getrandbits(40):010x}" for _ in range(25_000)]
+    words += ["q" * 1000, *("y" * length + "z" for length in range(5, 900))]
+    texts = [f"-{words[7]}-{words[24_999]}", "q" * 1000, "q" * 999, words[3][:-1], "y" * 6 + "z"]
+    hits = matcher(spark, words).hits(frame(spark, "text string", zip(texts)), "text")
+    assert "Join" not in physical_plan(hits)
+    expected = [(text, sorted(word for word in words if word in text)) for text in sorted(texts)]
+    assert [(text, sorted(its)) for text, its in rows_of(hits)] == [e for e in expected if e[1]]
 
 
 def test_a_word_list_reads_back_as_written(spark, tmp_path):
