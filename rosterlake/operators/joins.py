@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows.
+"""Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
 a freshly aggregated side does not. These operators make the split explicit.
@@ -76,6 +76,18 @@ def salted_join(
     return Salting(facts, keys).join(facts, lookup, how)
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], where: Column) -> DataFrame:
+    """An inner join in which either side may have hot keys, or both the same one.
+
+    Each side is spread over lanes of its own, and copied into the lanes of the other.
+    """
+    across, down = Salting(left, keys), Salting(right, keys)
+    left = down.replicate(across.spread(left).withColumnRenamed("_lane", "_across"))
+    right = down.spread(right).withColumnRenamed("_lane", "_down")
+    right = across.replicate(right).withColumnsRenamed({"_lane": "_across", "_down": "_lane"})
+    return _join(left, right, [*keys, "_across", "_lane"], "inner", where).drop("_across", "_lane")
+
+
 class Lookup:
     """The one side of a join, computed once and measured.
 
@@ -88,6 +100,11 @@ class Lookup:
         self._rows, size = materialize_measured(rows, F.sum(_row_bytes(rows)))
         self._fits = (size or 0) <= broadcast_limit(rows.sparkSession)
 
+    @classmethod
+    def keys_of(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """The distinct keys of some rows, to select or leave out others by."""
+        return cls(rows.select(*keys).distinct(), keys)
+
     def join(
         self,
         facts: DataFrame,
@@ -97,7 +114,8 @@ class Lookup:
     ) -> DataFrame:
         """Join `facts` to the lookup. `on` names their key columns if these differ."""
         keys = list(on or self._keys)
-        rows = self._rows.withColumnsRenamed(dict(zip(self._keys, keys, strict=True)))
+        renamed = dict(zip(self._keys, keys, strict=True))
+        rows = self._rows.toDF(*(renamed.get(name, name) for name in self._rows.columns))
         if self._fits:
             return _join(facts, F.broadcast(rows), keys, how, where)
         # Left to itself, Spark would go by the compressed size and might broadcast after all.

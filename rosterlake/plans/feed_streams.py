@@ -5,6 +5,7 @@ Each follows a folder to which deliveries are added as Parquet files, in an extr
 
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterlake.session import stream_reader
 from rosterlake.sources.extract import SCHEMAS
 from rosterlake.sources.feeds import LEAVE, TIMEFRAME
 from rosterlake.streaming.headcount import start_open_positions
@@ -19,7 +20,8 @@ def start(
     name: str, folder: str, warehouse: Warehouse, year: int, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Start a job. Early alerts are for `year`, by the holidays and quotas stored at the start."""
-    deliveries = warehouse.spark.readStream.schema(SCHEMAS[FEED_OF[name].dataset]).parquet(folder)
+    schema = SCHEMAS[FEED_OF[name].dataset]
+    deliveries = stream_reader(warehouse.spark).schema(schema).parquet(folder)
     if name == "open_positions":
         return start_open_positions(deliveries, warehouse, interval)
     if name == "absence_counts":

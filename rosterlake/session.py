@@ -1,11 +1,9 @@
 """The Spark session for the command line, and the session settings that operators consult."""
 
 import re
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,7 +17,6 @@ _SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_SETTING_LOCK = threading.Lock()
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -42,16 +39,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return min(setting, spark.sparkContext.defaultParallelism) if is_local(spark) else setting
 
 
-@contextmanager
-def sized_for_streams(spark: SparkSession) -> Iterator[None]:
-    """Streams that first start inside this block keep their state in `shuffle_partitions`."""
-    with _SETTING_LOCK:
-        setting = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, shuffle_partitions(spark))
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, setting)
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader whose streams shuffle, and keep their state, in `shuffle_partitions`.
+
+    It belongs to a copy of the session, so that nobody else sees the changed setting.
+    """
+    sized = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if sized.conf.isModifiable(key):
+            sized.conf.set(key, value)
+    sized.conf.set(_SHUFFLE_PARTITIONS, shuffle_partitions(spark))
+    return sized.readStream
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -50,10 +50,10 @@ class Files:
 
     def make_temporary_folder(self, parent: str, label: str) -> str:
         """Create a folder with a new name, to be removed when this application ends."""
-        folder = posixpath.join(parent, f"{label}-{uuid4().hex}")
+        folder = self.qualified(posixpath.join(parent, f"{label}-{uuid4().hex}"))
         self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
-        return self.qualified(folder)
+        return folder
 
     @contextmanager
     def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
@@ -63,6 +63,7 @@ class Files:
             yield folder
         finally:
             self._fs.delete(self._path(folder), True)
+            self._fs.cancelDeleteOnExit(self._path(folder))
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a free name in an existing folder."""

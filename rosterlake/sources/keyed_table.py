@@ -1,43 +1,58 @@
-"""A table with one row per key, for streams that change a few keys every few seconds."""
+"""Tables with one row per key, for streams that change a few keys every few seconds."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake.operators.joins import Lookup
 from rosterlake.operators.merge import keep_best
-from rosterlake.sources.table import Batch, Table
+from rosterlake.sources.table import Batch, PartitionFilter, Table
 
 
-class KeyedTable:
-    """Takes upserts as appends, and lets readers pick each key's latest revision.
+class FoldedTable:
+    """Takes changes as appends, and lets readers `fold` each key's rows, say by summing them.
 
-    So a batch costs what it changes. Only every `fold_every` batches is the table rewritten.
+    So a batch writes only what it changes. Folding must give the same result in any grouping,
+    since small appends are folded into larger ones from time to time.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_every: int = 30
-    ):
-        self._revisions = Table(spark, path, f"{schema}, revision bigint")
-        self._keys = keys
-        self._fold_every = fold_every
+    def __init__(self, changes: Table, fold: Callable[[DataFrame], DataFrame]):
+        self.changes = changes
+        self._fold = fold
 
-    def upsert(self, rows: DataFrame, batch: Batch) -> None:
-        """Add or replace rows, of which there must be one per key."""
-        current = self._revisions.version()
-        columns = self._revisions.schema.names
-        revised = rows.withColumn("revision", F.lit(current.number + 1)).select(columns)
-        if self._revisions.has(batch):
-            # A repeated batch must still be computed, or the stream's state would not advance.
-            rows.write.format("noop").mode("append").save()
-        elif len(current.parts) < self._fold_every:
-            self._revisions.append(revised, batch)
-        else:
-            self._revisions.update(lambda stored: self._latest(stored.union(revised)), batch)
+    def add(self, rows: DataFrame, batch: Batch) -> None:
+        """Fold rows into the table, unless `batch` has been added already."""
+        self.changes.append(self._fold(rows), batch)
+        self.changes.tidy(self._fold)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._latest(self._revisions.read()).drop("revision")
+        """The current rows."""
+        return self._fold(self.changes.read())
+
+    def read_keys(self, keys: Lookup, partitions: PartitionFilter | None = None) -> DataFrame:
+        """The current rows of some keys. If these are few, no other row is shuffled."""
+        return self._fold(keys.join(self.changes.read(partitions), "left_semi"))
+
 
-    def _latest(self, revisions: DataFrame) -> DataFrame:
-        return keep_best(revisions, self._keys, ["revision"])
+class KeyedTable:
+    """A `FoldedTable` in which the latest revision of each key wins."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self.changes = Table(spark, path, f"{schema}, revision bigint")
+        self._latest = lambda rows: keep_best(rows, keys, ["revision"])
+        self._folded = FoldedTable(self.changes, self._latest)
+
+    def upsert(self, rows: DataFrame, batch: Batch) -> None:
+        """Add or replace rows, as the revision that is the next version of `changes`."""
+        revised = rows.withColumn("revision", F.lit(self.changes.version().number + 1))
+        self._folded.add(revised.select(self.changes.schema.names), batch)
+
+    def read(self, revised_after: int = 0) -> DataFrame:
+        """The current row of every key, or of those that changed after a version."""
+        revisions = self.changes.read().where(F.col("revision") > revised_after)
+        return self._latest(revisions).drop("revision")
+
+    def read_keys(self, keys: Lookup) -> DataFrame:
+        """The current rows of some keys."""
+        return self._folded.read_keys(keys).drop("revision")

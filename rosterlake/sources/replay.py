@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import month_start
 from rosterlake.functions.text import is_blank
-from rosterlake.session import shuffle_partitions
+from rosterlake.session import shuffle_partitions, stream_reader
 from rosterlake.sources.csv_files import DIALECT
 from rosterlake.sources.drop_folder import DropFolder
 from rosterlake.sources.extract import read_dataset
@@ -35,13 +35,13 @@ class Delivery(NamedTuple):
     name: str
 
 
-def export_feed(data_dir: str, drop: DropFolder) -> list[Delivery]:
+def export_feed(data_dir: str, drop: DropFolder, by_day: bool = False) -> list[Delivery]:
     """Write an extract's rows of the drop folder's feed as header CSV, by `file_date`.
 
-    Where the day makes no difference, a month's rows travel together.
+    Where the day makes no difference, a month's rows travel together, unless asked `by_day`.
     """
     feed = drop.feed
-    day = F.col("file_date") if feed.dated else month_start("file_date")
+    day = F.col("file_date") if feed.dated or by_day else month_start("file_date")
     # Ranges keep small deliveries whole and share a large one among several tasks.
     ranges = ("file_date", F.xxhash64(F.col("_metadata.row_index"), *feed.columns))
     rows = (
@@ -143,7 +143,7 @@ def spool_in_instalments(
         due = rows if first is None else rows.where(arrival >= first)
         due = due if stop is None else due.where(arrival < stop)
         due.write.mode("append").parquet(spool)
-        yield rows.sparkSession.readStream.schema(rows.schema).parquet(spool)
+        yield stream_reader(rows.sparkSession).schema(rows.schema).parquet(spool)
 
 
 def replay_topic(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:

@@ -2,9 +2,9 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,46 +12,47 @@ from pyspark.sql import functions as F
 from rosterlake.session import is_local
 from rosterlake.sources.files import Files
 
+_short_lived: ContextVar[ExitStack | None] = ContextVar("short_lived", default=None)
 
-def _shared_folder(spark: SparkSession) -> str:
-    """Only a local session may leave the setting out, as only there do all tasks share a disk."""
+
+def scratch_folder(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """A new folder under `spark.checkpoint.dir` that lasts as long as the application.
+
+    Inside a `short_lived` block it goes with the block, unless it is to be `lasting`. Only a
+    local session may leave the setting out, as only there do all tasks share a disk.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.gettempdir()
-    return root
+    if lasting or (block := _short_lived.get()) is None:
+        return Files(spark, root).make_temporary_folder(root, label)
+    return block.enter_context(Files(spark, root).temporary_folder(root, label))
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    root = _shared_folder(spark)
-    return Files(spark, root).make_temporary_folder(root, label)
-
-
-def workspace(spark: SparkSession, label: str) -> AbstractContextManager[str]:
-    """A new folder under `spark.checkpoint.dir` that lasts for one `with` block."""
-    root = _shared_folder(spark)
-    return Files(spark, root).temporary_folder(root, label)
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block at its end."""
+    with ExitStack() as block:
+        block.callback(_short_lived.reset, _short_lived.set(block))
+        yield
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute rows once and cut their lineage, by writing them out and reading them back.
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
+    """Compute rows once and cut their lineage, by writing them to a `scratch_folder`.
 
-    Unlike a checkpoint, the result has a known size and supports column pruning. It lasts as
-    long as the application, or as the `workspace` that is given as `folder`.
+    Unlike a checkpoint, the result has a known size and supports column pruning.
     """
-    path = f"{folder or scratch_folder(rows.sparkSession, 'rows')}/{uuid4().hex}"
+    path = f"{scratch_folder(rows.sparkSession, 'rows', lasting)}/data"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(
-    rows: DataFrame, measure: Column, folder: str | None = None
-) -> tuple[DataFrame, Any]:
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """`materialize`, and the value of one aggregate over the rows, taken in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")), folder)
+    stored = materialize(rows.observe(observation, measure.alias("value")))
     return stored, observation.get["value"]
 
 

@@ -8,7 +8,7 @@ earlier version remains as a backup.
 
 import json
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -21,6 +21,8 @@ from rosterlake.sources.files import Files
 
 PartitionFilter = Callable[[str], bool]
 
+FOLDERS_PER_MERGE = 12
+
 
 class Batch(NamedTuple):
     """Names a write so that repeating it has no effect.
@@ -37,6 +39,7 @@ class Part(NamedTuple):
 
     path: str
     partition: str | None = None
+    times_merged: int = 0
 
 
 class Version(NamedTuple):
@@ -83,7 +86,16 @@ class Table:
 
     def has(self, batch: Batch | None) -> bool:
         """Whether `batch` is the last one that its writer committed."""
-        return batch is not None and self.version().batches.get(batch.writer) == batch.id
+        return batch is not None and self.last_batch(batch.writer) == batch.id
+
+    def last_batch(self, writer: str) -> int | str | None:
+        """The id of the last batch that a writer committed."""
+        return self.version().batches.get(writer)
+
+    def mark(self, batch: Batch) -> None:
+        """Commit a batch without rows, to note how far its writer has come."""
+        if not self.has(batch):
+            self._commit([], batch=batch)
 
     def read(
         self, partitions: PartitionFilter | None = None, version: int | None = None
@@ -168,7 +180,28 @@ class Table:
         if self._partition_by is not None:
             untidy.add(None)
         if old := [part for part in parts if part.partition in untidy]:
-            self._commit(self._write(self._read(old).hint("rebalance")), old)
+            self._commit(self._write(self.gathered(self._read(old))), old)
+
+    def tidy(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge a partition's folders once it has a dozen that were merged equally often.
+
+        Called after each append, this keeps the number of folders, and that of the times a row is
+        rewritten, logarithmic in the number of appends. `fold` may condense the merged rows.
+        """
+        alike = defaultdict(list)
+        for part in filter(_is_own, self.version().parts):
+            alike[part.times_merged, part.partition].append(part)
+        due = [part for same in alike.values() if len(same) >= FOLDERS_PER_MERGE for part in same]
+        for times in {part.times_merged for part in due}:
+            old = [part for part in due if part.times_merged == times]
+            new = self._write(self.gathered(fold(self._read(old))))
+            self._commit([part._replace(times_merged=times + 1) for part in new], old)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows arranged so that writing them gives few files per partition, and no huge one."""
+        if self._partition_by is None:
+            return rows.hint("rebalance")
+        return rows.withColumn("slice", self._partition_by).hint("rebalance", "slice").drop("slice")
 
     def expired_folders(self, keep_versions: int = 2) -> list[str]:
         """The data folders that none of the newest versions needs, for the operator to remove.
@@ -246,8 +279,8 @@ class Table:
 
 
 def years(first: int, last: int) -> PartitionFilter:
-    """Selects a range of the partitions of a table that is filed by year."""
-    return lambda partition: partition.isdigit() and first <= int(partition) <= last
+    """Selects a range of the partitions of a table that is filed by year or by month."""
+    return lambda partition: partition[:4].isdigit() and first <= int(partition[:4]) <= last
 
 
 def _is_own(part: Part) -> bool:

@@ -7,12 +7,11 @@ available and ends, which suits backfills and runs from a timer.
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rosterlake.session import sized_for_streams
 from rosterlake.sources.files import Files
-from rosterlake.sources.keyed_table import KeyedTable
+from rosterlake.sources.scratch import short_lived
 from rosterlake.sources.table import Batch
 from rosterlake.warehouse import Warehouse
 
@@ -24,7 +23,6 @@ def start_batches(
     handle: Callable[[DataFrame, Batch], None],
     checkpoint: str,
     interval: str | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call `handle` for each micro-batch, with the name under which it must write its tables.
 
@@ -35,17 +33,10 @@ def start_batches(
 
     def handle_named(rows: DataFrame, number: int) -> None:
         query_id = json.loads(files.read_text(f"{checkpoint}/metadata"))["id"]
-        handle(rows, Batch(f"stream {query_id}", number))
+        with short_lived():
+            handle(rows, Batch(f"stream {query_id}", number))
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_named)
-    return _start(stream.sparkSession, writer, checkpoint, interval)
-
-
-def start_upserts(
-    totals: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    """Keep `table` equal to a streaming aggregate, writing only the groups that change."""
-    return start_batches(totals, table.upsert, checkpoint, interval, "update")
+    return _start(stream.writeStream.foreachBatch(handle_named), checkpoint, interval)
 
 
 def start_appends(
@@ -53,7 +44,7 @@ def start_appends(
 ) -> StreamingQuery:
     """Append a stream to the table `name` through Spark's file sink; see `read_appended`."""
     writer = stream.writeStream.format("parquet").option("path", warehouse.table_path(name))
-    return _start(stream.sparkSession, writer, warehouse.checkpoint(name), interval)
+    return _start(writer, warehouse.checkpoint(name), interval)
 
 
 def read_appended(warehouse: Warehouse, name: str, schema: str) -> DataFrame:
@@ -61,9 +52,6 @@ def read_appended(warehouse: Warehouse, name: str, schema: str) -> DataFrame:
     return warehouse.spark.read.schema(schema).parquet(warehouse.table_path(name))
 
 
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
-) -> StreamingQuery:
+def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with sized_for_streams(spark):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -13,6 +13,11 @@ from rosterlake.sources.scratch import scratch_folder
 from rosterlake.sources.table import Table
 
 FLAGGED_MARK = "-flagged"
+SALARY_LADDER_SCHEMA = ", ".join(
+    ["actual_salary bigint"]
+    + [f"strike{n} double" for n in range(1, STRIKE_LIMIT + 1)]
+    + ["current_salary double", "num_of_strikes int"]
+)
 
 _LEAVE_SCHEMA = "emp_id bigint, leave_date date, status string, ingest_date date"
 _STAGED_SCHEMA = (
@@ -106,15 +111,24 @@ class Warehouse:
         """The leave days granted per employee and year."""
         return self.table("leave_quota", "emp_id bigint, quota_year int, leave_quota int")
 
+    @property
+    def quota_grant_log(self) -> Table:
+        """When each quota was granted and corrected. Rows are only ever appended."""
+        schema = (
+            "emp_id bigint, quota_year int, file_date date, leave_quota int, entry_kind string, "
+            "quota_in_force int"
+        )
+        return self.table("quota_grant_log", schema)
+
     @property
     def leave_log(self) -> Table:
-        """Every accepted application and cancellation, by year of the leave."""
-        return self.table("leave_log", _LEAVE_SCHEMA, F.year("leave_date"))
+        """Every accepted application and cancellation, by month of the leave."""
+        return self.table("leave_log", _LEAVE_SCHEMA, month_start("leave_date"))
 
     @property
     def leave_status(self) -> Table:
-        """What the log comes to for each employee and day, by year of the leave."""
-        return self.table("leave_status", _LEAVE_SCHEMA, F.year("leave_date"))
+        """What the log comes to for each employee and day, by month of the leave."""
+        return self.table("leave_status", _LEAVE_SCHEMA, month_start("leave_date"))
 
     @property
     def active_headcount_report(self) -> Table:
@@ -173,9 +187,10 @@ class Warehouse:
     @property
     def strike_state(self) -> Table:
         """Each tracked employee's strikes, with the salary after every one of them."""
-        ladder = ", ".join(f"strike{n} double" for n in range(1, STRIKE_LIMIT + 1))
-        schema = (
-            f"sender bigint, actual_salary bigint, {ladder}, current_salary double, "
-            "num_of_strikes int, load_time timestamp"
-        )
+        schema = f"sender bigint, {SALARY_LADDER_SCHEMA}, load_time timestamp"
         return self.table("strike_state", schema)
+
+    @property
+    def dismissed(self) -> Table:
+        """The employees whom the day-by-day runs have struck out for good."""
+        return self.table("dismissed", "emp_id bigint")

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import Lookup, Salting, salted_join, told_apart
+from rosterlake.operators.joins import Lookup, Salting, grid_join, salted_join, told_apart
 from tests.support import physical_plan, rows_of, settings
 
 ROWS = 24_000
@@ -46,3 +46,15 @@ def test_a_lookup_is_broadcast_only_if_its_uncompressed_size_fits(spark, facts,
         expected = renamed.join(names, F.expr("other = key AND id < 100"), "left").drop("key")
         assert ("Broadcast" in physical_plan(joined)) == fits
         assert rows_of(joined) == rows_of(expected)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("swap", [False, True])
+def test_a_grid_join_spreads_a_hot_key_of_either_side(spark, facts, swap):
+    few = facts.where("id < 5").withColumnRenamed("id", "other")
+    sides, differ = (few, facts) if swap else (facts, few), F.expr("id != other")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = grid_join(*sides, ["key"], differ).select("key", "id", "other")
+        assert rows_of(joined) == rows_of(facts.join(few, "key").where(differ))
+        sizes = joined.groupBy(F.spark_partition_id()).count()
+        assert sizes.select(F.max("count") / F.sum("count")).first()[0] < 0.4

@@ -150,12 +150,15 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(by_parity, numbers)
     assert content(by_parity.read()) == [1, 2, 3, 5]
 
 
-def test_a_keyed_table_shows_the_latest_revisions_before_and_after_folding(spark, tmp_path):
+def test_a_keyed_table_shows_the_latest_revisions_and_stays_in_few_folders(spark, tmp_path):
     schema = "key int, value int"
-    keyed = KeyedTable(spark, str(tmp_path / "keyed"), schema, ["key"], fold_every=2)
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), schema, ["key"])
     expected = {}
-    for number, changes in enumerate([{1: 9, 2: 9}, {1: 5}, {3: 1}, {2: 0}]):
+    for number in range(50):
+        changes = {number % 17: number, number % 5: -number}
         rows = frame(spark, schema, changes.items()).withColumn("not_stored", F.lit(0))
         keyed.upsert(rows, Batch("stream", number))
         expected |= changes
-        assert rows_of(keyed.read()) == sorted(expected.items())
+        assert len(keyed.changes.version().parts) < 15
+        if number in (1, 10, 11, 49):
+            assert rows_of(keyed.read()) == sorted(expected.items())
