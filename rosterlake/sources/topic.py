@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import evaluated_once, first_failure
-from rosterlake.session import shuffle_partitions
+from rosterlake.session import shuffle_partitions, stream_reader
 from rosterlake.sources.extract import SCHEMAS
 from rosterlake.sources.table import Batch, Table
 
@@ -44,14 +44,21 @@ def from_kafka(rows: DataFrame) -> DataFrame:
 
 def kafka_records(spark: SparkSession, servers: str, topic: str, tail: bool = False) -> DataFrame:
     """A Kafka topic as a stream of records. Needs the spark-sql-kafka package."""
-    reader = spark.readStream.format("kafka").options(**kafka_options(servers, topic, tail))
+    reader = stream_reader(spark).format("kafka").options(**kafka_options(servers, topic, tail))
     # Otherwise each partition is read by one task, however much of the traffic it holds.
     return from_kafka(reader.option("minPartitions", shuffle_partitions(spark)).load())
 
 
 def folder_records(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the records that are mirrored into a folder as Parquet files."""
-    return spark.readStream.schema(RECORD_SCHEMA).parquet(folder)
+    return stream_reader(spark).schema(RECORD_SCHEMA).parquet(folder)
+
+
+def with_ticks(records: DataFrame) -> DataFrame:
+    """A stream that has a batch at every trigger, since each gets one more record, of nulls."""
+    ticks = records.sparkSession.readStream.format("rate-micro-batch")
+    ticks = ticks.options(rowsPerBatch=1, numPartitions=1).load()
+    return records.unionByName(ticks.select(), allowMissingColumns=True)
 
 
 def tail_folder(folder: str, start_offsets: Table) -> DataFrame:
@@ -64,7 +71,7 @@ def tail_folder(folder: str, start_offsets: Table) -> DataFrame:
     present = spark.read.schema(RECORD_SCHEMA).option("ignoreMissingFiles", True).parquet(folder)
     latest = present.groupBy("topic_partition").agg(F.max("topic_offset").alias("start_offset"))
     start_offsets.append(latest, Batch("first start", 0))
-    stream = spark.readStream.schema(RECORD_SCHEMA).option("ignoreMissingFiles", True)
+    stream = stream_reader(spark).schema(RECORD_SCHEMA).option("ignoreMissingFiles", True)
     # One row per partition, a number set by the topic's configuration and not by its traffic.
     starts = F.broadcast(start_offsets.read())
     return (
@@ -78,13 +85,15 @@ def tail_folder(folder: str, start_offsets: Table) -> DataFrame:
 def _with_body(records: DataFrame, timestamp_type: str) -> DataFrame:
     """Add `body`, the payload's members; null unless it is exactly one complete JSON object.
 
-    `from_json` stops after the first value and would accept trailing junk. As the first item
-    of a two-item array, the payload has to end where it should for the parse to succeed.
+    `from_json` stops after the first value and would accept trailing junk. So the payload is read
+    as the first of two items, and the second has to come out whole. That one is longer than the
+    payload, which therefore cannot supply it and close the array itself.
     """
     members = f"sender: string, receiver: string, message: string, timestamp: {timestamp_type}"
-    wrapped = F.concat(F.lit("["), "payload", F.lit(",null]"))
+    guard = F.repeat(F.lit("."), F.octet_length("payload"))
+    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"sender":"'), guard, F.lit('"}]'))
     items = F.from_json(wrapped, f"array<struct<{members}>>", _STRICT_JSON)
-    body = F.when(F.size("items") == 2, F.get("items", 0))
+    body = F.when(F.get("items", 1)["sender"] == guard, F.get("items", 0))
     return records.withColumn("items", evaluated_once(items)).withColumn("body", body).drop("items")
 
 
