@@ -2,7 +2,7 @@
 
 Each is started with the topic's records, a word matcher and a warehouse, and optionally an
 `interval`. They keep separate checkpoints and can run side by side, except that only one of
-the first three may feed a warehouse's message history.
+the first four may feed a warehouse's message history.
 """
 
 from collections.abc import Callable
@@ -11,10 +11,11 @@ from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterlake.streaming.cooldown import start_cooldown, start_cooldown_cycle
 from rosterlake.streaming.exchanges import start_conversations, start_escalations
 from rosterlake.streaming.flagging import start_dead_letters, start_deduplication, start_flagging
 from rosterlake.streaming.monitors import start_flag_counters, start_hourly_rates
-from rosterlake.streaming.strikes import start_cooldown, start_strike_cycle
+from rosterlake.streaming.strikes import start_strike_cycle
 
 Start = Callable[..., StreamingQuery]
 
@@ -27,6 +28,7 @@ STREAMS: dict[str, Start] = {
     "flagging": start_flagging,
     "flagging_by_broker_clock": partial(start_flagging, broker_clock=True),
     "strike_cycle": partial(start_strike_cycle, clock=partial(datetime.now, UTC)),
+    "cooldown_cycle": partial(start_cooldown_cycle, clock=partial(datetime.now, UTC)),
     "cooldown": start_cooldown,
     "flag_counters": start_flag_counters,
     "hourly_rates": start_hourly_rates,

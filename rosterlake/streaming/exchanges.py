@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.catalog import query
-from rosterlake.functions.dates import time_slot
+from rosterlake.functions.dates import time_slot, utc_day
+from rosterlake.operators.joins import Lookup, grid_join
 from rosterlake.operators.sequences import merge_sessions
 from rosterlake.operators.words import WordMatcher
 from rosterlake.sources.replay import replay_topic
+from rosterlake.sources.scratch import materialize
 from rosterlake.sources.table import Batch, Table
 from rosterlake.sources.topic import parse_messages
 from rosterlake.sources.word_list import reserved_words
-from rosterlake.streaming.sinks import DEFAULT_INTERVAL, read_appended, start_appends, start_batches
+from rosterlake.streaming.sinks import DEFAULT_INTERVAL, start_batches
 from rosterlake.warehouse import Warehouse
 
 REPLY_MINUTES = 10
@@ -23,35 +25,27 @@ _STILL_OPEN = 2**63 - 1
 
 
 def answered_in_kind(flagged: DataFrame) -> DataFrame:
-    """Each flagged message with each flagged reply that followed within ten minutes.
+    """Each flagged message with each flagged reply within ten minutes, if either `is_new`.
 
     The join key holds a ten-minute slot beside the two people, so a message meets only the
-    replies of its own and the next slot, and a busy pair is spread over many tasks.
+    replies of its own and the next slot. A flood within one slot is spread over many tasks.
     """
-    between_two = flagged.where("sender != receiver")
     slot = time_slot("broker_time", REPLY_MINUTES)
-    openers = between_two.select(
-        "topic_partition",
-        "topic_offset",
-        "sender",
-        "receiver",
-        "broker_time",
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
-    )
-    replies = between_two.select(
+    openers = flagged.withColumn("slot", F.explode(F.array(slot, slot + 1)))
+    replies = flagged.select(
         F.col("topic_partition").alias("reply_partition"),
         F.col("topic_offset").alias("reply_offset"),
         F.col("receiver").alias("sender"),
         F.col("sender").alias("receiver"),
         F.col("broker_time").alias("replied_at"),
+        F.col("is_new").alias("is_new_reply"),
         slot.alias("slot"),
     )
-    deadline = F.col("broker_time") + F.expr(f"INTERVAL {REPLY_MINUTES} MINUTES")
-    return (
-        openers.join(replies, ["sender", "receiver", "slot"])
-        .where((F.col("replied_at") > F.col("broker_time")) & (F.col("replied_at") <= deadline))
-        .drop("slot", "broker_time")
+    answers = F.expr(
+        "(is_new OR is_new_reply) AND replied_at > broker_time "
+        f"AND replied_at <= broker_time + INTERVAL {REPLY_MINUTES} MINUTES"
     )
+    return grid_join(openers, replies, ["sender", "receiver", "slot"], answers)
 
 
 def start_escalations(
@@ -59,26 +53,43 @@ def start_escalations(
     words: WordMatcher,
     warehouse: Warehouse,
     interval: str | None = DEFAULT_INTERVAL,
-    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Append each escalation as soon as both messages are in, in whichever order they come.
 
-    The join remembers every flagged message, though not its text. `forget_after`, such as
-    "2 days", bounds that state, and ignores records that are read so long after newer ones.
+    Flagged messages are stored by day, without their text. A batch opens only the days within
+    reach of its own messages, and joins only the stored ones that go the opposite way. It stores
+    its own last, so that a retry does not meet them twice.
     """
-    flagged = words.matching(parse_messages(records), "message")
-    if forget_after:
-        flagged = flagged.withWatermark("broker_time", forget_after)
-    return start_appends(answered_in_kind(flagged), warehouse, "escalations", interval)
-
-
-def escalations(warehouse: Warehouse) -> DataFrame:
+    schema = (
+        "topic_partition bigint, topic_offset bigint, sender string, receiver string, "
+        "broker_time timestamp"
+    )
+    seen = warehouse.table("flagged_records", schema, utc_day("broker_time"))
+    reach = F.expr(f"INTERVAL {REPLY_MINUTES} MINUTES")
+    near = F.explode(F.array(F.col("broker_time") - reach, F.col("broker_time") + reach))
+
+    def pair(messages: DataFrame, batch: Batch) -> None:
+        flagged = words.matching(messages.where("sender != receiver"), "message")
+        new = materialize(flagged.select(seen.schema.names))
+        stored = seen.read(seen.partitions_of(new.select(near.alias("broker_time"))))
+        people = Lookup.keys_of(new, ["sender", "receiver"])
+        old = people.join(stored, "left_semi", on=["receiver", "sender"])
+        both = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
+        for table, rows in ((escalations(warehouse), answered_in_kind(both)), (seen, new)):
+            table.append(table.gathered(rows), batch)
+            table.tidy()
+
+    checkpoint = warehouse.checkpoint("escalations")
+    return start_batches(parse_messages(records), pair, checkpoint, interval)
+
+
+def escalations(warehouse: Warehouse) -> Table:
     """The table that `start_escalations` fills."""
     schema = (
         "topic_partition bigint, topic_offset bigint, reply_partition bigint, "
         "reply_offset bigint, sender string, receiver string, replied_at timestamp"
     )
-    return read_appended(warehouse, "escalations", schema)
+    return warehouse.table("escalations", schema)
 
 
 def conversations(warehouse: Warehouse) -> Table:
@@ -146,7 +157,7 @@ def stream_flagged_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     words = reserved_words(spark, data_dir)
     for records in replay_topic(spark, data_dir):
         start_escalations(records, words, warehouse, interval=None).awaitTermination()
-    return escalations(warehouse)
+    return escalations(warehouse).read()
 
 
 @query

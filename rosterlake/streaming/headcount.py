@@ -6,9 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.catalog import query
 from rosterlake.operators.intervals import end_rank
-from rosterlake.operators.merge import upsert
+from rosterlake.operators.joins import Lookup
+from rosterlake.operators.merge import keep_best
 from rosterlake.sources.feeds import TIMEFRAME
+from rosterlake.sources.keyed_table import FoldedTable
 from rosterlake.sources.replay import replay_deliveries
+from rosterlake.sources.scratch import materialize
 from rosterlake.sources.table import Batch, Table
 from rosterlake.staff.history import delivered_periods, stored_periods
 from rosterlake.streaming.sinks import DEFAULT_INTERVAL, start_batches
@@ -27,26 +30,41 @@ def start_open_positions(
     """Report the employees whose latest period is open, and their salaries, per designation.
 
     The state is each employee's latest period, at first by the stored history. Being a maximum,
-    it is the same in whichever order changes arrive.
+    it is the same in whichever order changes arrive. A batch corrects the report by the old and
+    new periods of its own employees, and only then stores the new, so a retry finds the old.
     """
     changes = delivered_periods(timeframe_feed)
-    latest = warehouse.table("latest_periods", changes.schema.simpleString())
+    state = FoldedTable(warehouse.table("latest_periods", changes.schema.simpleString()), _latest)
+    report, first = open_positions(warehouse), Batch("stored history", 0)
+    state.add(stored_periods(warehouse.employment_history.read()), first)
+    report.replace(_totals(_counted(state.read(), 1)), first)
 
     def update(periods: DataFrame, batch: Batch) -> None:
-        known = latest if latest.exists() else warehouse.employment_history
-        ranking = ["start_date", end_rank(), "salary", "designation"]
-        latest.replace(upsert(stored_periods(known.read()), periods, ["emp_id"], ranking), batch)
-        report = (
-            latest.read()
-            .where(F.col("end_date").isNull())
-            .groupBy("designation")
-            .agg(F.count("*").alias("employees"), F.sum("salary").alias("salary_sum"))
-        )
-        open_positions(warehouse).replace(report.fillna(0, ["salary_sum"]), batch)
+        old = materialize(state.read_keys(Lookup.keys_of(periods, ["emp_id"])))
+        corrections = _counted(_latest(old.unionByName(periods)), 1).union(_counted(old, -1))
+        report.update(lambda stored: _totals(stored.union(corrections)), batch, keep_if_empty=False)
+        state.add(periods, batch)
 
     return start_batches(changes, update, warehouse.checkpoint("open_positions"), interval)
 
 
+def _latest(periods: DataFrame) -> DataFrame:
+    return keep_best(periods, ["emp_id"], ["start_date", end_rank(), "salary", "designation"])
+
+
+def _counted(periods: DataFrame, sign: int) -> DataFrame:
+    """What the open periods add to the report, or take from it."""
+    salary = F.zeroifnull("salary").cast("bigint")
+    return periods.where(F.col("end_date").isNull()).select(
+        "designation", F.lit(sign).alias("employees"), (sign * salary).alias("salary_sum")
+    )
+
+
+def _totals(counted: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("employees", "salary_sum")]
+    return counted.groupBy("designation").agg(*sums).where("employees > 0")
+
+
 @query
 def stream_open_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and salaries of open positions per designation, after all timeframe changes."""

@@ -5,33 +5,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.catalog import query
-from rosterlake.functions.dates import year_bounds
+from rosterlake.functions.dates import month_start, year_bounds
 from rosterlake.leave.quotas import quotas_of_year
 from rosterlake.leave.status import DAY_KEY, leave_events, vote
 from rosterlake.leave.usage import nears_quota
 from rosterlake.leave.workdays import on_working_days
+from rosterlake.operators.joins import Lookup
 from rosterlake.policy import DEFAULT_RUN_DATE
 from rosterlake.sources.extract import read_dataset
 from rosterlake.sources.feeds import LEAVE
+from rosterlake.sources.keyed_table import FoldedTable
 from rosterlake.sources.replay import replay_deliveries
-from rosterlake.sources.scratch import cached
+from rosterlake.sources.scratch import materialize
 from rosterlake.sources.table import Batch, Table
 from rosterlake.streaming.sinks import DEFAULT_INTERVAL, start_batches
 from rosterlake.warehouse import Warehouse
 
+_VOTES_SCHEMA = "emp_id bigint, leave_date date, votes bigint"
+
 
 def _turn(before: Column, after: Column) -> Column:
     """1 if a change of a day's balance of votes makes it a leave day, -1 if it undoes that."""
     return (after > 0).cast("int") - (before > 0).cast("int")
 
 
+def net_votes(votes: DataFrame) -> DataFrame:
+    """The sum of `votes` for each employee and day."""
+    return votes.groupBy(*DAY_KEY).agg(F.sum("votes").alias("votes"))
+
+
 def absence_changes(new_votes: DataFrame, earlier_votes: DataFrame) -> DataFrame:
     """What the net `votes` of each employee and day add to `on_leave` and `cancelled`."""
-    earlier = (
-        earlier_votes.join(new_votes, list(DAY_KEY), "left_semi")
-        .groupBy(*DAY_KEY)
-        .agg(F.sum("votes").alias("earlier"))
-    )
+    earlier = earlier_votes.withColumnRenamed("votes", "earlier")
     before = F.coalesce("earlier", F.lit(0))
     turn = _turn(before, before + F.col("votes"))
     return new_votes.join(earlier, list(DAY_KEY), "left").select(
@@ -51,19 +56,20 @@ def start_absence_counts(
 ) -> StreamingQuery:
     """Keep the number of people on leave, and of those who cancelled, for every date.
 
-    A batch corrects the counts by the days that it turns. It does so before it logs its own
-    votes, so that a retry still finds the log as it was.
+    A batch looks up the net votes of its own days, which are filed by month, and corrects the
+    counts by the days that it turns. It adds its votes last, so a retry finds them as they were.
     """
     counts = absence_counts(warehouse)
-    schema = "emp_id bigint, leave_date date, votes bigint"
-    log = warehouse.table("absence_votes", schema, F.year("leave_date"))
+    by_month = warehouse.table("absence_votes", _VOTES_SCHEMA, month_start("leave_date"))
+    balances = FoldedTable(by_month, net_votes)
 
     def correct(events: DataFrame, batch: Batch) -> None:
-        with cached(events.groupBy(*DAY_KEY).agg(F.sum(vote()).alias("votes"))) as votes:
-            changes = absence_changes(votes, log.read(log.partitions_of(votes)))
-            totals = [F.sum(name).alias(name) for name in ("on_leave", "cancelled")]
-            counts.update(lambda old: old.union(changes).groupBy("leave_date").agg(*totals), batch)
-            log.append(votes, batch)
+        votes = materialize(net_votes(events.withColumn("votes", vote())))
+        earlier = balances.read_keys(Lookup.keys_of(votes, DAY_KEY), by_month.partitions_of(votes))
+        changes = absence_changes(votes, earlier)
+        totals = [F.sum(name).alias(name) for name in ("on_leave", "cancelled")]
+        counts.update(lambda old: old.union(changes).groupBy("leave_date").agg(*totals), batch)
+        balances.add(votes, batch)
 
     checkpoint = warehouse.checkpoint("absence_counts")
     return start_batches(leave_events(leave_feed), correct, checkpoint, interval)
@@ -73,7 +79,8 @@ def first_crossings(votes: DataFrame, quotas: DataFrame) -> DataFrame:
     """The first delivery after which each employee's leave days reached 80% of their quota.
 
     `votes` are net votes per employee, charged day and `file_date`. Every delivery is judged on
-    its own, so the result does not depend on how many of them came in one batch.
+    its own, so the result does not depend on how many of them came in one batch. Votes without a
+    date are the balance of those judged before.
     """
     balance = F.sum("votes").over(Window.partitionBy(*DAY_KEY).orderBy("file_date"))
     leave_count = F.sum("turns").over(Window.partitionBy("emp_id").orderBy("file_date"))
@@ -83,7 +90,7 @@ def first_crossings(votes: DataFrame, quotas: DataFrame) -> DataFrame:
         .agg(F.sum("turn").alias("turns"))
         .withColumn("leave_count", leave_count)
         .join(quotas, "emp_id")
-        .where(nears_quota())
+        .where(nears_quota() & F.col("file_date").isNotNull())
         .groupBy("emp_id", "leave_quota")
         .agg(
             F.min("file_date").alias("alert_date"),
@@ -108,19 +115,23 @@ def start_quota_alerts(
 ) -> StreamingQuery:
     """Alert once on each employee whose taken and booked leave of `year` reaches 80% of quota.
 
-    The stream must bring whole deliveries in date order. A batch looks again only at the
-    employees whom it mentions and who have no alert yet.
+    The stream must bring whole deliveries in date order. A batch goes on from the net votes of the
+    employees whom it mentions. It adds its own last, so that a retry finds them as they were.
     """
     ledger = early_alerts(warehouse, year)
-    schema = "emp_id bigint, leave_date date, file_date date, votes bigint"
-    log = warehouse.table(f"charged_votes_{year}", schema)
+    balances = FoldedTable(warehouse.table(f"charged_votes_{year}", _VOTES_SCHEMA), net_votes)
+    granted = materialize(quotas_of_year(quotas, year))
 
     def alert(events: DataFrame, batch: Batch) -> None:
-        charged = on_working_days(events, "leave_date", holidays)
-        log.append(charged.groupBy(*DAY_KEY, "file_date").agg(F.sum(vote()).alias("votes")), batch)
-        watched = events.select("emp_id").distinct().join(ledger.read(), "emp_id", "left_anti")
-        votes = log.read().join(watched, "emp_id", "left_semi")
-        ledger.append(first_crossings(votes, quotas_of_year(quotas, year)), batch)
+        charged = on_working_days(events, "leave_date", holidays).groupBy(*DAY_KEY, "file_date")
+        votes = materialize(charged.agg(F.sum(vote()).alias("votes")))
+        mentioned = Lookup.keys_of(votes, ["emp_id"])
+        so_far = votes.unionByName(balances.read_keys(mentioned), allowMissingColumns=True)
+        crossings = first_crossings(so_far, mentioned.join(granted, "left_semi"))
+        alerted = mentioned.join(ledger.read(), "left_semi")
+        ledger.append(crossings.join(alerted, "emp_id", "left_anti"), batch)
+        ledger.tidy()
+        balances.add(votes, batch)
 
     of_year = leave_events(leave_feed).where(F.col("leave_date").between(*year_bounds(year)))
     return start_batches(of_year, alert, warehouse.checkpoint(f"early_alerts_{year}"), interval)

@@ -5,22 +5,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.catalog import query
-from rosterlake.conduct.traffic import by_party, message_counts, with_flag_rate
+from rosterlake.conduct.traffic import by_party, summed_counts, with_flag_rate
 from rosterlake.functions.dates import MICROS_PER_MINUTE, is_plausible_epoch
 from rosterlake.operators.words import WordMatcher
 from rosterlake.policy import STRIKE_CYCLE_MINUTES
-from rosterlake.sources.keyed_table import KeyedTable
+from rosterlake.sources.keyed_table import FoldedTable
 from rosterlake.sources.replay import replay_topic
+from rosterlake.sources.table import Batch
 from rosterlake.sources.topic import parse_messages
 from rosterlake.sources.word_list import reserved_words
-from rosterlake.streaming.sinks import DEFAULT_INTERVAL, start_upserts
+from rosterlake.streaming.sinks import DEFAULT_INTERVAL, start_batches
 from rosterlake.warehouse import Warehouse
 
 
-def flag_counters(warehouse: Warehouse) -> KeyedTable:
-    """The table that `start_flag_counters` keeps."""
+def flag_counters(warehouse: Warehouse, name: str = "flag_counters") -> FoldedTable:
+    """The table that `start_flag_counters` keeps, or another of its kind."""
     schema = "person string, flagged_sent bigint, flagged_received bigint, last_flagged timestamp"
-    return KeyedTable(warehouse.spark, warehouse.table_path("flag_counters"), schema, ["person"])
+    totals = [F.sum(count).alias(count) for count in ("flagged_sent", "flagged_received")]
+    totals.append(F.max("last_flagged").alias("last_flagged"))
+    table = warehouse.table(name, schema)
+    return FoldedTable(table, lambda counts: counts.groupBy("person").agg(*totals))
+
+
+def counted_by_party(flagged: DataFrame) -> DataFrame:
+    """What each flagged message adds to the counters of its two people."""
+    return by_party(flagged, "person").select(
+        "person",
+        F.col("sent").cast("int").alias("flagged_sent"),
+        (~F.col("sent")).cast("int").alias("flagged_received"),
+        F.col("broker_time").alias("last_flagged"),
+    )
 
 
 def start_flag_counters(
@@ -30,26 +44,25 @@ def start_flag_counters(
     interval: str | None = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Count the flagged messages that each person has sent and received."""
-    totals = (
-        by_party(words.matching(parse_messages(records), "message"), "person")
-        .groupBy("person")
-        .agg(
-            F.count_if("sent").alias("flagged_sent"),
-            F.count_if(~F.col("sent")).alias("flagged_received"),
-            F.max("broker_time").alias("last_flagged"),
-        )
-    )
+
+    def count(messages: DataFrame, batch: Batch) -> None:
+        flag_counters(warehouse).add(counted_by_party(words.matching(messages, "message")), batch)
+
     checkpoint = warehouse.checkpoint("flag_counters")
-    return start_upserts(totals, flag_counters(warehouse), checkpoint, interval)
+    return start_batches(parse_messages(records), count, checkpoint, interval)
 
 
-def hourly_rates(warehouse: Warehouse) -> KeyedTable:
+def hourly_rates(warehouse: Warehouse) -> DataFrame:
     """The table that `start_hourly_rates` keeps."""
-    schema = (
-        "hour_start timestamp, messages bigint, flagged bigint, flag_rate double, "
-        "late_messages bigint"
-    )
-    return KeyedTable(warehouse.spark, warehouse.table_path("hourly_rates"), schema, ["hour_start"])
+    rates = with_flag_rate(_hourly_counts(warehouse).read())
+    return rates.select("hour_start", "messages", "flagged", "flag_rate", "late_messages")
+
+
+def _hourly_counts(warehouse: Warehouse) -> FoldedTable:
+    schema = "hour_start timestamp, messages bigint, flagged bigint, late_messages bigint"
+    totals = [*summed_counts(), F.sum("late_messages").alias("late_messages")]
+    table = warehouse.table("hourly_rates", schema)
+    return FoldedTable(table, lambda counts: counts.groupBy("hour_start").agg(*totals))
 
 
 def start_hourly_rates(
@@ -63,19 +76,21 @@ def start_hourly_rates(
     A message is late if it missed a whole strike cycle. There is no watermark: however late it
     is, it corrects the hour in which it was sent.
     """
-    delay = F.unix_micros("broker_time") - F.unix_micros("sent_at")
+    sent = F.col("sent_seconds")
+    delay = F.unix_micros("broker_time") - F.unix_micros(F.timestamp_seconds(sent))
     is_late = delay > STRIKE_CYCLE_MINUTES * MICROS_PER_MINUTE
-    sent_at = F.when(is_plausible_epoch("sent_seconds"), F.timestamp_seconds("sent_seconds"))
-    totals = (
-        words.flag(parse_messages(records), "message")
-        .withColumn("sent_at", sent_at)
-        .where(F.col("sent_at").isNotNull())
-        .groupBy(F.window("sent_at", "1 hour"))
-        .agg(*message_counts(), F.count_if(is_late).alias("late_messages"))
-        .withColumn("hour_start", F.col("window.start"))
-    )
-    checkpoint = warehouse.checkpoint("hourly_rates")
-    return start_upserts(with_flag_rate(totals), hourly_rates(warehouse), checkpoint, interval)
+
+    def count(messages: DataFrame, batch: Batch) -> None:
+        counted = words.flag(messages, "message").select(
+            F.timestamp_seconds(sent - F.pmod(sent, 3600)).alias("hour_start"),
+            F.lit(1).alias("messages"),
+            F.col("flag").cast("int").alias("flagged"),
+            is_late.cast("int").alias("late_messages"),
+        )
+        _hourly_counts(warehouse).add(counted, batch)
+
+    dated = parse_messages(records).where(is_plausible_epoch(sent))
+    return start_batches(dated, count, warehouse.checkpoint("hourly_rates"), interval)
 
 
 @query
@@ -95,4 +110,4 @@ def stream_hourly_flag_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     words = reserved_words(spark, data_dir)
     for records in replay_topic(spark, data_dir):
         start_hourly_rates(records, words, warehouse, interval=None).awaitTermination()
-    return hourly_rates(warehouse).read()
+    return hourly_rates(warehouse)

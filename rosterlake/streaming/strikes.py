@@ -1,29 +1,23 @@
-"""Strikes kept current from the stream, under the 31-day rule or under the monthly cooldown."""
+"""Strikes kept current from the stream and by the clock, under the 31-day rule."""
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.catalog import query
 from rosterlake.conduct.messages import append_messages, recent_flags
-from rosterlake.conduct.strikes import (
-    deactivate,
-    recount_strikes,
-    salary_factor,
-    status_by_strikes,
-    struck_out,
-)
-from rosterlake.conduct.timeline import with_cooldown
-from rosterlake.functions.dates import as_utc, midnight, month_start, utc_day
+from rosterlake.conduct.strikes import deactivate, recount_strikes, status_by_strikes, struck_out
+from rosterlake.functions.dates import as_utc, midnight
 from rosterlake.operators.words import WordMatcher
-from rosterlake.policy import DEFAULT_RUN_TIME, STRIKE_CYCLE_MINUTES, STRIKE_LIMIT
+from rosterlake.policy import DEFAULT_RUN_TIME, STRIKE_CYCLE_MINUTES
 from rosterlake.sources.replay import replay_topic
 from rosterlake.sources.scratch import cached
-from rosterlake.sources.table import Batch, Table
-from rosterlake.sources.topic import parse_messages
+from rosterlake.sources.table import Batch
+from rosterlake.sources.topic import parse_messages, with_ticks
 from rosterlake.sources.word_list import reserved_words
 from rosterlake.streaming.sinks import start_batches
 from rosterlake.warehouse import Warehouse
@@ -40,6 +34,7 @@ def start_strike_cycle(
 ) -> StreamingQuery:
     """The conduct system in one job: store each batch, recount strikes, and deactivate.
 
+    It recounts at every interval, so strikes expire and salaries recover on a quiet topic too.
     `clock` gives the run time of each recount; messages dated after its day do not count yet.
     Only the append must not be repeated. The other steps follow from the stored tables.
     """
@@ -54,7 +49,7 @@ def start_strike_cycle(
         deactivate(warehouse, struck_out(warehouse.strike_state.read()), today)
 
     checkpoint = warehouse.checkpoint("strike_cycle")
-    return start_batches(parse_messages(records), cycle, checkpoint, interval)
+    return start_batches(parse_messages(with_ticks(records)), cycle, checkpoint, interval)
 
 
 def cycle_standings(warehouse: Warehouse) -> DataFrame:
@@ -67,70 +62,6 @@ def cycle_standings(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def earliest_strikes(strikes: DataFrame) -> DataFrame:
-    """Each sender's first ten strikes of each month; later ones can change nothing.
-
-    Spark applies the limit before the shuffle too, so a prolific sender is no hot key.
-    """
-    in_month = Window.partitionBy("sender", month_start(utc_day("broker_time")))
-    number = F.row_number().over(in_month.orderBy("broker_time"))
-    return strikes.withColumn("n", number).where(F.col("n") <= STRIKE_LIMIT).drop("n")
-
-
-def cooled_down_standings(strikes: DataFrame) -> DataFrame:
-    """Where every sender stands at the latest `broker_time`, be it that of a row without sender."""
-    this_month = strikes.select(month_start(utc_day(F.max("broker_time")))).scalar()
-    struck = strikes.where(F.col("sender").isNotNull())
-    monthly = (
-        struck.withColumn("month_start", month_start(utc_day("broker_time")))
-        .unionByName(struck.select("sender", this_month.alias("month_start")), True)
-        .groupBy("sender", "month_start")
-        .agg(F.sort_array(F.collect_list("broker_time")).alias("times"))
-        .withColumn("new_flags", F.size("times"))
-    )
-    final_strike = F.get("times", STRIKE_LIMIT - F.col("opening_strikes") - 1)
-    latest = F.max_by("closing_strikes", "month_start")
-    return (
-        with_cooldown(monthly)
-        .groupBy("sender")
-        .agg(
-            latest.alias("num_of_strikes"),
-            salary_factor(latest).alias("salary_factor"),
-            F.min(final_strike).alias("deactivated_at"),
-        )
-    )
-
-
-def cooldown_standings(warehouse: Warehouse) -> Table:
-    """The table that `start_cooldown` publishes."""
-    schema = "sender string, num_of_strikes int, salary_factor double, deactivated_at timestamp"
-    return warehouse.table("cooldown_standings", schema)
-
-
-def start_cooldown(
-    records: DataFrame,
-    words: WordMatcher,
-    warehouse: Warehouse,
-    interval: str | None = STRIKE_INTERVAL,
-) -> StreamingQuery:
-    """Keep each sender's strikes under the monthly cooldown, by the broker's clock.
-
-    The state is the strike times that matter rather than a count, so a late record lands in
-    the month where it belongs. Rows without sender carry the clock, which any record advances,
-    and with it the cooldown of senders who have fallen silent.
-    """
-    state = warehouse.table("cooldown_strikes", "sender string, broker_time timestamp")
-
-    def advance(rows: DataFrame, batch: Batch) -> None:
-        strikes = words.matching(parse_messages(rows), "message").select("sender", "broker_time")
-        clock = rows.select(F.max("broker_time").alias("broker_time"))
-        news = strikes.unionByName(clock, allowMissingColumns=True)
-        state.update(lambda known: earliest_strikes(known.unionByName(news)), batch)
-        cooldown_standings(warehouse).replace(cooled_down_standings(state.read()), batch)
-
-    return start_batches(records, advance, warehouse.checkpoint("cooldown"), interval)
-
-
 @query
 def strike_cycle_from_stream(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
@@ -144,10 +75,18 @@ def strike_cycle_from_stream(
 
 
 @query
-def stream_strike_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's strikes at the end of the topic, with one forgiven a month and ten final."""
-    warehouse = Warehouse.temporary(spark)
+def timed_strike_recount(
+    spark: SparkSession, data_dir: str, first_tick: datetime = DEFAULT_RUN_TIME, weeks: int = 5
+) -> DataFrame:
+    """The strike table week by week after the topic has fallen quiet, as strikes expire."""
+    warehouse = Warehouse.temporary(spark).adopt(data_dir, "message_history", "employment_history")
     words = reserved_words(spark, data_dir)
+
+    def tick(records: DataFrame, week: int) -> DataFrame:
+        now = as_utc(first_tick) + timedelta(weeks=week)
+        start_strike_cycle(records, words, warehouse, lambda: now, None).awaitTermination()
+        return cycle_standings(warehouse).select(F.lit(now.date()).alias("run_date"), "*")
+
     for records in replay_topic(spark, data_dir):
-        start_cooldown(records, words, warehouse, interval=None).awaitTermination()
-    return cooldown_standings(warehouse).read()
+        first = tick(records, 0)
+    return reduce(DataFrame.union, (tick(records, week + 1) for week in range(weeks)), first)

@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
@@ -12,13 +13,25 @@ import pyarrow.parquet as pq
 import pytest
 
 from rosterlake.catalog import sql_of
+from rosterlake.operators.words import WordMatcher
+from rosterlake.plans import feed_streams
 from rosterlake.plans.topic_streams import STREAMS
 from rosterlake.policy import DEFAULT_RUN_TIME
 from rosterlake.sources.extract import SCHEMAS, dataset_path, read_dataset
 from rosterlake.sources.topic import folder_records, from_kafka, kafka_options, tail_folder
 from rosterlake.sources.word_list import reserved_words
-from rosterlake.streaming import exchanges, flagging, headcount, leave, monitors, strikes
-from tests.support import arrow_table, assert_same, despite_crashes, frame, moment, rows_of, run_sql
+from rosterlake.streaming import cooldown, exchanges, flagging, headcount, leave, monitors, strikes
+from tests.support import (
+    arrow_table,
+    assert_same,
+    day,
+    despite_crashes,
+    frame,
+    moment,
+    rows_of,
+    run_sql,
+    store,
+)
 
 # A made-up message.
 PAYLOAD = '{"sender": "1", "receiver": "2", "message": "grax", "timestamp": 1}'
@@ -78,13 +91,23 @@ def run_roughly(spark, odd_dir, warehouse, spool):
     return run
 
 
-def publish_records(spool, *records):
-    """Mirror records, given as partition, offset and payload, into a new file."""
-    rows = [(partition, offset, NOON, payload) for partition, offset, payload in records]
-    pq.write_table(arrow_table(rows, SCHEMAS["message_topic"]), spool / "_draft")
+def publish(spool, dataset, rows):
+    """Add a file with rows of a dataset."""
+    pq.write_table(arrow_table(rows, SCHEMAS[dataset]), spool / "_draft")
     (spool / "_draft").rename(spool / f"{uuid4()}.parquet")
 
 
+def publish_records(spool, *records, at=NOON):
+    """Mirror records, given as partition, offset and payload, into a new file."""
+    publish(spool, "message_topic", [(*identity, at, payload) for *identity, payload in records])
+
+
+def rows_written(warehouse):
+    """The rows in all files that the warehouse's tables have ever had."""
+    files = Path(warehouse.root, "tables").rglob("*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def test_flagging(run_roughly, words, warehouse, expected):
     run_roughly(lambda records: flagging.start_flagging(records, words, warehouse, None))
     assert_same(warehouse.staged_messages.read(), expected("message_flag_stream"))
@@ -107,12 +130,12 @@ def test_flag_counters(run_roughly, words, warehouse, expected):
 
 def test_hourly_rates(run_roughly, words, warehouse, expected):
     run_roughly(lambda records: monitors.start_hourly_rates(records, words, warehouse, None))
-    assert_same(monitors.hourly_rates(warehouse).read(), expected("stream_hourly_flag_rate"))
+    assert_same(monitors.hourly_rates(warehouse), expected("stream_hourly_flag_rate"))
 
 
 def test_escalations(run_roughly, words, warehouse, expected):
     run_roughly(lambda records: exchanges.start_escalations(records, words, warehouse, None))
-    assert_same(exchanges.escalations(warehouse), expected("stream_flagged_replies"))
+    assert_same(exchanges.escalations(warehouse).read(), expected("stream_flagged_replies"))
 
 
 def test_conversations(run_roughly, words, warehouse, expected):
@@ -122,8 +145,8 @@ def test_conversations(run_roughly, words, warehouse, expected):
 
 
 def test_cooldown(run_roughly, words, warehouse, expected):
-    run_roughly(lambda records: strikes.start_cooldown(records, words, warehouse, None))
-    assert_same(strikes.cooldown_standings(warehouse).read(), expected("stream_strike_cooldown"))
+    run_roughly(lambda records: cooldown.start_cooldown(records, words, warehouse, None))
+    assert_same(cooldown.cooldown_standings(warehouse).read(), expected("stream_strike_cooldown"))
 
 
 def test_strike_cycle(run_roughly, words, warehouse, expected, odd_dir):
@@ -139,6 +162,90 @@ def test_strike_cycle(run_roughly, words, warehouse, expected, odd_dir):
     assert rows_of(still_open.select("emp_id").dropna().distinct()) == rows_of(active)
 
 
+def test_cooldown_cycle(spark, run_roughly, words, warehouse, expected, odd_dir):
+    def start(records):
+        return cooldown.start_cooldown_cycle(records, words, warehouse, lambda: next_month, None)
+
+    last = max(row[2] for row in rows_of(read_dataset(spark, odd_dir, "message_topic")))
+    next_month = last.replace(day=1) + timedelta(days=31)
+    before = rows_of(warehouse.adopt(odd_dir, "employment_history").employment_history.read())
+    run_roughly(start)
+    salaries = cooldown.cooldown_salaries(warehouse)
+    assert_same(salaries, expected("cooldown_cycle_from_stream"))
+    ends = dict(salaries.where("status = 'INACTIVE'").select("emp_id", "end_date").collect())
+    after = [
+        (emp_id, title, start, ends[emp_id], salary, "INACTIVE")
+        if emp_id in ends and (end, status) == (None, "ACTIVE")
+        else (emp_id, title, start, end, salary, status)
+        for emp_id, title, start, end, salary, status in before
+    ]
+    assert after != before
+    closed = arrow_table(after, SCHEMAS["employment_history"])
+    assert_same(warehouse.employment_history.read(), closed)
+
+
+@pytest.mark.parametrize(
+    "start, read, later",
+    [
+        (strikes.start_strike_cycle, strikes.cycle_standings, 100),
+        (cooldown.start_cooldown_cycle, cooldown.cooldown_salaries, 90),
+    ],
+)
+def test_salaries_recover_on_a_quiet_topic(spark, words, warehouse, spool, start, read, later):
+    def wait_for(salary):
+        deadline = time.monotonic() + 120
+        while rows_of(read(warehouse).selectExpr("round(current_salary)")) != [(salary,)]:
+            assert not running.awaitTermination(1) and time.monotonic() < deadline
+
+    store(warehouse.employment_history, [(1, "Dev", day("2024-01-01"), None, 100, "ACTIVE")])
+    payload = PAYLOAD.replace(": 1}", f": {int(NOON.timestamp())}}}")
+    publish_records(spool, (0, 0, payload), (0, 1, payload))
+    now = NOON
+    running = start(folder_records(spark, str(spool)), words, warehouse, lambda: now, "1 second")
+    try:
+        wait_for(81)
+        now = moment("2024-10-15")
+        wait_for(later)
+    finally:
+        running.stop()
+
+
+def test_words_beyond_the_pattern_are_matched_in_streams_too(spark, warehouse, spool):
+    joined = WordMatcher(frame(spark, "word string", [("GRAX",)]), max_pattern_characters=0)
+    reply = json.dumps({"sender": "2", "receiver": "1", "message": "Grax!", "timestamp": 2})
+    publish_records(spool, (0, 0, PAYLOAD), (0, 1, PAYLOAD.replace("grax", "fine")))
+    publish_records(spool, (0, 2, reply), at=NOON + timedelta(minutes=1))
+    jobs = [STREAMS[name] for name in ("flag_counters", "hourly_rates", "escalations")]
+    records = folder_records(spark, str(spool))
+    for running in [job(records, joined, warehouse, None) for job in jobs]:
+        running.awaitTermination()
+    counters = monitors.flag_counters(warehouse).read().drop("last_flagged")
+    assert rows_of(counters) == [("1", 1, 1), ("2", 1, 1)]
+    assert rows_of(monitors.hourly_rates(warehouse).select("messages", "flagged")) == [(3, 2)]
+    pairs = exchanges.escalations(warehouse).read()
+    assert rows_of(pairs.select("topic_offset", "reply_offset")) == [(0, 2)]
+
+
+@pytest.mark.parametrize("job", ["open_positions", "absence_counts", "early_alerts", "cooldown"])
+def test_a_batch_of_one_row_writes_next_to_nothing(spark, words, warehouse, spool, job):
+    dataset = "message_topic" if job in STREAMS else feed_streams.FEED_OF[job].dataset
+    row_of = {
+        "timeframe_feed": lambda n: (str(n), "Dev", 0, None, 100, NOON.date()),
+        "leave_feed": lambda n: (n, "2024-09-03", "ACTIVE", NOON.date()),
+        "message_topic": lambda n: (0, n, NOON, PAYLOAD.replace('"1"', f'"{n}"')),
+    }[dataset]
+    written = []
+    for count in (500, 1):
+        publish(spool, dataset, map(row_of, range(count)))
+        if job in STREAMS:
+            running = STREAMS[job](folder_records(spark, str(spool)), words, warehouse, None)
+        else:
+            running = feed_streams.start(job, str(spool), warehouse, 2024, None)
+        running.awaitTermination()
+        written.append(rows_written(warehouse))
+    assert written[0] >= 500 and written[1] - written[0] <= 2
+
+
 def test_absence_counts(run_roughly, warehouse, expected):
     run_roughly(lambda feed: leave.start_absence_counts(feed, warehouse, None), "leave_feed")
     assert_same(leave.absence_counts(warehouse).read(), expected("stream_absence_counts"))
@@ -189,9 +296,8 @@ def test_a_tailing_job_skips_the_past_but_not_its_own_downtime(words, warehouse,
     assert catch_up() == [(0, 9), (1, 0)]
 
 
-@pytest.mark.parametrize("job", ["escalations", "distinct_messages"])
-def test_state_stays_bounded_if_old_messages_may_be_forgotten(spark, words, warehouse, spool, job):
-    days = range(4)
+def test_state_stays_bounded_if_old_messages_may_be_forgotten(spark, words, warehouse, spool):
+    job, days = "distinct_messages", range(4)
     for n in days:
         message = {"sender": 1, "receiver": 2, "message": "grax", "timestamp": n}
         reply = json.dumps(message | {"sender": 2, "receiver": 1})
