@@ -26,7 +26,7 @@ from rosterlake.policy import (
     STRIKE_WINDOW_DAYS,
 )
 from rosterlake.sources.extract import read_dataset
-from rosterlake.sources.scratch import materialize_measured
+from rosterlake.sources.scratch import materialize_measured, with_row_ids
 from rosterlake.sources.topic import parse_messages
 from rosterlake.sources.word_list import reserved_words
 from rosterlake.staff.history import is_open, open_salaries
@@ -165,21 +165,42 @@ def run_strike_job(warehouse: Warehouse, run_time: datetime, follow_raises: bool
     return struck
 
 
-def messages_behind_strikes(messages: DataFrame, history: DataFrame, run_date: date) -> DataFrame:
-    """The messages that are a current employee's strikes, and the day on which each expires.
+def messages_behind_strikes(
+    messages: DataFrame, history: DataFrame, state: DataFrame, run_date: date
+) -> DataFrame:
+    """Every message that counts against a current employee, beside their `num_of_strikes`.
 
-    They are numbered from the newest, so strike n's expiry is when fewer than n remain. Older
-    messages than the tenth cost nothing, and Spark leaves them out before the shuffle.
+    The oldest ten have a `strike_no`, and the tenth `reached_limit`; later ones cost nothing
+    more. Ten strikes are final, so only fewer have an `expires_on`. Someone whom the stored strike
+    table has at ten is `already_final`, and has a row even without a recent message.
     """
-    newest_first = Window.partitionBy("sender").orderBy(F.desc("sent_at"), "receiver", "message")
-    expires_on = F.date_add(utc_day("sent_at"), STRIKE_WINDOW_DAYS + 1).alias("expires_on")
+    counted = messages.where(F.col("flag") & in_strike_window(run_date))
+    counted = with_row_ids(counted.selectExpr("sender AS emp_id", "receiver", "sent_at", "message"))
+    oldest_first = Window.partitionBy("emp_id").orderBy("sent_at", "receiver", "message", "row_id")
+    # Spark applies this limit before the shuffle too, so a prolific sender is no hot key.
+    numbers = counted.select("row_id", F.row_number().over(oldest_first).alias("strike_no"))
+    numbered = counted.join(numbers.where(F.col("strike_no") <= STRIKE_LIMIT), "row_id", "left")
+    strikes = F.when(F.col("already_final"), STRIKE_LIMIT).otherwise(as_strikes("count"))
+    struck = (
+        open_salaries(history)
+        .join(counted.groupBy("emp_id").count(), "emp_id", "left")
+        .join(struck_out(state).withColumn("already_final", F.lit(True)), "emp_id", "left")
+        .fillna({"already_final": False})
+        .withColumn("num_of_strikes", strikes)
+        .where("num_of_strikes > 0")
+    )
+    is_tenth = F.col("strike_no").eqNullSafe(STRIKE_LIMIT)
+    expiry = F.date_add(utc_day("sent_at"), STRIKE_WINDOW_DAYS + 1)
     return (
-        messages.where(F.col("flag") & in_strike_window(run_date))
-        .withColumn("strike_no", F.row_number().over(newest_first))
-        .where(F.col("strike_no") <= STRIKE_LIMIT)
-        .withColumnRenamed("sender", "emp_id")
-        .join(open_salaries(history), "emp_id", "left_semi")
-        .select("emp_id", "strike_no", "receiver", "sent_at", "message", expires_on)
+        Lookup(struck, ["emp_id"])
+        .join(numbered, "inner")
+        .unionByName(struck.where("count IS NULL"), allowMissingColumns=True)
+        .select(
+            *("emp_id", "num_of_strikes", "already_final", "strike_no"),
+            *("receiver", "sent_at", "message"),
+            (is_tenth & ~F.col("already_final")).alias("reached_limit"),
+            F.when(F.col("num_of_strikes") < STRIKE_LIMIT, expiry).alias("expires_on"),
+        )
     )
 
 
@@ -232,4 +253,5 @@ def strike_evidence(
     """The message behind each strike and the day it expires, for an employee who appeals."""
     messages = read_dataset(spark, data_dir, "message_history")
     history = read_dataset(spark, data_dir, "employment_history")
-    return messages_behind_strikes(messages, history, run_date)
+    state = read_dataset(spark, data_dir, "strike_state")
+    return messages_behind_strikes(messages, history, state, run_date)
