@@ -48,20 +48,19 @@ def nearest_centre(centres: Centres) -> Column:
     return F.array_min(options.cast("array<struct<distance: double, cluster_id: int>>"))
 
 
-def fit_centres(profiles: DataFrame, max_iterations: int = 20, min_gain: float = 0.002) -> Centres:
+def fit_centres(profiles: DataFrame, min_gain: float = 0.002) -> Centres:
     """Lloyd's iterations, until one lowers the cost by less than the share `min_gain`."""
     # Nine decimals hide the order of summation, which could otherwise tip a profile on a border.
     mean = F.array([F.round(F.avg(F.col("shares")[month]), 9) for month in _MONTHS])
     centres = dict(profiles.groupBy("quarter").agg(mean).collect())
     cost = float("inf")
-    for _ in range(max_iterations):
+    while True:
         assigned = profiles.select("shares", F.inline(F.array(nearest_centre(centres))))
         clusters = assigned.groupBy("cluster_id").agg(mean, F.sum("distance")).collect()
         centres = {number: centre for number, centre, _ in clusters}
         cost, former_cost = sum(distance for *_, distance in clusters), cost
         if cost >= former_cost * (1 - min_gain):
-            break
-    return centres
+            return centres
 
 
 def season_centres(warehouse: Warehouse) -> Table:

@@ -4,6 +4,8 @@ Each iteration is a join and an aggregate. Its result is written to the shared f
 stay short and a lost executor costs one iteration at most. The edges of hubs are salted.
 """
 
+import itertools
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -120,34 +122,54 @@ def _are_stars(downward: DataFrame) -> bool:
     return degrees.where("lowest < src AND edges > 1").isEmpty()
 
 
-def label_communities(edges: DataFrame, max_iterations: int = 12) -> DataFrame:
+def label_communities(edges: DataFrame) -> DataFrame:
     """Communities (`id`, `community`) of an undirected graph, by weighted label propagation.
 
     Each vertex takes the label with the most weight among its neighbours, until none wants to
-    change. On a tie it keeps its own, or else takes the smallest. Every other iteration allows
-    only moves to a smaller label, without which two close neighbours would swap forever.
+    change. On a tie it keeps its own, or else takes the smallest.
+
+    All move at once for as long as the weight inside communities sets new records, though every
+    other time only to smaller labels, or close neighbours would just swap. Otherwise no two
+    neighbours move together, which is sure to raise that weight. So the loop always ends.
     """
     between_two = edges.where("src != dst").select("src", "dst", "weight")
     directed = materialize(both_directions(between_two))
     vertices = materialize(_vertices(directed))
-    labels = vertices.withColumn("community", F.col("id"))
-    strongest = F.min(F.struct((-F.col("support")).alias("lack"), "is_new", "community"))
-    own = F.max(F.when(~F.col("is_new"), F.col("community")))
+    labels, record = vertices.withColumn("community", F.col("id")), -math.inf
+    restless = F.col("wanted") != F.col("community")
+    measures = F.struct(F.count_if(restless).alias("restless"), F.sum("inside").alias("inside"))
     with _sender(directed.unionByName(_self_loops(vertices))) as send:
-        for iteration in range(max_iterations):
-            wanted = strongest["community"]
-            chosen = (
-                send(labels)
-                .groupBy(F.col("dst").alias("id"), "community")
-                .agg(F.sum("weight").alias("support"), F.expr("every(src != dst) AS is_new"))
-                .groupBy("id")
-                .agg(
-                    (wanted if iteration % 2 else F.least(wanted, own)).alias("community"),
-                    (wanted != own).alias("restless"),
-                )
-            )
-            chosen, restless = materialize_measured(chosen, F.count_if("restless"))
-            labels = chosen.drop("restless")
-            if not restless:
-                break
-    return labels
+        for iteration in itertools.count():
+            wishes, (unsettled, inside) = materialize_measured(_wishes(send(labels)), measures)
+            if not unsettled:
+                return wishes.select("id", "community")
+            if inside > record:
+                record = inside
+                label = F.col("wanted") if iteration % 2 else F.least("wanted", "community")
+            else:
+                turns = _first_among_neighbours(send, wishes.where(restless), iteration)
+                wishes = wishes.join(turns, "id", "left")
+                label = F.when(F.col("is_first"), F.col("wanted")).otherwise(F.col("community"))
+            labels = wishes.select("id", label.alias("community"))
+
+
+def _wishes(labelled_edges: DataFrame) -> DataFrame:
+    """Each vertex's `community`, the weight of its edges `inside` that, and the label `wanted`."""
+    strongest = F.min(F.struct((-F.col("support")).alias("lack"), "is_new", "community"))
+    own = F.max(F.when(~F.col("is_new"), F.struct("community", F.col("support").alias("inside"))))
+    return (
+        labelled_edges.groupBy(F.col("dst").alias("id"), "community")
+        .agg(F.sum("weight").alias("support"), F.expr("every(src != dst) AS is_new"))
+        .groupBy("id")
+        .agg(own.alias("own"), strongest["community"].alias("wanted"))
+        .select("id", "own.*", "wanted")
+    )
+
+
+def _first_among_neighbours(
+    send: Callable[[DataFrame], DataFrame], vertices: DataFrame, seed: int
+) -> DataFrame:
+    """Whether each of some vertices `is_first`, by lot, among those of them that it touches."""
+    lots = vertices.select("id", F.struct(F.xxhash64("id", F.lit(seed)), "id").alias("lot"))
+    by_vertex = send(lots).groupBy(F.col("dst").alias("id"))
+    return by_vertex.agg((F.min("lot")["id"] == F.first("dst")).alias("is_first"))

@@ -11,7 +11,7 @@ from rosterlake.conduct.network import (
     informal_teams,
     message_influence_rank,
 )
-from rosterlake.operators.graph import connected_components
+from rosterlake.operators.graph import connected_components, label_communities
 from tests.support import frame, moment, rows_of, run_sql
 
 BETWEEN_TWO_SQL = "SELECT sender, receiver, flag FROM message_history WHERE sender <> receiver"
@@ -45,6 +45,13 @@ def test_influence_is_page_rank_by_matrix_products(spark, request, extract):
     assert list(flagged) == list(flags_sent)
 
 
+def test_every_vertex_of_a_long_weighted_chain_settles(spark):
+    edges = [(vertex, vertex + 1, vertex + 1.0) for vertex in range(40)]
+    chain = frame(spark, "src bigint, dst bigint, weight double", edges)
+    # Each vertex is tied more strongly to the next than to the last, so only one team is stable.
+    assert rows_of(label_communities(chain).groupBy("community").count().select("count")) == [(41,)]
+
+
 def test_teams_are_found_although_a_help_desk_talks_to_everybody(spark):
     teams = [range(first, first + 6) for first in range(10, 70, 10)]
     pairs = [(a, b, a == 10) for team in teams for a, b in combinations(team, 2)] * 4
