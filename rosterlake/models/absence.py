@@ -20,7 +20,8 @@ def forecast_month(events: DataFrame, holidays: DataFrame, month: date) -> DataF
 
     Earlier months show what a day gains or loses after its month has begun. Cancellations go
     with the day's own bookings. Late filings go with how busy the whole month is, and the later
-    in the month a day lies, the more time they have to come in.
+    in the month a day lies, the more time they have to come in. An earlier day is a case to learn
+    from only if a row filed before the month mentions it, so later rows change no forecast.
     """
     first_day = month.replace(day=1)
     last_day = month.replace(day=monthrange(month.year, month.month)[1])
@@ -28,6 +29,7 @@ def forecast_month(events: DataFrame, holidays: DataFrame, month: date) -> DataF
         "booked": stands(F.col("file_date") < month_start("leave_date")),
         "known": stands(F.col("file_date") < first_day),
         "actual": stands(),
+        "mentioned": F.bool_or(F.col("file_date") < first_day),
     }
     judged = (
         events.where(F.col("leave_date") <= last_day)
@@ -36,6 +38,7 @@ def forecast_month(events: DataFrame, holidays: DataFrame, month: date) -> DataF
         .unionByName(day_range(events.sparkSession, first_day, last_day, "leave_date"), True)
         .groupBy(F.col("leave_date").alias("work_day"))
         .agg(*[F.count_if(name).alias(name) for name in views])
+        .where((F.col("mentioned") > 0) | (F.col("work_day") >= first_day))
     )
     level = F.avg("booked").over(Window.partitionBy(month_start("work_day")))
     days = materialize(on_working_days(judged, "work_day", holidays).withColumn("level", level))

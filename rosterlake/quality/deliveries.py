@@ -10,6 +10,8 @@ from rosterlake.catalog import query
 from rosterlake.policy import DEFAULT_RUN_DATE
 from rosterlake.sources.extract import read_dataset
 from rosterlake.sources.feeds import EMPLOYEE, LEAVE, TIMEFRAME, Feed
+from rosterlake.sources.literals import literal_rows
+from rosterlake.sources.scratch import materialize
 
 DAILY_FEEDS = (EMPLOYEE, TIMEFRAME, LEAVE)
 
@@ -20,7 +22,8 @@ def verdicts_by_day(
     """A `verdict` on each feed for every day from its first delivery through `last_day`.
 
     A delivery is "missing", or "small" or "large" if it is off by more than `factor` from the
-    `usual_rows`, the median of those in the days before, or else "ok".
+    `usual_rows`, the median of those in the days before, or else "ok". A feed that never came is
+    missing on every day since the first delivery of any feed, and at least on `last_day`.
     """
     counts = [
         rows.where(F.col("file_date") <= last_day)
@@ -28,7 +31,11 @@ def verdicts_by_day(
         .count()
         for feed, rows in feeds.items()
     ]
-    # These windows are over one row per feed and calendar day.
+    # These tables and windows have one row per feed and calendar day.
+    delivered = materialize(reduce(DataFrame.unionByName, counts))
+    first_day = delivered.select(F.coalesce(F.min("file_date"), F.lit(last_day))).scalar()
+    names = literal_rows(delivered.sparkSession, [[feed.dataset] for feed in feeds], "feed string")
+    silent = names.join(delivered, "feed", "left_anti").withColumn("file_date", first_day)
     of_feed = Window.partitionBy("feed")
     before_next = F.date_sub(F.lead("file_date").over(of_feed.orderBy("file_date")), 1)
     earlier = of_feed.orderBy(F.unix_date("due_day")).rangeBetween(-look_back_days, -1)
@@ -40,7 +47,7 @@ def verdicts_by_day(
         .otherwise("ok")
     )
     return (
-        reduce(DataFrame.unionByName, counts)
+        delivered.unionByName(silent, allowMissingColumns=True)
         .withColumn("until", F.coalesce(before_next, F.lit(last_day)))
         .withColumn("due_day", F.explode(F.sequence("file_date", "until")))
         .withColumn("row_count", F.when(F.col("due_day") == F.col("file_date"), F.col("count")))
