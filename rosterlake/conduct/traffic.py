@@ -105,9 +105,10 @@ def flags_between_designations(messages: DataFrame, history: DataFrame) -> DataF
     """
     dated = messages.select("sender", "receiver", "flag", utc_day("sent_at").alias("day"))
     dated = told_apart(dated.withColumn("month_start", month_start("day")))
-    # The calendar bounds the number of months, and its days the rows of a person and month.
-    months = [month for (month,) in dated.select("month_start").distinct().collect()]
-    held = positions_held(history, months).drop("start_date", "salary")
+    # Periods are laid out only for the months in which their employee sent or received something.
+    months = by_party(dated, "emp_id").groupBy("emp_id").agg(F.collect_set("month_start"))
+    periods = Lookup(months.toDF("emp_id", "months"), ["emp_id"]).join(told_apart(history), "inner")
+    held = positions_held(periods, F.col("months")).drop("start_date", "salary")
     positions = Lookup(held, ["emp_id", "month_start"])
     on_the_day = mask_holds("day_mask", "day")
 

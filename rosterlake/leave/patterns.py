@@ -38,7 +38,7 @@ def continuous_absences(leave: DataFrame, holidays: DataFrame) -> DataFrame:
     return (
         on_working_days(leave, "leave_date", holidays)
         .withColumn("number", weekdays_before("leave_date"))
-        .join(F.broadcast(_holiday_runs(holidays)), "number", "left")
+        .join(_holiday_runs(holidays), "number", "left")
         .withColumn("after_work", skipped_weekdays > F.coalesce("free_days", F.lit(0)))
         .withColumn("spell", F.count_if("after_work").over(in_order))
         .groupBy("emp_id", "spell")

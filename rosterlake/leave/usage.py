@@ -77,7 +77,7 @@ def heavy_yearly_leave(leave: DataFrame, holidays: DataFrame, history: DataFrame
         on_working_days(leave, "leave_date", holidays)
         .groupBy("emp_id", F.year("leave_date").alias("leave_year"))
         .agg(F.count("*").alias("potential_leaves"))
-        .join(F.broadcast(free_per_year), "leave_year", "left")
+        .join(free_per_year, "leave_year", "left")
         .withColumn("working_days", (weekdays - F.coalesce("free_days", F.lit(0))).cast("int"))
         .where(F.col("potential_leaves") * 100 > F.col("working_days") * HEAVY_LEAVE_PERCENT)
         .select("emp_id", "leave_year", "potential_leaves", "working_days")

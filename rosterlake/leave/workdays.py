@@ -17,17 +17,14 @@ from rosterlake.warehouse import Warehouse
 
 
 def weekday_holidays(holidays: DataFrame) -> DataFrame:
-    """The distinct weekdays that a holiday feed or the stored calendar declares free.
-
-    Four-digit years hold fewer than three million weekdays, so this may always be broadcast.
-    """
+    """The distinct weekdays that a holiday feed or the stored calendar declares free."""
     listed = is_weekday("holiday_date") & F.year("holiday_date").between(1, 9999)
     return HOLIDAY.valid(holidays).where(listed).select("holiday_date").distinct()
 
 
 def with_day_kind(rows: DataFrame, day: str, holidays: DataFrame) -> DataFrame:
     """Add `day_kind`: "weekend", even on a holiday, else "holiday" or "working"."""
-    free = F.broadcast(weekday_holidays(holidays))
+    free = weekday_holidays(holidays)
     kind = (
         F.when(~is_weekday(day), "weekend")
         .when(F.col("holiday_date").isNotNull(), "holiday")
@@ -39,7 +36,7 @@ def with_day_kind(rows: DataFrame, day: str, holidays: DataFrame) -> DataFrame:
 
 def on_working_days(rows: DataFrame, day: str, holidays: DataFrame) -> DataFrame:
     """The rows whose column `day` is a working day."""
-    free = F.broadcast(weekday_holidays(holidays))
+    free = weekday_holidays(holidays)
     return rows.where(is_weekday(day)).join(free, F.col(day) == F.col("holiday_date"), "left_anti")
 
 

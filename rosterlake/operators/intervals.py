@@ -127,21 +127,22 @@ def locate(points: DataFrame, periods: DataFrame, keys: Sequence[str], day: str)
 
 
 def effective_days(
-    periods: DataFrame, keys: Sequence[str], ranking: Sequence[str], months: Sequence[date]
+    periods: DataFrame, keys: Sequence[str], ranking: Sequence[str], months: Sequence[date] | Column
 ) -> DataFrame:
     """Settle overlaps: on each day, only the covering period that ranks highest applies.
 
     Gives the keys, the `ranking` columns, `month_start` and `day_mask` of each period and each
     of `months` in which it applies. Bit n of the mask stands for day n + 1 of the month. With
     masks a month costs one row instead of 31, and as a month has fewer than 500 different runs
-    of days, no key's window can hold more rows than that.
+    of days, no key's window can hold more rows than that. `months` may be an array for each row.
     """
+    months = months if isinstance(months, Column) else F.lit(list(months)).cast("array<date>")
     month = F.col("month_start")
     first = F.greatest(F.datediff("start_date", month), F.lit(0))
     stop = F.least(F.datediff("end_date", month), F.dayofmonth(F.last_day(month)))
     claims = (
         non_empty(periods)
-        .withColumn("month_start", F.explode(F.lit(list(months)).cast("array<date>")))
+        .withColumn("month_start", F.explode(months))
         .where(first < stop)
         .select(*keys, *ranking, month, (_bit(stop) - _bit(first)).alias("day_mask"))
     )

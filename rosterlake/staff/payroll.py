@@ -4,7 +4,7 @@ from calendar import isleap
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.catalog import query
@@ -21,7 +21,7 @@ def days_in_year(year: int) -> int:
     return 366 if isleap(year) else 365
 
 
-def positions_held(history: DataFrame, months: Sequence[date]) -> DataFrame:
+def positions_held(history: DataFrame, months: Sequence[date] | Column) -> DataFrame:
     """The one position that each employee held on each day of `months`, as day masks."""
     return effective_days(dated_periods(history), ["emp_id"], POSITION_RANKING, months)
 

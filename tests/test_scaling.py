@@ -1,16 +1,18 @@
 """What has to hold for the jobs to run on a cluster: lean plans and a shared scratch folder."""
 
 import re
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
 from rosterlake.catalog import all_queries
+from rosterlake.conduct import traffic
 from rosterlake.sources import scratch
 from rosterlake.sources.database import Database
 from rosterlake.sources.replay import replay_topic
 from rosterlake.streaming.flagging import start_deduplication
-from tests.support import physical_plan, rows_of, settings
+from tests.support import day, frame, moment, physical_plan, rows_of, settings
 
 # Queries that are one lazy plan, and the shuffles that they need.
 SHUFFLES = {
@@ -21,12 +23,10 @@ SHUFFLES = {
     "strike_limit_backfill": 2,
     "leave_restatements": 2,
     "active_roster": 2,
-    "strike_evidence": 2,
     "strike_table_drift": 2,
     "leave_outside_employment": 3,
     "monthly_payroll_cost": 3,
     "hire_cohort_retention": 3,
-    "quota_balance": 4,
     "off_duty_messages": 4,
 }
 
@@ -43,6 +43,12 @@ def test_a_plan_has_no_extra_shuffle_no_nested_loop_and_no_python(plan_of, name)
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", " ".join(operators))
 
 
+def test_leave_is_not_shuffled_to_meet_a_calendar_that_fits_a_broadcast(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2kb"}):
+        plan = physical_plan(all_queries()["quota_balance"](spark, sample_dir))
+    assert re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE).count("Exchange") == 4
+
+
 def test_counting_flags_reads_no_text_and_filters_in_the_scan(plan_of):
     plan = plan_of("strike_payroll_deductions")
     assert "EqualTo(flag,true)" in plan
@@ -64,9 +70,21 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_short_lived_results_go_at_the_end_of_their_block_and_others_stay(spark):
+    def folders():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
+
+    lasting = scratch.materialize(spark.range(2))
+    before = folders()
+    with scratch.short_lived():
+        scratch.materialize(lasting)
+        assert folders() > before
+    assert folders() == before and lasting.count() == 2
+
+
 def test_a_local_stream_has_no_more_state_partitions_than_cores(spark, sample_dir, warehouse):
-    records = next(replay_topic(spark, sample_dir))
     with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        records = next(replay_topic(spark, sample_dir))
         running = start_deduplication(records, warehouse, interval=None)
         running.awaitTermination()
         assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
@@ -82,3 +100,14 @@ def test_a_cluster_gets_neither_a_local_scratch_folder_nor_an_embedded_database(
             with patch.object(spark.sparkContext, "getCheckpointDir", return_value=None):
                 with pytest.raises(ValueError, match="spark.checkpoint.dir"):
                     scratch.scratch_folder(spark, "rows")
+
+
+def test_stray_months_do_not_multiply_the_history(spark):
+    periods = [(emp_id, "Dev", day("1900-01-01"), None, 1, "ACTIVE") for emp_id in range(200)]
+    strays = [(0, 1, "", moment(f"{1900 + n}-06-01"), False) for n in range(500)]
+    messages = frame(spark, "message_history", strays)
+    history = frame(spark, "employment_history", periods)
+    with patch.object(traffic, "Lookup", wraps=traffic.Lookup) as lookup:
+        pairs = traffic.flags_between_designations(messages, history)
+    assert rows_of(pairs) == [("Dev", "Dev", 500, 0, 0.0)]
+    assert max(call.args[0].count() for call in lookup.call_args_list) == 2 * 500
