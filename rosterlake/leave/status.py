@@ -17,6 +17,7 @@ from rosterlake.policy import ACTIVE, CANCELLED
 from rosterlake.sources.extract import read_dataset
 from rosterlake.sources.feeds import LEAVE
 from rosterlake.sources.replay import replay_feed
+from rosterlake.sources.scratch import cached
 from rosterlake.sources.table import Batch, years
 from rosterlake.staff.history import active_ids
 from rosterlake.warehouse import Warehouse
@@ -100,17 +101,24 @@ def reconcile(log: DataFrame) -> DataFrame:
 def load_leave(warehouse: Warehouse) -> DataFrame:
     """Daily job: log the waiting leave rows of active employees, and return the new statuses.
 
-    The log only ever receives delivered rows. Statuses are derived from it afresh, but only
-    for the years that the delivery mentions.
+    The log only ever receives delivered rows. Statuses are derived from it afresh, but only for
+    the delivered employees and days. The other statuses of their months are copied as they are.
     """
     log, statuses = warehouse.leave_log, warehouse.leave_status
 
     def load(rows: DataFrame, batch: Batch) -> None:
         events = leave_events(rows).withColumnRenamed("file_date", "ingest_date")
         active = Lookup(active_ids(warehouse.employment_history.read()), ["emp_id"])
-        log.append(active.join(told_apart(events), "left_semi"), batch)
-        touched = log.partitions_of(events)
-        statuses.replace(reconcile(log.read(touched)), batch, partitions=touched)
+        with cached(active.join(told_apart(events), "left_semi")) as accepted:
+            log.append(log.gathered(accepted), batch)
+            months, days = log.partitions_of(accepted), Lookup.keys_of(accepted, DAY_KEY)
+        new = statuses.gathered(reconcile(days.join(told_apart(log.read(months)), "left_semi")))
+
+        def revise(stored: DataFrame) -> DataFrame:
+            return days.join(stored, "left_anti").unionByName(new)
+
+        statuses.update(revise, batch, partitions=months)
+        log.tidy()
 
     warehouse.drop_folder(LEAVE).drain(load)
     return statuses.read()

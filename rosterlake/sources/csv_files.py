@@ -5,12 +5,17 @@ a file with swapped columns would load without complaint. Here a file must have
 header, and a line must have its fields, or it is reported with its raw text.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.text import is_blank
+from rosterlake.operators.joins import Lookup
 from rosterlake.sources.feeds import Feed
 from rosterlake.sources.files import Files
+from rosterlake.sources.scratch import cached
 
 # The dialect of all feeds: inner quotes are doubled, spaces are data, dates may be unpadded.
 DIALECT = {
@@ -41,54 +46,52 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@contextmanager
 def read_deliveries(
     spark: SparkSession, folder: str, feed: Feed, multiline: bool = False
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """Every record below a folder: the feed's columns, `delivery`, `fault` and `raw_text`.
 
     `delivery` is the entry of the folder, a file or a subfolder, that holds the record. `fault`
     is "bad_header" for all lines of a refused file, "malformed" for a line that does not fit
-    the schema, else the first rule broken, and null for a valid row. Cache the result before
-    selecting from it, as Spark checks only the fields that a query needs.
+    the schema, else the first rule broken, and null for a valid row.
 
-    `multiline` allows line breaks inside quotes, at the price that files cannot be split.
+    The files are read once, headers included, and kept for the length of the block. `multiline`
+    allows line breaks inside quotes, at the price that files cannot be split.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).where(~is_blank("value"))
-    refused = F.col("_metadata.file_path").isin(_without_header(lines, feed))
     reader = spark.read.schema(f"{feed.schema}, raw_text string").options(**_PARSING)
-    delivery = _unescaped(F.substring_index(_path_below(spark, folder), "/", 1)).alias("delivery")
-    fault = F.when(F.col("raw_text").isNotNull(), "malformed").otherwise(feed.fault())
-    as_text = F.when(F.col("fault").isNotNull(), F.to_csv(F.struct(*feed.columns), DIALECT))
-    records = (
-        reader.csv(folder, header=True, multiLine=multiline, recursiveFileLookup=True)
-        .where(~refused)
-        .select("*", delivery, fault.alias("fault"))
-        .withColumn("raw_text", F.coalesce("raw_text", as_text))
+    parsed = reader.csv(folder, multiLine=multiline, recursiveFileLookup=True).select(
+        "*",
+        _path_below(spark, folder).alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line"),
     )
-    refused_lines = lines.where(refused).select(
-        delivery, F.lit("bad_header").alias("fault"), F.col("value").alias("raw_text")
+    fault = (
+        F.when(~F.col("has_header"), "bad_header")
+        .when(F.col("raw_text").isNotNull(), "malformed")
+        .otherwise(feed.fault())
     )
-    return records.unionByName(refused_lines, allowMissingColumns=True)
+    as_text = F.when(F.col("fault").isNotNull(), F.to_csv(F.struct(*feed.columns), DIALECT))
+    with cached(parsed):
+        records = parsed.where(~is_blank("raw_text").eqNullSafe(True))
+        yield (
+            Lookup(_first_lines(records, feed), ["file"])
+            .join(records)
+            .where("NOT has_header OR line != first_line")
+            .select(*feed.columns, "raw_text", "delivery", fault.alias("fault"))
+            .withColumn("raw_text", F.coalesce("raw_text", as_text))
+        )
 
 
-def _without_header(lines: DataFrame, feed: Feed) -> list[str]:
-    """The paths of the files that begin with another line than the feed's header.
+def _first_lines(records: DataFrame, feed: Feed) -> DataFrame:
+    """Each `file`'s `delivery` and `first_line`, and whether that is the header.
 
-    There is at most one per file, so no more than Spark's own listing of the folder holds.
+    No header fits its feed's schema, so each comes with its raw text.
     """
-    marked = lines.select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("position"),
-        is_header(F.col("value"), feed).alias("is_header"),
-    )
-    files = (
-        marked.groupBy("file_path", "file_block_start")
-        .agg(F.min_by("is_header", "position").alias("is_header"))
-        .groupBy("file_path")
-        .agg(F.min_by("is_header", "file_block_start").alias("is_header"))
-    )
-    return [row.file_path for row in files.where("NOT is_header").collect()]
+    text = F.btrim("raw_text", F.lit("\ufeff\r\n"))
+    first = F.min(F.struct("line", is_header(text, feed).eqNullSafe(True).alias("has_header")))
+    delivery = _unescaped(F.substring_index("file", "/", 1)).alias("delivery")
+    files = records.groupBy("file").agg(first.alias("first"))
+    return files.select("file", delivery, "first.has_header", F.expr("first.line AS first_line"))
 
 
 def _path_below(spark: SparkSession, folder: str) -> Column:

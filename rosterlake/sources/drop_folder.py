@@ -5,6 +5,7 @@ fixes which files form a batch. After a crash the same batch is loaded again und
 name, which the tables recognize, and only a successful load moves it to the archive.
 """
 
+import re
 from collections.abc import Callable
 from datetime import UTC, date, datetime
 from uuid import uuid4
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 from rosterlake.sources.csv_files import read_deliveries
 from rosterlake.sources.feeds import Feed
 from rosterlake.sources.files import Files
-from rosterlake.sources.scratch import cached
 from rosterlake.sources.table import Batch, Table
 
 Load = Callable[[DataFrame, Batch], None]
 
 QUARANTINE_SCHEMA = "file_path string, fault string, raw_text string"
 
+_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
 
 class DropFolder:
     """The drop folder of one feed under `root`.
@@ -42,15 +44,21 @@ class DropFolder:
         self.quarantine = Table(spark, f"{self.path}/quarantine", QUARANTINE_SCHEMA)
         self._multiline = multiline
 
-    def drain(self, load: Load) -> None:
+    def waiting_days(self) -> list[date]:
+        """The days of the waiting deliveries, in order."""
+        return sorted(set(map(_day_of, self.files.names(self.incoming))))
+
+    def drain(self, load: Load, day: date | None = None) -> None:
         """Hand the valid rows of all waiting files to `load`, and quarantine the others.
 
         The rows have the feed's columns, `file_path` and `file_date`. `load` must pass the
-        batch on to every table it writes. It is not called if no file is waiting.
+        batch on to every table it writes. It is not called if no file is waiting. With `day`,
+        the deliveries of later days go on waiting.
         """
         for unfinished in self.files.names(self.processing):
             self._finish(unfinished, load)
-        if waiting := self.files.names(self.incoming):
+        names = self.files.names(self.incoming)
+        if waiting := [name for name in names if day is None or _day_of(name) <= day]:
             self._finish(self._claim(waiting), load)
 
     def _claim(self, names: list[str]) -> str:
@@ -70,13 +78,21 @@ class DropFolder:
 
     def _load(self, folder: str, batch_name: str, load: Load) -> None:
         batch = Batch(f"{self.feed.name} drop folder", batch_name)
-        named_day = F.regexp_extract("delivery", "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
+        named_day = F.regexp_extract("delivery", _DAY, 0)
         picked_up = date.fromisoformat(batch_name.partition("T")[0])
         origin = {
             "file_path": F.concat(F.lit(f"{self.feed.name}/"), "delivery"),
             "file_date": F.coalesce(named_day.try_cast("date"), F.lit(picked_up)),
         }
-        with cached(read_deliveries(self.spark, folder, self.feed, self._multiline)) as parsed:
+        with read_deliveries(self.spark, folder, self.feed, self._multiline) as parsed:
             records = parsed.withColumns(origin)
             self.quarantine.append(records.where("fault IS NOT NULL"), batch)
             load(records.where("fault IS NULL").select(*self.feed.columns, *origin), batch)
+
+
+def _day_of(delivery: str) -> date:
+    named = re.search(_DAY, delivery)
+    try:
+        return date.fromisoformat(named[0] if named else "")
+    except ValueError:
+        return datetime.now(UTC).date()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.catalog import query
 from rosterlake.functions.text import parse_id
+from rosterlake.operators.joins import Lookup
 from rosterlake.operators.merge import keep_best, upsert
 from rosterlake.policy import DEFAULT_RUN_DATE
 from rosterlake.sources.extract import read_dataset
@@ -37,12 +38,22 @@ def records_known_on(employee_feed: DataFrame, day: date) -> DataFrame:
 
 
 def load_employees(warehouse: Warehouse) -> DataFrame:
-    """Daily job: upsert the waiting employee files into the master, and return the master."""
+    """Daily job: upsert the waiting employee files into the master, and return the master.
+
+    Only the delivered employees are merged. The others are copied as they are.
+    """
     master = warehouse.employee_master
 
     def load(rows: DataFrame, batch: Batch) -> None:
         records = valid_records(rows)
-        master.update(lambda stored: upsert(stored, records, ["emp_id"], RECORD_RANKING), batch)
+        delivered = Lookup.keys_of(records, ["emp_id"])
+
+        def merge(stored: DataFrame) -> DataFrame:
+            former = delivered.join(stored, "left_semi")
+            revised = upsert(former, records, ["emp_id"], RECORD_RANKING)
+            return delivered.join(stored, "left_anti").unionByName(revised)
+
+        master.update(merge, batch)
 
     warehouse.drop_folder(EMPLOYEE).drain(load)
     return master.read()

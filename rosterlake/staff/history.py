@@ -1,5 +1,7 @@
 """The employment history: how deliveries are merged into it, and the usual views of it."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,14 +85,14 @@ def merge_history(history: DataFrame, timeframe_feed: DataFrame) -> DataFrame:
     return chained.withColumn("status", status_by_end())
 
 
-def load_timeframes(warehouse: Warehouse) -> DataFrame:
-    """Daily job: merge the waiting timeframe files into the history, and return the history."""
+def load_timeframes(warehouse: Warehouse, day: date | None = None) -> DataFrame:
+    """Daily job: merge the waiting timeframe files, up to any `day`, and return the history."""
     history = warehouse.employment_history
 
     def load(rows: DataFrame, batch: Batch) -> None:
         history.update(lambda stored: merge_history(stored, rows), batch)
 
-    warehouse.drop_folder(TIMEFRAME).drain(load)
+    warehouse.drop_folder(TIMEFRAME).drain(load, day)
     return history.read()
 
 

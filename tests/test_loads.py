@@ -180,3 +180,30 @@ def test_a_large_archived_file_is_replayed_in_pieces_under_one_name(spark, wareh
     log = replay_files(exported, drop, lambda: log_raw_leave(warehouse))
     assert len(list(Path(drop.archive).rglob("*.txt"))) == 3
     assert rows_of(log) == [("leave/big.csv", emp_id, MARCH, "ACTIVE") for emp_id in ids]
+
+
+def test_quota_grants_and_corrections_are_logged_once_and_never_rewritten(staffed):
+    drop, log = staffed.drop_folder(QUOTA), staffed.quota_grant_log
+    drop_csv(drop, "2024-01-01.csv", "1,18,2024", "1,20,2024", "2,20,2024")
+    load_quotas(staffed)
+    first_files = set(log.read().inputFiles())
+    for name, quota in [("2024-02-01", 20), ("2024-03-01", 15), ("2024-04-01", 25)]:
+        drop_csv(drop, f"{name}.csv", f"1,{quota},2024")
+    despite_crashes(lambda: load_quotas(staffed))
+    assert rows_of(log.read()) == [
+        (1, 2024, JANUARY, 20, "grant", 20),
+        (1, 2024, MARCH, 15, "correction", 20),
+        (1, 2024, day("2024-04-01"), 25, "correction", 25),
+    ]
+    assert first_files < set(log.read().inputFiles())
+
+
+def test_a_leave_delivery_leaves_the_statuses_of_other_months_alone(staffed):
+    drop = staffed.drop_folder(LEAVE)
+    drop_csv(drop, "2024-01-01.csv", "1,2024-5-6,ACTIVE", "1,2024-6-6,ACTIVE", "1,2024-6-7,ACTIVE")
+    before = set(load_leave(staffed).inputFiles())
+    drop_csv(drop, "2024-03-01.csv", "1,2024-6-7,CANCELLED")
+    statuses = load_leave(staffed)
+    assert [row[2] for row in rows_of(statuses)] == ["ACTIVE", "ACTIVE", "CANCELLED"]
+    [untouched] = before & set(statuses.inputFiles())
+    assert "2024-05" in untouched
