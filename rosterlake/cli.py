@@ -12,7 +12,7 @@ from rosterlake.catalog import all_queries
 from rosterlake.conduct.strikes import run_strike_job
 from rosterlake.conduct.wording import reflag_history
 from rosterlake.operators.words import WordMatcher
-from rosterlake.plans import daily_run, feed_streams, topic_streams
+from rosterlake.plans import daily_run, feed_streams, history_days, topic_streams
 from rosterlake.quality.csv_intake import audit_incoming
 from rosterlake.session import build_session
 from rosterlake.sources.database import Database
@@ -54,6 +54,11 @@ def strikes(options: Namespace) -> None:
     run_strike_job(_warehouse(options), options.at, options.follow_raises)
 
 
+def days(options: Namespace) -> None:
+    """Merge waiting timeframe deliveries day by day, each followed by that day's dismissals."""
+    _show(history_days.run_waiting_days(_warehouse(options)))
+
+
 def stream(options: Namespace) -> None:
     """Run a streaming job on the message topic."""
     warehouse = _warehouse(options)
@@ -123,7 +128,9 @@ def compact(options: Namespace) -> None:
 
 def expired(options: Namespace) -> None:
     """List the folders of a table that only old versions need."""
-    for folder in _table(options).expired_folders(options.keep):
+    warehouse = _warehouse(options)
+    # Listing folders reads no row, so the table's columns need not be known.
+    for folder in warehouse.table(options.table, "unread string").expired_folders(options.keep):
         print(folder)
 
 
@@ -202,6 +209,7 @@ def _parser() -> ArgumentParser:
     on_warehouse(strikes, now).add_argument(
         "--follow-raises", action="store_true", help="cut today's salary, not the first tracked"
     )
+    on_warehouse(days)
     _with_topic(_with_trigger(on_warehouse(stream)))
     following = _with_trigger(on_warehouse(follow, now))
     following.add_argument("name", choices=feed_streams.FEED_OF)
@@ -214,7 +222,9 @@ def _parser() -> ArgumentParser:
     for command in (restore, compact):
         # Either could stage messages anew that are already in the history.
         on_table(command, but="staged_messages")
-    on_table(expired).add_argument("--keep", type=int, default=2, help="versions to keep (2)")
+    expiring = on_warehouse(expired)
+    expiring.add_argument("table", help="the name of any folder under tables/")
+    expiring.add_argument("--keep", type=int, default=2, help="versions to keep (2)")
     _with_database(on_table(export))
     fetching = _with_database(on_table(fetch))
     fetching.add_argument("--source", help="its name in the database, if that is another")
