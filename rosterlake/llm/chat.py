@@ -136,16 +136,16 @@ def format_chats(
 
     def extend(mask: Column, turn: Column) -> Column:
         start, length = mask["end"] + F.length(turn["header"]), F.length(turn["body"])
-        longer = F.array_append(mask["spans"], F.struct(start.alias("start"), length.alias("length")))
+        span = F.struct(start.alias("start"), length.alias("length"))
+        longer = F.array_append(mask["spans"], span)
         spans = F.when(turn["role"] == learned_role, longer).otherwise(mask["spans"])
         return F.struct((start + length + len(template.footer)).alias("end"), spans.alias("spans"))
 
     def render(turn: Column) -> Column:
         return F.concat(turn["header"], turn["body"], F.lit(template.footer))
 
-    no_mask = F.expr(
-        "CAST(struct(0, array()) AS struct<end: int, spans: array<struct<start: int, length: int>>>)"
-    )
+    no_spans = F.array().cast("array<struct<start: int, length: int>>")
+    no_mask = F.struct(F.lit(0).alias("end"), no_spans.alias("spans"))
     return (
         fold_events(events, turns_per_part)
         .groupBy("conv_id", "part")

@@ -29,7 +29,11 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].cast("bigint").alias("doc_id"), content.alias("content"))
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each row as its `row_key` and the struct `row`, inside which no name can clash."""
+    return docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("row"))
+
+
 def distinct_rows(docs: DataFrame) -> DataFrame:
-    """Each different row once, as `row_key` and the struct `row`, where no name can clash."""
-    packed = docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("row"))
-    return packed.dropDuplicates(["row_key"])
+    """`keyed_rows` with each different row once. Copies are dropped before the shuffle."""
+    return keyed_rows(docs).dropDuplicates(["row_key"])

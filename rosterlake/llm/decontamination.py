@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.alignment import MATCH, align
-from rosterlake.llm.corpus import row_key
+from rosterlake.llm.corpus import keyed_rows, row_key
 from rosterlake.llm.offsets import with_offsets
 from rosterlake.llm.spans import Spans, bounds_of, ranges, text_bytes, window_hashes
 from rosterlake.llm.workers import Batches, map_batches, sliced
 from rosterlake.operators.joins import Lookup, told_apart
-from rosterlake.sources.scratch import materialize, workspace
+from rosterlake.sources.scratch import materialize
 
 _LEAK_SCHEMA = (
     "row_key struct<doc_id: bigint, content: bigint>, item_id bigint, score bigint, "
@@ -81,9 +81,8 @@ def drop_leaks(
     docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), block_bytes: int = 1 << 23
 ) -> DataFrame:
     """The rows without any copy of an item, unchanged and with all their columns."""
-    leaking = _leaks(docs, items, rule, block_bytes).select("row_key").distinct()
-    packed = docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("row"))
-    return Lookup(leaking, ["row_key"]).join(told_apart(packed), "left_anti").select("row.*")
+    leaking = Lookup.keys_of(_leaks(docs, items, rule, block_bytes), ["row_key"])
+    return leaking.join(told_apart(keyed_rows(docs)), "left_anti").select("row.*")
 
 
 def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule, block_bytes: int) -> DataFrame:
@@ -101,19 +100,15 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule, block_bytes: int)
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The items, in at least one block. None has more than `block_bytes` and one further item."""
     items = items.select(items["item_id"].cast("bigint"), items["text"].cast("string"))
-    with workspace(items.sparkSession, "items") as folder:
-        size, order = F.octet_length("text"), ["item_id", "text"]
-        placed, total = with_offsets(items.where("text != ''"), "offset", size, order, folder)
-        placed = materialize(placed, folder)
-        for start in range(0, max(total, 1), block_bytes):
-            yield placed.where(F.col("offset").between(start, start + block_bytes - 1)).toArrow()
+    size, order = F.octet_length("text"), ["item_id", "text"]
+    placed, total = with_offsets(items.where("text != ''"), "offset", size, order)
+    placed = materialize(placed)
+    for start in range(0, max(total, 1), block_bytes):
+        yield placed.where(F.col("offset").between(start, start + block_bytes - 1)).toArrow()
 
 
 class _Words:
-    """The normalized words of some texts, and their n-grams.
-
-    `grams[i]` starts at word `i`, and `is_whole[i]` says whether it ends in the same text.
-    """
+    """The normalized words of some texts, and the n-gram that starts at each."""
 
     def __init__(self, texts: pa.Array, width: int):
         plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")

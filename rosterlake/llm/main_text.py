@@ -9,7 +9,7 @@ a sentence between two menus, though the classifier alone would do neither.
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -102,7 +102,7 @@ class _Layout:
         self.is_declared = declared is not None
         self.article = self._below({declared} if declared else self._guessed_article(free))
 
-    def _summed(self, blocks: Iterator[Block]) -> Counter[Element]:
+    def _summed(self, blocks: Iterable[Block]) -> Counter[Element]:
         """The length of the blocks' unlinked text in and below each element."""
         sums = Counter()
         for block in blocks:

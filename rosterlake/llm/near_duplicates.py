@@ -28,7 +28,7 @@ from rosterlake.llm.spans import mix
 from rosterlake.llm.workers import map_groups, map_texts
 from rosterlake.operators.graph import connected_components
 from rosterlake.operators.joins import Lookup, Salting, told_apart
-from rosterlake.sources.scratch import materialize, workspace
+from rosterlake.sources.scratch import materialize, short_lived
 
 # A set counts as one member of a block for each so many shingles, or part of them.
 _SHINGLES_PER_MEMBER = 1024
@@ -65,17 +65,17 @@ def drop_near_duplicates(
 def _groups(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """Each row's `row_key`, its `n_shingles`, and the key of the `first` row of its group."""
     texts = docs.select(row_key(docs).alias("row_key"), docs["text"].cast("string"))
-    with workspace(docs.sparkSession, "sketches") as folder:
+    with short_lived():
         kind = "struct<n_shingles: bigint, digest: binary, sketch: array<bigint>>"
         summary = map_texts(similarity.sketch, F.col("text"), kind).alias("summary")
-        rows = materialize(texts.select("row_key", summary).select("row_key", "summary.*"), folder)
-        sets = _distinct_sets(rows, folder)
-        search = _Search(_listed_sets(sets, texts, similarity, folder), similarity, folder)
+        rows = materialize(texts.select("row_key", summary).select("row_key", "summary.*"))
+        sets = _distinct_sets(rows)
+        search = _Search(_listed_sets(sets, texts, similarity), similarity)
         labels = search.labels(block_size)
         grouped = sets.join(labels, "set_id", "left").select(
             "digest", "row_key", "copies", F.coalesce("label", "set_id").alias("label")
         )
-        grouped = materialize(grouped, folder)
+        grouped = materialize(grouped)
         firsts = grouped.groupBy("label").agg(
             _first("row_key")["row_key"].alias("first"), F.sum("copies").alias("size")
         )
@@ -83,7 +83,7 @@ def _groups(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFra
         leaders = Lookup(leaders.select("digest", "first"), ["digest"])
         joined = leaders.join(told_apart(rows.drop("sketch")))
         first = F.coalesce("first", "row_key").alias("first")
-        return materialize(joined.select("row_key", "n_shingles", first))
+        return materialize(joined.select("row_key", "n_shingles", first), lasting=True)
 
 
 def _first(*columns: str) -> Column:
@@ -91,7 +91,7 @@ def _first(*columns: str) -> Column:
     return F.min(F.struct(F.isnull("row_key.doc_id").alias("nameless"), *columns))
 
 
-def _distinct_sets(rows: DataFrame, folder: str) -> DataFrame:
+def _distinct_sets(rows: DataFrame) -> DataFrame:
     """One row per non-empty set, with a `set_id`, its first `row_key` and its `copies`."""
     sets = (
         rows.where("n_shingles > 0")
@@ -99,12 +99,10 @@ def _distinct_sets(rows: DataFrame, folder: str) -> DataFrame:
         .agg(_first("row_key", "n_shingles", "sketch").alias("first"), F.count("*").alias("copies"))
     )
     set_id = F.monotonically_increasing_id().alias("set_id")
-    return materialize(sets.select(set_id, "digest", "copies", "first.*").drop("nameless"), folder)
+    return materialize(sets.select(set_id, "digest", "copies", "first.*").drop("nameless"))
 
 
-def _listed_sets(
-    sets: DataFrame, texts: DataFrame, similarity: Similarity, folder: str
-) -> DataFrame:
+def _listed_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that may have a link, with the `values` whose lists they enter, and their `text`.
 
     If two sketches must share some number of values, they share one among the rarest of each
@@ -113,7 +111,7 @@ def _listed_sets(
     """
     postings = sets.select("set_id", "n_shingles", F.explode("sketch").alias("value"))
     counted = postings.groupBy("value").agg(F.count("*").alias("holders"))
-    shared = materialize(counted.where("holders > 1"), folder)
+    shared = materialize(counted.where("holders > 1"))
     size, most = F.col("n_shingles"), similarity.sketch_size
     # Every partner of so small a set is whole in its sketch, so the true overlap must show.
     needed = F.when(
@@ -130,14 +128,14 @@ def _listed_sets(
         .select("set_id", F.sort_array(rarest).alias("values"))
     )
     listed = sets.join(entering, "set_id").join(texts.dropDuplicates(["row_key"]), "row_key")
-    return materialize(listed.select("set_id", "n_shingles", "values", "sketch", "text"), folder)
+    return materialize(listed.select("set_id", "n_shingles", "values", "sketch", "text"))
 
 
 class _Search:
     """The two passes over the inverted lists. Sets with one `label` are known to be connected."""
 
-    def __init__(self, listed: DataFrame, similarity: Similarity, folder: str):
-        self._listed, self._similarity, self._folder = listed, similarity, folder
+    def __init__(self, listed: DataFrame, similarity: Similarity):
+        self._listed, self._similarity = listed, similarity
 
     def labels(self, block_size: int) -> DataFrame:
         """The final `label` of each listed `set_id`."""
@@ -146,7 +144,7 @@ class _Search:
             merged = connected_components(self._links(tiles_of(sets, block_size)))
             sets = Lookup(merged, ["id"]).join(sets, on=["label"])
             sets = sets.withColumn("label", F.coalesce("component", "label")).drop("component")
-            sets = materialize(sets, self._folder)
+            sets = materialize(sets)
         return sets.select("set_id", "label")
 
     def _neighbour_tiles(self, sets: DataFrame, block_size: int) -> DataFrame:
@@ -181,7 +179,7 @@ class _Search:
             .withColumn("near", F.expr("if(entries[0].is_stray, entries[0].value, label)"))
         )
         cells = (
-            _in_blocks(materialize(unsettled, self._folder), ["near"], block_size)
+            _in_blocks(materialize(unsettled), ["near"], block_size)
             .select("*", F.inline("entries"))
             .groupBy("value", "block", "is_stray")
             .agg(
@@ -191,7 +189,7 @@ class _Search:
                 F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"),
             )
         )
-        cells = materialize(cells, self._folder)
+        cells = materialize(cells)
         strays = cells.where("is_stray").select("value", F.struct("*").alias("stray"))
         percent = self._similarity.percent
         worth_meeting = F.expr(

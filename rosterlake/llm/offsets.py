@@ -12,15 +12,15 @@ from rosterlake.sources.scratch import materialize
 
 
 def with_offsets(
-    rows: DataFrame, name: str, length: Column, order: Sequence[ColumnOrName], folder: str | None
+    rows: DataFrame, name: str, length: Column, order: Sequence[ColumnOrName]
 ) -> tuple[DataFrame, int]:
     """Lay rows end to end in a total order; add where each starts, and give the total length.
 
-    The rows are stored in ranges, in the workspace `folder` if there is one, and only one sum per
-    range leaves the executors. They are read twice, so they should be cheap to compute.
+    The rows are stored in ranges, and only one sum per range leaves the executors. They are read
+    twice, so they should be cheap to compute.
     """
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged, folder)
+    ranged = materialize(ranged)
     sums = dict(ranged.groupBy("_range").agg(F.sum(length)).collect())
     count = max(sums, default=0) + 1
     starts = [0, *accumulate(sums.get(number, 0) for number in range(count))]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions.columns import ColumnOrName, as_column
 from rosterlake.llm.byte_network import ByteNetwork, Chunks, train
 from rosterlake.llm.workers import map_texts
-from rosterlake.sources.scratch import materialize, workspace
+from rosterlake.sources.scratch import materialize, short_lived
 
 PASS_MARK = 0.5
 
@@ -42,15 +42,15 @@ def fit_quality_model(
         .orderBy(*draw)
         .limit(max_examples)
     )
-    with workspace(docs.sparkSession, "examples") as folder:
+    with short_lived():
         size = F.coalesce(F.octet_length("text"), F.lit(0))
         examples = (
-            texts.join(F.broadcast(materialize(chosen, folder)), "doc_id")
+            texts.join(F.broadcast(materialize(chosen)), "doc_id")
             .where(size <= max_bytes)
             .groupBy("doc_id", "label")
             .agg(F.min("text").alias("text"))
         )
-        examples = materialize(examples.withColumn("size", size), folder)
+        examples = materialize(examples.withColumn("size", size))
         so_far = F.sum("size").over(Window.orderBy(*draw)).alias("so_far")
         fitting = examples.select("doc_id", so_far).where(F.col("so_far") <= max_bytes)
         sample = examples.join(F.broadcast(fitting), "doc_id").toArrow().sort_by("doc_id")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rosterlake.llm.spans import PACKED_BYTES, Spans, bounds_of, mix
 from rosterlake.llm.vocabulary import Vocabulary, pre_tokens
 from rosterlake.llm.workers import Batches, map_batches, map_texts, sliced
-from rosterlake.sources.scratch import materialize_measured, workspace
+from rosterlake.sources.scratch import materialize_measured, short_lived
 
 _TALLY = pa.schema([("pre_token", pa.binary()), ("uses", pa.int64())])
 _TALLY_DDL = "pre_token binary, uses bigint"
@@ -84,9 +84,9 @@ def frequent_pre_tokens(docs: DataFrame, entries: int) -> pa.Array:
     """
     tally = partial(_tally_texts, entries=entries)
     tallies = map_batches(docs.select(docs["text"].cast("string")), tally, _TALLY_DDL)
-    with workspace(docs.sparkSession, "tallies") as folder:
+    with short_lived():
         while True:
-            tallies, rows = materialize_measured(tallies, F.count("*"), folder)
+            tallies, rows = materialize_measured(tallies, F.count("*"))
             tasks = math.ceil(rows / max(entries * _TALLIES_PER_MERGE, 1))
             merge = partial(_merge_tallies, entries=entries)
             tallies = map_batches(tallies.coalesce(max(tasks, 1)), merge, _TALLY_DDL)

@@ -27,7 +27,7 @@ from rosterlake.llm.spans import bounds_of, list_array, ranges
 from rosterlake.llm.vocabulary import Vocabulary
 from rosterlake.llm.workers import Batches, locate, map_batches, map_groups, sliced, writing
 from rosterlake.sources.files import Files
-from rosterlake.sources.scratch import materialize, workspace
+from rosterlake.sources.scratch import materialize, scratch_folder, short_lived
 
 INDEX_SCHEMA = (
     "slot bigint, shard int, byte_offset bigint, n_tokens int, doc_ids array<bigint>, "
@@ -98,8 +98,9 @@ def write_token_shards(
     if files.exists(f"{folder}/manifest.json"):
         raise FileExistsError(f"{folder} holds finished shards")
     files.make_folder(folder)
-    with workspace(spark, "spool") as spool:
-        placed, tokens = _place(_spool(docs, vocabulary, spool), seed, spool)
+    with short_lived():
+        spool = scratch_folder(spark, "spool")
+        placed, tokens = _place(_spool(docs, vocabulary, spool), seed)
         manifest = Manifest(
             sequences=-(-tokens // sequence_length),
             sequence_length=sequence_length,
@@ -159,21 +160,17 @@ def _spool(docs: DataFrame, vocabulary: Vocabulary, spool: str) -> DataFrame:
     text = docs["text"].cast("string")
     texts = docs.select(docs["doc_id"].cast("bigint"), F.xxhash64(text).alias("content"), text)
     schema = "doc_id bigint, content bigint, frame string, position bigint, n_tokens bigint"
-    return map_batches(texts, tokenize, schema)
+    return materialize(map_batches(texts, tokenize, schema))
 
 
-def _place(spooled: DataFrame, seed: int, spool: str) -> tuple[DataFrame, int]:
+def _place(spooled: DataFrame, seed: int) -> tuple[DataFrame, int]:
     """Give each document its `start` in the stream of all tokens, and measure the stream.
 
     The order is a hash of each row's rank rather than of its id, so that copies drift apart.
     """
-    with workspace(spooled.sparkSession, "order") as folder:
-        by_id = ["doc_id", "content", "frame", "position"]
-        ranked, _ = with_offsets(materialize(spooled, folder), "rank", F.lit(1), by_id, folder)
-        ranked = ranked.drop("content")
-        shuffled = [F.xxhash64(F.lit(seed), "rank"), "rank"]
-        placed, tokens = with_offsets(ranked, "start", F.col("n_tokens"), shuffled, folder)
-        return materialize(placed.drop("rank"), spool), tokens
+    ranked, _ = with_offsets(spooled, "rank", F.lit(1), ["doc_id", "content", "frame", "position"])
+    shuffled = [F.xxhash64(F.lit(seed), "rank"), "rank"]
+    return with_offsets(ranked.drop("content"), "start", F.col("n_tokens"), shuffled)
 
 
 def _parcels(docs: pa.RecordBatch, spool: str, manifest: Manifest) -> pa.RecordBatch:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from rosterlake.llm.warc_format import Record, magic, parse_record, sha1_base32, split_http
 from rosterlake.llm.workers import Batches, locate, map_batches
-from rosterlake.sources.scratch import materialize, materialize_measured, workspace
+from rosterlake.sources.scratch import materialize, materialize_measured, short_lived
 
 RECORD_SCHEMA = (
     "path string, offset bigint, record_type string, url string, fields map<string, string>, "
@@ -48,23 +48,23 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 1 << 23) -> Dat
     """
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
     files = listed.where("length > 0").select("path", "length")
-    with workspace(spark, "chains") as folder:
+    with short_lived():
         splits = F.ceil(F.col("length") / split_bytes)
         measures = F.struct(F.sum(splits).alias("total"), F.max(splits).alias("most"))
-        files, (total, most) = materialize_measured(files, measures, folder)
+        files, (total, most) = materialize_measured(files, measures)
         tasks = max(spark.sparkContext.defaultParallelism, (total or 0) // _SPLITS_PER_TASK)
         starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
         all_splits = files.withColumn("offset", F.explode(starts)).repartition(tasks)
         find = partial(_find_candidates, split_bytes=split_bytes)
         schema = "path string, offset bigint, successor bigint, target bigint"
-        candidates = materialize(map_batches(all_splits, find, schema), folder)
-        entries = materialize(_reachable(files, candidates, most or 1, folder))
+        candidates = materialize(map_batches(all_splits, find, schema))
+        entries = materialize(_reachable(files, candidates, most or 1), lasting=True)
     arrow_schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
     read = partial(_read_splits, split_bytes=split_bytes, schema=arrow_schema)
     return map_batches(entries.repartition(tasks), read, RECORD_SCHEMA)
 
 
-def _reachable(files: DataFrame, candidates: DataFrame, splits: int, folder: str) -> DataFrame:
+def _reachable(files: DataFrame, candidates: DataFrame, splits: int) -> DataFrame:
     """The `offset` at which the chain from each file's start enters each split that it touches.
 
     A candidate's `target` is where its chain leaves its split, unless it breaks before. Each step
@@ -76,9 +76,9 @@ def _reachable(files: DataFrame, candidates: DataFrame, splits: int, folder: str
     ways_in = targets.unionByName(reached.select(place)).distinct()
     jumps = candidates.join(ways_in, place, "left_semi").select(*place, "target")
     for _ in range((splits - 1).bit_length()):
-        jumps = materialize(jumps, folder)
+        jumps = materialize(jumps)
         further = reached.join(jumps, place).selectExpr("path", "length", "target AS offset")
-        reached = materialize(reached.unionByName(further.where("offset < length")), folder)
+        reached = materialize(reached.unionByName(further.where("offset < length")))
         onward = jumps.selectExpr("path", "offset AS target", "target AS beyond")
         jumps = jumps.join(onward, ["path", "target"]).selectExpr(*place, "beyond AS target")
     return reached

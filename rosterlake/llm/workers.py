@@ -37,7 +37,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in _LIBRARY.rglob("*.py"):
             archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
-    folder = scratch_folder(spark, _LIBRARY.name)
+    folder = scratch_folder(spark, _LIBRARY.name, lasting=True)
     path = f"{folder}/{Path(folder).name}.zip"
     Files(spark, folder).publish_bytes(content.getvalue(), path)
     spark.sparkContext.addPyFile(path)

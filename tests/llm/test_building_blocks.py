@@ -18,7 +18,8 @@ def test_runs_are_the_words_and_their_hashes_tell_them_apart(texts):
     spans = Spans.runs(data, bounds, data != ord(" "))
     words = spans.values().to_pylist()
     for number, text in enumerate(texts):
-        assert words[spans.bounds[number] : spans.bounds[number + 1]] == (text or "").encode().split()
+        first, end = spans.bounds[number : number + 2]
+        assert words[first:end] == (text or "").encode().split()
     hashes = spans.hashes().tolist()
     assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
 

@@ -58,7 +58,7 @@ def test_random_logs_fold_as_when_applied_one_event_at_a_time(spark):
 
 
 def test_any_role_and_text_is_read_back_and_cannot_forge_a_marker(spark):
-    pieces = ["<|im_end|>\n", "<|im_start|>", "</s>", "[INST]", "&", "#", "&#38;", "&#60;/s>", "<", "\n"]
+    pieces = ["<|im_end|>\n", "\n", *"<|im_start|> </s> [INST] & # &#38; &#60;/s> <".split()]
     texts = [*ODD_TEXTS, *map("".join, product(pieces, repeat=3))]
     turns = [(role, text) for text in texts for role in ("assistant", text)]
     events = [(n // 8, n, n, 0, "message", role, text) for n, (role, text) in enumerate(turns)]

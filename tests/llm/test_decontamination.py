@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -98,3 +100,14 @@ def test_only_the_leaking_rows_are_dropped_whatever_their_ids(spark):
 def test_nothing_leaks_from_a_benchmark_without_words(spark, items):
     docs = documents(spark, enumerate(ODD_TEXTS))
     assert drop_leaks(docs, frame(spark, ITEMS, items)).count() == len(ODD_TEXTS)
+
+
+def test_exactly_the_copies_in_the_sample_are_found(spark, sample_dir):
+    def plain(table, key):
+        rows = table_rows(sample_dir, table)
+        return [(row[key], re.sub(r"\W+", " ", f" {row['text']} ".lower())) for row in rows]
+
+    docs, items = plain("documents", "doc_id"), plain("benchmark", "item_id")
+    copies = [(doc_id, item_id) for doc_id, text in docs for item_id, item in items if item in text]
+    found = benchmark_leaks(spark, sample_dir).select("doc_id", "item_id")
+    assert rows_of(found) == sorted(copies) != []

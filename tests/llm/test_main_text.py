@@ -28,8 +28,9 @@ LAYOUTS = {
         <div>{BODY}</div><div><p>{OTHER}</p></div><div>© 2024 Someone</div>""",
     "tables": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Imprint and contact</table>",
     "advert inside": f"""<article><header><h1>Title</h1></header><p>{ONE}
-        <div class=ad-slot>{OTHER}</div><p>Yes<form><label>Your mail</label></form><p>{TWO}</article>""",
-    "nested comments": f"<article>{BODY}<section><article><p>{OTHER * 9}</article></section></article>",
+        <div class=ad-slot>{OTHER}</div><p>Yes<form><label>Your mail</label></form>
+        <p>{TWO}</article>""",
+    "nested comments": f"<article>{BODY}<section><article><p>{OTHER * 9}</article></section>",
     "unmarked comments": f"""<div>{BODY}</div><div><h3>3 replies</h3>
         {f'<div><b>Someone</b><p>{OTHER}</p></div>' * 3}</div>""",
     "teasers": f"<article><p>{OTHER}</p></article><article>{BODY}</article>",
@@ -37,8 +38,8 @@ LAYOUTS = {
         <div class="sidebar">{OTHER}</div></div></form></body>""",
     "headline apart": f"""<div><h1>Title</h1><div><p>{ONE}</p><p>Yes</p><p>{TWO}</p></div></div>
         <div>More from us</div>""",
-    "divs as paragraphs": f"""<div><h1>Title</h1><div>{ONE}</div><div>Yes</div><div>{TWO}</div></div>
-        <div><ul>{LINKS}</ul></div>""",
+    "divs as paragraphs": f"""<div><h1>Title</h1><div>{ONE}</div><div>Yes</div>
+        <div>{TWO}</div></div><div><ul>{LINKS}</ul></div>""",
     "link list inside": f"<main>{BODY}<ul>{LINKS}</ul></main>",
     "unseen": f"""<title>x</title><article><script>a="</p><p>x"</script><style>p{{}}</style>{BODY}
         <!-- <p>x</p> --><p hidden>x<div style="display: none">x</div><svg><text>x</text></svg>""",

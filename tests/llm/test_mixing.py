@@ -32,7 +32,8 @@ def reshared(sizes, weights, budget):
     while sharing:
         level = budget / sum(weights[source] for source in sharing)
         targets |= {source: min(level * weights[source], 3 * sizes[source]) for source in sharing}
-        if not (full := {source for source in sharing if targets[source] < level * weights[source]}):
+        full = {source for source in sharing if targets[source] < level * weights[source]}
+        if not full:
             break
         sharing, budget = sharing - full, budget - sum(targets[source] for source in full)
     return targets
@@ -91,7 +92,8 @@ def test_blocks_are_full_and_read_all_tokens_of_a_source_about_equally_often(pla
 def test_whole_documents_come_as_often_as_they_are_taken(planned):
     docs, mix = planned
     taken, expected = mix.taken().collect(), Counter()
-    assert Counter(row[:2] for row in taken) == Counter((n, size_of(t)) for n, t, _ in made_up_rows())
+    sizes = Counter((doc_id, size_of(text)) for doc_id, text, _ in made_up_rows())
+    assert Counter(row[:2] for row in taken) == sizes
     for row in taken:
         expected[row.doc_id] += int(row.taken / max(row.size, 1) + 0.5)
     mixed = mix.documents(docs)
@@ -107,7 +109,8 @@ def test_the_plan_follows_the_seed_and_not_the_order_of_rows(spark, planned, see
 
 
 def test_a_mix_stops_when_all_sources_are_used_up(spark):
-    _, mix = plan(spark, [(1, "a b", "hot"), (2, "c", "mid"), (3, None, "mid")], share=9, block_tokens=1)
+    rows = [(1, "a b", "hot"), (2, "c", "mid"), (3, None, "mid")]
+    _, mix = plan(spark, rows, share=9, block_tokens=1)
     assert rows_of(mix.taken()) == [(1, 2, 2, 6.0, 6), (2, 1, 1, 3.0, 3), (3, 0, 1, 3.0, 0)]
 
 

@@ -81,7 +81,8 @@ def test_a_large_group_costs_a_few_small_tiles_per_member(spark):
     assert sum(sizes) <= 2 * 3000 and max(sizes) <= 2 * 32
 
 
-REPEATS = [(5, "same"), (5, "same"), (None, "Same"), (5, "other"), (None, "alone"), (8, ""), (9, "")]
+REPEATS = [(5, "same"), (5, "same"), (None, "Same"), (5, "other"), (None, "alone")]
+REPEATS += [(8, ""), (9, "")]
 
 
 def test_repeated_rows_shared_ids_and_null_ids(spark):

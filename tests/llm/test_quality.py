@@ -85,7 +85,7 @@ def test_the_filter_keeps_rows_as_they_are(spark, model):
 def test_only_clear_labels_of_known_documents_are_learned(spark, examples):
     docs = [(1, "b"), (1, "a"), (2, None), (3, "disputed"), (4, "unlabelled"), (None, "no id")]
     labels = [(1, 1), (1, 1), (1, None), (2, 0), (3, 0), (3, 1), (4, None), (5, 1), (None, 1)]
-    fit_quality_model(with_clashes(documents(spark, docs)), with_clashes(frame(spark, LABELS, labels)))
+    fit_quality_model(*map(with_clashes, [documents(spark, docs), frame(spark, LABELS, labels)]))
     assert examples == {"a": 1, None: 0}
 
 

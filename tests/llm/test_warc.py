@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from rosterlake.llm.__main__ import main
 from rosterlake.llm.queries import archived_pages
 from rosterlake.llm.reference_sql import ARCHIVED_PAGES_SQL
 from rosterlake.llm.warc_reader import read_warc
@@ -83,3 +84,11 @@ def test_damage_is_reported_where_the_chain_breaks(spark, tmp_path, split_bytes)
         ("gap.warc.gz", len(packed), "damaged"),
         ("junk.warc", 0, "damaged"),
     ]
+
+
+def test_the_command_line_keeps_the_archives_beside_their_listing(spark, tmp_path):
+    corpus = write_corpus(tmp_path, pages=[(1, "http://a", "<p>text")])
+    main(["archived_pages", corpus, str(tmp_path / "out")])
+    [archive] = (tmp_path / "out" / "files").glob("*.warc.gz")
+    assert gzip.decompress(archive.read_bytes()).endswith(b"\r\n\r\n<p>text\r\n\r\n")
+    assert spark.read.parquet(str(tmp_path / "out" / "rows")).count() == 1
