@@ -5,6 +5,7 @@ its benchmark. All stages but the last return rows of their input, with all thei
 accepts nulls, repeated rows and no rows at all, as its operator describes.
 """
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from rosterlake.llm.mixing import plan_mix
 from rosterlake.llm.near_duplicates import drop_near_duplicates
 from rosterlake.llm.quality import drop_low_quality
 from rosterlake.llm.queries import quality_model, rotating_weights, shard_for_training
+from rosterlake.session import build_session
 from rosterlake.sources.files import Files
 from rosterlake.sources.scratch import scratch_folder
 
@@ -74,3 +76,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
                 files.move(f"{draft}/{name}", result)
         docs = spark.read.parquet(result)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="a folder with the datasets documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder, or that of an interrupted run")
+    options = parser.parse_args()
+    sequences = run(build_session(), options.corpus, options.output).count()
+    print(f"{sequences} sequences are in {options.output}/shards")
