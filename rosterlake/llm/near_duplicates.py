@@ -22,8 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.columns import ColumnOrName
 from rosterlake.llm.bottom_k import Similarity, first_reachable
 from rosterlake.llm.corpus import distinct_rows, row_key
+from rosterlake.llm.offsets import with_offsets
 from rosterlake.llm.spans import mix
 from rosterlake.llm.workers import map_groups, map_texts
 from rosterlake.operators.graph import connected_components
@@ -42,8 +44,8 @@ def find_near_duplicates(
     `component_id` is the smallest id that a chain of links reaches, and the document with that id
     is `kept`. A null or blank text has no shingles and no links. Rows are compared by their whole
     texts alone, so repeated rows get equal results, and sharing an id links nothing. A null id
-    counts as the largest. No other column is returned. A tile has about two blocks of
-    `block_size` members at most; the size has no effect on the result.
+    counts as the largest. No other column is returned. A tile has at most two blocks of
+    `block_size` members; the size has no effect on the result.
     """
     doc_id, component_id = F.col("row_key.doc_id"), F.col("first.doc_id")
     return _groups(docs, similarity, block_size).select(
@@ -141,7 +143,7 @@ class _Search:
         """The final `label` of each listed `set_id`."""
         sets = self._listed.select("set_id", "n_shingles", "values", F.col("set_id").alias("label"))
         for tiles_of in (self._neighbour_tiles, self._remaining_tiles):
-            merged = connected_components(self._links(tiles_of(sets, block_size)))
+            merged = connected_components(self._links(tiles_of(sets, block_size), sets))
             sets = Lookup(merged, ["id"]).join(sets, on=["label"])
             sets = sets.withColumn("label", F.coalesce("component", "label")).drop("component")
             sets = materialize(sets)
@@ -151,39 +153,41 @@ class _Search:
         """Put each set into a block of two of its lists; the one deal ties the other together."""
         values = F.col("values")
         two = F.array(values[0], F.coalesce(F.get(values, 1), values[0]))
-        dealt = sets.select("set_id", "n_shingles", "label", F.posexplode(two).alias("deal", "of"))
-        blocks = _in_blocks(dealt, ["deal", "of"], block_size).groupBy("block")
-        tiles = blocks.agg(F.sort_array(F.collect_list(_member())).alias("members"))
-        return tiles.where(F.size("members") > 1).select("members")
+        dealt = sets.select("set_id", "n_shingles", F.posexplode(two).alias("deal", "of"))
+        order = ["deal", "of", F.xxhash64("deal", "set_id")]
+        blocks = _in_blocks(dealt, order, block_size).groupBy(F.col("block").alias("tile"))
+        return blocks.agg(F.collect_set("set_id").alias("members"))
 
     def _remaining_tiles(self, sets: DataFrame, block_size: int) -> DataFrame:
         """One tile for each two blocks that have members with different labels in one list.
 
         A *cell* is what one block has of one list. Sets have the same block in all their lists,
-        so two blocks meet once, however many lists they share.
+        so two blocks meet once, however many lists they share. They are ordered by their longest
+        list, which thus has few cells, and in it by group or size, so that cells are uniform.
         """
         entries = sets.select("set_id", "n_shingles", "label", F.explode("values").alias("value"))
+        main = F.max(F.struct("count", "label")).alias("main")
         mixed = (
             entries.groupBy("value", "label")
             .count()
             .groupBy("value")
-            .agg(F.max(F.struct("count", "label"))["label"].alias("main"), F.count("*").alias("n"))
-            .where("n > 1")
+            .agg(main, F.sum("count").alias("length"))
+            .where("main.count < length")
         )
-        entry = F.struct("value", (F.col("label") != F.col("main")).alias("is_stray"))
+        entry = F.struct("length", "value", F.expr("label != main.label AS is_stray"))
         unsettled = (
-            Lookup(mixed.drop("n"), ["value"])
+            Lookup(mixed, ["value"])
             .join(entries, "inner")
             .groupBy("set_id", "n_shingles", "label")
-            .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-            .withColumn("near", F.expr("if(entries[0].is_stray, entries[0].value, label)"))
+            .agg(F.collect_list(entry).alias("entries"), F.max(entry).alias("longest"))
         )
+        order = ["longest", F.nullif("label", "set_id"), "n_shingles"]
         cells = (
-            _in_blocks(materialize(unsettled), ["near"], block_size)
+            _in_blocks(materialize(unsettled), order, block_size)
             .select("*", F.inline("entries"))
             .groupBy("value", "block", "is_stray")
             .agg(
-                F.collect_list(_member()).alias("members"),
+                F.collect_list("set_id").alias("members"),
                 F.min("n_shingles").alias("smallest"),
                 F.max("n_shingles").alias("largest"),
                 F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"),
@@ -198,45 +202,46 @@ class _Search:
             AND 100 * largest >= {percent} * stray.smallest
             AND 100 * stray.largest >= {percent} * smallest"""
         )
+        blocks = F.sort_array(F.array("block", "stray.block"))
         both = F.concat("members", "stray.members")
         return (
             Salting(cells, ["value"])
             .join(cells, strays, "inner", worth_meeting)
-            .groupBy(F.least("block", "stray.block"), F.greatest("block", "stray.block"))
-            .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set(both)))).alias("members"))
-            .select("members")
+            .groupBy(F.xxhash64(blocks).alias("tile"))
+            .agg(F.array_distinct(F.flatten(F.collect_list(both))).alias("members"))
         )
 
-    def _links(self, tiles: DataFrame) -> DataFrame:
+    def _links(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
         """Edges between labels that connect whatever the links inside the tiles connect."""
-        members = tiles.distinct().select(F.xxhash64("members").alias("tile"), F.inline("members"))
+        members = tiles.select("tile", F.explode("members").alias("set_id"))
+        members = members.join(sets.select("set_id", "label"), "set_id")
         sketched = members.join(self._listed.select("set_id", "n_shingles", "sketch"), "set_id")
         estimate = partial(_survivors, similarity=self._similarity)
         likely = map_groups(sketched, "tile", estimate, "tile bigint, set_id bigint, label bigint")
+        likely = likely.repartition("set_id").distinct()
         with_texts = likely.join(self._listed.select("set_id", "text"), "set_id")
         verify = partial(_spanning_links, similarity=self._similarity)
         return map_groups(with_texts, "tile", verify, "src bigint, dst bigint")
 
 
-def _member() -> Column:
-    return F.struct("set_id", "label")
-
-
-def _in_blocks(sets: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:
-    """Add a `block`, which sets with equal keys share unless they are too many or too large."""
-    blocks = F.ceil(F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_MEMBER)) / block_size)
-    crowded = sets.groupBy(*keys).agg(blocks.alias("blocks")).where("blocks > 1")
-    lane = F.pmod(F.xxhash64(*keys, "set_id"), F.coalesce("blocks", F.lit(1)))
-    return Lookup(crowded, keys).join(sets).withColumn("block", F.xxhash64(*keys, lane))
+def _in_blocks(sets: DataFrame, order: Sequence[ColumnOrName], block_size: int) -> DataFrame:
+    """Cut the ordered sets into runs of `block_size` members, and add the run as `block`."""
+    members = F.ceil(F.col("n_shingles") / _SHINGLES_PER_MEMBER)
+    placed, _ = with_offsets(sets, "place", members, [*order, "set_id"])
+    return placed.withColumn("block", F.expr(f"place div {block_size}"))
 
 
 def _survivors(tile: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    """Split a tile into the smaller ones that the estimates leave connected."""
-    labels = tile["label"].to_numpy()
+    """Split a tile into the smaller ones that the estimates leave connected.
+
+    Each is named after its members, so one that several tiles yield need be verified only once.
+    """
+    ids, labels = tile["set_id"].to_numpy(), tile["label"].to_numpy()
     likely = similarity.may_link(tile["sketch"], tile["n_shingles"].to_numpy())
     likely &= labels[:, None] != labels
-    parts = mix((tile["tile"].to_numpy() + first_reachable(likely)).view(np.uint64))
-    columns = {"tile": parts.view(np.int64), "set_id": tile["set_id"], "label": labels}
+    parts, names = first_reachable(likely), np.zeros(len(ids), np.uint64)
+    np.add.at(names, parts, mix(ids.view(np.uint64)))
+    columns = {"tile": names[parts].view(np.int64), "set_id": ids, "label": labels}
     return pa.record_batch(columns).filter(likely.any(axis=1))
 
 

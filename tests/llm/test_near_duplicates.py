@@ -71,9 +71,9 @@ def test_a_large_group_costs_a_few_small_tiles_per_member(spark):
     docs = documents(spark, [(n, " ".join(edited(base, 1, n))) for n in range(3000)])
     links = near_duplicates._Search._links
 
-    def measured(search, tiles):
+    def measured(search, tiles, sets):
         sizes.extend(size for (size,) in tiles.selectExpr("size(members)").collect())
-        return links(search, tiles)
+        return links(search, tiles, sets)
 
     with patch.object(near_duplicates._Search, "_links", measured):
         found = find_near_duplicates(docs, block_size=32)
