@@ -24,6 +24,7 @@ _ECHO_REACH = 24
 _ECHO, _PADDING, _SYMBOLS = 256, 512, 513
 _CHUNKS_PER_PRODUCT = 8
 _CHUNKS_PER_BLOCK = 256
+_DOUBT = 0.02
 
 
 @dataclass(frozen=True)
@@ -132,21 +133,27 @@ class ByteNetwork:
 def train(
     texts: pa.Array,
     labels: np.ndarray,
-    steps: int = 400,
+    steps: int = 300,
     batch_size: int = 24,
-    learning_rate: float = 0.02,
+    learning_rate: float = 0.005,
     seed: int = 0,
 ) -> ByteNetwork:
-    """Fit a network to whole texts with Adam. Without any, it stays untrained."""
+    """Fit a network to whole texts with Adam. Without any, it stays untrained.
+
+    Both labels are drawn equally often, and are taken with a little doubt. Otherwise the network
+    stops learning as soon as the rarer label's few examples are fitted.
+    """
     random = np.random.default_rng(seed)
     network = ByteNetwork.untrained(random)
     if len(labels) == 0:
         return network
     chunks, weights = Chunks.of(texts), list(vars(network).values())
     means, squares = ([np.zeros(weight.shape) for weight in weights] for _ in range(2))
+    rarity = 1 / np.where(labels == 1, labels.sum(), len(labels) - labels.sum())
+    targets = np.clip(labels, _DOUBT, 1 - _DOUBT)
     for step in range(1, steps + 1):
-        batch = random.integers(len(labels), size=batch_size)
-        gradients = vars(network.gradients(chunks.take(batch), labels[batch])).values()
+        batch = random.choice(len(labels), batch_size, p=rarity / rarity.sum())
+        gradients = vars(network.gradients(chunks.take(batch), targets[batch])).values()
         rate = learning_rate * min(1, 2 * (1 - (step - 1) / steps))
         for weight, gradient, mean, square in zip(weights, gradients, means, squares, strict=True):
             mean += 0.1 * (gradient - mean)
