@@ -92,11 +92,12 @@ class Lookup:
     """The one side of a join, computed once and measured.
 
     It is broadcast if it fits the session's broadcast threshold, and joined by a salted
-    shuffle if it does not.
+    shuffle if it does not. If a column tells how many facts each key has, naming it as `weight`
+    spares the pass that would count them.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._keys = list(keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None):
+        self._keys, self._weight = list(keys), weight
         self._rows, size = materialize_measured(rows, F.sum(_row_bytes(rows)))
         self._fits = (size or 0) <= broadcast_limit(rows.sparkSession)
 
@@ -118,8 +119,9 @@ class Lookup:
         rows = self._rows.toDF(*(renamed.get(name, name) for name in self._rows.columns))
         if self._fits:
             return _join(facts, F.broadcast(rows), keys, how, where)
+        salting = Salting(rows if self._weight else facts, keys, self._weight)
         # Left to itself, Spark would go by the compressed size and might broadcast after all.
-        return Salting(facts, keys).join(facts, rows.hint("merge"), how, where)
+        return salting.join(facts, rows.hint("merge"), how, where)
 
 
 def _join(
