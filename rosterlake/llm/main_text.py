@@ -2,68 +2,104 @@
 
 A linear classifier gives each block its log-odds of being content, which become capacities to
 the source or the sink. Blocks that follow each other or are close in the element tree are tied
-by further edges. The minimum cut then keeps a one-word paragraph inside the article, and drops
-a sentence between two menus, though the classifier alone would do neither.
+by further edges. The minimum cut then keeps a lone link between two paragraphs and drops a
+list of them, though the classifier sees no difference.
 """
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import mul
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import ColumnOrName, as_column
-from rosterlake.llm.html_blocks import HEADINGS, Block, Element, parse_blocks
+from rosterlake.llm.html_blocks import Block, parse_blocks
 from rosterlake.llm.min_cut import source_side
+from rosterlake.llm.page_layout import Layout, container_of
 from rosterlake.llm.workers import map_texts
 
-# Tags, ARIA roles and words in class names or ids with which pages mark what is not the article.
-_FURNITURE_TAGS = set("aside dialog footer menu nav".split())
-_FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
-)
-_FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disclaimer discussion foot footer gdpr login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond responses share sharing side sidebar signup social "
-    "sponsor sponsored subscribe teaser toolbar topbar trending widget".split()
-)
-# The first words of class names that tell a state or a topic, as in `has-sidebar` or `tag-ads`.
-_QUALIFIERS = set("category has is no tag with without".split())
-# Tags that hold a part of a text rather than a text.
-_PARTS = HEADINGS | set("blockquote dd dl dt figure li ol p pre table tbody tr ul".split())
 _NOTICE = re.compile(r"©|all rights reserved|\b(?:uses?|accept) cookies|^advertisement$", re.I)
 _LONGEST_NOTICE = 300
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _CAPACITY_PER_LOG_ODD = 100
+_FITTING_STEPS = 500
+
+
+class Features(NamedTuple):
+    """What the classifier knows about a block; or, in the same shape, its log-odds for each."""
+
+    bias: float
+    log_length: float
+    link_share: float
+    sentence: float
+    headline: float
+    notice: float
+    furniture: float
+    inside_article: float
+    outside_declared_article: float
+    outside_guessed_article: float
+
+
+# What markup means, before any page has been seen.
+_PRIOR = Features(
+    bias=-1.0,
+    log_length=0.6,
+    link_share=-4.0,
+    sentence=0.5,
+    headline=2.0,
+    notice=-2.0,
+    furniture=-12.0,
+    inside_article=3.0,
+    outside_declared_article=-5.0,
+    outside_guessed_article=-2.5,
+)
+_PRIOR_STRENGTH = 20
 
 
 @dataclass(frozen=True)
 class Weights:
-    """The classifier's log-odds per feature, and the costs of labelling two blocks differently.
+    """The classifier's log-odds, and the costs of labelling two close blocks differently."""
 
-    The defaults are set by hand from what markup means; they are not fitted to any site.
-    """
-
-    bias: float = -1.0
-    log_length: float = 0.6
-    link_share: float = -4.0
-    sentence: float = 0.5
-    headline: float = 2.0
-    notice: float = -2.0
-    furniture: float = -12.0
-    inside_article: float = 3.0
-    outside_declared_article: float = -5.0
-    outside_guessed_article: float = -2.5
+    log_odds: Features = _PRIOR
     adjacent: float = 0.3
     siblings: float = 0.9
     cousins: float = 0.4
 
 
+def fit_weights(pages: DataFrame, max_pages: int = 256, max_page_bytes: int = 1 << 17) -> Weights:
+    """Fit the classifier to a crawl, by logistic regression that starts from the prior.
+
+    It needs no labels: a page that declares its article labels its own blocks, and teaches with
+    and without that markup. The examples are a sample of at most `max_pages` different `html`
+    values of at most `max_page_bytes` each. If none declares an article, the prior stands.
+    """
+    page, lot = pages["html"].cast("string"), F.xxhash64(pages["html"])
+    sample = (
+        pages.where(F.pmod(lot, max(pages.count(), 1)) < 2 * max_pages)
+        .where(F.octet_length(page) <= max_page_bytes)
+        .select(lot.alias("lot"), page.cast("binary").alias("page"))
+        .distinct()
+        .orderBy("lot")
+        .take(max_pages)
+    )
+    examples = [pair for row in sample for pair in _examples(row.page.decode(errors="replace"))]
+    if not examples:
+        return Weights()
+    features, labels = (np.array(column, float) for column in zip(*examples, strict=True))
+    odds, pull = np.array(_PRIOR), _PRIOR_STRENGTH * np.eye(len(_PRIOR))
+    # This bounds the curvature everywhere, so each step is sure to improve the fit.
+    step = np.linalg.inv(features.T @ features / 4 + pull)
+    for _ in range(_FITTING_STEPS):
+        errors = (1 + np.tanh(features @ odds / 2)) / 2 - labels
+        odds -= step @ (features.T @ errors + pull @ (odds - _PRIOR))
+    return Weights(Features(*odds.tolist()))
+
+
 def main_text(page: ColumnOrName, weights: Weights = Weights()) -> Column:
     """The content blocks of a whole HTML page in their order, joined by single spaces.
 
@@ -83,154 +119,45 @@ def main_text(page: ColumnOrName, weights: Weights = Weights()) -> Column:
 def extract_text(page: str, weights: Weights = Weights()) -> str:
     """The main text of one page."""
     blocks, elements = parse_blocks(page.removeprefix("\ufeff"))
-    layout = _Layout(blocks, elements)
-    odds = [_capacity(_log_odds(block, layout, weights)) for block in blocks]
-    kept = source_side(odds, _ties(blocks, layout, weights))
+    layout = Layout(blocks, elements)
+    odds = (sum(map(mul, _features(block, layout), weights.log_odds)) for block in blocks)
+    kept = source_side(list(map(_capacity, odds)), _ties(blocks, layout, weights))
     return " ".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
 
 
-class _Layout:
-    """Which elements are page furniture, and which make up the article."""
-
-    def __init__(self, blocks: list[Block], elements: list[Element]):
-        self._elements = elements
-        self._prose = self._summed(blocks)
-        self._headed = self._summed(block for block in blocks if block.element.box.tag == "h1")
-        self.furniture = self._furniture()
-        free = [block for block in blocks if block.element not in self.furniture]
-        declared = self._declared_article(self._summed(free))
-        self.is_declared = declared is not None
-        self.article = self._below({declared} if declared else self._guessed_article(free))
-
-    def _summed(self, blocks: Iterable[Block]) -> Counter[Element]:
-        """The length of the blocks' unlinked text in and below each element."""
-        sums = Counter()
-        for block in blocks:
-            sums[block.element] += _prose_length(block)
-        for element in reversed(self._elements):
-            if element in sums:
-                sums[element.parent] += sums[element]
-        return sums
-
-    def _below(self, tops: set[Element]) -> set[Element]:
-        for element in self._elements:
-            if element.parent in tops:
-                tops.add(element)
-        return tops
-
-    def _furniture(self) -> set[Element]:
-        """A header is furniture only outside an article, and an article only inside another."""
-        marked, in_article, in_main = set(), set(), set()
-        for element in self._elements:
-            tag, parent = element.tag, element.parent
-            words = _name_words(element)
-            is_header = tag == "header" or "header" in words and not words & {"entry", "post"}
-            is_suspect = (
-                tag == "form"
-                or not words.isdisjoint(_FURNITURE_WORDS)
-                or (tag == "article" and parent in in_article)
-                or (is_header and parent not in in_article and parent not in in_main)
-            )
-            if (
-                parent in marked
-                or tag in _FURNITURE_TAGS
-                or element.attributes.get("role") in _FURNITURE_ROLES
-                or (is_suspect and not self._wraps_page(element))
-            ):
-                marked.add(element)
-            if tag == "article" or parent in in_article:
-                in_article.add(element)
-            if _is_main(element) or parent in in_main:
-                in_main.add(element)
-        return marked
-
-    def _wraps_page(self, element: Element) -> bool:
-        """Whether an element holds the headline and most text, whatever its name suggests."""
-        holds_most = 2 * self._prose[element] > self._prose[self._elements[0]]
-        return element.tag in ("html", "body", "main") or element in self._headed and holds_most
-
-    def _declared_article(self, free: Counter[Element]) -> Element | None:
-        """The `article`, or else the `main` element, with a fair part of the free text."""
-        for is_wanted in (lambda element: element.tag == "article", _is_main):
-            found = [element for element in free if element and is_wanted(element)]
-            best = max(found, key=lambda one: free[one] * self._boost(one), default=None)
-            if best and (best in self._headed or 5 * free[best] >= free[self._elements[0]]):
-                return best
-        return None
-
-    def _guessed_article(self, free: list[Block]) -> set[Element]:
-        """The container with the most text and those like it, or what holds it and the headline."""
-        lengths = Counter()
-        for block in free:
-            lengths[_container(block)] += _prose_length(block)
-        best = max(lengths, key=lambda one: lengths[one] * self._boost(one), default=None)
-        if best is None:
-            return set()
-        outer = best.parent
-        if best not in self._headed and outer and outer in self._headed and outer.tag != "body":
-            return {outer}
-        look = (best.parent, best.tag, best.attributes or None)
-        return {best, *(one for one in lengths if (one.parent, one.tag, one.attributes) == look)}
-
-    def _boost(self, element: Element) -> int:
-        return 4 if element in self._headed else 1
-
-
-def _prose_length(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
-
-
-def _is_main(element: Element) -> bool:
-    return element.tag == "main" or element.attributes.get("role") == "main"
-
-
-def _container(block: Block) -> Element:
-    """The element of which the block is a paragraph, however it is marked up."""
-    container = block.element.box
-    for _ in range(4):
-        if container.tag in _PARTS:
-            container = container.parent.box
-    return container
-
-
-def _name_words(element: Element) -> set[str]:
-    words = set()
-    if attributes := element.attributes:
-        for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-            parts = [part.lower() for part in _NAME_WORD.findall(name)]
-            if _QUALIFIERS.isdisjoint(parts[:1]):
-                words.update(parts)
-    return words
-
-
-def _log_odds(block: Block, layout: _Layout, weights: Weights) -> float:
-    text = block.text
-    if block.element in layout.article:
-        place = weights.inside_article
-    elif layout.is_declared:
-        place = weights.outside_declared_article
-    else:
-        place = weights.outside_guessed_article
-    return (
-        weights.bias
-        + place
-        + weights.log_length * math.log1p(len(text) / 6)
-        + weights.link_share * block.link_share
-        + weights.sentence * (text[-1] in ".!?…。")
-        + weights.headline * (block.element.box.tag == "h1")
-        + weights.notice * (len(text) <= _LONGEST_NOTICE and _NOTICE.search(text) is not None)
-        + weights.furniture * (block.element in layout.furniture)
+def _features(block: Block, layout: Layout) -> Features:
+    text, is_inside = block.text, block.element in layout.article
+    return Features(
+        bias=1,
+        log_length=math.log1p(len(text) / 6),
+        link_share=block.link_share,
+        sentence=text[-1] in ".!?…。",
+        headline=block.element.box.tag == "h1",
+        notice=len(text) <= _LONGEST_NOTICE and _NOTICE.search(text) is not None,
+        furniture=block.element in layout.furniture,
+        inside_article=is_inside,
+        outside_declared_article=not is_inside and layout.is_declared,
+        outside_guessed_article=not is_inside and not layout.is_declared,
     )
 
 
-def _ties(blocks: list[Block], layout: _Layout, weights: Weights) -> Iterator[tuple[int, int, int]]:
+def _examples(page: str) -> Iterator[tuple[Features, bool]]:
+    blocks, elements = parse_blocks(page)
+    layout = Layout(blocks, elements)
+    if layout.is_declared:
+        content = layout.article - layout.furniture
+        for view in (layout, Layout(blocks, elements, blind=True)):
+            yield from ((_features(block, view), block.element in content) for block in blocks)
+
+
+def _ties(blocks: list[Block], layout: Layout, weights: Weights) -> Iterator[tuple[int, int, int]]:
     """Tie each block to the last one of its kind: anywhere, in its container, and one level up.
 
     Furniture is a kind of its own, so that an advert neither splits an article nor drags it down.
     """
     last_seen = {}
     for number, block in enumerate(blocks):
-        container = _container(block)
+        container = container_of(block)
         scopes = (None, container, container.parent)
         costs = (weights.adjacent, weights.siblings, weights.cousins)
         for level, (scope, cost) in enumerate(zip(scopes, costs, strict=True)):

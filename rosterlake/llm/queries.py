@@ -7,7 +7,7 @@ from rosterlake.llm.byte_network import ByteNetwork
 from rosterlake.llm.corpus import read_table
 from rosterlake.llm.decontamination import find_leaks
 from rosterlake.llm.fingerprints import OrderMinHash
-from rosterlake.llm.main_text import main_text
+from rosterlake.llm.main_text import fit_weights, main_text
 from rosterlake.llm.mixing import plan_mix
 from rosterlake.llm.near_duplicates import find_near_duplicates
 from rosterlake.llm.quality import PASS_MARK, fit_quality_model, is_held_out, quality_score
@@ -85,7 +85,7 @@ def rotating_weights(docs: DataFrame) -> DataFrame:
 def page_main_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The article of each page, without anything around it."""
     pages = read_table(spark, corpus_dir, "pages")
-    texts = pages.select("page_id", "url", main_text("html").alias("text"))
+    texts = pages.select("page_id", "url", main_text("html", fit_weights(pages)).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rosterlake.llm.main_text import Weights, extract_text, main_text
+from rosterlake.llm.corpus import read_table
+from rosterlake.llm.main_text import Weights, extract_text, fit_weights, main_text
 from rosterlake.llm.min_cut import source_side
 from rosterlake.llm.queries import page_main_texts
 from tests.llm.support import table_rows, text_of, with_clashes
@@ -46,9 +47,24 @@ LAYOUTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, sample_dir):
+    return fit_weights(read_table(spark, sample_dir, "pages"))
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_article_is_found_in_any_layout(layout):
-    assert extract_text(LAYOUTS[layout]) == ARTICLE
+def test_the_article_is_found_in_any_layout(layout, fitted):
+    assert extract_text(LAYOUTS[layout]) == extract_text(LAYOUTS[layout], fitted) == ARTICLE
+
+
+def test_pages_that_declare_their_article_teach_about_those_that_do_not(spark):
+    def page(tag, seed):
+        return f"<{tag}>{BODY}</{tag}><div><p>{text_of(seed, 350)}.</p></div>"
+
+    examples = [None, "", *(page("article", seed) for seed in range(100))]
+    learned = fit_weights(with_clashes(frame(spark, "html string", zip(examples * 2))))
+    assert extract_text(page("div", 999), learned) == ARTICLE != extract_text(page("div", 999))
+    assert fit_weights(frame(spark, "html string", [(page("div", 1),)])) == Weights()
 
 
 @pytest.mark.parametrize(
