@@ -14,20 +14,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from rosterlake.llm.alignment import MATCH, align
-from rosterlake.llm.corpus import keyed_rows, row_key
 from rosterlake.llm.offsets import with_offsets
 from rosterlake.llm.spans import Spans, bounds_of, ranges, text_bytes, window_hashes
-from rosterlake.llm.workers import Batches, map_batches, sliced
-from rosterlake.operators.joins import Lookup, told_apart
+from rosterlake.llm.workers import Batches, map_batches, map_texts, sliced
 from rosterlake.sources.scratch import materialize
 
-_LEAK_SCHEMA = (
-    "row_key struct<doc_id: bigint, content: bigint>, item_id bigint, score bigint, "
-    "similarity double, start_char bigint, end_char bigint"
+_LEAK = pa.struct(
+    {
+        "item_id": pa.int64(),
+        "score": pa.int64(),
+        "similarity": pa.float64(),
+        "start_char": pa.int64(),
+        "end_char": pa.int64(),
+    }
 )
 _WIDE_PUNCTUATION = r"[^\x00-\x7f\pL\pN\pM]"
 _WORD_BYTES = bytes(byte > 0x7F or bytes([byte]).isalnum() for byte in range(256))
@@ -73,28 +77,31 @@ def find_leaks(
 
     Items are broadcast in blocks of `block_bytes`, and the corpus is read twice per block.
     """
-    leaks = _leaks(docs, items, rule, block_bytes)
-    return leaks.select("row_key.doc_id", *leaks.columns[1:])
+    per_block = _leak_columns(docs, items, rule, block_bytes)
+    return reduce(DataFrame.union, (docs.select("doc_id", F.inline(leaks)) for leaks in per_block))
 
 
 def drop_leaks(
     docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), block_bytes: int = 1 << 23
 ) -> DataFrame:
     """The rows without any copy of an item, unchanged and with all their columns."""
-    leaking = Lookup.keys_of(_leaks(docs, items, rule, block_bytes), ["row_key"])
-    return leaking.join(told_apart(keyed_rows(docs)), "left_anti").select("row.*")
-
-
-def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule, block_bytes: int) -> DataFrame:
-    context = docs.sparkSession.sparkContext
-    texts = docs.select(row_key(docs).alias("row_key"), docs["text"].cast("string"))
-    found = []
+    clean = docs
+    for number, leaks in enumerate(_leak_columns(docs, items, rule, block_bytes)):
+        # Stored between blocks, or each task would need all of them at once.
+        clean = (materialize(clean) if number else clean).where(F.size(leaks) == 0)
+    return clean
+
+
+def _leak_columns(
+    docs: DataFrame, items: DataFrame, rule: LeakRule, block_bytes: int
+) -> Iterator[Column]:
+    """For each block of items, the array of its leaks into the column `text`."""
+    kind = from_arrow_type(pa.list_(_LEAK)).simpleString()
     for block in _blocks(items, block_bytes):
         benchmark = _Benchmark(block, rule)
-        benchmark.choose_seeds(*_corpus_counts(texts, benchmark.all_grams, rule))
-        search = partial(_search, benchmark=context.broadcast(benchmark))
-        found.append(map_batches(texts, search, _LEAK_SCHEMA))
-    return reduce(DataFrame.unionByName, found)
+        benchmark.choose_seeds(*_corpus_counts(docs, benchmark.all_grams, rule))
+        shared = docs.sparkSession.sparkContext.broadcast(benchmark)
+        yield map_texts(partial(_search, benchmark=shared), F.col("text"), kind)
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -155,7 +162,7 @@ class _Benchmark:
     def __init__(self, items: pa.Table, rule: LeakRule):
         words = _Words(items["text"].combine_chunks(), rule.seed_words)
         owners, is_whole = words.locate(np.arange(len(words.grams)))
-        self.rule, self.ids = rule, items["item_id"].combine_chunks()
+        self.rule, self.ids = rule, items["item_id"].to_pylist()
         self.words, self.bounds = words.hashes, words.bounds
         self.all_grams, self._owners = words.grams[is_whole], owners[is_whole]
 
@@ -203,10 +210,10 @@ class _Benchmark:
             yield text, items[first], start, end
 
 
-def _corpus_counts(texts: DataFrame, grams: np.ndarray, rule: LeakRule) -> tuple[np.ndarray, int]:
+def _corpus_counts(docs: DataFrame, grams: np.ndarray, rule: LeakRule) -> tuple[np.ndarray, int]:
     """How often the corpus has each of the n-grams, and how many words it has."""
     wanted = _GramSet(grams)
-    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def count(batches: Batches) -> Batches:
         # The extra, last counter is that of all words.
@@ -219,7 +226,8 @@ def _corpus_counts(texts: DataFrame, grams: np.ndarray, rule: LeakRule) -> tuple
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"number": seen, "uses": counts[seen]})
 
-    counted = map_batches(texts.select("text"), count, "number bigint, uses bigint")
+    texts = docs.select(docs["text"].cast("string"))
+    counted = map_batches(texts, count, "number bigint, uses bigint")
     summed = counted.groupBy("number").agg(F.sum("uses").alias("uses")).toArrow()
     shared.destroy()
     counts = np.zeros(len(wanted.hashes) + 1, np.int64)
@@ -227,26 +235,16 @@ def _corpus_counts(texts: DataFrame, grams: np.ndarray, rule: LeakRule) -> tuple
     return counts[wanted.find(grams)[1]], int(counts[-1])
 
 
-def _search(batches: Batches, benchmark: Broadcast) -> Batches:
+def _search(texts: pa.Array, benchmark: Broadcast) -> pa.Array:
     items: _Benchmark = benchmark.value
-    for batch in sliced(batches):
-        words, best = _Words(batch["text"], items.rule.seed_words), {}
-        for text, item, start, end in items.passages(words):
-            wanted = items.words[items.bounds[item] : items.bounds[item + 1]]
-            score, first, last = align(wanted, words.hashes[start:end])
-            if score >= items.rule.least_score(len(wanted)):
-                if (text, item) not in best or score > best[text, item][0]:
-                    best[text, item] = score, *words.code_points(text, start + first, start + last)
-        if best:
-            rows = np.array([(*pair, *passage) for pair, passage in best.items()], np.int64)
-            texts, found, scores, starts, ends = rows.T.copy()
-            yield pa.record_batch(
-                {
-                    "row_key": batch["row_key"].take(texts),
-                    "item_id": items.ids.take(found),
-                    "score": scores,
-                    "similarity": scores / (MATCH * np.diff(items.bounds)[found]),
-                    "start_char": starts,
-                    "end_char": ends,
-                }
-            )
+    words, best = _Words(texts, items.rule.seed_words), {}
+    for text, item, start, end in items.passages(words):
+        wanted = items.words[items.bounds[item] : items.bounds[item + 1]]
+        score, first, last = align(wanted, words.hashes[start:end])
+        if score >= items.rule.least_score(len(wanted)) and score > best.get((text, item), [0])[0]:
+            place = words.code_points(text, start + first, start + last)
+            best[text, item] = score, score / (MATCH * len(wanted)), *place
+    leaks = [[] for _ in range(len(texts))]
+    for (text, item), passage in best.items():
+        leaks[text].append((items.ids[item], *passage))
+    return pa.array(leaks, pa.list_(_LEAK))

@@ -10,7 +10,7 @@ from rosterlake.llm.alignment import align
 from rosterlake.llm.decontamination import LeakRule, _Benchmark, _Words, drop_leaks, find_leaks
 from rosterlake.llm.queries import benchmark_leaks
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, table_rows, text_of, with_clashes
-from tests.support import assert_same, frame, rows_of
+from tests.support import assert_same, frame, physical_plan, rows_of
 
 ITEMS = "item_id bigint, text string"
 ITEM = prose(1, 40)
@@ -86,12 +86,15 @@ def test_a_common_phrase_is_no_seed():
         assert len(list(benchmark.passages(words))) == passages
 
 
-@pytest.mark.usefixtures("no_broadcasts")
 def test_only_the_leaking_rows_are_dropped_whatever_their_ids(spark):
     clean = [(1, "clean"), (1, "clean"), (None, "clean"), (2, None)]
     docs = with_clashes(documents(spark, [*clean, (1, inside(ITEM)), *[(None, inside(ITEM))] * 2]))
     items = with_clashes(frame(spark, ITEMS, [(None, " ".join(ITEM))] * 2))
-    assert_same(drop_leaks(docs, items), with_clashes(documents(spark, clean)).toArrow())
+    kept = drop_leaks(docs, items, block_bytes=200)
+    assert_same(kept, with_clashes(documents(spark, clean)).toArrow())
+    for result in (drop_leaks(docs, items), find_leaks(docs, items)):
+        operators = re.findall(r"^\(\d+\) (\w+)", physical_plan(result), re.MULTILINE)
+        assert "Exchange" not in operators and operators.count("ArrowEvalPython") == 1
     found = find_leaks(docs, items).select("doc_id", "item_id", "similarity")
     assert rows_of(found) == [(None, None, 1.0)] * 4 + [(1, None, 1.0)] * 2
 
