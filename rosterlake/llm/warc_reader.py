@@ -56,7 +56,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 1 << 23) -> Dat
         starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
         all_splits = files.withColumn("offset", F.explode(starts)).repartition(tasks)
         find = partial(_find_candidates, split_bytes=split_bytes)
-        schema = "path string, offset bigint, successor bigint, target bigint"
+        schema = "path string, offset bigint, successor bigint"
         candidates = materialize(map_batches(all_splits, find, schema))
         entries = materialize(_reachable(files, candidates, most or 1), lasting=True)
     arrow_schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
@@ -67,20 +67,19 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 1 << 23) -> Dat
 def _reachable(files: DataFrame, candidates: DataFrame, splits: int) -> DataFrame:
     """The `offset` at which the chain from each file's start enters each split that it touches.
 
-    A candidate's `target` is where its chain leaves its split, unless it breaks before. Each step
-    follows the targets from all offsets reached so far, and doubles the distance that they cover.
+    A candidate's `successor` is the first beyond its split, unless its chain breaks before. Each
+    step follows the successors of all offsets reached so far, and doubles how far they lead.
     """
     place = ["path", "offset"]
     reached = files.withColumn("offset", F.lit(0).cast("bigint"))
-    targets = candidates.select("path", F.col("target").alias("offset"))
-    ways_in = targets.unionByName(reached.select(place)).distinct()
-    jumps = candidates.join(ways_in, place, "left_semi").select(*place, "target")
+    ways_in = candidates.select("path", "successor").union(reached.select(place)).distinct()
+    jumps = candidates.join(ways_in.toDF(*place), place, "left_semi")
     for _ in range((splits - 1).bit_length()):
         jumps = materialize(jumps)
-        further = reached.join(jumps, place).selectExpr("path", "length", "target AS offset")
+        further = reached.join(jumps, place).selectExpr("path", "length", "successor AS offset")
         reached = materialize(reached.unionByName(further.where("offset < length")))
-        onward = jumps.selectExpr("path", "offset AS target", "target AS beyond")
-        jumps = jumps.join(onward, ["path", "target"]).selectExpr(*place, "beyond AS target")
+        onward = jumps.selectExpr("path", "offset AS successor", "successor AS beyond")
+        jumps = jumps.join(onward, ["path", "successor"]).selectExpr(*place, "beyond AS successor")
     return reached
 
 
@@ -128,13 +127,12 @@ def _find_candidates(batches: Batches, split_bytes: int) -> Batches:
     for split in _splits(batches, split_bytes):
         if found := list(split.candidates()):
             offsets, successors = np.array(found).T
-            targets = successors[_chain_ends(offsets, successors)]
+            beyond = successors[_chain_ends(offsets, successors)]
             yield pa.record_batch(
                 {
                     "path": pa.repeat(split.path, len(found)),
                     "offset": offsets,
-                    "successor": successors,
-                    "target": pa.array(targets, mask=targets < split.end),
+                    "successor": pa.array(beyond, mask=beyond < split.end),
                 }
             )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm.warc_format import base32, format_record, sha1_base32
 from rosterlake.llm.workers import Batches, map_batches, writing
-from rosterlake.operators.joins import Lookup, told_apart
+from rosterlake.operators.joins import Lookup
 from rosterlake.sources.files import Files
 from rosterlake.sources.scratch import materialize
 
@@ -69,13 +69,12 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
     page = F.struct(F.isnull("page_id").alias("nameless"), "page_id", "url")
     shared = (
-        payloads.where(F.col("size") >= min_revisit_bytes)
-        .groupBy("identity")
+        payloads.groupBy("identity")
         .agg(F.min(page).alias("first"), F.count("*").alias("pages"))
         .where("pages > 1")
     )
-    joined = Lookup(shared.drop("pages"), ["identity"]).join(told_apart(payloads))
-    revisits = F.coalesce(F.col("first") != page, F.lit(False))
+    joined = Lookup(shared, ["identity"], weight="pages").join(payloads)
+    revisits = ((F.col("first") != page) & (F.col("size") >= min_revisit_bytes)).eqNullSafe(True)
     return joined.select(
         "page_id",
         "url",
