@@ -21,6 +21,8 @@ EVENT_SCHEMA = (
     "conv_id bigint, turn bigint, message_id bigint, seq bigint, kind string, role string, "
     "text string"
 )
+TURNS_PER_PART = 256
+
 _RESTARTS = ("message", "edit", "regenerate", "delete")
 _ESCAPE = "&#"
 
@@ -81,7 +83,7 @@ class Template:
         return [(control, f"{_ESCAPE}{ord(control[0])};{control[1:]}") for control in controls]
 
 
-def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
+def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final `role` and `text` of every message, with `conv_id`, `part`, `turn`, `message_id`.
 
     The log is partitioned by conversation, and a long one into `part`s of so many turn numbers,
@@ -117,7 +119,7 @@ def format_chats(
     events: DataFrame,
     template: Template = Template(),
     learned_role: str = "assistant",
-    turns_per_part: int = 256,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """One row per conversation and `part`: `n_turns`, the `formatted` text and its `loss_spans`.
 
