@@ -80,7 +80,8 @@ class _Tree:
     """The stack of open elements, and the text gathered since the last break."""
 
     def __init__(self):
-        self._current = self._current.box = Element("", {})
+        self._current = Element("", {})
+        self._current.box = self._current
         self._open_tags = Counter()
         self._pieces: list[str] = []
         self._linked = self._length = 0

@@ -72,22 +72,24 @@ def _groups(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFra
         summary = map_texts(similarity.sketch, F.col("text"), kind).alias("summary")
         rows = materialize(texts.select("row_key", summary).select("row_key", "summary.*"))
         sets = _distinct_sets(rows)
-        search = _Search(_listed_sets(sets, texts, similarity), similarity)
-        labels = search.labels(block_size)
-        grouped = sets.join(labels, "set_id", "left").select(
-            "digest", "row_key", "copies", F.coalesce("label", "set_id").alias("label")
-        )
-        grouped = materialize(grouped)
-        firsts = grouped.groupBy("label").agg(
-            _first("row_key")["row_key"].alias("first"), F.sum("copies").alias("size")
-        )
-        leaders = Lookup(firsts.where("size > 1"), ["label"]).join(grouped, "inner")
-        leaders = Lookup(leaders.select("digest", "first"), ["digest"])
-        joined = leaders.join(told_apart(rows.drop("sketch")))
+        labels = _Search(_listed_sets(sets, texts, similarity), similarity).labels(block_size)
+        joined = _firsts_by_digest(sets, labels).join(told_apart(rows.drop("sketch")))
         first = F.coalesce("first", "row_key").alias("first")
         return materialize(joined.select("row_key", "n_shingles", first), lasting=True)
 
 
+def _firsts_by_digest(sets: DataFrame, labels: DataFrame) -> Lookup:
+    """The `first` row of its group, for each set whose group has several rows."""
+    label = F.coalesce("label", "set_id").alias("label")
+    grouped = sets.join(labels, "set_id", "left").select("digest", "row_key", "copies", label)
+    grouped = materialize(grouped)
+    firsts = grouped.groupBy("label").agg(
+        _first("row_key")["row_key"].alias("first"), F.sum("copies").alias("rows")
+    )
+    led = Lookup(firsts.where("rows > 1"), ["label"], weight="rows").join(grouped, "inner")
+    return Lookup(led.select("digest", "first", "copies"), ["digest"], weight="copies")
+
+
 def _first(*columns: str) -> Column:
     """The columns, starting with `row_key`, of a group's row with the smallest id."""
     return F.min(F.struct(F.isnull("row_key.doc_id").alias("nameless"), *columns))
@@ -107,9 +109,8 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 def _listed_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that may have a link, with the `values` whose lists they enter, and their `text`.
 
-    If two sketches must share some number of values, they share one among the rarest of each
-    that remain when one less than that number is set aside. Values that no other sketch has are
-    the rarest of all, and need no list.
+    Two sketches that share n values still share one after each has set aside its n - 1 most
+    common. Values that no other sketch has are the rarest of all, and need no list.
     """
     postings = sets.select("set_id", "n_shingles", F.explode("sketch").alias("value"))
     counted = postings.groupBy("value").agg(F.count("*").alias("holders"))
@@ -150,7 +151,7 @@ class _Search:
         return sets.select("set_id", "label")
 
     def _neighbour_tiles(self, sets: DataFrame, block_size: int) -> DataFrame:
-        """Put each set into a block of two of its lists; the one deal ties the other together."""
+        """Deal each set into blocks twice, by two of its lists, so that the blocks overlap."""
         values = F.col("values")
         two = F.array(values[0], F.coalesce(F.get(values, 1), values[0]))
         dealt = sets.select("set_id", "n_shingles", F.posexplode(two).alias("deal", "of"))
@@ -213,13 +214,14 @@ class _Search:
 
     def _links(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
         """Edges between labels that connect whatever the links inside the tiles connect."""
-        members = tiles.select("tile", F.explode("members").alias("set_id"))
-        members = members.join(sets.select("set_id", "label"), "set_id")
-        sketched = members.join(self._listed.select("set_id", "n_shingles", "sketch"), "set_id")
+        members = materialize(tiles.select("tile", F.explode("members").alias("set_id")))
+        # A stray in the lists of a huge group is a member of very many tiles.
+        salting = Salting(members, ["set_id"])
+        labelled = self._listed.join(sets.select("set_id", "label"), "set_id")
+        sketched = salting.join(members, labelled.drop("values", "text"), "inner")
         estimate = partial(_survivors, similarity=self._similarity)
         likely = map_groups(sketched, "tile", estimate, "tile bigint, set_id bigint, label bigint")
-        likely = likely.repartition("set_id").distinct()
-        with_texts = likely.join(self._listed.select("set_id", "text"), "set_id")
+        with_texts = salting.join(likely.distinct(), self._listed.select("set_id", "text"), "inner")
         verify = partial(_spanning_links, similarity=self._similarity)
         return map_groups(with_texts, "tile", verify, "src bigint, dst bigint")
 
