@@ -1,8 +1,11 @@
 """Made-up texts and documents for the tests of the corpus operators."""
 
 import random
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from operator import call
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import pyarrow as pa
@@ -65,6 +68,12 @@ def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(name) for name in [*CLASHING, "a.b c"]})
 
 
+def side_by_side(**jobs: Callable[[], Any]) -> dict[str, Any]:
+    """The results of jobs that run at once, since a small one leaves most cores idle."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return dict(zip(jobs, pool.map(call, jobs.values()), strict=True))
+
+
 def table_rows(corpus_dir: str, name: str) -> list[dict]:
     return pq.read_table(dataset_path(corpus_dir, name)).to_pylist()
 

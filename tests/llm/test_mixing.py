@@ -7,7 +7,7 @@ import pytest
 
 from rosterlake.llm.mixing import plan_mix
 from rosterlake.llm.queries import rotating_weights, source_mix
-from tests.llm.support import ODD_TEXTS, table_rows, text_of, with_clashes
+from tests.llm.support import ODD_TEXTS, side_by_side, table_rows, text_of, with_clashes
 from tests.support import frame, physical_plan, rows_of
 
 DOCS = "doc_id bigint, text string, source string"
@@ -46,8 +46,24 @@ def plan(spark, rows, **options):
 
 
 @pytest.fixture(scope="module")
-def planned(spark):
-    return plan(spark, made_up_rows())
+def plans(spark):
+    rows, few = made_up_rows(), [(1, "a b", "hot"), (2, "c", "mid"), (3, None, "mid")]
+    return side_by_side(
+        usual=lambda: plan(spark, rows),
+        reversed=lambda: plan(spark, rows[::-1]),
+        other_seed=lambda: plan(spark, rows, seed=1),
+        greedy=lambda: plan(spark, few, share=9, block_tokens=1),
+        blank=lambda: plan(spark, [(1, " ", "hot"), (2, None, None)]),
+    )
+
+
+@pytest.fixture(scope="module")
+def planned(plans):
+    return plans["usual"]
+
+
+def taken_by(docs_and_mix):
+    return rows_of(docs_and_mix[1].taken())
 
 
 @pytest.fixture(scope="module")
@@ -102,21 +118,16 @@ def test_whole_documents_come_as_often_as_they_are_taken(planned):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(mix.taken()))
 
 
-@pytest.mark.parametrize("seed, same", [(0, True), (1, False)])
-def test_the_plan_follows_the_seed_and_not_the_order_of_rows(spark, planned, seed, same):
-    _, again = plan(spark, made_up_rows()[::-1], seed=seed)
-    assert (rows_of(again.taken()) == rows_of(planned[1].taken())) == same
+def test_the_plan_follows_the_seed_and_not_the_order_of_rows(plans):
+    assert taken_by(plans["reversed"]) == taken_by(plans["usual"]) != taken_by(plans["other_seed"])
 
 
-def test_a_mix_stops_when_all_sources_are_used_up(spark):
-    rows = [(1, "a b", "hot"), (2, "c", "mid"), (3, None, "mid")]
-    _, mix = plan(spark, rows, share=9, block_tokens=1)
-    assert rows_of(mix.taken()) == [(1, 2, 2, 6.0, 6), (2, 1, 1, 3.0, 3), (3, 0, 1, 3.0, 0)]
+def test_a_mix_stops_when_all_sources_are_used_up(plans):
+    assert taken_by(plans["greedy"]) == [(1, 2, 2, 6.0, 6), (2, 1, 1, 3.0, 3), (3, 0, 1, 3.0, 0)]
 
 
-def test_nothing_is_taken_from_empty_texts(spark):
-    _, mix = plan(spark, [(1, " ", "hot"), (2, None, None)])
-    assert rows_of(mix.taken()) == [(1, 0, 0, 0.0, 0), (2, 0, 0, 0.0, 0)]
+def test_nothing_is_taken_from_empty_texts(plans):
+    assert taken_by(plans["blank"]) == [(1, 0, 0, 0.0, 0), (2, 0, 0, 0.0, 0)]
 
 
 def test_weights_rotate_by_code_point_with_null_last(spark):

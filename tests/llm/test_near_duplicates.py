@@ -18,11 +18,15 @@ from tests.llm.support import (
     edited,
     prose,
     run_corpus_sql,
+    side_by_side,
     text_of,
     with_clashes,
 )
 from tests.support import assert_same, rows_of
 
+REPEATS = [(5, "same"), (5, "same"), (None, "Same"), (5, "other"), (None, "alone")]
+REPEATS += [(8, ""), (9, "")]
+
 
 def shingles(text):
     words = (text or "").encode().lower().split()
@@ -53,17 +57,29 @@ def hard_texts():
     return texts
 
 
-@pytest.mark.usefixtures("no_broadcasts")
-@pytest.mark.parametrize("block_size", [4, 128])
-def test_groups_are_those_of_comparing_all_pairs(spark, block_size):
-    texts = hard_texts()
-    found = find_near_duplicates(documents(spark, enumerate(texts)), block_size=block_size)
-    assert rows_of(found) == by_brute_force(texts)
+@pytest.fixture(scope="module")
+def found(spark, sample_dir):
+    """The searches of the tests below. On the hard texts, no join may be broadcast."""
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    hard = documents(shuffling, enumerate(hard_texts()))
+    repeats = with_clashes(documents(spark, REPEATS))
+    return side_by_side(
+        tiny_blocks=lambda: find_near_duplicates(hard, block_size=4),
+        usual_blocks=lambda: find_near_duplicates(hard),
+        sample=lambda: near_duplicate_groups(spark, sample_dir),
+        repeats=lambda: find_near_duplicates(repeats),
+        without_repeats=lambda: drop_near_duplicates(repeats),
+    )
+
+
+@pytest.mark.parametrize("search", ["tiny_blocks", "usual_blocks"])
+def test_groups_are_those_of_comparing_all_pairs(found, search):
+    assert rows_of(found[search]) == by_brute_force(hard_texts())
 
 
-def test_the_sample_matches_its_sql(spark, sample_dir):
-    expected = run_corpus_sql(sample_dir, NEAR_DUPLICATE_GROUPS_SQL)
-    assert_same(near_duplicate_groups(spark, sample_dir), expected)
+def test_the_sample_matches_its_sql(found, sample_dir):
+    assert_same(found["sample"], run_corpus_sql(sample_dir, NEAR_DUPLICATE_GROUPS_SQL))
 
 
 def test_a_large_group_costs_a_few_small_tiles_per_member(spark):
@@ -76,17 +92,13 @@ def test_a_large_group_costs_a_few_small_tiles_per_member(spark):
         return links(search, tiles, sets)
 
     with patch.object(near_duplicates._Search, "_links", measured):
-        found = find_near_duplicates(docs, block_size=32)
-    assert rows_of(found.select("component_id").distinct()) == [(0,)]
+        groups = find_near_duplicates(docs, block_size=32)
+    assert rows_of(groups.select("component_id").distinct()) == [(0,)]
     assert sum(sizes) <= 2 * 3000 and max(sizes) <= 2 * 32
 
 
-REPEATS = [(5, "same"), (5, "same"), (None, "Same"), (5, "other"), (None, "alone")]
-REPEATS += [(8, ""), (9, "")]
-
-
-def test_repeated_rows_shared_ids_and_null_ids(spark):
-    assert Counter(rows_of(find_near_duplicates(with_clashes(documents(spark, REPEATS))))) == {
+def test_repeated_rows_shared_ids_and_null_ids(found):
+    assert Counter(rows_of(found["repeats"])) == {
         (5, 1, 5, True): 3,
         (None, 1, 5, False): 1,
         (None, 1, None, True): 1,
@@ -95,10 +107,9 @@ def test_repeated_rows_shared_ids_and_null_ids(spark):
     }
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, found):
     kept = [(5, "same"), (5, "other"), (None, "alone"), (8, ""), (9, "")]
-    found = drop_near_duplicates(with_clashes(documents(spark, REPEATS)))
-    assert_same(found, with_clashes(documents(spark, kept)).toArrow())
+    assert_same(found["without_repeats"], with_clashes(documents(spark, kept)).toArrow())
 
 
 def test_the_estimate_passes_links_at_the_threshold_and_rejects_distant_pairs():
