@@ -7,6 +7,7 @@ a freshly aggregated side does not. These operators make the split explicit.
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from rosterlake.session import broadcast_limit, shuffle_partitions
 from rosterlake.sources.scratch import materialize_measured
 
 _FEWEST_ROWS_PER_LANE = 16
+_KEYS_PER_WORD, _WORDS_PER_PAGE, _MOST_WORDS = 4, 1 << 10, 1 << 23
 
 
 def told_apart(scanned: DataFrame) -> DataFrame:
@@ -124,6 +126,42 @@ class Lookup:
         return salting.join(facts, rows.hint("merge"), how, where)
 
 
+class Sieve:
+    """A Bloom filter of the keys of stored rows, to keep others out of a join's shuffle.
+
+    It takes two bytes a key, and lets about one in two hundred other keys through. It never
+    takes more than 64 MB; with more keys than that is meant for, it lets more through.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        words = min(rows.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
+        key_hash = F.xxhash64(*keys)
+        word = F.shiftrightunsigned(key_hash, 24) % words
+        places = (F.shiftright(key_hash, shift).bitwiseAND(63) for shift in range(0, 24, 6))
+        ones = (F.call_function("shiftleft", F.expr("1L"), place.cast("int")) for place in places)
+        bits = reduce(lambda one, other: one.bitwiseOR(other), ones)
+        pages = (
+            rows.select(word.alias("word"), bits.alias("bits"))
+            .union(rows.sparkSession.range(words).selectExpr("id", "0L"))
+            .groupBy("word")
+            .agg(F.bit_or("bits").alias("bits"))
+            .groupBy(F.floor(F.col("word") / _WORDS_PER_PAGE).alias("_page"))
+            .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("_words"))
+        )
+        self._pages = F.broadcast(pages)
+        self._holds = (F.floor(word / _WORDS_PER_PAGE) == F.col("_page")) & (
+            F.get("_words", (word % _WORDS_PER_PAGE).cast("int")).bitwiseAND(bits) == bits
+        )
+
+    def passed(self, facts: DataFrame) -> DataFrame:
+        """All facts with one of the keys, and a few others."""
+        return facts.join(self._pages, self._holds, "left_semi")
+
+    def stopped(self, facts: DataFrame) -> DataFrame:
+        """The remaining facts, none of which has one of the keys."""
+        return facts.join(self._pages, self._holds, "left_anti")
+
+
 def _join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: Column | None
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import Lookup, Salting, grid_join, salted_join, told_apart
+from rosterlake.operators.joins import Lookup, Salting, Sieve, grid_join, salted_join, told_apart
 from tests.support import physical_plan, rows_of, settings
 
 ROWS = 24_000
@@ -58,3 +58,11 @@ def test_a_grid_join_spreads_a_hot_key_of_either_side(spark, facts, swap):
         assert rows_of(joined) == rows_of(facts.join(few, "key").where(differ))
         sizes = joined.groupBy(F.spark_partition_id()).count()
         assert sizes.select(F.max("count") / F.sum("count")).first()[0] < 0.4
+
+
+@pytest.mark.parametrize("count", [0, 10_000])
+def test_a_sieve_passes_all_its_keys_and_few_others(spark, count):
+    sieve, facts = Sieve(spark.range(count), ["id"]), spark.range(100_000)
+    passed = sieve.passed(facts)
+    assert passed.where(F.col("id") < count).count() == count
+    assert 100_000 - sieve.stopped(facts).count() == passed.count() < count + 1000
