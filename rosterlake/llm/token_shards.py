@@ -95,7 +95,7 @@ def write_token_shards(
     spark = docs.sparkSession
     files = Files(spark, folder)
     folder = files.qualified(folder)
-    if files.exists(f"{folder}/manifest.json"):
+    if is_finished(spark, folder):
         raise FileExistsError(f"{folder} holds finished shards")
     files.make_folder(folder)
     with short_lived():
@@ -117,6 +117,17 @@ def write_token_shards(
         write = partial(_write_shard, folder=folder, manifest=manifest)
         map_batches(by_range, write, INDEX_SCHEMA).write.parquet(f"{folder}/{manifest.index}")
     files.publish_text(json.dumps(asdict(manifest), indent=2), f"{folder}/manifest.json")
+    return read_index(spark, folder)
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds a complete set of shards."""
+    return Files(spark, folder).exists(f"{folder}/manifest.json")
+
+
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per sequence of a finished folder."""
+    manifest = Manifest.of(Files(spark, folder).qualified(folder))
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/{manifest.index}")
 
 
