@@ -16,6 +16,7 @@ from rosterlake.llm.mixing import plan_mix
 from rosterlake.llm.near_duplicates import drop_near_duplicates
 from rosterlake.llm.quality import drop_low_quality
 from rosterlake.llm.queries import quality_model, rotating_weights, shard_for_training
+from rosterlake.llm.token_shards import is_finished, read_index
 from rosterlake.session import build_session
 from rosterlake.sources.files import Files
 from rosterlake.sources.scratch import scratch_folder
@@ -44,7 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_shards(
     spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Write token shards in training order, and return their index of sequences."""
+    """Write token shards in training order, unless that is done, and return their index."""
+    if folder and is_finished(spark, folder):
+        return read_index(spark, folder)
     return shard_for_training(docs, folder)
 
 
