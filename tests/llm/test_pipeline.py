@@ -39,6 +39,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(sample_dir, output):
     assert len(list(read_sequences(str(output / "shards")))) == len(index)
 
 
+def test_finished_shards_are_kept_if_their_stage_runs_again(spark, sample_dir, output):
+    nothing = frame(spark, SCHEMAS["documents"])
+    index = corpus_pipeline.write_shards(spark, nothing, sample_dir, str(output / "shards"))
+    assert rows_of(index) == rows_of(pq.read_table(output / "token_shards"))
+
+
 def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, sample_dir, tmp_path):
     calls = []
 
