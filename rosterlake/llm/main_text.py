@@ -26,6 +26,8 @@ from rosterlake.llm.workers import map_texts
 
 _NOTICE = re.compile(r"©|all rights reserved|\b(?:uses?|accept) cookies|^advertisement$", re.I)
 _LONGEST_NOTICE = 300
+# Beyond so many characters, length says no more; comments can be as long as any paragraph.
+_FULL_PARAGRAPH = 600
 _CAPACITY_PER_LOG_ODD = 100
 _FITTING_STEPS = 500
 
@@ -56,7 +58,7 @@ _PRIOR = Features(
     furniture=-12.0,
     inside_article=3.0,
     outside_declared_article=-5.0,
-    outside_guessed_article=-2.5,
+    outside_guessed_article=-3.5,
 )
 _PRIOR_STRENGTH = 20
 
@@ -129,7 +131,7 @@ def _features(block: Block, layout: Layout) -> Features:
     text, is_inside = block.text, block.element in layout.article
     return Features(
         bias=1,
-        log_length=math.log1p(len(text) / 6),
+        log_length=math.log1p(min(len(text), _FULL_PARAGRAPH) / 6),
         link_share=block.link_share,
         sentence=text[-1] in ".!?…。",
         headline=block.element.box.tag == "h1",

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from rosterlake.llm.html_blocks import HEADINGS, Block, Element
 
@@ -12,16 +12,28 @@ _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disclaimer discussion foot footer gdpr login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond responses share sharing side sidebar signup social "
-    "sponsor sponsored subscribe teaser toolbar topbar trending widget".split()
+    "ad ads advert advertisement advertising adverts alert announcement aside banner breadcrumb "
+    "breadcrumbs comment comments consent cookie cookies copyright disclaimer discussion feedback "
+    "foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice "
+    "pager pagination paywall popup promo recommended related replies reply respond responses "
+    "share sharing side sidebar signup social sponsor sponsored subscribe teaser toolbar topbar "
+    "trending widget".split()
+)
+# Words in the names of elements whose header is that of the article, not of the site.
+_ARTICLE_WORDS = set("article entry post story".split())
+# Headings that open a section which is not the article, in English, German, French and Spanish.
+_FURNITURE_HEADING = re.compile(
+    r"[\d\W]*(?:(?:readers?'? )?comments?|replies|responses|leave a (?:comment|reply)"
+    r"|related(?: articles| posts| stories)?|kommentare|commentaires|comentarios)[\d\W]*",
+    re.IGNORECASE,
 )
 # The first words of class names that tell a state or a topic, as in `has-sidebar` or `tag-ads`.
 _QUALIFIERS = set("category has is no tag with without".split())
 # Tags that hold a part of a text rather than a text.
 _PARTS = HEADINGS | set("blockquote dd dl dt figure li ol p pre table tbody tr ul".split())
+_PAGE_TAGS = ("", "html", "body")
+# Text under the headline counts so many times, even with a byline of this length in between.
+_BOOST, _LONGEST_BYLINE = 8, 60
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -35,11 +47,14 @@ class Layout:
         self._elements = elements
         self._prose = self._summed(blocks)
         self._headed = self._summed(block for block in blocks if block.element.box.tag == "h1")
-        self.furniture = set() if blind else self._furniture()
+        self.furniture = set() if blind else self._furniture(blocks)
         free = [block for block in blocks if block.element not in self.furniture]
-        declared = None if blind else self._declared_article(self._summed(free))
-        self.is_declared = declared is not None
-        self.article = self._below({declared} if declared else self._guessed_article(free))
+        article = None if blind else self._declared(free, lambda element: element.tag == "article")
+        self.is_declared = article is not None
+        if not blind and not article and (main := self._declared(free, _is_main)):
+            within = self._below({main})
+            free = [block for block in free if block.element in within]
+        self.article = self._below({article}) if article else self._guessed_article(free)
 
     def _summed(self, blocks: Iterable[Block]) -> Counter[Element]:
         """The length of the blocks' unlinked text in and below each element."""
@@ -57,18 +72,21 @@ class Layout:
                 tops.add(element)
         return tops
 
-    def _furniture(self) -> set[Element]:
-        """A header is furniture only outside an article, and an article only inside another."""
-        marked, in_article, in_main = set(), set(), set()
+    def _furniture(self, blocks: list[Block]) -> set[Element]:
+        """A header is furniture only outside the content, and an article only inside another."""
+        marked, in_article, in_content = self._announced(blocks), set(), set()
         for element in self._elements:
-            tag, parent = element.tag, element.parent
-            words = _name_words(element)
-            is_header = tag == "header" or "header" in words and not words & {"entry", "post"}
+            tag, parent, words = element.tag, element.parent, _name_words(element)
+            if tag == "article" or parent in in_article:
+                in_article.add(element)
+            is_named = tag != "body" and not words.isdisjoint(_ARTICLE_WORDS)
+            if tag == "article" or _is_main(element) or is_named or parent in in_content:
+                in_content.add(element)
             is_suspect = (
                 tag == "form"
                 or not words.isdisjoint(_FURNITURE_WORDS)
                 or (tag == "article" and parent in in_article)
-                or (is_header and parent not in in_article and parent not in in_main)
+                or ((tag == "header" or "header" in words) and element not in in_content)
             )
             if (
                 parent in marked
@@ -77,42 +95,57 @@ class Layout:
                 or (is_suspect and not self._wraps_page(element))
             ):
                 marked.add(element)
-            if tag == "article" or parent in in_article:
-                in_article.add(element)
-            if _is_main(element) or parent in in_main:
-                in_main.add(element)
         return marked
 
+    def _announced(self, blocks: list[Block]) -> set[Element]:
+        """Headings such as "3 comments", and their later siblings up to one of the same rank."""
+        headings = (block for block in blocks if block.element.box.tag in HEADINGS - {"h1"})
+        found = {one.element.box for one in headings if _FURNITURE_HEADING.fullmatch(one.text)}
+        open_sections = {}
+        for element in self._elements if found else ():
+            if element in found:
+                open_sections[element.parent] = element.tag
+            elif element.tag in HEADINGS and element.tag <= open_sections.get(element.parent, ""):
+                del open_sections[element.parent]
+            elif element.parent in open_sections:
+                found.add(element)
+        return found
+
     def _wraps_page(self, element: Element) -> bool:
         """Whether an element holds the headline and most text, whatever its name suggests."""
         holds_most = 2 * self._prose[element] > self._prose[self._elements[0]]
-        return element.tag in ("html", "body", "main") or element in self._headed and holds_most
+        return element.tag in (*_PAGE_TAGS, "main") or element in self._headed and holds_most
 
-    def _declared_article(self, free: Counter[Element]) -> Element | None:
-        """The `article`, or else the `main` element, with a fair part of the free text."""
-        for is_wanted in (lambda element: element.tag == "article", _is_main):
-            found = [element for element in free if element and is_wanted(element)]
-            best = max(found, key=lambda one: free[one] * self._boost(one), default=None)
-            if best and (best in self._headed or 5 * free[best] >= free[self._elements[0]]):
-                return best
-        return None
+    def _declared(self, free: list[Block], is_wanted: Callable[[Element], bool]) -> Element | None:
+        """The best wanted element, if it has the headline or a fair part of the free text."""
+        lengths = self._summed(free)
+        found = [element for element in lengths if element and is_wanted(element)]
+        best = max(found, key=lambda one: lengths[one] * self._boost(one), default=None)
+        is_fair = best in self._headed or 5 * lengths[best] >= lengths[self._elements[0]]
+        return best if is_fair else None
 
     def _guessed_article(self, free: list[Block]) -> set[Element]:
-        """The container with the most text and those like it, or what holds it and the headline."""
-        lengths = Counter()
+        """The container with the most text, its look-alike siblings, and a headline before it."""
+        lengths, headlines, headline = Counter(), {}, None
         for block in free:
-            lengths[container_of(block)] += _prose_length(block)
-        best = max(lengths, key=lambda one: lengths[one] * self._boost(one), default=None)
-        if best is None:
+            container = container_of(block)
+            lengths[container] += _prose_length(block)
+            if block.element.box.tag == "h1":
+                headline = block.element.box
+            elif headline and block.link_share < 0.5:
+                headlines[container] = headline
+                headline = None if len(block.text) > _LONGEST_BYLINE else headline
+        weight = {one: size * (_BOOST if one in headlines else 1) for one, size in lengths.items()}
+        if (best := max(weight, key=weight.get, default=None)) is None:
             return set()
-        outer = best.parent
-        if best not in self._headed and outer and outer in self._headed and outer.tag != "body":
-            return {outer}
-        look = (best.parent, best.tag, best.attributes or None)
-        return {best, *(one for one in lengths if (one.parent, one.tag, one.attributes) == look)}
+        if best.tag in _PAGE_TAGS:
+            return {block.element for block in free if container_of(block) is best}
+        look = (best.parent, best.tag, best.attributes or ({} if best.tag == "section" else None))
+        alike = {one for one in lengths if (one.parent, one.tag, one.attributes) == look}
+        return self._below({best, headlines.get(best, best), *alike})
 
     def _boost(self, element: Element) -> int:
-        return 4 if element in self._headed else 1
+        return _BOOST if element in self._headed else 1
 
 
 def _prose_length(block: Block) -> float:
@@ -126,6 +159,8 @@ def _is_main(element: Element) -> bool:
 def container_of(block: Block) -> Element:
     """The element of which the block is a paragraph, however it is marked up."""
     container = block.element.box
+    if container.tag == "div" and not container.attributes and container.parent.box.tag == "div":
+        container = container.parent.box
     for _ in range(4):
         if container.tag in _PARTS:
             container = container.parent.box

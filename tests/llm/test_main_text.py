@@ -34,6 +34,12 @@ LAYOUTS = {
     "nested comments": f"<article>{BODY}<section><article><p>{OTHER * 9}</article></section>",
     "unmarked comments": f"""<div>{BODY}</div><div><h3>3 replies</h3>
         {f'<div><b>Someone</b><p>{OTHER}</p></div>' * 3}</div>""",
+    "comments under a heading": f"<article>{BODY}<h2>Kommentare (2)</h2><p>{OTHER}<h3>Al</h3><p>x",
+    "comments inside main": f"<main><div>{BODY}</div><div><p>{OTHER * 3}</p></div></main>",
+    "flat body": f"<body><div class=a>{OTHER}</div>{BODY}<div class=b><p>{OTHER}</p></div></body>",
+    "post with a header": f"""<header>Site</header><div class=post><header><h1>Title</h1></header>
+        <div class=x><p>{ONE}<p>Yes</div><div class=y>{OTHER}</div><div class=x><p>{TWO}</div>""",
+    "sections": f"<main><section><h1>Title</h1><p>{ONE}</section><section><h2>Yes</h2><p>{TWO}",
     "teasers": f"<article><p>{OTHER}</p></article><article>{BODY}</article>",
     "wrappers": f"""<body class="sidebar"><form><div class="content-sidebar-wrap"><div>{BODY}</div>
         <div class="sidebar">{OTHER}</div></div></form></body>""",
@@ -59,11 +65,13 @@ def test_the_article_is_found_in_any_layout(layout, fitted):
 
 def test_pages_that_declare_their_article_teach_about_those_that_do_not(spark):
     def page(tag, seed):
-        return f"<{tag}>{BODY}</{tag}><div><p>{text_of(seed, 350)}.</p></div>"
+        return f"<{tag}>{BODY}<ul>{LINKS}</ul></{tag}><div><p>{text_of(seed, 20)}.</p></div>"
 
     examples = [None, "", *(page("article", seed) for seed in range(100))]
     learned = fit_weights(with_clashes(frame(spark, "html string", zip(examples * 2))))
-    assert extract_text(page("div", 999), learned) == ARTICLE != extract_text(page("div", 999))
+    sources = " ".join(f"Section {number}" for number in range(6))
+    assert extract_text(page("div", 999)) == ARTICLE
+    assert extract_text(page("div", 999), learned) == f"{ARTICLE} {sources}"
     assert fit_weights(frame(spark, "html string", [(page("div", 1),)])) == Weights()
 
 
