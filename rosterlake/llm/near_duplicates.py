@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import ColumnOrName
 from rosterlake.llm.bottom_k import Similarity, first_reachable
-from rosterlake.llm.corpus import distinct_rows, row_key
+from rosterlake.llm.corpus import keyed_rows, row_key
 from rosterlake.llm.offsets import with_offsets
 from rosterlake.llm.spans import mix
 from rosterlake.llm.workers import map_groups, map_texts
 from rosterlake.operators.graph import connected_components
-from rosterlake.operators.joins import Lookup, Salting, told_apart
+from rosterlake.operators.joins import Lookup, Salting, Sieve, told_apart
 from rosterlake.sources.scratch import materialize, short_lived
 
 # A set counts as one member of a block for each so many shingles, or part of them.
@@ -60,8 +60,17 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 128
 ) -> DataFrame:
     """The kept documents with all their columns: exactly one row of each group, even on ties."""
-    copies = _groups(docs, similarity, block_size).where("row_key != first").select("row_key")
-    return distinct_rows(docs).join(copies.distinct(), "row_key", "left_anti").select("row.*")
+    affected = (
+        _groups(docs, similarity, block_size)
+        .groupBy("row_key", F.expr("row_key != first AS is_copy"))
+        .count()
+        .where("is_copy OR count > 1")
+    )
+    affected = materialize(affected)
+    sieve, rows = Sieve(affected, ["row_key"]), keyed_rows(docs)
+    doubtful = sieve.passed(rows).dropDuplicates(["row_key"])
+    cleared = doubtful.join(affected.where("is_copy"), "row_key", "left_anti")
+    return sieve.stopped(rows).union(cleared).select("row.*")
 
 
 def _groups(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
@@ -72,7 +81,8 @@ def _groups(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFra
         summary = map_texts(similarity.sketch, F.col("text"), kind).alias("summary")
         rows = materialize(texts.select("row_key", summary).select("row_key", "summary.*"))
         sets = _distinct_sets(rows)
-        labels = _Search(_listed_sets(sets, texts, similarity), similarity).labels(block_size)
+        listed = _listed_sets(sets, similarity)
+        labels = _Search(listed, _texts_of(listed, texts), similarity).labels(block_size)
         joined = _firsts_by_digest(sets, labels).join(told_apart(rows.drop("sketch")))
         first = F.coalesce("first", "row_key").alias("first")
         return materialize(joined.select("row_key", "n_shingles", first), lasting=True)
@@ -106,8 +116,8 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return materialize(sets.select(set_id, "digest", "copies", "first.*").drop("nameless"))
 
 
-def _listed_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that may have a link, with the `values` whose lists they enter, and their `text`.
+def _listed_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that may have a link, with the `values` whose lists they enter.
 
     Two sketches that share n values still share one after each has set aside its n - 1 most
     common. Values that no other sketch has are the rarest of all, and need no list.
@@ -124,21 +134,27 @@ def _listed_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     rarest = F.slice("values", 1, F.size("values") - needed.cast("int") + 1)
     entering = (
         Salting(shared, ["value"], weight="holders")
-        .join(postings, shared, "inner")
+        .join(Sieve(shared, ["value"]).passed(postings), shared, "inner")
         .groupBy("set_id", "n_shingles")
         .agg(by_rarity.alias("values"))
         .where(F.size("values") >= needed)
         .select("set_id", F.sort_array(rarest).alias("values"))
     )
-    listed = sets.join(entering, "set_id").join(texts.dropDuplicates(["row_key"]), "row_key")
-    return materialize(listed.select("set_id", "n_shingles", "values", "sketch", "text"))
+    entering = materialize(entering)
+    return materialize(Sieve(entering, ["set_id"]).passed(sets).join(entering, "set_id"))
+
+
+def _texts_of(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """One `text` per `set_id`. The texts of other documents are read but not shuffled."""
+    their_texts = Sieve(sets, ["row_key"]).passed(texts).dropDuplicates(["row_key"])
+    return materialize(their_texts.join(sets, "row_key").select("set_id", "text"))
 
 
 class _Search:
     """The two passes over the inverted lists. Sets with one `label` are known to be connected."""
 
-    def __init__(self, listed: DataFrame, similarity: Similarity):
-        self._listed, self._similarity = listed, similarity
+    def __init__(self, listed: DataFrame, texts: DataFrame, similarity: Similarity):
+        self._listed, self._texts, self._similarity = listed, texts, similarity
 
     def labels(self, block_size: int) -> DataFrame:
         """The final `label` of each listed `set_id`."""
@@ -217,11 +233,11 @@ class _Search:
         members = materialize(tiles.select("tile", F.explode("members").alias("set_id")))
         # A stray in the lists of a huge group is a member of very many tiles.
         salting = Salting(members, ["set_id"])
-        labelled = self._listed.join(sets.select("set_id", "label"), "set_id")
-        sketched = salting.join(members, labelled.drop("values", "text"), "inner")
+        sketches = sets.drop("values").join(self._listed.select("set_id", "sketch"), "set_id")
+        sketched = salting.join(members, sketches, "inner")
         estimate = partial(_survivors, similarity=self._similarity)
         likely = map_groups(sketched, "tile", estimate, "tile bigint, set_id bigint, label bigint")
-        with_texts = salting.join(likely.distinct(), self._listed.select("set_id", "text"), "inner")
+        with_texts = salting.join(likely.distinct(), self._texts, "inner")
         verify = partial(_spanning_links, similarity=self._similarity)
         return map_groups(with_texts, "tile", verify, "src bigint, dst bigint")
 
