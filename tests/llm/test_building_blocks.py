@@ -51,7 +51,7 @@ def test_a_permutation_works_on_a_range_beyond_any_table():
 def test_offsets_run_on_across_ranges(spark):
     rows = spark.range(500).selectExpr("id", "id % 7 AS size")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        placed, total = with_offsets(rows, "start", F.col("size"), [F.desc("id")], None)
+        placed, total = with_offsets(rows, "start", F.col("size"), [F.desc("id")])
         assert placed.rdd.getNumPartitions() == 8
     expected = [(n, n % 7, sum(later % 7 for later in range(n + 1, 500))) for n in range(500)]
     assert rows_of(placed) == expected
