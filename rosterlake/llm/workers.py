@@ -25,11 +25,28 @@ from rosterlake.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY = Path(__file__).resolve().parents[1]
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and choose smaller Arrow batches unless the session has chosen a size.
+
+    An executor holds several copies of each running task's batch outside its heap.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 1 << 23)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would keep the most memory that any has needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library, unless it runs from an archive that they have too."""
     if spark.sparkContext in _shipped_to or not _LIBRARY.is_dir():
         return
@@ -46,8 +63,13 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this package."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(
@@ -72,9 +94,11 @@ def map_texts(
     """A column computed from arrays of whole texts, each array about `slice_bytes` in size."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(texts, slice_bytes)])
+        results = [function(texts[part]) for part in slices(texts, slice_bytes)]
+        _release_memory()
+        return pa.concat_arrays(results)
 
-    ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(apply, kind)(text.cast("string"))
 
 
