@@ -3,6 +3,9 @@
 One pass over the corpus counts how often each n-gram of the benchmark occurs. The rare ones
 become seeds. A second pass joins every document's n-grams to the seeds on the map side, and
 aligns the passage around each cluster of hits with its item. No document is shuffled.
+
+Each word starts a *solid* n-gram, and a *gapped* one that skips a word before its last (Ma, Tromp
+and Li, "PatternHunter", 2002). Those survive edits that leave no n words in a row unchanged.
 """
 
 from collections.abc import Iterator
@@ -20,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from rosterlake.llm.alignment import MATCH, align
 from rosterlake.llm.offsets import with_offsets
-from rosterlake.llm.spans import Spans, bounds_of, ranges, text_bytes, window_hashes
+from rosterlake.llm.spans import Spans, bounds_of, mix, ranges, text_bytes, window_hashes
 from rosterlake.llm.workers import Batches, map_batches, map_texts, sliced
 from rosterlake.sources.scratch import materialize
 
@@ -115,7 +118,7 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 
 class _Words:
-    """The normalized words of some texts, and the n-gram that starts at each."""
+    """The normalized words of some texts, and their `grams`: all solid ones, then all gapped."""
 
     def __init__(self, texts: pa.Array, width: int):
         plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
@@ -124,12 +127,17 @@ class _Words:
         alone = np.flatnonzero((data >= _UNSPACED_FIRST) & (data <= _UNSPACED_LAST))
         self._spans = Spans.runs(data, self._text_starts, inside, alone, alone + 3)
         self.bounds, self.hashes = self._spans.bounds, self._spans.hashes()
-        self.grams, self._width = window_hashes(self.hashes, width), width
-
-    def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The text in which each of some n-grams starts, and whether it ends there too."""
+        solid, lasts = window_hashes(self.hashes, width), self.hashes[width:]
+        gapped = mix(window_hashes(self.hashes, max(width - 1, 1))[: len(lasts)]) ^ lasts
+        self.grams, self.solid_grams = np.concatenate([solid, gapped]), len(solid)
+        self._width = width
+
+    def locate(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For some places in `grams`: the first word, its text, and if that has the last too."""
+        is_gapped = grams >= self.solid_grams
+        positions = grams - is_gapped * self.solid_grams
         texts = np.searchsorted(self.bounds, positions, "right") - 1
-        return texts, positions + self._width <= self.bounds[texts + 1]
+        return positions, texts, positions + self._width + is_gapped <= self.bounds[texts + 1]
 
     def code_points(self, text: int, first: int, end: int) -> tuple[int, int]:
         """The code points of a text that the words from `first` up to `end` cover."""
@@ -161,23 +169,25 @@ class _Benchmark:
 
     def __init__(self, items: pa.Table, rule: LeakRule):
         words = _Words(items["text"].combine_chunks(), rule.seed_words)
-        owners, is_whole = words.locate(np.arange(len(words.grams)))
+        _, owners, is_whole = words.locate(np.arange(len(words.grams)))
         self.rule, self.ids = rule, items["item_id"].to_pylist()
         self.words, self.bounds = words.hashes, words.bounds
         self.all_grams, self._owners = words.grams[is_whole], owners[is_whole]
+        self._is_gapped = np.flatnonzero(is_whole) >= words.solid_grams
 
     def choose_seeds(self, counts: np.ndarray, total: int) -> None:
         """Index the n-grams that are rare in the corpus, or about the rarest of their place.
 
         The latter keeps the seeds of an item that has leaked so often that none of it is rare.
         """
-        # Items are set apart by zeros, so that no window across two of them raises a limit.
-        places = np.arange(len(counts)) + (self._owners + 1) * _SEED_WINDOW
-        spaced = np.zeros(len(counts) + (len(self.ids) + 2) * _SEED_WINDOW, np.int64)
+        # Zeros set apart each item's n-grams of one shape, so that no others raise their limit.
+        series = self._owners + self._is_gapped * len(self.ids)
+        places = np.arange(len(counts)) + (series + 1) * _SEED_WINDOW
+        spaced = np.zeros(len(counts) + 2 * (len(self.ids) + 1) * _SEED_WINDOW, np.int64)
         spaced[places] = counts
         rarest = sliding_window_view(spaced, _SEED_WINDOW).min(axis=1)
         nearby = sliding_window_view(rarest, _SEED_WINDOW).max(axis=1)[places - _SEED_WINDOW + 1]
-        is_tiny = np.bincount(self._owners)[self._owners] < _SEED_WINDOW
+        is_tiny = np.bincount(series)[series] < _SEED_WINDOW
         limit = np.maximum(_SEED_FACTOR * nearby, max(_RARE_COUNT, _RARE_SHARE * total))
         chosen = is_tiny | (counts <= limit)
         self._seeds = _GramSet(self.all_grams[chosen])
@@ -185,17 +195,16 @@ class _Benchmark:
         numbers, self._items = np.unique(np.stack([numbers, self._owners[chosen]]), axis=1)
         self._lists = bounds_of(np.bincount(numbers))
         self._hits_needed = np.minimum(np.bincount(self._items, minlength=len(self.ids)), 2)
-        del self.all_grams, self._owners
+        del self.all_grams, self._owners, self._is_gapped
 
     def passages(self, words: _Words) -> Iterator[tuple[int, int, int, int]]:
         """A text, an item and a range of words, wherever two seeds of the item lie close."""
-        positions, seeds = self._seeds.find(words.grams)
+        grams, seeds = self._seeds.find(words.grams)
         lengths = self._lists[seeds + 1] - self._lists[seeds]
         items = self._items[ranges(self._lists[seeds], lengths)]
-        positions = np.repeat(positions, lengths)
+        positions, texts, _ = words.locate(np.repeat(grams, lengths))
         order = np.lexsort((positions, items))
-        items, positions = items[order], positions[order]
-        texts, _ = words.locate(positions)
+        items, positions, texts = items[order], positions[order], texts[order]
         reach = 2 * (self.bounds[items + 1] - self.bounds[items])
         is_first = np.ones(len(items), bool)
         is_first[1:] = (np.diff(items) != 0) | (np.diff(texts) != 0)
@@ -220,8 +229,9 @@ def _corpus_counts(docs: DataFrame, grams: np.ndarray, rule: LeakRule) -> tuple[
         counts = np.zeros(len(shared.value.hashes) + 1, np.int64)
         for batch in sliced(batches):
             words = _Words(batch["text"], rule.seed_words)
-            positions, numbers = shared.value.find(words.grams)
-            np.add.at(counts, numbers[words.locate(positions)[1]], 1)
+            found, numbers = shared.value.find(words.grams)
+            *_, is_whole = words.locate(found)
+            np.add.at(counts, numbers[is_whole], 1)
             counts[-1] += len(words.hashes)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"number": seen, "uses": counts[seen]})

@@ -72,6 +72,24 @@ def test_disguised_and_partial_copies_are_found_but_not_chance_overlaps(spark):
     assert passages[3:] == [" ".join(ITEM), chinese, "a tiny item"]
 
 
+def test_a_copy_is_found_though_no_three_words_in_a_row_survive(spark):
+    copies = [
+        inside("other" if place % 3 == changed else word for place, word in enumerate(ITEM))
+        for changed in range(3)
+    ]
+    items = frame(spark, ITEMS, [(1, " ".join(ITEM))])
+    found = find_leaks(documents(spark, enumerate(copies)), items)
+    scores = [(doc_id, best_score(ITEM, text.split())) for doc_id, text in enumerate(copies)]
+    assert rows_of(found.select("doc_id", "score")) == scores
+
+
+def test_no_gram_of_either_shape_reaches_into_the_next_text():
+    words = _Words(pa.array(["a b c d", "", "e f g"]), 3)
+    positions, texts, is_whole = words.locate(np.arange(len(words.grams)))
+    assert positions[is_whole].tolist() == [0, 1, 4, 0]
+    assert texts[is_whole].tolist() == [0, 0, 2, 0]
+
+
 def test_the_part_of_an_item_that_has_leaked_everywhere_keeps_its_seeds(spark):
     docs = documents(spark, [(number, inside(ITEM[:20], 100 + number)) for number in range(500)])
     assert find_leaks(docs, frame(spark, ITEMS, [(1, " ".join(ITEM))])).count() == 500
@@ -82,7 +100,7 @@ def test_a_common_phrase_is_no_seed():
     words = _Words(pa.array(["one of the most"]), 3)
     for uses, passages in [(1, 1), (1000, 0)]:
         benchmark = _Benchmark(pa.table({"item_id": [1], "text": [" ".join(item)]}), LeakRule())
-        benchmark.choose_seeds(np.array([0] * 10 + [uses] * 2 + [0] * 30), total=10**6)
+        benchmark.choose_seeds(uses * np.isin(benchmark.all_grams, words.grams), total=10**6)
         assert len(list(benchmark.passages(words))) == passages
 
 
