@@ -11,8 +11,10 @@ from rosterlake.leave.status import read_leave_days
 from rosterlake.leave.usage import charged_days
 from rosterlake.leave.workdays import on_working_days
 from rosterlake.operators.intervals import covers, daily_counts, locate
+from rosterlake.operators.joins import salted_join
 from rosterlake.policy import DEFAULT_RUN_DATE
 from rosterlake.sources.extract import read_dataset
+from rosterlake.sources.scratch import materialize
 from rosterlake.staff.headcount import designation_stints
 from rosterlake.staff.history import dated_periods
 
@@ -38,14 +40,20 @@ def uncovered_leave(leave: DataFrame, history: DataFrame) -> DataFrame:
 def daily_staffing(
     history: DataFrame, leave: DataFrame, holidays: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
-    """The employees employed, on leave and present per working day and designation."""
-    runs = designation_stints(history, first_day, last_day)
+    """The employees employed, on leave and present per working day and designation.
+
+    Each stint meets its employee's leave days as one list, which the range of days bounds. The
+    stints of an id that has very many, such as a placeholder, are spread over tasks.
+    """
+    runs = materialize(designation_stints(history, first_day, last_day))
     employed = on_working_days(daily_counts(runs, ["designation"], "employed"), "day", holidays)
-    absent = (
+    days_off = (
         charged_days(leave, holidays, first_day, last_day)
-        .join(runs, "emp_id")
-        .where(covers(F.col("leave_date")))
-        .select(F.col("leave_date").alias("day"), "designation", F.lit(1).alias("absent"))
+        .groupBy("emp_id")
+        .agg(F.collect_list("leave_date").alias("days"))
+    )
+    absent = salted_join(runs, days_off, ["emp_id"], "inner").select(
+        F.explode(F.filter("days", covers)).alias("day"), "designation", F.lit(1).alias("absent")
     )
     return (
         employed.unionByName(absent, allowMissingColumns=True)

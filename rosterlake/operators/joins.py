@@ -54,7 +54,12 @@ class Salting:
 
     def spread(self, facts: DataFrame) -> DataFrame:
         """Put each row of the many side into one lane of its key."""
-        return facts.withColumn("_lane", F.pmod(F.hash(*facts.columns), self._lanes))
+        # Spark hashes neither maps nor variants, so these count by their text.
+        content = [
+            F.col(name).cast("string") if "map<" in kind or "variant" in kind else name
+            for name, kind in facts.dtypes
+        ]
+        return facts.withColumn("_lane", F.pmod(F.hash(*content), self._lanes))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy each row of the one side into every lane of its key."""

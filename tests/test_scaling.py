@@ -5,9 +5,12 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterlake.catalog import all_queries
 from rosterlake.conduct import traffic
+from rosterlake.leave import staffing
+from rosterlake.operators.joins import salted_join
 from rosterlake.sources import scratch
 from rosterlake.sources.database import Database
 from rosterlake.sources.replay import replay_topic
@@ -111,3 +114,23 @@ def test_stray_months_do_not_multiply_the_history(spark):
         pairs = traffic.flags_between_designations(messages, history)
     assert rows_of(pairs) == [("Dev", "Dev", 500, 0, 0.0)]
     assert max(call.args[0].count() for call in lookup.call_args_list) == 2 * 500
+
+
+def test_the_stints_of_a_placeholder_id_are_spread_over_tasks(spark, no_broadcasts):
+    monday, tuesday = day("2024-03-04"), day("2024-03-05")
+    periods = [(0, f"Job {n}", tuesday if n % 4 else monday, None, 1, "ACTIVE") for n in range(800)]
+    history = frame(spark, "employment_history", periods)
+    leave = frame(spark, "emp_id bigint, leave_date date", [(0, monday)])
+    holidays = frame(spark, "holiday_feed")
+    with patch.object(staffing, "salted_join", wraps=salted_join) as join:
+        report = staffing.daily_staffing(history, leave, holidays, monday, tuesday)
+    totals = report.groupBy("work_day").sum("employed", "on_leave", "present")
+    assert rows_of(totals) == [(monday, 200, 200, 0), (tuesday, 800, 0, 800)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = salted_join(*join.call_args.args).select(F.spark_partition_id().alias("task"))
+        assert max(rows for _, rows in rows_of(tasks.groupBy("task").count())) <= 400
+
+
+def test_rows_with_maps_can_be_salted(spark, no_broadcasts):
+    facts = spark.range(100).selectExpr("0L AS id", "struct(map('n', id)) AS tags")
+    assert len(salted_join(facts, spark.range(1), ["id"], "inner").collect()) == 100
