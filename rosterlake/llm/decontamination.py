@@ -1,8 +1,10 @@
 """Finding copies of benchmark items in training documents, even edited or reworded ones.
 
 One pass over the corpus counts how often each n-gram of the benchmark occurs. The rare ones
-become seeds. A second pass joins every document's n-grams to the seeds on the map side, and
-aligns the passage around each cluster of hits with its item. No document is shuffled.
+become seeds. A second pass joins every document's n-grams to the benchmark's on the map side, and
+aligns the passage around each cluster of hits with its item. A cluster that lacks seeds is passed
+over only if its words cannot reach the score of a copy, so what is found in a document does not
+depend on the other documents. No document is shuffled.
 
 Each word starts a *solid* n-gram, and a *gapped* one that skips a word before its last (Ma, Tromp
 and Li, "PatternHunter", 2002). Those survive edits that leave no n words in a row unchanged.
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from rosterlake.llm.alignment import MATCH, align
+from rosterlake.llm.alignment import GAP, MATCH, MISMATCH, align
 from rosterlake.llm.offsets import with_offsets
 from rosterlake.llm.spans import Spans, bounds_of, mix, ranges, text_bytes, window_hashes
 from rosterlake.llm.workers import Batches, map_batches, map_texts, sliced
@@ -45,6 +47,8 @@ _UNSPACED_FIRST, _UNSPACED_LAST = 0xE3, 0xE9
 _RARE_COUNT, _RARE_SHARE = 10, 1e-6
 # Among any so many n-grams in a row, those within this factor of the rarest are seeds as well.
 _SEED_WINDOW, _SEED_FACTOR = 3, 4
+# Items are searched in groups that have so many hits, besides those of their last item.
+_HITS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -165,7 +169,7 @@ class _GramSet:
 
 
 class _Benchmark:
-    """A block of items: their words, and an inverted index of their seeds."""
+    """A block of items: their words, and an inverted index of their n-grams."""
 
     def __init__(self, items: pa.Table, rule: LeakRule):
         words = _Words(items["text"].combine_chunks(), rule.seed_words)
@@ -176,7 +180,7 @@ class _Benchmark:
         self._is_gapped = np.flatnonzero(is_whole) >= words.solid_grams
 
     def choose_seeds(self, counts: np.ndarray, total: int) -> None:
-        """Index the n-grams that are rare in the corpus, or about the rarest of their place.
+        """Index all n-grams. Seeds are rare in the corpus, or about the rarest of their place.
 
         The latter keeps the seeds of an item that has leaked so often that none of it is rare.
         """
@@ -190,33 +194,67 @@ class _Benchmark:
         is_tiny = np.bincount(series)[series] < _SEED_WINDOW
         limit = np.maximum(_SEED_FACTOR * nearby, max(_RARE_COUNT, _RARE_SHARE * total))
         chosen = is_tiny | (counts <= limit)
-        self._seeds = _GramSet(self.all_grams[chosen])
-        numbers = self._seeds.find(self.all_grams[chosen])[1]
-        numbers, self._items = np.unique(np.stack([numbers, self._owners[chosen]]), axis=1)
+        self._grams = _GramSet(self.all_grams)
+        uses = np.stack([self._grams.find(self.all_grams)[1], self._owners])
+        (numbers, self._items), entries = np.unique(uses, axis=1, return_inverse=True)
+        self._is_seed = np.bincount(entries.ravel()[chosen], minlength=len(numbers)) > 0
         self._lists = bounds_of(np.bincount(numbers))
         self._hits_needed = np.minimum(np.bincount(self._items, minlength=len(self.ids)), 2)
         del self.all_grams, self._owners, self._is_gapped
 
+    def words_of(self, item: int) -> np.ndarray:
+        """The hashes of an item's words."""
+        return self.words[self.bounds[item] : self.bounds[item + 1]]
+
     def passages(self, words: _Words) -> Iterator[tuple[int, int, int, int]]:
-        """A text, an item and a range of words, wherever two seeds of the item lie close."""
-        grams, seeds = self._seeds.find(words.grams)
-        lengths = self._lists[seeds + 1] - self._lists[seeds]
-        items = self._items[ranges(self._lists[seeds], lengths)]
-        positions, texts, _ = words.locate(np.repeat(grams, lengths))
-        order = np.lexsort((positions, items))
-        items, positions, texts = items[order], positions[order], texts[order]
-        reach = 2 * (self.bounds[items + 1] - self.bounds[items])
-        is_first = np.ones(len(items), bool)
-        is_first[1:] = (np.diff(items) != 0) | (np.diff(texts) != 0)
-        is_first[1:] |= np.diff(positions) > reach[1:]
-        firsts = np.flatnonzero(is_first)
-        hits = np.diff(firsts, append=len(items))
-        enough = hits >= self._hits_needed[items[firsts]]
-        for first, last in zip(firsts[enough], (firsts + hits - 1)[enough], strict=True):
-            text = texts[first]
-            start = max(positions[first] - reach[first], words.bounds[text])
-            end = min(positions[last] + reach[first], words.bounds[text + 1])
-            yield text, items[first], start, end
+        """A text, an item and a range of words, wherever two n-grams of the item lie close.
+
+        Without two seeds it is mostly a common phrase, and is left out if it cannot be a copy.
+        """
+        for items, grams, is_seed in self._hits(words):
+            positions, texts, _ = words.locate(grams)
+            order = np.lexsort((positions, items))
+            items, positions, texts = items[order], positions[order], texts[order]
+            reach = 2 * (self.bounds[items + 1] - self.bounds[items])
+            is_first = np.ones(len(items), bool)
+            is_first[1:] = (np.diff(items) != 0) | (np.diff(texts) != 0)
+            is_first[1:] |= np.diff(positions) > reach[1:]
+            firsts = np.flatnonzero(is_first)
+            hits, seeds_before = np.diff(firsts, append=len(items)), bounds_of(is_seed[order])
+            enough = hits >= self._hits_needed[items[firsts]]
+            for first, last in zip(firsts[enough], (firsts + hits - 1)[enough], strict=True):
+                text, item = texts[first], items[first]
+                start = max(positions[first] - reach[first], words.bounds[text])
+                end = min(positions[last] + reach[first], words.bounds[text + 1])
+                is_seeded = seeds_before[last + 1] - seeds_before[first] >= self._hits_needed[item]
+                if is_seeded or self._may_be_copy(item, words.hashes[start:end]):
+                    yield text, item, start, end
+
+    def _hits(self, words: _Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each hit's item, its place in `words.grams` and if it is a seed, by groups of items.
+
+        A phrase that is common in both the texts and the items has too many hits to hold at once.
+        """
+        grams, numbers = self._grams.find(words.grams)
+        *_, is_whole = words.locate(grams)
+        grams = grams[is_whole][np.argsort(numbers[is_whole])]
+        numbers, uses = np.unique(numbers[is_whole], return_counts=True)
+        lengths = self._lists[numbers + 1] - self._lists[numbers]
+        entries = ranges(self._lists[numbers], lengths)
+        items, is_seed = self._items[entries], self._is_seed[entries]
+        starts, uses = np.repeat(bounds_of(uses)[:-1], lengths), np.repeat(uses, lengths)
+        groups = bounds_of(np.bincount(items, uses).astype(np.int64))[items] // _HITS_AT_ONCE
+        for group in np.unique(groups):
+            part = np.flatnonzero(groups == group)
+            each = np.repeat(part, uses[part])
+            yield items[each], grams[ranges(starts[part], uses[part])], is_seed[each]
+
+    def _may_be_copy(self, item: int, passage: np.ndarray) -> bool:
+        """Whether the passage would be a copy if every word that the item has too were a match."""
+        wanted = np.sort(self.words_of(item))
+        is_shared = wanted[np.searchsorted(wanted, passage, "right") - 1] == passage
+        scores = bounds_of(np.where(is_shared, MATCH, max(MISMATCH, GAP)))
+        return (scores - np.minimum.accumulate(scores)).max() >= self.rule.least_score(len(wanted))
 
 
 def _corpus_counts(docs: DataFrame, grams: np.ndarray, rule: LeakRule) -> tuple[np.ndarray, int]:
@@ -249,7 +287,7 @@ def _search(texts: pa.Array, benchmark: Broadcast) -> pa.Array:
     items: _Benchmark = benchmark.value
     words, best = _Words(texts, items.rule.seed_words), {}
     for text, item, start, end in items.passages(words):
-        wanted = items.words[items.bounds[item] : items.bounds[item + 1]]
+        wanted = items.words_of(item)
         score, first, last = align(wanted, words.hashes[start:end])
         if score >= items.rule.least_score(len(wanted)) and score > best.get((text, item), [0])[0]:
             place = words.code_points(text, start + first, start + last)

@@ -1,4 +1,5 @@
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +8,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from rosterlake.llm.alignment import align
-from rosterlake.llm.decontamination import LeakRule, _Benchmark, _Words, drop_leaks, find_leaks
+from rosterlake.llm.decontamination import (
+    LeakRule,
+    _Benchmark,
+    _search,
+    _Words,
+    drop_leaks,
+    find_leaks,
+)
 from rosterlake.llm.queries import benchmark_leaks
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, table_rows, text_of, with_clashes
 from tests.support import assert_same, frame, physical_plan, rows_of
@@ -95,6 +103,36 @@ def test_the_part_of_an_item_that_has_leaked_everywhere_keeps_its_seeds(spark):
     assert find_leaks(docs, frame(spark, ITEMS, [(1, " ".join(ITEM))])).count() == 500
 
 
+@pytest.mark.parametrize("step", [3, 4, 5])
+def test_an_edited_copy_is_found_however_many_documents_share_it(spark, step):
+    # The edits are made up for the test.
+    copy = [word if place % step else "other" for place, word in enumerate(ITEM)]
+    leaking = [(number, inside(copy, 100 + number)) for number in range(500)]
+    docs = documents(spark, [*leaking, (500, inside(copy[:10]))])
+    items = frame(spark, ITEMS, [(1, " ".join(ITEM))])
+    scores = [(doc_id, best_score(ITEM, text.split())) for doc_id, text in leaking]
+    assert rows_of(find_leaks(docs, items).select("doc_id", "score")) == scores
+    assert rows_of(drop_leaks(docs, items).select("doc_id")) == [(500,)]
+
+
+@pytest.mark.parametrize("hits_at_once", [50, 1 << 20])
+def test_leaks_do_not_depend_on_how_frequent_their_grams_are(monkeypatch, hits_at_once):
+    monkeypatch.setattr("rosterlake.llm.decontamination._HITS_AT_ONCE", hits_at_once)
+    # Made up for the test: items that begin alike, and copies with more and more edits.
+    items = [[*ITEM[:5], *prose(seed, 5 * seed)] for seed in range(2, 8)]
+    texts = [inside(edited(items[n % 6], n // 6, n), 100 + 2 * n) for n in range(84)]
+    table = pa.table({"item_id": range(6), "text": list(map(" ".join, items))})
+
+    def leaks(uses):
+        benchmark = _Benchmark(table, LeakRule())
+        counts = np.random.default_rng(0).choice(uses, len(benchmark.all_grams))
+        benchmark.choose_seeds(counts, total=10**6)
+        return _search(pa.array(texts), SimpleNamespace(value=benchmark)).to_pylist()
+
+    assert sum(map(len, leaks([1]))) > 50
+    assert leaks([1]) == leaks([1, 1000]) == leaks([1, 1000, 10**5])
+
+
 def test_a_common_phrase_is_no_seed():
     item = [*ITEM[:10], "one", "of", "the", "most", *ITEM[10:]]
     words = _Words(pa.array(["one of the most"]), 3)
