@@ -122,6 +122,33 @@ def test_the_plan_follows_the_seed_and_not_the_order_of_rows(plans):
     assert taken_by(plans["reversed"]) == taken_by(plans["usual"]) != taken_by(plans["other_seed"])
 
 
+@pytest.mark.parametrize("huge", [80_000_000, 5_000_000_000])
+def test_a_rare_source_gets_its_target_beside_a_huge_one(spark, huge):
+    rows = [(1, huge, "hot"), (2, 40, "mid"), (3, 1, "small")]
+    docs = frame(spark, "doc_id bigint, tokens bigint, source string", rows)
+    mix = plan_mix(docs, rotating_weights(docs), size=docs["tokens"])
+    assert rows_of(mix.taken().select("doc_id", "taken")) == [(1, huge - 82), (2, 120), (3, 3)]
+    assert Counter(row.doc_id for row in mix.documents(docs).collect()) == {1: 1, 2: 3, 3: 3}
+
+
+@pytest.mark.parametrize("name", ["usual", "other_seed", "greedy"])
+def test_the_tokens_taken_of_a_document_are_those_of_its_pieces(plans, name):
+    mix = plans[name][1]
+    taken = mix.taken().where("taken > 0").groupBy("doc_id").sum("taken")
+    assert rows_of(taken) == rows_of(mix.pieces().groupBy("doc_id").sum("tokens"))
+
+
+@pytest.mark.parametrize("small", [1.4, 1.6])
+def test_seats_go_by_quotient_when_many_sources_round_the_same_way(spark, small):
+    weights = [("big", 6100 - 60 * small), *((f"small{n:02}", small) for n in range(60))]
+    rows = [(n, text_of(n, 5 if n else 5800), source) for n, (source, _) in enumerate(weights)]
+    mix = plan_mix(frame(spark, DOCS, rows), frame(spark, "source string, weight double", weights))
+    taken = mix.taken().collect()
+    bids = [(-row.target / (2 * seat + 1), row.doc_id) for row in taken for seat in range(6100)]
+    won = Counter(doc_id for _, doc_id in heapq.nsmallest(6100, bids))
+    assert {row.doc_id: row.taken for row in taken} == won
+
+
 def test_a_mix_stops_when_all_sources_are_used_up(plans):
     assert taken_by(plans["greedy"]) == [(1, 2, 2, 6.0, 6), (2, 1, 1, 3.0, 3), (3, 0, 1, 3.0, 0)]
 
