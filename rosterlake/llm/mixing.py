@@ -8,7 +8,6 @@ quotas, and the shards up to any point are themselves a fair mix. Only built-in
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +18,9 @@ from rosterlake.operators.joins import Lookup
 from rosterlake.session import shuffle_partitions
 from rosterlake.sources.scratch import materialize, materialize_measured
 
+_DEFAULT_BLOCK_TOKENS = 2048
+# Documents meet quotas in stretches of so many blocks, so that no source is one key of a join.
+_STRETCH = 64
 _LONGEST_RUN = 1 << 10
 
 
@@ -27,11 +29,12 @@ class Mix:
     """A planned mix. Its tables hold no text; `documents` fetches that."""
 
     sources: DataFrame
-    """Per `source`: the columns of `targets`, and the number of `blocks` that it has won."""
+    """Per `source`: the columns of `targets`, and the number of tokens that it is `granted`."""
+    shards: DataFrame
+    """Per `shard` and `source_id`: a quota of `blocks`, from the source's `first_seat` on."""
     laid_out: DataFrame
     """Per input row: its `size`, and the `start` of its first reading among its source's tokens."""
     block_tokens: int
-    blocks_per_shard: int
     max_epochs: int
 
     @property
@@ -39,34 +42,34 @@ class Mix:
         """Per `source`: its `weight`, its `source_size` and its `target`, in tokens."""
         return self.sources.select("source", "weight", "source_size", "target")
 
-    @cached_property
-    def seats(self) -> DataFrame:
-        """Per block of the mix: its `source`, its `seat` among the source's blocks, its `shard`."""
-        winners = self.sources.where("blocks > 0").select("source_id", "source", "target", "blocks")
-        seats = _numbered(winners, "blocks", spread=True).withColumnRenamed("number", "seat")
-        shard = F.expr(f"rank div {self.blocks_per_shard}").alias("shard")
-        return _ranked(seats).select("source_id", "source", "seat", shard)
-
     def quotas(self) -> DataFrame:
         """The number of `blocks` that each `shard` takes from each `source`."""
-        return self.seats.groupBy("shard", "source").agg(F.count("*").alias("blocks"))
+        return self.shards.join(self.sources, "source_id").select("shard", "source", "blocks")
 
     def pieces(self) -> DataFrame:
-        """What each `shard` takes: so many `tokens` of a document, from its `first_token` on."""
+        """What fills the quotas of each `shard`: `tokens` of a document, from its `first_token` on.
+
+        A piece lies within one block, whose number among those of its source is the `seat`.
+        """
         block = self.block_tokens
         # A source's first block may start inside a document, which then began a lap earlier.
         laps = F.explode(F.sequence(F.lit(-1), F.lit(self.max_epochs - 1)))
-        seats = F.expr(f"explode(sequence(low div {block}, (high - 1) div {block}))")
-        first = F.greatest("low", F.col("seat") * block)
-        end = F.least("high", (F.col("seat") + 1) * block)
-        return (
+        readings = (
             self.laid_out.withColumn("lap", laps)
             .withColumn("start", F.expr("start + lap * source_size"))
             .withColumn("low", F.greatest("start", F.lit(0)))
-            .withColumn("high", F.least(F.col("start") + F.col("size"), self._reach()))
+            .withColumn("high", F.least(F.col("start") + F.col("size"), "granted"))
             .where("low < high")
-            .withColumn("seat", seats)
-            .join(self.seats.drop("source"), ["source_id", "seat"])
+        )
+        readings = _by_stretch(readings, "read", f"low div {block}", f"(high - 1) div {block}")
+        quotas = _by_stretch(self.shards, "due", "first_seat", "first_seat + blocks - 1")
+        seats = F.sequence(F.greatest("read.first", "due.first"), F.least("read.last", "due.last"))
+        first = F.greatest("low", F.col("seat") * block)
+        end = F.least("high", (F.col("seat") + 1) * block)
+        return (
+            readings.join(quotas.hint("merge"), ["source_id", "stretch"])
+            .where("read.first <= due.last AND due.first <= read.last")
+            .withColumn("seat", F.explode(seats))
             .select(
                 *("shard", "source", "seat", "row_id", "row_key.doc_id"),
                 (first - F.col("start")).alias("first_token"),
@@ -88,18 +91,10 @@ class Mix:
         rows = keyed_rows(docs).dropDuplicates(["row_key"])
         return _numbered(rows.join(wanted, "row_key"), "times").select("row.*")
 
-    def _reach(self) -> Column:
-        """How many tokens are read of a row's source."""
-        return F.least(F.col("blocks") * self.block_tokens, F.col("source_size") * self.max_epochs)
-
     def _taken(self) -> DataFrame:
-        """The sum of each row's `pieces`, without listing them: whole laps, and part of one."""
-        laps = F.expr("reach div greatest(source_size, 1)")
-        rest = F.col("reach") - laps * F.col("source_size")
-        head = F.greatest(F.least(rest - F.col("start"), "size"), F.lit(0))
-        wrapped = F.greatest(F.least(F.expr("start + size - source_size"), rest), F.lit(0))
-        taken = laps * F.col("size") + head + wrapped
-        return self.laid_out.withColumn("reach", self._reach()).withColumn("taken", taken)
+        """Each input row, with the tokens `taken` of it by all shards together."""
+        sums = self.pieces().groupBy("row_id").agg(F.sum("tokens").alias("taken"))
+        return self.laid_out.join(sums, "row_id", "left").fillna({"taken": 0})
 
 
 def word_count(text: Column) -> Column:
@@ -113,7 +108,7 @@ def plan_mix(
     size: Column | None = None,
     share: float = 1.0,
     max_epochs: int = 3,
-    block_tokens: int = 1,
+    block_tokens: int | None = None,
     blocks_per_shard: int = 4096,
     seed: int = 0,
 ) -> Mix:
@@ -124,9 +119,9 @@ def plan_mix(
     shared among the others by weight, so the mix is smaller only if all are used up. Each source
     gets its target to about a block, however long its documents are.
 
-    By default a block is one token, so that no source is too small for one, whatever the size of
-    the corpus. Only `seats`, `quotas` and `pieces` go through all blocks; larger ones make these
-    cheaper, but leave out a source whose target is below about half a block.
+    Given `block_tokens`, sources win whole blocks of that size, and one whose target is below about
+    half a block wins none. Otherwise blocks have 2,048 tokens, and each source's last one is cut
+    short at its target, so that no source is too small for one.
 
     Null is a source like any other. One without a positive weight supplies nothing, and repeated
     weights add up. Empty documents are never taken, repeated rows are separate documents, and on
@@ -144,12 +139,16 @@ def plan_mix(
     measures = F.struct(F.sum("target").alias("budget"), F.count("*").alias("sources"))
     sources = _targets(sized, weights, share, max_epochs)
     sources, (budget, count) = materialize_measured(sources, measures)
-    sources = _apportion(sources, count, round(budget or 0), block_tokens)
+    block, unit = block_tokens or _DEFAULT_BLOCK_TOKENS, block_tokens or 1
+    sources = _apportion(sources, count, round(budget or 0), unit)
+    supply = F.col("source_size") * max_epochs
+    sources = sources.withColumn("granted", F.least(F.col("seats") * unit, supply))
+    blocks = F.expr(f"(seats * {unit} + {block - 1}) div {block}")
     return Mix(
         sources=sources,
-        laid_out=_lay_out(sized, sources, block_tokens, seed),
-        block_tokens=block_tokens,
-        blocks_per_shard=blocks_per_shard,
+        shards=_shard_quotas(sources.withColumn("blocks", blocks), blocks_per_shard),
+        laid_out=_lay_out(sized, sources, unit, seed),
+        block_tokens=block,
         max_epochs=max_epochs,
     )
 
@@ -184,13 +183,13 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int
     )
 
 
-def _apportion(sources: DataFrame, count: int, budget: int, block: int) -> DataFrame:
-    """Add the `blocks` that each of `count` sources wins, by the highest quotients.
+def _apportion(sources: DataFrame, count: int, budget: int, unit: int) -> DataFrame:
+    """Add the `seats` of `unit` tokens that each of `count` sources wins by highest quotients.
 
     No source wins more seats than if all the others were rounded down by half a seat, nor fewer
     than if they were rounded up. Only the seats in between, a few per source, have to be ranked.
     """
-    house, part = math.floor(budget / block + 0.5), F.col("target") / max(budget, 1)
+    house, part = math.floor(budget / unit + 0.5), F.col("target") / max(budget, 1)
     fewest = F.greatest(F.floor(part * (house - count / 2)) - 1, F.lit(0))
     most = F.ceil(part * (house + count / 2)) + 1
     bidders = sources.where("target > 0").select("source_id", "target")
@@ -198,8 +197,19 @@ def _apportion(sources: DataFrame, count: int, budget: int, block: int) -> DataF
     bids = _numbered(bidders.withColumn("bids", most - fewest), "bids")
     ranked = _ranked(bids.withColumn("seat", fewest + F.col("number")))
     won = ranked.where(F.col("rank") < open_seats).groupBy("source_id").count()
-    blocks = (fewest + F.zeroifnull("count")).alias("blocks")
-    return materialize(sources.join(won, "source_id", "left").select(*sources.columns, blocks))
+    seats = (fewest + F.zeroifnull("count")).alias("seats")
+    return materialize(sources.join(won, "source_id", "left").select(*sources.columns, seats))
+
+
+def _shard_quotas(sources: DataFrame, blocks_per_shard: int) -> DataFrame:
+    """Hand out the `blocks` of all sources by the highest quotients, filling shard after shard."""
+    winners = sources.where("blocks > 0").select("source_id", "target", "blocks")
+    seats = _numbered(winners, "blocks", spread=True).withColumnRenamed("number", "seat")
+    return materialize(
+        _ranked(seats)
+        .groupBy(F.expr(f"rank div {blocks_per_shard}").alias("shard"), "source_id")
+        .agg(F.min("seat").alias("first_seat"), F.count("*").alias("blocks"))
+    )
 
 
 def _ranked(seats: DataFrame) -> DataFrame:
@@ -208,22 +218,33 @@ def _ranked(seats: DataFrame) -> DataFrame:
     return with_offsets(seats, "rank", F.lit(1), order)[0]
 
 
-def _lay_out(sized: DataFrame, sources: DataFrame, block: int, seed: int) -> DataFrame:
-    """Shuffle each source's documents, and count its tokens from a block that the seed picks."""
+def _lay_out(sized: DataFrame, sources: DataFrame, unit: int, seed: int) -> DataFrame:
+    """Shuffle each source's documents, and count its tokens from a seeded multiple of `unit`."""
     order = ["source", F.xxhash64(F.lit(seed), "row_key.doc_id"), "size", "row_key", "row_id"]
     placed, _ = with_offsets(sized, "offset", F.col("size"), order)
     named = {"name": F.struct("source")}
     lookup = Lookup(sources.withColumns(named).drop("source"), ["name"])
     size = F.greatest("source_size", F.lit(1))
-    first_block = F.pmod(F.xxhash64(F.lit(seed), "source"), F.ceil(size / block))
-    start = F.pmod(F.col("offset") - F.col("source_start") - first_block * block, size)
+    origin = F.pmod(F.xxhash64(F.lit(seed), "source"), F.ceil(size / unit)) * unit
+    start = F.pmod(F.col("offset") - F.col("source_start") - origin, size)
     return materialize(
         lookup.join(placed.withColumns(named), "inner").select(
-            *sized.columns, "source_id", "source_size", "target", "blocks", start.alias("start")
+            *sized.columns, "source_id", "source_size", "target", "granted", start.alias("start")
         )
     )
 
 
+def _by_stretch(rows: DataFrame, name: str, first: str, last: str) -> DataFrame:
+    """Split each row's range of seats by `stretch`; `name` holds a part's `first` and `last`."""
+    stretches = F.expr(f"explode(sequence(({first}) div {_STRETCH}, ({last}) div {_STRETCH}))")
+    begin = F.col("stretch") * _STRETCH
+    part = F.struct(
+        F.greatest(F.expr(first), begin).alias("first"),
+        F.least(F.expr(last), begin + _STRETCH - 1).alias("last"),
+    )
+    return rows.withColumn("stretch", stretches).withColumn(name, part)
+
+
 def _numbered(rows: DataFrame, count: str, spread: bool = False) -> DataFrame:
     """Each row `count` times, with a `number` from 0, without building one long array."""
     last = F.col(count) - 1

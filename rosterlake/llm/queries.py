@@ -19,6 +19,7 @@ from rosterlake.llm.warc_writer import PAGE_ID, REFERS_TO_PAGE_ID, write_warc
 from rosterlake.sources.scratch import scratch_folder
 
 CONTEXT_TOKENS = 2048
+MIX_BLOCK_WORDS = 16
 TRAINING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 COUNTING_VOCABULARY = "word_bpe_49k.json"
 
@@ -71,9 +72,9 @@ def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """How many words of each document a mix by `rotating_weights` takes."""
+    """How many words of each document the shards of a mix by `rotating_weights` take."""
     docs = read_table(spark, corpus_dir, "documents")
-    return plan_mix(docs, rotating_weights(docs)).taken()
+    return plan_mix(docs, rotating_weights(docs), block_tokens=MIX_BLOCK_WORDS).taken()
 
 
 def rotating_weights(docs: DataFrame) -> DataFrame:

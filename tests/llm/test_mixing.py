@@ -2,10 +2,12 @@ import heapq
 import random
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 
-from rosterlake.llm.mixing import plan_mix
+from rosterlake.llm.mixing import Mix, plan_mix
 from rosterlake.llm.queries import rotating_weights, source_mix
 from tests.llm.support import ODD_TEXTS, side_by_side, table_rows, text_of, with_clashes
 from tests.support import frame, physical_plan, rows_of
@@ -175,3 +177,28 @@ def test_each_source_of_the_sample_meets_its_target(spark, sample_dir):
         assert 0 <= row.taken <= 3 * row.size
         taken[source] += row.taken
     assert not source_of and taken == pytest.approx(targets, abs=10)
+
+
+def test_the_query_takes_what_fills_the_quotas_of_its_shards(spark, tmp_path):
+    rows = [(n, text_of(n, 1001), "abc"[n % 3]) for n in range(90)]
+    frame(spark, DOCS, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    with patch.object(Mix, "pieces", autospec=True, side_effect=Mix.pieces) as pieces:
+        result = source_mix(spark, str(tmp_path)).collect()
+    taken = [sum(row.taken for row in result if row.doc_id % 3 == n) for n in range(3)]
+    # The last of the 5,631 seats is a tie between a and c.
+    assert taken == [939 * 16, 1877 * 16, 2815 * 16]
+
+    mix = pieces.call_args.args[0]
+    assert rows_of(mix.quotas()) == [
+        *[(0, "a", 683), (0, "b", 1365), (0, "c", 2048)],
+        *[(1, "a", 256), (1, "b", 512), (1, "c", 767)],
+    ]
+    first_shard = replace(mix, shards=mix.shards.where("shard = 0"))
+    assert sum(row.taken for row in first_shard.taken().collect()) == 4096 * 16
+
+
+def test_by_default_only_the_last_block_of_a_source_is_short(spark):
+    docs = frame(spark, DOCS, [(1, text_of(1, 5000), "hot"), (2, "a", "small")])
+    pieces = plan_mix(docs, rotating_weights(docs), blocks_per_shard=2).pieces()
+    blocks = rows_of(pieces.groupBy("shard", "source", "seat").sum("tokens").drop("seat"))
+    assert blocks == [(0, "hot", 2048), (0, "hot", 2048), (1, "hot", 902), (1, "small", 3)]
