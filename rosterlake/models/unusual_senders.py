@@ -21,29 +21,41 @@ _SIGNALS = {
 
 
 def daily_behaviour(messages: DataFrame) -> DataFrame:
-    """Per sender and day: messages, those at odd hours, and people written to on no other day."""
-    day = utc_day("sent_at").alias("day")
-    part = F.pmod(time_slot("sent_at", 60 * _HOURS_PER_PART), F.lit(24 // _HOURS_PER_PART))
-
-    def sent(*within: str) -> Column:
-        return F.sum("messages").over(Window.partitionBy("sender", *within))
-
-    is_odd = sent("part") - F.col("messages") < _ODD_SHARE * (sent() - sent("day"))
-    by_hours = (
-        messages.groupBy("sender", day, part.alias("part"))
-        .agg(F.count("*").alias("messages"))
-        .withColumn("odd_hour_messages", F.when(is_odd, F.col("messages")))
-    )
+    """Per sender and day: messages, those at odd hours, and people written to on no other day.
+
+    The parts of a day are counted side by side in its row. One sort by sender then serves all
+    comparisons, here and in `score_days`, and the busiest sender has just one row a day in it.
+    """
+    parts_per_day = 24 // _HOURS_PER_PART
+    part = F.pmod(time_slot("sent_at", 60 * _HOURS_PER_PART), F.lit(parts_per_day))
+    # Messages without a time are one more part.
+    part = F.coalesce(part, F.lit(parts_per_day))
+    parts = {f"part_{n}": F.count_if(F.col("part") == n) for n in range(parts_per_day + 1)}
+
+    def on_other_days(count: str) -> Column:
+        return F.sum(count).over(Window.partitionBy("sender")) - F.col(count)
+
+    def if_odd(count: str) -> Column:
+        is_odd = on_other_days(count) < _ODD_SHARE * on_other_days("messages")
+        return F.when(is_odd, F.col(count)).otherwise(0)
+
+    by_hours = messages.select("sender", utc_day("sent_at").alias("day"), part.alias("part"))
     by_contacts = (
         messages.groupBy("sender", "receiver")
         .agg(utc_day(F.min("sent_at")).alias("day"), utc_day(F.max("sent_at")).alias("last_day"))
         .where("day = last_day")
-        .select("sender", "day", F.lit(1).alias("one_off_contacts"))
+        .select("sender", "day", F.lit(True).alias("is_one_off"))
     )
     return (
         by_hours.unionByName(by_contacts, allowMissingColumns=True)
         .groupBy("sender", "day")
-        .agg(*[F.zeroifnull(F.sum(signal)).alias(signal) for signal in _SIGNALS])
+        .agg(
+            *[count.alias(name) for name, count in parts.items()],
+            F.count("is_one_off").alias("one_off_contacts"),
+        )
+        .withColumn("messages", sum(map(F.col, parts)))
+        .withColumn("odd_hour_messages", sum(map(if_odd, parts)))
+        .select("sender", "day", *_SIGNALS)
     )
 
 

@@ -1,5 +1,6 @@
 """Models against simple baselines on held-out rows, and proof that they do not see the future."""
 
+import re
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ from rosterlake.models.leave_seasons import leave_season_clusters
 from rosterlake.models.salary_benchmark import salary_benchmark_model
 from rosterlake.models.unusual_senders import daily_behaviour, score_days, unusual_sender_scores
 from rosterlake.sources.extract import SCHEMAS, dataset_path
-from tests.support import connect, day, frame, moment, rows_of, run_sql
+from tests.support import connect, day, frame, moment, physical_plan, rows_of, run_sql
 
 CENSUS_SQL = """
 WITH periods AS ({}), cases AS (
@@ -216,3 +217,19 @@ def test_every_sender_and_day_gets_a_finite_score(spark, odd_dir):
     sql = f"SELECT sender, sent_day, count(*) FROM ({sql_of('utc_messages')}) GROUP BY ALL"
     scored = unusual_sender_scores(spark, odd_dir).where("score BETWEEN 0 AND 1e6")
     assert rows_of(scored.select("sender", "day", "messages")) == rows_of(run_sql(odd_dir, sql))
+
+
+def test_scoring_senders_sorts_their_days_once(spark):
+    messages = frame(spark, "message_history", [(1, 2, "", moment("2024-09-02 09:00"), False)])
+    plan = physical_plan(score_days(daily_behaviour(messages)))
+    assert re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE).count("Sort") == 1
+
+
+def test_hours_are_odd_by_the_other_days_and_so_is_a_missing_time(spark):
+    times = ["2024-09-02 09:00"] * 40 + ["2024-09-03 10:00", "2024-09-03 23:00"]
+    sent = [(1, 2, "", moment(at), False) for at in times] + [(1, 3, "", None, False)]
+    assert rows_of(daily_behaviour(frame(spark, "message_history", sent))) == [
+        (1, None, 1, 1, 0),
+        (1, day("2024-09-02"), 40, 0, 0),
+        (1, day("2024-09-03"), 2, 1, 0),
+    ]
