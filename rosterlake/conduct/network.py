@@ -60,13 +60,14 @@ def informal_teams(messages: DataFrame) -> DataFrame:
     account that talks to everybody, such as a help desk, thus does not weld teams together.
     """
     exchanges = _exchanges(messages)
-    traffic = both_directions(exchanges).groupBy("src").agg(F.sum("messages").alias("traffic"))
-    traffic_of = Lookup(traffic, ["src"])
+    by_person = both_directions(exchanges).groupBy("src")
+    traffic = by_person.agg(F.sum("messages").alias("traffic"), F.count("*").alias("links"))
+    traffic_of = Lookup(traffic, ["src"], weight="links")
     ties = exchanges.groupBy(
         F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     ).agg(F.sum("messages").alias("weight"))
     for end in ("src", "dst"):
-        ties = traffic_of.join(ties, on=[end])
+        ties = traffic_of.join(ties, on=[end]).drop("links")
         ties = ties.withColumn("weight", F.col("weight") / F.sqrt("traffic")).drop("traffic")
     # Whole weights add up alike in any order, so ties between labels always fall the same way.
     teams = label_communities(ties.withColumn("weight", F.ceil(F.col("weight") * 1e9)))

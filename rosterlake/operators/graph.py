@@ -16,6 +16,9 @@ from rosterlake.operators.joins import Salting, salted_join
 from rosterlake.session import shuffle_partitions
 from rosterlake.sources.scratch import cached, materialize, materialize_measured
 
+_MOST_BROADCAST_VERTICES = 1 << 20
+_IS_RESTLESS = "wanted != community"
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Every edge, and the same edge reversed."""
@@ -131,26 +134,86 @@ def label_communities(edges: DataFrame) -> DataFrame:
     All move at once for as long as the weight inside communities sets new records, though every
     other time only to smaller labels, or close neighbours would just swap. Otherwise no two
     neighbours move together, which is sure to raise that weight. So the loop always ends.
+
+    The larger the graph, the longer its last few vertices take to settle. Those iterations
+    shuffle and store only what is next to a move.
     """
     between_two = edges.where("src != dst").select("src", "dst", "weight")
     directed = materialize(both_directions(between_two))
-    vertices = materialize(_vertices(directed))
-    labels, record = vertices.withColumn("community", F.col("id")), -math.inf
-    restless = F.col("wanted") != F.col("community")
-    measures = F.struct(F.count_if(restless).alias("restless"), F.sum("inside").alias("inside"))
+    vertices, count = materialize_measured(_vertices(directed), F.count("*"))
+    record = -math.inf
     with _sender(directed.unionByName(_self_loops(vertices))) as send:
+        poll = _Poll(send, vertices.withColumn("community", F.col("id")), count)
         for iteration in itertools.count():
-            wishes, (unsettled, inside) = materialize_measured(_wishes(send(labels)), measures)
-            if not unsettled:
-                return wishes.select("id", "community")
-            if inside > record:
-                record = inside
-                label = F.col("wanted") if iteration % 2 else F.least("wanted", "community")
+            if not poll.restless:
+                return poll.wishes.select("id", "community")
+            movers = poll.wishes.where(_IS_RESTLESS)
+            if poll.inside > record:
+                record = poll.inside
+                movers = movers if iteration % 2 else movers.where("wanted < community")
             else:
-                turns = _first_among_neighbours(send, wishes.where(restless), iteration)
-                wishes = wishes.join(turns, "id", "left")
-                label = F.when(F.col("is_first"), F.col("wanted")).otherwise(F.col("community"))
-            labels = wishes.select("id", label.alias("community"))
+                turns = _first_among_neighbours(send, movers, iteration)
+                movers = movers.join(turns.where("is_first"), "id", "left_semi")
+            poll.move(movers.selectExpr("id", "wanted AS community"))
+
+
+class _Poll:
+    """The `wishes` of all vertices, how many are `restless`, and the weight `inside` communities.
+
+    A wish can change only if the vertex or a neighbour moves. While few are affected, only these
+    are asked again, and the changes are broadcast over stored tables, which stay where they are.
+    """
+
+    def __init__(self, send: Callable[[DataFrame], DataFrame], labels: DataFrame, vertices: int):
+        self._send = send
+        self._few = min(vertices // 4, _MOST_BROADCAST_VERTICES)
+        self._totals = F.struct(F.count_if(F.expr(_IS_RESTLESS)), F.sum("inside"))
+        self._ask_all(labels)
+
+    def move(self, moves: DataFrame) -> None:
+        """Put some restless vertices (`id`) into another `community`."""
+        moves, count = materialize_measured(moves, F.count("*"))
+        if not count:
+            return
+        if self._moved_count + count <= self._few:
+            affected = self._send(moves).select("dst").distinct()
+            affected, count = materialize_measured(affected, F.count("*"))
+            if count <= self._few:
+                self._ask_some(affected, moves)
+                return
+        self._ask_all(_overlaid(self.wishes.select("id", "community"), moves, "merge"))
+
+    def _ask_all(self, labels: DataFrame) -> None:
+        self.wishes, totals = materialize_measured(_wishes(self._send(labels)), self._totals)
+        self.restless, self.inside = totals
+        self._stored, self._revised = self.wishes, self.wishes.limit(0)
+        self._votes, self._moved, self._moved_count = None, self._revised["id", "community"], 0
+
+    def _ask_some(self, affected: DataFrame, moves: DataFrame) -> None:
+        if self._votes is None:
+            # A hub is next to most moves. Stored together, its votes combine before a shuffle.
+            votes = self._send(self.wishes).select("src", "dst", "weight", "community")
+            self._votes = materialize(votes.repartition("dst", "community"))
+        moved = _overlaid(self._moved, moves)
+        self._moved, self._moved_count = materialize_measured(moved, F.count("*"))
+        votes = (
+            self._votes.join(F.broadcast(affected), "dst", "left_semi")
+            .join(F.broadcast(self._moved.toDF("src", "moved_to")), "src", "left")
+            .withColumn("community", F.coalesce("moved_to", "community"))
+        )
+        kept = self._revised.join(F.broadcast(affected.toDF("id")), "id", "left_anti")
+        self._revised, count = materialize_measured(kept.unionByName(_wishes(votes)), F.count("*"))
+        self.wishes = _overlaid(self._stored, self._revised)
+        # Revised wishes are written again with every move, so they must not pile up.
+        if count > self._few // 8:
+            self._stored = self.wishes = materialize(self.wishes)
+            self._revised = self.wishes.limit(0)
+        self.restless, self.inside = self.wishes.select(self._totals).first()[0]
+
+
+def _overlaid(rows: DataFrame, newer: DataFrame, join: str = "broadcast") -> DataFrame:
+    """The `newer` rows, and those of `rows` with other ids."""
+    return rows.join(newer.select("id").hint(join), "id", "left_anti").unionByName(newer)
 
 
 def _wishes(labelled_edges: DataFrame) -> DataFrame:

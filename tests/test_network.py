@@ -2,6 +2,7 @@
 
 from itertools import combinations, pairwise
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from rosterlake.conduct.network import (
     informal_teams,
     message_influence_rank,
 )
+from rosterlake.operators import graph
 from rosterlake.operators.graph import connected_components, label_communities
 from tests.support import frame, moment, rows_of, run_sql
 
@@ -52,6 +54,18 @@ def test_every_vertex_of_a_long_weighted_chain_settles(spark):
     assert rows_of(label_communities(chain).groupBy("community").count().select("count")) == [(41,)]
 
 
+def test_settled_vertices_are_left_alone_while_a_chain_settles(spark):
+    chain = [(vertex, vertex + 1, vertex + 1.0) for vertex in range(6)]
+    couples = [(vertex, vertex + 1, 1.0) for vertex in range(100, 1100, 2)]
+    edges = frame(spark, "src bigint, dst bigint, weight double", chain + couples)
+    with patch.object(graph, "_wishes", wraps=graph._wishes) as wishes:
+        found = dict(rows_of(label_communities(edges)))
+    assert len({found.pop(vertex) for vertex in range(7)}) == 1
+    assert found == {vertex: vertex - vertex % 2 for vertex in range(100, 1100)}
+    late_votes = [call.args[0].count() for call in wishes.call_args_list[2:]]
+    assert len(late_votes) > 2 and max(late_votes) <= 2 * len(chain) + 7
+
+
 def test_teams_are_found_although_a_help_desk_talks_to_everybody(spark):
     teams = [range(first, first + 6) for first in range(10, 70, 10)]
     pairs = [(a, b, a == 10) for team in teams for a, b in combinations(team, 2)] * 4
