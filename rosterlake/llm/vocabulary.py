@@ -47,6 +47,8 @@ def pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     classes = np.frombuffer(data.tobytes().translate(_BYTE_CLASSES), np.uint8)
     # Each class that may follow a cut is one bit above the class that goes before it.
     pairs = classes[:-1] & (classes[1:] >> 1)
+    # The first byte of a text must not cut the end of the text before it.
+    pairs[bounds[(bounds > 0) & (bounds < len(data))] - 1] = 0
     cut = np.zeros(len(data) + 1, bool)
     cut[: len(pairs)] = (pairs & _BLANK) != 0
     cut[1 : len(pairs) + 1] |= (pairs & _WORD) != 0

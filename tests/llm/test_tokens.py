@@ -52,6 +52,13 @@ def test_pre_tokens_encode_as_whole_texts_do(name, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_the_next_text_does_not_split_trailing_blanks():
+    name, texts = "byte_bpe_50k.json", ["", "\n\n", "0", "a\n\n", None, "b", ""]
+    ids, bounds = vocabulary(name).encode(pa.array(texts))
+    expected = [[*library(name)(text), vocabulary(name).end_of_text] for text in texts]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
 def test_millions_of_blanks_are_encoded():
     ids, _ = vocabulary(TRAINING_VOCABULARY).encode(pa.array([" " * 2_000_000 + "x"]))
     assert len(ids) > 1000
