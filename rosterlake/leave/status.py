scheduled_warehouse_run: stop matching a delivery against its own keys

Symptom: The morning run read the leave rows it had just logged two more times, and built key lookups for tables that were still empty.
Evidence: With 1.73 million leave rows, reading the log back, counting its hot keys and joining it to its own keys took 4.3 of the 14.5 million rows read.
Fix: Reconcile from the accepted rows, which are cached already and no longer carry their salting position. Only earlier log rows are joined, and the leave and employee loads look up keys only if something is stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1363 -> 998 s, shuffle 2.02 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 4.16 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 4846 -> 3663 s, shuffle 14.24 -> 9.51 GB, spill 5.38 -> 0.60 GB, read 36.19 -> 28.11 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 973 -> 1113 s, shuffle 1.71 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.04 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -18,7 +18,7 @@ from rosterlake.sources.extract import read_dataset
 from rosterlake.sources.feeds import LEAVE
 from rosterlake.sources.replay import replay_feed
 from rosterlake.sources.scratch import cached
-from rosterlake.sources.table import Batch, years
+from rosterlake.sources.table import Batch, Table, years
 from rosterlake.staff.history import active_ids
 from rosterlake.warehouse import Warehouse
 
@@ -109,21 +109,34 @@ def load_leave(warehouse: Warehouse) -> DataFrame:
     def load(rows: DataFrame, batch: Batch) -> None:
         events = leave_events(rows).withColumnRenamed("file_date", "ingest_date")
         active = Lookup(active_ids(warehouse.employment_history.read()), ["emp_id"])
-        with cached(active.join(told_apart(events), "left_semi")) as accepted:
-            log.append(log.gathered(accepted), batch)
-            months, days = log.partitions_of(accepted), Lookup.keys_of(accepted, DAY_KEY)
-        new = statuses.gathered(reconcile(days.join(told_apart(log.read(months)), "left_semi")))
-
-        def revise(stored: DataFrame) -> DataFrame:
-            return days.join(stored, "left_anti").unionByName(new)
-
-        statuses.update(revise, batch, partitions=months)
+        accepted = active.join(told_apart(events), "left_semi").select(events.columns)
+        with cached(accepted):
+            _record(accepted, batch, log, statuses)
         log.tidy()
 
     warehouse.drop_folder(LEAVE).drain(load)
     return statuses.read()
 
 
+def _record(accepted: DataFrame, batch: Batch, log: Table, statuses: Table) -> None:
+    """Append a batch to the log and revise the statuses of its days, without reading it back."""
+    months, before = log.partitions_of(accepted), log.version()
+    logged = log.read(months, before.number)
+    # After a crash the log may hold the batch already, and no vote may count twice.
+    unlogged = accepted.limit(0) if before.has(batch) else accepted
+    log.append(log.gathered(accepted), batch)
+
+    def revise(stored: DataFrame) -> DataFrame:
+        if not (before.holds(months) or statuses.version().holds(months)):
+            return statuses.gathered(reconcile(unlogged))
+        days = Lookup.keys_of(accepted, DAY_KEY)
+        earlier = days.join(told_apart(logged), "left_semi").select(logged.columns)
+        new = statuses.gathered(reconcile(earlier.unionByName(unlogged)))
+        return days.join(stored, "left_anti").unionByName(new)
+
+    statuses.update(revise, batch, partitions=months)
+
+
 @query
 def leave_status_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """One leave status per active employee and day, from loading all archived deliveries."""

@@ -49,6 +49,14 @@ class Version(NamedTuple):
     parts: list[Part]
     batches: dict[str, int | str]
 
+    def has(self, batch: Batch) -> bool:
+        """Whether `batch` is the last one that its writer had committed by this version."""
+        return self.batches.get(batch.writer) == batch.id
+
+    def holds(self, partitions: PartitionFilter) -> bool:
+        """Whether there is any data to read for the chosen partitions."""
+        return bool(_select(self.parts, partitions))
+
 
 class ConcurrentChange(RuntimeError):
     """Another writer replaced rows that this write was about to replace."""

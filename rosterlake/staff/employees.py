@@ -46,9 +46,11 @@ def load_employees(warehouse: Warehouse) -> DataFrame:
 
     def load(rows: DataFrame, batch: Batch) -> None:
         records = valid_records(rows)
-        delivered = Lookup.keys_of(records, ["emp_id"])
 
         def merge(stored: DataFrame) -> DataFrame:
+            if not master.exists():
+                return upsert(stored, records, ["emp_id"], RECORD_RANKING)
+            delivered = Lookup.keys_of(records, ["emp_id"])
             former = delivered.join(stored, "left_semi")
             revised = upsert(former, records, ["emp_id"], RECORD_RANKING)
             return delivered.join(stored, "left_anti").unionByName(revised)

@@ -4,19 +4,22 @@ All names and ids are made up, and so are the broken files.
 """
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from rosterlake.leave import status
 from rosterlake.leave.quotas import load_quotas
 from rosterlake.leave.status import load_leave
 from rosterlake.leave.workdays import load_holidays
+from rosterlake.operators import joins
 from rosterlake.quality.csv_intake import audit_incoming, log_raw_leave
 from rosterlake.sources.feeds import EMPLOYEE, HOLIDAY, LEAVE, QUOTA, TIMEFRAME
 from rosterlake.sources.replay import export_lines, replay_files
 from rosterlake.staff.employees import load_employees, log_changes
 from rosterlake.staff.history import load_timeframes, merge_by_changes, merge_history
 from rosterlake.warehouse import Warehouse
-from tests.support import day, despite_crashes, drop_csv, frame, moment, rows_of, settings
+from tests.support import day, despite_crashes, drop_csv, frame, moment, rows_of, settings, store
 
 JANUARY, MARCH = day("2024-01-01"), day("2024-03-01")
 MARCH_NOON = int(moment("2024-03-01 12:00").timestamp())
@@ -30,6 +33,13 @@ def staffed(spark, warehouse):
     return warehouse
 
 
+@pytest.fixture(params=["10mb", "-1"], ids=["broadcast", "shuffled"])
+def either_join(request, spark):
+    """Runs a test on the route that joins take for a small side, and on that for a large one."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
 def file_names(folder):
     return sorted(path.name for path in Path(folder).rglob("*.csv"))
 
@@ -207,3 +217,57 @@ def test_a_leave_delivery_leaves_the_statuses_of_other_months_alone(staffed):
     assert [row[2] for row in rows_of(statuses)] == ["ACTIVE", "ACTIVE", "CANCELLED"]
     [untouched] = before & set(statuses.inputFiles())
     assert "2024-05" in untouched
+
+
+def test_first_loads_look_up_no_keys_and_still_settle_repeated_and_odd_rows(staffed):
+    people = ["Al,30,1", "Al,30,1", "Al,31,01", "Bo,30,", ",30,2"]
+    drop_csv(staffed.drop_folder(EMPLOYEE), "2024-01-01.csv", *people)
+    votes = ["1,2024-5-6,ACTIVE", "1,2024-5-6,ACTIVE", "1,2024-05-06,CANCELLED"]
+    odd = [",2024-5-6,ACTIVE", "1,,ACTIVE", "1,2024-5-7,", "1,0001-1-1,CANCELLED"]
+    drop_csv(staffed.drop_folder(LEAVE), "2024-01-01.csv", *votes, *odd)
+    with patch.object(joins.Lookup, "keys_of", wraps=joins.Lookup.keys_of) as keys_of:
+        assert rows_of(load_employees(staffed)) == [(1, "Al", 31, JANUARY)]
+        assert rows_of(load_leave(staffed)) == [
+            (1, day("0001-01-01"), "CANCELLED", JANUARY),
+            (1, day("2024-05-06"), "ACTIVE", JANUARY),
+        ]
+    keys_of.assert_not_called()
+
+
+def test_a_leave_delivery_is_not_read_back_from_the_log(staffed):
+    drop = staffed.drop_folder(LEAVE)
+    drop_csv(drop, "2024-01-01.csv", "1,2024-5-6,CANCELLED")
+    load_leave(staffed)
+    earlier = staffed.leave_log.read().inputFiles()
+    drop_csv(drop, "2024-03-01.csv", "1,2024-5-6,ACTIVE")
+    with patch.object(status, "reconcile", wraps=status.reconcile) as reconcile:
+        assert rows_of(load_leave(staffed)) == [(1, day("2024-05-06"), "CANCELLED", JANUARY)]
+    [votes] = reconcile.call_args.args
+    assert [path for path in votes.inputFiles() if "/leave_log/" in path] == earlier
+
+
+@pytest.mark.usefixtures("either_join")
+def test_votes_that_were_logged_before_a_crash_count_once(staffed):
+    store(staffed.leave_log, [(1, day("2024-05-06"), "CANCELLED", JANUARY)])
+    drop_csv(staffed.drop_folder(LEAVE), "2024-03-01.csv", "1,2024-5-6,ACTIVE")
+    statuses = despite_crashes(lambda: load_leave(staffed))
+    assert rows_of(statuses) == [(1, day("2024-05-06"), "CANCELLED", JANUARY)]
+    assert staffed.leave_log.read().count() == 2
+
+
+@pytest.mark.usefixtures("either_join")
+def test_adopted_statuses_of_other_days_stay_as_they_are_without_a_log(spark, staffed, tmp_path):
+    kept = [(None, MARCH, "ACTIVE", JANUARY), (1, None, None, None), *[(2, MARCH, "", None)] * 2]
+    schema = staffed.leave_status.schema.simpleString()
+    adopted = frame(spark, schema, [*kept, (1, MARCH, "ACTIVE", JANUARY)])
+    adopted.write.parquet(str(tmp_path / "statuses"))
+    staffed.leave_status.adopt(str(tmp_path / "statuses"))
+    drop_csv(staffed.drop_folder(LEAVE), "2024-03-01.csv", "1,2024-3-1,CANCELLED")
+    assert rows_of(load_leave(staffed)) == [*kept[:2], (1, MARCH, "CANCELLED", MARCH), *kept[2:]]
+
+
+def test_deliveries_without_an_acceptable_row_store_nothing(staffed):
+    drop_csv(staffed.drop_folder(EMPLOYEE), "2024-01-01.csv")
+    drop_csv(staffed.drop_folder(LEAVE), "2024-01-01.csv", "2,2024-5-6,ACTIVE", ",,")
+    assert rows_of(load_employees(staffed)) == rows_of(load_leave(staffed)) == []
+    assert not staffed.leave_log.exists()
