leave_status_load: stop repeating the search for hot keys

Symptom: A leave load too large to broadcast made four passes over its rows only to find hot keys.
Evidence: Spark reuses no shuffle above a cache, so each delivery was counted twice. Another pass read 479,886 stored statuses, which have one row per key.
Fix: Lookup.join can be given a salting. A delivery's counts per employee are taken once and stored, and the log's salting also serves the join with the statuses.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 835 -> 801 s, shuffle 1.97 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 3.59 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 3866 -> 2970 s, shuffle 14.02 -> 9.79 GB, spill 1.03 -> 0.00 GB, read 31.78 -> 24.28 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 825 -> 762 s, shuffle 1.60 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.43 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -109,8 +109,9 @@ def load_leave(warehouse: Warehouse) -> DataFrame:
     def load(rows: DataFrame, batch: Batch) -> None:
         events = leave_events(rows).withColumnRenamed("file_date", "ingest_date")
         active = Lookup(active_ids(warehouse.employment_history.read()), ["emp_id"])
-        accepted = active.join(told_apart(events), "left_semi").select(events.columns)
-        with cached(accepted):
+        salting = active.salting_of(events, store_counts=True)
+        of_active = active.join(told_apart(events), "left_semi", salting=salting)
+        with cached(of_active.select(events.columns)) as accepted:
             _record(accepted, batch, log, statuses)
         log.tidy()
 
@@ -130,9 +131,11 @@ def _record(accepted: DataFrame, batch: Batch, log: Table, statuses: Table) -> N
         if not (before.holds(months) or statuses.version().holds(months)):
             return statuses.gathered(reconcile(unlogged))
         days = Lookup.keys_of(accepted, DAY_KEY)
-        earlier = days.join(told_apart(logged), "left_semi").select(logged.columns)
+        # With one row per day, the statuses have no hot keys beyond those of the log.
+        salting = days.salting_of(logged)
+        earlier = days.join(told_apart(logged), "left_semi", salting=salting).select(logged.columns)
         new = statuses.gathered(reconcile(earlier.unionByName(unlogged)))
-        return days.join(stored, "left_anti").unionByName(new)
+        return days.join(stored, "left_anti", salting=salting).unionByName(new)
 
     statuses.update(revise, batch, partitions=months)
 

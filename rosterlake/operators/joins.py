@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from rosterlake.session import broadcast_limit, shuffle_partitions
-from rosterlake.sources.scratch import materialize_measured
+from rosterlake.sources.scratch import materialize, materialize_measured
 
 _FEWEST_ROWS_PER_LANE = 16
 _KEYS_PER_WORD, _WORDS_PER_PAGE, _MOST_WORDS = 4, 1 << 10, 1 << 23
@@ -113,20 +113,35 @@ class Lookup:
         """The distinct keys of some rows, to select or leave out others by."""
         return cls(rows.select(*keys).distinct(), keys)
 
+    def salting_of(self, facts: DataFrame, store_counts: bool = False) -> Salting | None:
+        """The hot keys of `facts`, for one or more joins; a broadcast lookup needs none.
+
+        Spark scans facts that come from a cache twice for this, unless told to `store_counts`.
+        """
+        if self._fits:
+            return None
+        if store_counts:
+            return Salting(materialize(facts.groupBy(self._keys).count()), self._keys, "count")
+        return Salting(facts, self._keys)
+
     def join(
         self,
         facts: DataFrame,
         how: str = "left",
         on: Sequence[str] | None = None,
         where: Column | None = None,
+        salting: Salting | None = None,
     ) -> DataFrame:
-        """Join `facts` to the lookup. `on` names their key columns if these differ."""
+        """Join `facts` to the lookup. `on` names their key columns if these differ.
+
+        A `salting` that covers their hot keys spares the pass that would look for them.
+        """
         keys = list(on or self._keys)
         renamed = dict(zip(self._keys, keys, strict=True))
         rows = self._rows.toDF(*(renamed.get(name, name) for name in self._rows.columns))
         if self._fits:
             return _join(facts, F.broadcast(rows), keys, how, where)
-        salting = Salting(rows if self._weight else facts, keys, self._weight)
+        salting = salting or Salting(rows if self._weight else facts, keys, self._weight)
         # Left to itself, Spark would go by the compressed size and might broadcast after all.
         return salting.join(facts, rows.hint("merge"), how, where)
 

@@ -38,6 +38,17 @@ def test_only_hot_keys_are_replicated(facts, names):
     assert Salting(facts, ["key"]).replicate(names).count() == names.count() + 7
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("store_counts", [False, True])
+def test_a_large_lookup_finds_the_hot_keys_of_its_facts(facts, names, store_counts):
+    salting = Lookup(names, ["key"]).salting_of(facts, store_counts)
+    assert salting.replicate(names).count() == names.count() + 7
+
+
+def test_a_broadcast_lookup_counts_no_facts(facts, names):
+    assert Lookup(names, ["key"]).salting_of(facts, store_counts=True) is None
+
+
 @pytest.mark.parametrize("limit, fits", [("200kb", True), ("50kb", False), ("-1", False)])
 def test_a_lookup_is_broadcast_only_if_its_uncompressed_size_fits(spark, facts, names, limit, fits):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):

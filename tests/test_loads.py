@@ -271,3 +271,30 @@ def test_deliveries_without_an_acceptable_row_store_nothing(staffed):
     drop_csv(staffed.drop_folder(LEAVE), "2024-01-01.csv", "2,2024-5-6,ACTIVE", ",,")
     assert rows_of(load_employees(staffed)) == rows_of(load_leave(staffed)) == []
     assert not staffed.leave_log.exists()
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_leave_load_seeks_hot_keys_only_in_stored_counts_and_the_log(staffed):
+    drop = staffed.drop_folder(LEAVE)
+    for table in (staffed.leave_log, staffed.leave_status):
+        store(table, [(1, day("2024-05-06"), "ACTIVE", JANUARY)])
+    drop_csv(drop, "2024-03-01.csv", "1,2024-5-6,CANCELLED")
+    with patch.object(joins, "Salting", wraps=joins.Salting) as salting:
+        assert rows_of(load_leave(staffed)) == [(1, day("2024-05-06"), "CANCELLED", MARCH)]
+    counts, logged = (call.args[0] for call in salting.call_args_list if "emp_id" in call.args[1])
+    assert rows_of(counts) == [(1, 1)]
+    assert all(staffed.leave_log.path in path for path in logged.inputFiles())
+
+
+@pytest.mark.usefixtures("either_join")
+def test_a_day_that_floods_the_log_gets_one_status_from_all_its_votes(staffed):
+    drop = staffed.drop_folder(LEAVE)
+    flood = ["1,2024-5-6,ACTIVE", "1,2024-5-7,ACTIVE", "2,2024-5-6,ACTIVE", ",2024-5-6,"] * 200
+    drop_csv(drop, "2024-01-01.csv", *flood)
+    load_leave(staffed)
+    drop_csv(drop, "2024-03-01.csv", *["1,2024-05-06,CANCELLED"] * 200)
+    assert rows_of(load_leave(staffed)) == [
+        (1, day("2024-05-06"), "CANCELLED", MARCH),
+        (1, day("2024-05-07"), "ACTIVE", JANUARY),
+    ]
+    assert staffed.leave_log.read().count() == 600
